@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from orderlake.session import get_session
 from tests import awkward_shop
-from tests.support import write_dataset
+from tests.support import Workspace, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -32,6 +31,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def work(tmp_path) -> Workspace:
+    """A new folder for the tables of one test."""
+    return Workspace(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """A few thousand realistic orders with their snapshots, changes, exports and requests."""

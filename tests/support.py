@@ -1,6 +1,7 @@
 """Building test tables and comparing results. Times are zone-less Python values in UTC."""
 
 import base64
+import itertools
 import json
 import math
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.times import epoch_micros
 
 START = datetime(2025, 1, 6)
+GOLD = "product_name string, total_quantity bigint, avg_price double, total_orders bigint"
 
 _TEXT, _LONG, _DOUBLE = pa.string(), pa.int64(), pa.float64()
 _INSTANT, _WALL_TIME = pa.timestamp("us", "UTC"), pa.timestamp("us")
@@ -147,6 +149,12 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(to_arrow_schema(spark_schema), rows), spark_schema)
 
 
+def gold_of(spark: SparkSession, points: list[tuple]) -> DataFrame:
+    """Gold with one product for each pair of mean price and total quantity."""
+    rows = [(f"Part {n}", units, float(price), 1) for n, (price, units) in enumerate(points)]
+    return frame(spark, GOLD, rows).coalesce(3)
+
+
 def write_table(path: Path, table: str, rows: list[tuple]) -> str:
     """Store rows of one of the `TABLES` as a Parquet file, and return its location."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -161,6 +169,28 @@ def write_dataset(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+class Workspace:
+    """A test's own folder. ``workspace / name`` is a location in it."""
+
+    def __init__(self, folder: Path):
+        self._folder = folder
+        self._deliveries = itertools.count()
+        self.inbox = self / "inbox"
+
+    def __truediv__(self, name: str) -> str:
+        return str(self._folder / name)
+
+    def table(self, table: str, rows: list[tuple]) -> str:
+        """Store or replace one of the `TABLES`, and return its location."""
+        return write_table(self._folder / f"{table}.parquet", table, rows)
+
+    def deliver(self, table: str, rows: list[tuple]) -> None:
+        """Let one more file of a table appear in the inbox, complete and at once."""
+        name = f"{next(self._deliveries)}.parquet"
+        hidden = write_table(Path(self.inbox, f".{name}"), table, rows)
+        Path(hidden).rename(Path(self.inbox, name))
+
+
 def sql_rows(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
