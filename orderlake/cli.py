@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,15 +38,18 @@ JOBS = (
     refresh.refresh_from_exports,
     bronze.ingest_snapshot,
     bronze.compact_snapshots,
+    bronze.restore_snapshot,
     silver.build_silver,
     silver.merge_snapshots,
     silver.catch_up,
+    silver.replay_topic,
     silver.build_history,
     exports.load_exports,
     exports.upsert_exports,
     exports.quarantine_exports,
     gold.build_gold,
     gold.refresh_gold,
+    gold.sync_gold,
     gold.build_daily_demand,
     gold.build_customer_stats,
     gold.build_weekly_features,
@@ -88,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"orderlake {function.__name__}", settings)
     try:
         _deliver(function(spark, **arguments), output)
-    except OrderLakeError as error:
+    except (OrderLakeError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

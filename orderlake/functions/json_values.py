@@ -1,35 +1,35 @@
-"""Strict JSON on top of Spark's variant type.
+"""Strict JSON, at the speed of ``from_json``.
 
-``from_json`` is too forgiving for raw input: it reads any value as a string, ignores text after
-the first value, and reports a field of the wrong type like a syntax error. Fields declared as
-``variant`` keep their JSON type, so each one can be judged on its own.
+On its own ``from_json`` is too forgiving for raw input: it reads any value as a string, ignores
+text after the first value, and reports a field of the wrong type like a syntax error. Spark's
+variant type tells all these apart, at three times the cost. So every text is read by ``from_json``,
+and only where that leaves a doubt it is read again as a variant.
+
+The wanted fields are given as a *layout*: a dict for an object, a list of one layout for an array,
+and a `Leaf` for a single value. Whatever is missing or has another JSON type reads as null.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import evaluated_once, is_finite
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+_CHECKSUM = "_checksum"
+_MAYBE_NO_STRING = r"\A([\[{]|(true|false|-?\d[\d.eE+-]*+|\"-?Infinity\")\z)"
 _INTEGER_TEXT = r"\A *+[+-]?\d++ *+\z"
 _NUMBER_TEXT = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add column ``name``: ``text`` read as ``schema``, null unless it is exactly one JSON object.
-
-    Of a repeated key the last value counts. Spark offers that only as a session setting, which
-    this function turns on. Works on batches and streams.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The text is parsed as the list [text, checksum]. Anything after its first value either
-    # breaks that list or pushes the checksum out of second place.
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == checksum
-    parsed = F.when(is_whole, F.try_variant_get(name, "$[0]", schema))
-    return rows.withColumn(name, pair).withColumn(name, evaluated_once(parsed))
-
-
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     spark_type = F.schema_of_variant(value)
@@ -43,34 +43,132 @@ def json_type(value: Column) -> Column:
     )
 
 
-def has_value(value: Column) -> Column:
-    """True if the field is present and is not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def as_integer(value: Column) -> Column:
+    """A variant's unquoted 64-bit integer, written without a fraction; otherwise null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def _as_number(value: Column) -> Column:
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, value.try_cast("double"))
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string with its escapes resolved; null for any other value."""
+def _as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
-    """An unquoted 64-bit integer written without a fraction; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _as_text(value: Column) -> Column:
+    # A direct cast would write 2.0 as 2, and so pass it off as an integer.
+    has_fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)")
+    as_double = value.try_cast("double").cast("string")
+    return F.when(has_fraction, as_double).otherwise(value.try_cast("string"))
+
+
+class Leaf(NamedTuple):
+    """How to read one value: its type for ``from_json``, and the same from a variant."""
+
+    sql_type: str
+    from_variant: Callable[[Column], Column]
+
+
+INTEGER = Leaf("bigint", as_integer)
+NUMBER = Leaf("double", _as_number)
+STRING = Leaf("string", _as_string)
+# The content of a string, or any other value but null as JSON text.
+TEXT = Leaf("string", _as_text)
+# Any value as a variant, in which JSON null differs from a missing field.
+ANY = Leaf("variant", lambda value: value)
+
+Layout = Leaf | list | dict
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, layout: dict) -> DataFrame:
+    """Add the struct column ``name``: ``text`` read by ``layout``. Works on batches and streams.
+
+    The struct is null unless the text is exactly one JSON object.
+    """
+    element = _sql_type({**layout, _CHECKSUM: INTEGER})
+    attempt = F.from_json(_sealed(text), f"pair array<{element}>, error string", _STRICT)
+
+    def settle(quick: Column) -> Column:
+        value, seal = (F.get(quick["pair"], position) for position in (0, 1))
+        is_certain = quick["error"].isNull() & (seal[_CHECKSUM] == F.xxhash64(text))
+        careful = _let(_variant(text), lambda whole: _from_variant(whole, layout))
+        is_trusted = is_certain & ~_has_doubtful_string(value, layout)
+        return F.when(is_trusted, value.dropFields(_CHECKSUM)).otherwise(careful)
+
+    return _with_parsed(rows, name, _let(attempt, settle))
+
+
+def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Like `with_json_object`, but the column maps every top-level key to a variant."""
+    return _with_parsed(rows, name, _variant(text).try_cast("map<string, variant>"))
+
+
+def integer_in(text: Column) -> Column:
+    """The 64-bit integer in a `TEXT` value, with any spaces around it; otherwise null."""
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+
+
+def number_in(text: Column) -> Column:
+    """The finite number in a `TEXT` value, with any spaces around it; otherwise null."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_TEXT) & is_finite(number), number)
+
+
+def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    # Of a repeated key the last value counts. For variants that takes this session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, evaluated_once(parsed))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sealed(text: Column) -> Column:
+    """A JSON object that lists the text and then its checksum.
+
+    Anything after the text's first value breaks that list or pushes the checksum out of place.
+    """
+    seal = F.lit(f',{{"{_CHECKSUM}":')
+    return F.concat(F.lit('{"pair":['), text, seal, F.xxhash64(text), F.lit("}]}"))
+
+
+def _variant(text: Column) -> Column:
+    def unseal(sealed: Column) -> Column:
+        checksum = F.try_variant_get(sealed, f"$.pair[1].{_CHECKSUM}", "bigint")
+        value = F.try_variant_get(sealed, "$.pair[0]", "variant")
+        return F.when(checksum == F.xxhash64(text), value)
+
+    return _let(F.try_parse_json(_sealed(text)), unseal)
+
+
+def _sql_type(layout: Layout) -> str:
+    if isinstance(layout, dict):
+        return f"struct<{', '.join(f'`{key}` {_sql_type(part)}' for key, part in layout.items())}>"
+    return f"array<{_sql_type(layout[0])}>" if isinstance(layout, list) else layout.sql_type
 
 
-def as_number(value: Column) -> Column:
-    """An unquoted number as a double; null for any other value."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+def _from_variant(value: Column, layout: Layout) -> Column:
+    if isinstance(layout, Leaf):
+        return layout.from_variant(value)
+    if isinstance(layout, list):
+        return F.transform(value.try_cast("array<variant>"), lambda e: _from_variant(e, layout[0]))
 
+    def read_fields(fields: Column) -> Column:
+        parts = [_from_variant(fields[key], part).alias(key) for key, part in layout.items()]
+        return F.when(fields.isNotNull(), F.struct(*parts))
 
-def as_lenient_integer(value: Column) -> Column:
-    """Like `as_integer`, but the integer may also stand in a string, with spaces around it."""
-    quoted = F.regexp_substr(as_string(value), F.lit(_INTEGER_TEXT))
-    return F.coalesce(as_integer(value), quoted.try_cast("bigint"))
+    return _let(value.try_cast(_sql_type(dict.fromkeys(layout, ANY))), read_fields)
 
 
-def as_lenient_number(value: Column) -> Column:
-    """A finite number, unquoted or in a string with spaces around it; otherwise null."""
-    quoted = F.regexp_substr(as_string(value), F.lit(_NUMBER_TEXT))
-    number = F.coalesce(as_number(value), quoted.try_cast("double"))
-    return F.when(is_finite(number), number)
+def _has_doubtful_string(value: Column, layout: Layout) -> Column:
+    """True if a `STRING` holds what ``from_json`` would also make of a value that is no string."""
+    if isinstance(layout, dict):
+        return reduce(or_, [_has_doubtful_string(value[key], part) for key, part in layout.items()])
+    if isinstance(layout, list):
+        found = F.exists(value, lambda element: _has_doubtful_string(element, layout[0]))
+        return found.eqNullSafe(True)
+    return value.rlike(_MAYBE_NO_STRING).eqNullSafe(True) if layout is STRING else F.lit(False)

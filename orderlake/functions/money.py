@@ -8,11 +8,9 @@ from orderlake.schemas import PRICE
 _HEX_DIGITS_OF_LONG = 16
 
 
-def cents(price: Column) -> Column:
-    """``price`` times 100 as a double, which is a whole number if the price has two decimals."""
-    price = price.cast("double")
-    whole = F.rint(price * 100)
-    return F.when(whole / 100 == price, whole).otherwise(price * 100)
+def whole_cents(price: Column) -> Column:
+    """``price`` in the nearest whole cents, as a 64-bit integer."""
+    return F.rint(price.cast("double") * 100).cast("bigint")
 
 
 def mean_price(price: Column) -> Column:
@@ -21,7 +19,10 @@ def mean_price(price: Column) -> Column:
     Whole cents add up exactly in a double, up to 2^53 of them. So the mean does not depend on
     the order of the rows, and products whose true means are equal get equal values.
     """
-    return F.try_divide(F.sum(cents(price)), F.count(price) * 100)
+    price = price.cast("double")
+    whole = F.rint(price * 100)
+    cents = F.when(whole / 100 == price, whole).otherwise(price * 100)
+    return F.try_divide(F.sum(cents), F.count(price) * 100)
 
 
 def revenue(quantity: Column, price: Column) -> Column:

@@ -63,7 +63,7 @@ def _histogram(gold: DataFrame, cuts: list[float]) -> np.ndarray:
         F.min(price),
         F.max(price),
         F.count("*"),
-        F.avg(price),
+        F.least(F.greatest(F.avg(price), F.min(price)), F.max(price)),
         variance(price) * F.count("*"),
         F.avg(LABEL),
     )

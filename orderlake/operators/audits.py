@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import whole_cents
 from orderlake.functions.times import instant_of
 from orderlake.operators.skew import OrderedGroups, group_sum, join_lookup, max_before, sum_before
 from orderlake.schemas import ORDER_COLUMNS
@@ -97,8 +98,7 @@ def price_quartiles(orders: DataFrame) -> DataFrame:
     """Per product: the prices at a quarter and at three quarters of its orders, rounded up."""
     price, count = F.col("price"), F.col("count")
     histogram = materialize(orders.groupBy("product_name", price).count())
-    ascending = [F.round(price * 100).cast("bigint")]
-    cumulated = OrderedGroups.of(histogram, ["product_name"], ascending).with_running(
+    cumulated = OrderedGroups.of(histogram, ["product_name"], [whole_cents(price)]).with_running(
         cheaper=sum_before(count), total=group_sum(count)
     )
 

@@ -8,11 +8,11 @@ order's changes in sequence, and changes with the same order id and ``lsn`` are
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import differing_fields, evaluated_once
-from orderlake.functions.json_values import as_integer, as_string, with_json_object
+from orderlake.functions.json_values import ANY, INTEGER, STRING, TEXT, as_integer, with_json_object
 from orderlake.functions.money import decode_price
 from orderlake.functions.times import instant, try_timestamp_millis
 from orderlake.operators.keys import latest_per_key
@@ -25,24 +25,28 @@ CREATE, READ, UPDATE, DELETE = "c", "r", "u", "d"
 TOMBSTONE, CORRUPT, CHANGE, OTHER = "tombstone", "corrupt", "change", "other"
 CHANGE_KEY = ("lsn", "order_id")
 
-ENVELOPE = """struct<
-    op variant,
-    before struct<order_id variant>,
-    after struct<
-        order_id variant, customer_name variant, product_name variant,
-        quantity variant, price variant, order_date variant>,
-    source struct<ts_ms variant, lsn variant>>"""
+ENVELOPE = {
+    "op": TEXT,
+    "before": {"order_id": INTEGER},
+    "after": {
+        "order_id": INTEGER,
+        "customer_name": STRING,
+        "product_name": STRING,
+        "quantity": INTEGER,
+        "price": STRING,
+        "order_date": ANY,
+    },
+    "source": {"ts_ms": INTEGER, "lsn": INTEGER},
+}
 
 
-def with_text(messages: DataFrame) -> DataFrame:
-    """Add ``json_value``, the message as text. Rows of the bronze log have it already."""
-    if "json_value" in messages.columns:
-        return messages
-    return messages.withColumn("json_value", F.make_valid_utf8(F.col("msg_value").cast("string")))
+def message_text() -> Column:
+    """``msg_value`` decoded as UTF-8. Bytes that are not UTF-8 become the replacement character."""
+    return F.make_valid_utf8(F.col("msg_value").cast("string"))
 
 
 def _with_envelope(messages: DataFrame) -> DataFrame:
-    return with_json_object(with_text(messages), "envelope", F.col("json_value"), ENVELOPE)
+    return with_json_object(messages, "envelope", F.col("msg_value").cast("string"), ENVELOPE)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -51,25 +55,21 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Only ``kind`` has a meaning for messages that are not changes, and a delete has no values but
     its order id. Works on batches and streams, and no message makes it fail.
     """
-    envelope, op = F.col("envelope"), F.col("op")
+    envelope, op = F.col("envelope"), F.col("envelope.op")
     after = F.when(op != DELETE, envelope["after"])
     order_id = F.when(op == DELETE, envelope["before"]["order_id"]).otherwise(after["order_id"])
     fields = {
-        "lsn": as_integer(envelope["source"]["lsn"]),
-        "committed_at": try_timestamp_millis(as_integer(envelope["source"]["ts_ms"])),
-        "order_id": as_integer(order_id),
-        "customer_name": as_string(after["customer_name"]),
-        "product_name": as_string(after["product_name"]),
-        "quantity": as_integer(after["quantity"]).try_cast("int"),
-        "price": as_string(after["price"]),
+        "op": op,
+        "lsn": envelope["source"]["lsn"],
+        "committed_at": try_timestamp_millis(envelope["source"]["ts_ms"]),
+        "order_id": order_id,
+        "customer_name": after["customer_name"],
+        "product_name": after["product_name"],
+        "quantity": after["quantity"].try_cast("int"),
+        "price": decode_price(after["price"]),
         "order_date": F.timestamp_micros(as_integer(after["order_date"])),
     }
-    decoded = (
-        _with_envelope(messages)
-        .withColumn("op", as_string(envelope["op"]))
-        .withColumns(fields)
-        .withColumn("price", decode_price(F.col("price")))
-    )
+    decoded = _with_envelope(messages).withColumns(fields)
 
     has = {name: F.col(name).isNotNull() for name in fields}
     has_values = has["customer_name"] & has["product_name"] & has["quantity"] & has["price"]
@@ -77,7 +77,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     is_upsert = op.isin(CREATE, READ, UPDATE) & has_values & has_date_field
     is_change = has["order_id"] & has["lsn"] & has["committed_at"] & (is_upsert | (op == DELETE))
     kind = (
-        F.when(F.col("json_value").isNull(), TOMBSTONE)
+        F.when(F.col("msg_value").isNull(), TOMBSTONE)
         .when(envelope.isNull(), CORRUPT)
         .when(is_change, CHANGE)
         .otherwise(OTHER)
@@ -94,18 +94,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "msg_offset",
         kind,
         *[F.when(kind == CHANGE, F.col(name)).alias(name) for name in header],
-        F.when(kind == CORRUPT, F.col("json_value")).alias("corrupt_text"),
+        F.when(kind == CORRUPT, message_text()).alias("corrupt_text"),
     )
 
 
 def insert_feed(messages: DataFrame) -> DataFrame:
     """Id, product and still-encoded price of every create or initial read that names an order."""
-    envelope = F.col("envelope")
     feed = _with_envelope(messages).select(
-        as_string(envelope["op"]).alias("op"),
-        as_integer(envelope["after"]["order_id"]).alias("order_id"),
-        as_string(envelope["after"]["product_name"]).alias("product_name"),
-        as_string(envelope["after"]["price"]).alias("price_encoded"),
+        "envelope.op",
+        "envelope.after.order_id",
+        "envelope.after.product_name",
+        F.col("envelope.after.price").alias("price_encoded"),
     )
     return feed.where(F.col("op").isin(CREATE, READ) & F.col("order_id").isNotNull())
 
@@ -165,6 +164,27 @@ def history(changes: DataFrame) -> DataFrame:
     )
 
 
+def sequence_faults(changes: DataFrame) -> DataFrame:
+    """Changes that cannot follow their order's previous one, which shows that a change was lost.
+
+    ``fault`` is ``never_created`` for a history that begins with an update or delete,
+    ``changed_after_delete``, or ``created_twice``. An initial read may come at any point.
+    """
+    headers = materialize(changes.select("order_id", "lsn", "op", "committed_at").distinct())
+    linked = OrderedGroups.of(headers, ["order_id"], [F.col("lsn")]).with_running(
+        previous=max_before(F.struct("lsn", "op"))
+    )
+    op, previous_op = F.col("op"), F.col("previous.op")
+    fault = (
+        F.when(op.isin(UPDATE, DELETE) & previous_op.isNull(), "never_created")
+        .when(op.isin(UPDATE, DELETE) & (previous_op == DELETE), "changed_after_delete")
+        .when((op == CREATE) & (previous_op != DELETE), "created_twice")
+    )
+    return linked.rows.where(fault.isNotNull()).select(
+        *headers.columns, F.col("previous.lsn").alias("previous_lsn"), fault.alias("fault")
+    )
+
+
 def reconcile(source: DataFrame, changes: DataFrame) -> DataFrame:
     """The orders on which the source table and the outcome of all changes disagree."""
     values, in_source, in_topic = F.struct(*ORDER_VALUES), F.col("in_source"), F.col("in_topic")

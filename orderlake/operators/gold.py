@@ -6,7 +6,7 @@ Everything here aggregates before it shuffles, so a hot product or customer cost
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import cents, mean_price, revenue
+from orderlake.functions.money import mean_price, revenue, whole_cents
 from orderlake.functions.text import name_key
 from orderlake.functions.times import day_of, instant_of, week_of
 from orderlake.operators.silver import preview
@@ -121,10 +121,9 @@ def normalized_product_stats(orders: DataFrame) -> DataFrame:
 
 
 def _totals(weight: Column) -> list[Column]:
-    whole_cents = cents(F.col("price")).cast("bigint")
     return [
         F.sum(weight.cast("bigint") * F.col("quantity")).alias("total_quantity"),
-        F.sum((weight * whole_cents).cast(_CENTS_TYPE)).alias("price_cents"),
+        F.sum((weight * F.col("cents")).cast(_CENTS_TYPE)).alias("price_cents"),
         F.sum(weight).alias("total_orders"),
     ]
 
@@ -157,7 +156,7 @@ def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     is_after, is_before = F.col("is_after"), F.col("is_before")
     states = (
         _signed(after, before)
-        .groupBy("order_id", "product_name", "quantity", "price")
+        .groupBy("order_id", "product_name", "quantity", "cents")
         .agg((F.max("sign") > 0).alias("is_after"), (F.min("sign") < 0).alias("is_before"))
     )
     action = (
@@ -181,7 +180,7 @@ def totals_to_write(wanted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _signed(added: DataFrame, removed: DataFrame | None) -> DataFrame:
-    columns = ["order_id", "product_name", "quantity", F.col("price").cast("double")]
+    columns = ["order_id", "product_name", "quantity", whole_cents(F.col("price")).alias("cents")]
     signed = added.select(*columns, F.lit(1).alias("sign"))
     if removed is None:
         return signed

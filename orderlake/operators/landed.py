@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import json_values
 from orderlake.functions.columns import evaluated_once, names_where
+from orderlake.functions.json_values import STRING, TEXT, integer_in, number_in
 from orderlake.functions.times import parse_instant
 from orderlake.operators.keys import latest_per_key
 from orderlake.operators.quality import order_checks
+from orderlake.operators.skew import join_lookup
 from orderlake.schemas import ORDER_COLUMNS, SILVER_ORDERS
+from orderlake.session import materialize
 
 LINE_KEY = ("file_name", "line_no")
 ACCEPTED_SCHEMA = f"file_name string, line_no bigint, {SILVER_ORDERS}"
@@ -16,7 +19,7 @@ QUARANTINE_SCHEMA = (
     "file_name string, line_no bigint, order_id bigint, reasons string, json_line string"
 )
 
-_FIELDS = f"struct<{', '.join(f'{name} variant' for name in ORDER_COLUMNS)}>"
+_FIELDS = {name: STRING if name.endswith("_name") else TEXT for name in ORDER_COLUMNS}
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -28,13 +31,13 @@ def type_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     typed = {
         "is_corrupt": fields.isNull(),
-        "order_id": json_values.as_lenient_integer(fields["order_id"]),
-        "customer_name": json_values.as_string(fields["customer_name"]),
-        "product_name": json_values.as_string(fields["product_name"]),
-        "quantity": json_values.as_lenient_integer(fields["quantity"]).try_cast("int"),
-        "price": json_values.as_lenient_number(fields["price"]),
-        "order_date": parse_instant(json_values.as_string(fields["order_date"])),
-        "has_order_date": json_values.has_value(fields["order_date"]),
+        "order_id": integer_in(fields["order_id"]),
+        "customer_name": fields["customer_name"],
+        "product_name": fields["product_name"],
+        "quantity": integer_in(fields["quantity"]).try_cast("int"),
+        "price": number_in(fields["price"]),
+        "order_date": parse_instant(fields["order_date"]),
+        "has_order_date": fields["order_date"].isNotNull(),
     }
     parsed = json_values.with_json_object(lines, "fields", F.col("json_line"), _FIELDS)
     return parsed.withColumns(typed).drop("fields")
@@ -100,11 +103,33 @@ def file_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files with the same lines in the same places as a file that landed earlier.
+
+    A file's fingerprint combines 128-bit hashes of its lines, so no file is ever put together.
+    Of equal files the original is the first to land, and then the least by name.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "json_line")) for half in (0, 1)]
+    files = materialize(
+        lines.groupBy("file_name").agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("line_count"),
+            F.concat_ws(" ", F.count("*"), *hashes).alias("fingerprint"),
+        )
+    )
+    first = F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original_file_name")
+    contents = files.groupBy("fingerprint").agg(first, F.count("*").alias("files"))
+    originals = materialize(contents.where(F.col("files") > 1))
+    return (
+        join_lookup(files, originals, "fingerprint", "file_name")
+        .where(F.col("file_name") != F.col("original_file_name"))
+        .select("file_name", "landed_at", "line_count", "original_file_name")
+    )
+
+
 def field_inventory(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that the lines really hold, and when they did."""
-    parsed = json_values.with_json_object(
-        lines, "fields", F.col("json_line"), "map<string, variant>"
-    )
+    parsed = json_values.with_json_entries(lines, "fields", F.col("json_line"))
     entries = parsed.select("file_name", "landed_at", F.explode("fields"))
     inventory = entries.groupBy(
         F.col("key").alias("field_name"), json_values.json_type(F.col("value")).alias("json_type")

@@ -143,7 +143,10 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], skip: Column | None = N
         raise QualityGateError("The table lacks the columns for every check.")
 
     is_skipped = F.lit(skip).eqNullSafe(True)
-    counts = [F.count_if(c.is_broken & ~is_skipped) + c.schema_violations for c in runnable.values()]
+    counts = [
+        F.count_if(check.is_broken & ~is_skipped) + check.schema_violations
+        for check in runnable.values()
+    ]
     totals = rows.agg(
         F.array(*counts).alias("counts"),
         F.count_if(~is_skipped).alias("rows_checked"),

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import evaluated_once
-from orderlake.functions.json_values import as_number, with_json_object
+from orderlake.functions.json_values import NUMBER, TEXT, with_json_object
 from orderlake.functions.times import week_of
 
 OK = "ok"
 PRICE_CUTS = (50, 100, 200, 500, 1000)
 DRIFT_THRESHOLD = 0.2
 
-_BODY = "struct<dataframe_split struct<columns array<string>, data array<array<variant>>>>"
+_BODY = {"dataframe_split": {"columns": [TEXT], "data": [[NUMBER]]}}
 
 
 def without_repeats(requests: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def check_requests(requests: DataFrame, feature: str = "avg_price") -> DataFrame
     )
     checked = (
         with_json_object(requests, "body", F.col("request_body"), _BODY)
-        .withColumn("position", (F.array_position(columns, feature) - 1).cast("int"))
-        .withColumn("prices", F.transform(data, lambda row: as_number(F.get(row, "position"))))
+        .withColumn("position", evaluated_once(F.array_position(columns, feature).cast("int") - 1))
+        .withColumn("prices", F.transform(data, lambda row: F.get(row, "position")))
         .withColumn("status", evaluated_once(status))
         .withColumn("prices", F.when(F.col("status") == OK, prices))
     )

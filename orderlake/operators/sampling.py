@@ -1,7 +1,7 @@
 """Random but repeatable splits, folds and samples of exact size.
 
 A row's draw is a seeded hash of its key, so it does not depend on row order, file layout or task
-retries. Keys must be unique.
+retries. Keys must be unique. Splits, folds and samples of one seed are independent of each other.
 """
 
 import math
@@ -33,13 +33,14 @@ def train_test_split(
 ) -> DataFrame:
     """Add ``split``: ``test`` for ``fraction`` of the rows, rounded up, ``train`` for the rest."""
     share = _exact_share(fraction)
-    part = _part_by_draw(rows, key, seed, lambda total: [math.ceil(total * share)])
+    part = _part_by_draw(rows, _draw("split", seed, key), lambda n: [math.ceil(n * share)])
     return rows.withColumn("split", F.when(part == 0, "test").otherwise("train"))
 
 
 def assign_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``. The sizes of the folds differ by one at most."""
-    part = _part_by_draw(rows, key, seed, lambda n: [n * k // folds for k in range(1, folds)])
+    draw = _draw("fold", seed, key)
+    part = _part_by_draw(rows, draw, lambda n: [n * k // folds for k in range(1, folds)])
     return rows.withColumn("fold", part + 1)
 
 
@@ -47,7 +48,7 @@ def stratified_sample(
     rows: DataFrame, stratum: str, key: str, fraction: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw ``fraction`` of every stratum, rounded up. ``weight`` scales it back to full size."""
-    ranked = OrderedGroups.of(rows, [stratum], [_draw(key, seed)]).with_running(
+    ranked = OrderedGroups.of(rows, [stratum], [_draw("sample", seed, key)]).with_running(
         _rank=sum_before(F.lit(1)), _size=group_sum(F.lit(1))
     )
     quota = F.ceil(F.col("_size") * F.lit(_exact_share(fraction))).cast("bigint")
@@ -62,19 +63,16 @@ def _exact_share(fraction: float) -> Decimal:
     return Decimal(str(fraction))
 
 
-def _draw(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), key)
+def _draw(purpose: str, seed: int, key: str) -> Column:
+    return F.xxhash64(F.lit(f"{purpose} {seed}"), key)
 
 
-def _part_by_draw(
-    rows: DataFrame, key: str, seed: int, starts: Callable[[int], list[int]]
-) -> Column:
+def _part_by_draw(rows: DataFrame, draw: Column, starts: Callable[[int], list[int]]) -> Column:
     """Number the parts, from 0, that begin at the ranks ``starts(row count)`` in draw order.
 
     The draws at those ranks are found from histograms of ever more of their leading bits. That
     takes a few scans of the key column. The rows are neither sorted nor shuffled.
     """
-    draw = _draw(key, seed)
     unknown_bits = 64 - _BITS_PER_PASS
     cells = _histogram(rows, F.shiftright(draw, unknown_bits))
     total = sum(size for _, size in cells)

@@ -62,10 +62,8 @@ def best_sellers(orders: DataFrame, share: float = 0.005) -> DataFrame:
         F.sum("rows").alias("total_rows"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    return (
-        merged.select(F.inline(leaders).alias("product_name", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= threshold * F.col("total_rows"))
-    )
+    counted = merged.select(F.inline(leaders).alias("product_name", "approx_rows"), "total_rows")
+    return counted.where(F.col("approx_rows") >= threshold * F.col("total_rows"))
 
 
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:

@@ -43,9 +43,9 @@ class SnapshotCalendar:
         return F.timestamp_micros(F.get(constant(self.micros, "array<bigint>"), number - 1))
 
 
-def newest_time(snapshots: DataFrame) -> datetime | None:
+def newest_time(rows: DataFrame, taken_at: str | Column = "snapshot_at") -> datetime | None:
     """When the newest snapshot was taken; None if there is none."""
-    (micros,) = snapshots.agg(F.unix_micros(F.max("snapshot_at"))).first()
+    (micros,) = rows.agg(F.unix_micros(F.max(taken_at))).first()
     return None if micros is None else from_epoch_micros(micros)
 
 
@@ -76,6 +76,12 @@ def merge_sightings(rows: DataFrame) -> DataFrame:
     return merged.select("order_id", "newest.*", "first_seen_at", "last_seen_at")
 
 
+def mark_vanished(seen: DataFrame) -> DataFrame:
+    """Add ``is_deleted`` to `sightings`: the newest snapshot of all lacks the order."""
+    newest = instant(newest_time(seen, "last_seen_at"))
+    return seen.withColumn("is_deleted", F.col("last_seen_at") < newest)
+
+
 def differences(snapshots: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next, in one shuffle."""
     calendar = SnapshotCalendar.of(snapshots)
@@ -130,6 +136,16 @@ def compact(snapshots: DataFrame) -> DataFrame:
     return stretches.drop("stretch").withColumn("order_date", instant_of(stretches, "order_date"))
 
 
+def restore(stretches: DataFrame, moment: datetime) -> DataFrame:
+    """From the result of `compact`: the last snapshot up to ``moment``, in silver types.
+
+    A snapshot at which no stretch begins or ends equals the one before it, so the ends suffice.
+    """
+    ends = F.col("first_snapshot_at"), F.col("last_snapshot_at")
+    passed = F.greatest(*[F.when(end <= instant(moment), end) for end in ends])
+    return conform(stretches.where(instant(newest_time(stretches, passed)).between(*ends)))
+
+
 def overcount(snapshots: DataFrame) -> DataFrame:
     """Per product: its statistics over all snapshots beside those over the newest one alone."""
     is_latest = F.col("snapshot_at") == instant(newest_time(snapshots))

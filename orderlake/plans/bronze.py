@@ -10,7 +10,7 @@ from orderlake.operators import snapshots
 from orderlake.sources.bronze import read_snapshots, write_snapshot
 from orderlake.sources.database import DEFAULT_RANGES, read_source
 from orderlake.sources.files import require_apart
-from orderlake.sources.tables import replace_table
+from orderlake.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -35,3 +35,8 @@ def compact_snapshots(spark: SparkSession, bronze: str, compacted: str) -> DataF
     """Store the snapshots as one row per unchanged stretch of an order. Bronze stays as it is."""
     require_apart(spark, compacted, bronze)
     return replace_table(snapshots.compact(read_snapshots(spark, bronze)), compacted)
+
+
+def restore_snapshot(spark: SparkSession, compacted: str, moment: datetime) -> DataFrame:
+    """The orders of the last snapshot up to a moment, read from the compacted table alone."""
+    return snapshots.restore(read_table(spark, compacted), moment)

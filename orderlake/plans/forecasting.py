@@ -12,7 +12,7 @@ from orderlake.models.forecast import weekly_forecast
 from orderlake.models.polynomial import Polynomial
 from orderlake.models.quantity import Coefficients, QuantityModel
 from orderlake.sources.files import require_apart
-from orderlake.sources.layers import read_gold
+from orderlake.sources.layers import read_gold, read_orders
 from orderlake.sources.tables import read_table, replace_table, small_table
 
 _POLYNOMIAL_SCHEMA = "nodes array<double>, coefficients array<double>"
@@ -40,7 +40,7 @@ def load_polynomial(spark: SparkSession, model: str) -> Polynomial:
 def fit_price_responses(spark: SparkSession, orders: str, models: str) -> DataFrame:
     """Replace the table that holds, per product, the line of ordered quantity on price."""
     require_apart(spark, models, orders)
-    return replace_table(quantity.price_responses(read_table(spark, orders)), models)
+    return replace_table(quantity.price_responses(read_orders(spark, orders)), models)
 
 
 def train_quantity_model(
@@ -52,7 +52,7 @@ def train_quantity_model(
     are made with the model as loaded from there.
     """
     require_apart(spark, model, orders)
-    sold = read_table(spark, orders).where((F.col("price") > 0) & (F.col("quantity") > 0))
+    sold = read_orders(spark, orders).where((F.col("price") > 0) & (F.col("quantity") > 0))
     is_past = instant_of(sold, "order_date") < instant(cutoff)
     fitted = quantity.fit_quantity_model(sold.where(is_past))
     coefficients = small_table(spark, [asdict(fitted.coefficients)], quantity.COEFFICIENTS_SCHEMA)
@@ -84,4 +84,4 @@ def forecast_weeks(
 ) -> DataFrame:
     """Replace the table of each product's forecast units for the weeks from the cutoff."""
     require_apart(spark, forecasts, orders)
-    return replace_table(weekly_forecast(read_table(spark, orders), cutoff, weeks), forecasts)
+    return replace_table(weekly_forecast(read_orders(spark, orders), cutoff, weeks), forecasts)

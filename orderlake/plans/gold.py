@@ -5,15 +5,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.errors import LocationError
 from orderlake.operators import gold as statistics
 from orderlake.operators import sketches
+from orderlake.operators.changes import live_orders
+from orderlake.operators.keys import sum_per_key
 from orderlake.operators.snapshots import newest_snapshot
-from orderlake.session import materialize
-from orderlake.sources import layers
+from orderlake.session import cached, materialize
 from orderlake.sources.bronze import read_snapshots
 from orderlake.sources.database import read_source
 from orderlake.sources.files import require_apart
-from orderlake.sources.tables import read_table, replace_days, replace_table
+from orderlake.sources.layers import gold_totals, read_orders, silver_of_changes
+from orderlake.sources.tables import replace_days, replace_table
+
+_FOLLOWS = "silver-version-"
 
 
 def build_gold(
@@ -21,7 +26,7 @@ def build_gold(
 ) -> DataFrame:
     """Replace gold with the product statistics of the stored silver table."""
     require_apart(spark, gold, silver)
-    orders = read_table(spark, silver, table_format=silver_format)
+    orders = read_orders(spark, silver, silver_format)
     return replace_table(statistics.product_stats(orders), gold)
 
 
@@ -38,7 +43,7 @@ def refresh_gold(
     A new table is first filled from that snapshot. Returns the statistics after the merge, and
     what has happened to each product since the snapshot.
     """
-    table = layers.gold_totals(spark, gold)
+    table = gold_totals(spark, gold)
     before = newest_snapshot(read_snapshots(spark, bronze))
     if table.version() == 0:
         table.upsert(statistics.product_totals(before))
@@ -51,6 +56,26 @@ def refresh_gold(
     return table.current().join(actions, "product_name", "right")
 
 
+def sync_gold(spark: SparkSession, silver: str, gold: str) -> DataFrame:
+    """Apply to gold what the change topic has done to silver since gold last followed it.
+
+    Messages do not say what they replace, so the old values come from silver's earlier version.
+    Gold's label names the version that it has reached, which makes the job safe to repeat.
+    """
+    orders, products = silver_of_changes(spark, silver), gold_totals(spark, gold)
+    version = orders.version()
+    reached = (products.last_label() or "0").removeprefix(_FOLLOWS)
+    if not reached.isdigit() or int(reached) > version:
+        raise LocationError(f"{gold} was not built from {silver}.")
+
+    if int(reached) < version:
+        before, after = map(live_orders, orders.changes_since(int(reached)))
+        with cached(statistics.product_totals(after, removed=before)) as shift:
+            totals = sum_per_key(products.lookup(shift).unionByName(shift), products.keys)
+            products.upsert(totals, f"{_FOLLOWS}{version}")
+    return products.current()
+
+
 def build_daily_demand(
     spark: SparkSession,
     orders: str,
@@ -64,7 +89,7 @@ def build_daily_demand(
     With ``days`` or ``undated``, only those rows are refreshed and all others are kept.
     """
     require_apart(spark, daily, orders)
-    demand = statistics.daily_demand(read_table(spark, orders))
+    demand = statistics.daily_demand(read_orders(spark, orders))
     refreshed = [*days, None] if undated else days
     return replace_days(demand, daily, "order_day", "product_name", refreshed)
 
@@ -72,13 +97,13 @@ def build_daily_demand(
 def build_customer_stats(spark: SparkSession, orders: str, customers: str) -> DataFrame:
     """Replace the gold table of statistics per customer."""
     require_apart(spark, customers, orders)
-    return replace_table(statistics.customer_stats(read_table(spark, orders)), customers)
+    return replace_table(statistics.customer_stats(read_orders(spark, orders)), customers)
 
 
 def build_weekly_features(spark: SparkSession, orders: str, features: str) -> DataFrame:
     """Replace the table of weekly demand per product, with its features for forecasting."""
     require_apart(spark, features, orders)
-    return replace_table(statistics.weekly_features(read_table(spark, orders)), features)
+    return replace_table(statistics.weekly_features(read_orders(spark, orders)), features)
 
 
 def build_customer_sketches(
@@ -86,5 +111,5 @@ def build_customer_sketches(
 ) -> DataFrame:
     """Store a sketch of each day's customers, and estimate the trailing counts from those alone."""
     require_apart(spark, daily, orders)
-    stored = replace_table(sketches.daily_customer_sketches(read_table(spark, orders)), daily)
+    stored = replace_table(sketches.daily_customer_sketches(read_orders(spark, orders)), daily)
     return sketches.rolling_customers(stored, trailing_days)

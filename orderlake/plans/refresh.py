@@ -4,6 +4,7 @@ Steps hand data to each other only through storage, and a failed step stops thos
 is named by its run time. Starting the latest run again resumes it after its last finished step.
 """
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -43,6 +44,7 @@ class Lake:
         self.registry = f"{root}/registry"
         self.run_id = time_label(run_time)
         self.run = f"{root}/runs/{self.run_id}"
+        self.finished = f"{self.run}/finished"
         self.quality_report = f"{self.run}/quality.html"
         self.predictions = f"{self.run}/predictions"
         self.trial_forecasts = f"{self.run}/trial_forecasts"
@@ -104,7 +106,8 @@ def full_refresh(
         ).count()
 
     def score() -> int:
-        forecasts = replace_table(score_prices(spark, lake.registry), lake.trial_forecasts).collect()
+        trial = score_prices(spark, lake.registry)
+        forecasts = replace_table(trial, lake.trial_forecasts).collect()
         for price, forecast, version in forecasts:
             log.info("Version %d forecasts %.2f units at a price of %g.", version, forecast, price)
         return len(forecasts)
@@ -168,9 +171,11 @@ def _steps_after_silver(
 
 def _run_steps(spark: SparkSession, lake: Lake, steps: Sequence[Step]) -> DataFrame:
     outcomes = [StepOutcome(number, step.name) for number, step in enumerate(steps, start=1)]
-    finished = files.list_names(spark, f"{lake.run}/finished")
+    # A finished step leaves an empty file named STEP=ROWS, which cannot be half written.
+    finished = dict(name.split("=") for name in files.list_names(spark, lake.finished, "[!.]*=*"))
     for step, outcome in zip(steps, outcomes):
         if step.name in finished:
+            outcome.row_count = json.loads(finished[step.name])
             log.info("Step %s was finished by an earlier attempt.", step.name)
         else:
             try:
@@ -178,7 +183,7 @@ def _run_steps(spark: SparkSession, lake: Lake, steps: Sequence[Step]) -> DataFr
             except Exception as error:
                 outcome.status = FAILED
                 raise RefreshError(f"Step {step.name} failed: {error}", outcomes) from error
-            files.write_text(spark, f"{lake.run}/finished/{step.name}")
+            files.write_text(spark, f"{lake.finished}/{step.name}={json.dumps(outcome.row_count)}")
             log.info("Step %s is done.", step.name)
         outcome.status = DONE
     return outcome_table(spark, outcomes)

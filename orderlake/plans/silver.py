@@ -1,7 +1,7 @@
 """Jobs that build silver from bronze snapshots and from the change topic."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +16,28 @@ from orderlake.sources import layers
 from orderlake.sources.bronze import read_snapshots
 from orderlake.sources.files import require_apart
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.tables import read_messages, replace_table, small_table
+from orderlake.sources.tables import replace_table, small_table
+from orderlake.sources.topic import read_topic
 
 log = logging.getLogger(__name__)
 
 
 def build_silver(
     spark: SparkSession,
-    bronze: Sequence[str],
+    bronze: Sequence[str] | str,
     silver: str,
     *,
     latest_only: bool = False,
     silver_format: str = "parquet",
 ) -> DataFrame:
-    """Replace silver with the snapshots of the bronze locations, in silver types.
+    """Replace silver with the snapshots of one or more bronze locations, in silver types.
 
     By default all snapshots count, so an order recurs once for each. With ``latest_only`` only the
     newest one does.
     """
-    require_apart(spark, silver, *bronze)
-    orders = read_snapshots(spark, *bronze)
+    locations = [bronze] if isinstance(bronze, str) else bronze
+    require_apart(spark, silver, *locations)
+    orders = read_snapshots(spark, *locations)
     if latest_only:
         orders = snapshots.newest_snapshot(orders)
     return replace_table(conform(orders), silver, silver_format)
@@ -49,8 +51,8 @@ def merge_snapshots(
     Snapshots after ``until`` are left for a later run. The list of merged snapshots is written
     last. A run that stops before that merges them again, which changes nothing.
     """
-    orders = layers.silver_of_snapshots(spark, f"{silver}/orders")
-    ledger = KeyedTable(spark, f"{silver}/merged", "snapshot_at timestamp", ["snapshot_at"])
+    orders = layers.silver_of_snapshots(spark, silver)
+    ledger = KeyedTable(spark, f"{silver}/_merged", "snapshot_at timestamp", ["snapshot_at"])
     stored = read_snapshots(spark, bronze)
     merged = set(SnapshotCalendar.of(ledger.read()).times)
     pending = [
@@ -64,12 +66,17 @@ def merge_snapshots(
         entries = [{"snapshot_at": time.isoformat()} for time in pending]
         ledger.upsert(small_table(spark, entries, ledger.schema))
     log.info("Merged %d new snapshots into %s.", len(pending), silver)
+    return orders.current()
 
-    newest = max([*merged, *pending], default=None)
-    return orders.read().withColumn("is_deleted", F.col("last_seen_at") < instant(newest))
 
-
-def catch_up(spark: SparkSession, bronze: str, topic: str, silver: str) -> DataFrame:
+def catch_up(
+    spark: SparkSession,
+    bronze: str,
+    topic: str,
+    silver: str,
+    *,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Load silver from the newest snapshot, then merge the changes committed since it was taken.
 
     Each snapshot starts a table of its own below ``silver``, so that a newer snapshot replaces
@@ -80,18 +87,40 @@ def catch_up(spark: SparkSession, bronze: str, topic: str, silver: str) -> DataF
     table = layers.silver_of_changes(
         spark, f"{silver}/since-{time_label(taken_at) if taken_at else 'start'}"
     )
-    recent = changes.changes_in(read_messages(spark, topic))
+    recent = changes.changes_in(read_topic(spark, topic, source_options))
     if taken_at:
         recent = recent.where(F.col("committed_at") >= instant(taken_at))
         if table.version() == 0:
             table.upsert(changes.as_initial_reads(snapshots.snapshot_of(stored, taken_at)))
     table.upsert(changes.last_changes(recent))
+    log.info("The current orders are in %s.", table.location)
 
     origin = F.when(F.col("lsn").isNull(), "snapshot").otherwise("change")
     return table.current().select(*ORDER_COLUMNS, origin.alias("origin"))
 
 
-def build_history(spark: SparkSession, topic: str, history: str) -> DataFrame:
+def replay_topic(
+    spark: SparkSession,
+    topic: str,
+    silver: str,
+    *,
+    until: datetime | None = None,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace silver with the orders as the topic or its bronze log leave them, now or earlier."""
+    require_apart(spark, silver, topic)
+    decoded = changes.changes_in(read_topic(spark, topic, source_options))
+    return replace_table(changes.orders_as_of(decoded, until or datetime.max), silver)
+
+
+def build_history(
+    spark: SparkSession,
+    topic: str,
+    history: str,
+    *,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace the history table: every version of every order, with its period of validity."""
     require_apart(spark, history, topic)
-    return replace_table(changes.history(changes.changes_in(read_messages(spark, topic))), history)
+    decoded = changes.changes_in(read_topic(spark, topic, source_options))
+    return replace_table(changes.history(decoded), history)

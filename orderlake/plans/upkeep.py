@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.errors import LocationError
-from orderlake.sources.keyed_table import KeyedTable, is_keyed_table
-from orderlake.sources.layers import TABLE_KINDS
+from orderlake.sources.layers import open_keyed_table
 from orderlake.sources.registry import ModelRegistry
 
 
@@ -13,26 +11,16 @@ def import_registry(spark: SparkSession, versions: str, registry: str) -> DataFr
     return ModelRegistry(spark, registry).start_from(versions).versions()
 
 
-def read_keyed_table(spark: SparkSession, kind: str, location: str) -> DataFrame:
+def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:
     """The current rows of an upserted table, to show or to publish as plain Parquet."""
-    return _open(spark, kind, location).current()
+    return open_keyed_table(spark, location).current()
 
 
-def compact_keyed_table(spark: SparkSession, kind: str, location: str) -> list[str]:
+def compact_keyed_table(spark: SparkSession, location: str) -> list[str]:
     """Rewrite an upserted table as one folder, and list the folders that may now be expired.
 
     The table's own job must not be running.
     """
-    table = _open(spark, kind, location)
+    table = open_keyed_table(spark, location)
     table.compact()
     return table.superseded_folders()
-
-
-def _open(spark: SparkSession, kind: str, location: str) -> KeyedTable:
-    if kind not in TABLE_KINDS:
-        raise LocationError(f"The kind of table must be one of {', '.join(TABLE_KINDS)}.")
-    if not is_keyed_table(spark, location):
-        raise LocationError(f"There is no keyed table at {location}.")
-    table = TABLE_KINDS[kind](spark, location)
-    table.verify_schema()
-    return table

@@ -1,6 +1,6 @@
 """Extracting the source, and working with its snapshots."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,14 +8,12 @@ from orderlake import schemas
 from orderlake.operators import snapshots
 from orderlake.operators.gold import product_stats
 from orderlake.operators.silver import conform, layer_counts
-from orderlake.plans.bronze import compact_snapshots, ingest_snapshot
-from orderlake.queries.dataset import Dataset
+from orderlake.plans.bronze import compact_snapshots, ingest_snapshot, restore_snapshot
+from orderlake.queries.dataset import AS_OF, RUN_TIME, Dataset
 from orderlake.session import new_folder
 from orderlake.sources.database import DEFAULT_RANGES, read_in_ranges
 from orderlake.sources.tables import read_if_present
 
-RUN_TIME = datetime(2025, 7, 7, tzinfo=UTC)
-
 
 def ingest_source_to_bronze(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
@@ -44,6 +42,13 @@ def bronze_snapshot_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return compact_snapshots(spark, bronze, new_folder(spark, "compacted"))
 
 
+def snapshot_restore(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> DataFrame:
+    """The last snapshot up to a moment, rebuilt from the compacted table and not from bronze."""
+    compacted = new_folder(spark, "compacted")
+    compact_snapshots(spark, Dataset(spark, folder).snapshots_path, compacted)
+    return restore_snapshot(spark, compacted, moment)
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and units in source, bronze, silver and gold once the source is ingested again."""
     data = Dataset(spark, folder)

@@ -1,16 +1,15 @@
 """The change topic, read as a batch."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import changes
 from orderlake.operators.gold import product_stats
-from orderlake.plans.silver import build_history, catch_up
-from orderlake.queries.dataset import Dataset
+from orderlake.plans.silver import build_history, catch_up, replay_topic
+from orderlake.queries.dataset import AS_OF, Dataset
 from orderlake.session import new_folder
-
-AS_OF = datetime(2025, 5, 1, tzinfo=UTC)
+from orderlake.streaming.logs import log_raw_messages
 
 
 def change_envelope_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +47,15 @@ def source_change_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def change_topic_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Offset gaps, broken messages, redeliveries and overtaken changes per topic partition."""
     return changes.audit_partitions(Dataset(spark, folder).messages())
+
+
+def change_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that cannot follow the one before them, and so betray a lost change."""
+    return changes.sequence_faults(Dataset(spark, folder).changes())
+
+
+def bronze_log_replay(spark: SparkSession, folder: str, moment: datetime = AS_OF) -> DataFrame:
+    """Silver at a past moment, recovered from nothing but the raw bronze log of the topic."""
+    topic, work = Dataset(spark, folder).topic_path, new_folder(spark, "replay")
+    log_raw_messages(spark, topic, f"{work}/log", f"{work}/checkpoint").awaitTermination()
+    return replay_topic(spark, f"{work}/log", f"{work}/silver", until=moment)

@@ -1,4 +1,6 @@
-"""The tables of a data folder."""
+"""The tables of a data folder, and the default moments of the queries over it."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,11 @@ from orderlake.sources import tables
 from orderlake.sources.bronze import read_snapshots
 from orderlake.sources.database import read_source
 from orderlake.sources.registry import read_versions
+from orderlake.sources.topic import read_topic
+
+RUN_TIME = datetime(2025, 7, 7, tzinfo=UTC)
+AS_OF = datetime(2025, 5, 1, tzinfo=UTC)
+CUTOFF = datetime(2025, 6, 9, tzinfo=UTC)
 
 
 class Dataset:
@@ -37,7 +44,7 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """The change topic, one row per raw message."""
-        return tables.read_messages(self._spark, self.topic_path)
+        return read_topic(self._spark, self.topic_path)
 
     def changes(self, *extra: str) -> DataFrame:
         """The decoded changes of the topic, copies included."""

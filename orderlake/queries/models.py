@@ -1,7 +1,7 @@
 """Other models of demand, and sterner tests of the demand line."""
 
 from dataclasses import asdict
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +9,10 @@ from orderlake.models import anomalies, elasticity, evaluation, robust
 from orderlake.models.tiers import price_tiers
 from orderlake.operators.sampling import DEFAULT_SEED
 from orderlake.plans import forecasting
-from orderlake.queries.dataset import Dataset
+from orderlake.queries.dataset import CUTOFF, Dataset
 from orderlake.session import new_folder
 from orderlake.sources.tables import replace_table, small_table
 
-CUTOFF = datetime(2025, 6, 9, tzinfo=UTC)
-
 
 def robust_demand_fit(spark: SparkSession, folder: str, threshold: float = 25.0) -> DataFrame:
     """The demand line with the least Huber loss, as one row."""

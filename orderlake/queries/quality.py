@@ -47,6 +47,11 @@ def landed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return landed.field_inventory(Dataset(spark, folder).lines())
 
 
+def landed_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files that repeat an earlier one under a new name, doubling its orders."""
+    return landed.resent_files(Dataset(spark, folder).lines())
+
+
 def order_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values and range of each order column in the export files."""
     return audits.column_profile(Dataset(spark, folder).exported_orders())

@@ -12,8 +12,7 @@ from orderlake.models.stages import production_version
 from orderlake.operators.gold import product_stats
 from orderlake.plans import refresh, training
 from orderlake.plans.refresh import Lake, RefreshError
-from orderlake.queries.bronze import RUN_TIME
-from orderlake.queries.dataset import Dataset
+from orderlake.queries.dataset import RUN_TIME, Dataset
 from orderlake.schemas import GOLD_COLUMNS
 from orderlake.session import new_folder
 from orderlake.sources.registry import ModelRegistry

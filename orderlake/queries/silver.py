@@ -15,12 +15,12 @@ from orderlake.session import new_folder
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every snapshot in silver types."""
-    return build_silver(spark, [Dataset(spark, folder).snapshots_path], new_folder(spark, "silver"))
+    return build_silver(spark, Dataset(spark, folder).snapshots_path, new_folder(spark, "silver"))
 
 
 def silver_from_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from the newest snapshot alone, so that no order counts twice."""
-    bronze = [Dataset(spark, folder).snapshots_path]
+    bronze = Dataset(spark, folder).snapshots_path
     return build_silver(spark, bronze, new_folder(spark, "silver"), latest_only=True)
 
 

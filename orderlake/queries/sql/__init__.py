@@ -10,16 +10,21 @@ from importlib.resources import files
 _FOLDER = files(__name__)
 
 
-def expand(statement: str) -> str:
-    """``statement`` with the shared subqueries written out."""
+def expand(text: str) -> str:
+    """SQL ``text`` with the shared subqueries written out."""
 
     def subquery(match: re.Match) -> str:
         return f"({expand((_FOLDER / 'shared' / f'{match[1]}.sql').read_text('utf-8'))})"
 
-    return re.sub(r"\{\{(\w+)\}\}", subquery, statement)
+    return re.sub(r"\{\{(\w+)\}\}", subquery, text)
 
 
-def statements() -> dict[str, str]:
-    """The statement of every query that has one, by the name of the query."""
-    found = sorted(entry.name for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
-    return {name.removesuffix(".sql"): expand((_FOLDER / name).read_text("utf-8")) for name in found}
+def statement(query: str) -> str:
+    """The statement of the query with that name."""
+    return expand((_FOLDER / f"{query}.sql").read_text("utf-8"))
+
+
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    names = (entry.name for entry in _FOLDER.iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

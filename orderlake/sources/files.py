@@ -5,8 +5,12 @@ from pyspark.sql import SparkSession
 from orderlake.errors import LocationError
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,7 +29,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in ``folder`` that match a glob pattern; none if the folder is missing."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+    matches = file_system.globStatus(path)
+    if not matches:
+        return []
+    # Joined in the JVM, since fetching thousands of names one by one would take seconds.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [found.rpartition("/")[2] for found in listing.split("\n")]
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
@@ -43,10 +53,12 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
 
     Spark clears a Parquet location before it writes there, so such a job would destroy its input.
     """
+    default, _ = _locate(spark, "/")
 
     def prefix(location: str) -> str:
-        file_system, path = _locate(spark, location)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
+        path = _java(spark, "org.apache.hadoop.fs.Path")(location)
+        qualified = path.makeQualified(default.getUri(), default.getWorkingDirectory())
+        return qualified.toString().rstrip("/") + "/"
 
     target = prefix(output)
     for other, taken in zip(others, map(prefix, others)):

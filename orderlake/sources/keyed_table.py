@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.errors import LocationError, SchemaError
+from orderlake.errors import LocationError
 from orderlake.operators.keys import latest_per_key
 from orderlake.sources import files
 from orderlake.sources.tables import small_table
@@ -41,15 +41,11 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last committed upsert, 0 for a new table."""
-        names = files.list_names(self.spark, self.location, "[!._]*")
-        if not all(name.startswith(f"{_BATCH}=") for name in names):
-            raise LocationError(f"{self.location} holds something other than a keyed table.")
-        numbers = sorted((int(name.partition("=")[2]) for name in names), reverse=True)
-        return next((number for number in numbers if self._markers(number)), 0)
+        return self._last_commit()[0]
 
-    def is_applied(self, label: str) -> bool:
-        """True if the last upsert carried ``label``."""
-        return _MARKER + label in self._markers(self.version())
+    def last_label(self) -> str | None:
+        """The label of the last committed upsert."""
+        return self._last_commit()[1]
 
     def read(self) -> DataFrame:
         """The stored row of every key. Later upserts do not change the returned DataFrame."""
@@ -60,12 +56,13 @@ class KeyedTable:
         """The table as its users should see it."""
         return self.present(self.read()) if self.present else self.read()
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``, which is read twice.
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows, now or at an earlier ``version``, of the keys in ``wanted``.
 
-        Files are sorted by key, so those outside the span of the wanted keys are skipped.
+        That is read twice, first for the span of its keys. Files are sorted by key, so the scan
+        skips whatever lies outside the span.
         """
-        numbers = _folders_of(self.version())
+        numbers = _folders_of(self.version() if version is None else version)
         rows = self._scan(numbers)
         if numbers:
             key = F.col(self.keys[0])
@@ -73,38 +70,55 @@ class KeyedTable:
             rows = rows.join(wanted.select(*self.keys), list(self.keys), "left_semi")
         return self._one_per_key(rows, len(numbers))
 
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The keys that were written after ``version``: their rows then, and their rows now."""
+        newer = [number for number in _folders_of(self.version()) if number > version]
+        written = self._scan(newer)
+        before = self.lookup(written, version)
+        both = written.unionByName(before.withColumn(_BATCH, F.lit(version)))
+        return before, self._one_per_key(both, len(newer) + (version > 0))
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge ``rows``, which hold each key at most once, into the table.
 
         Nothing happens if the last upsert had the same ``label``, so a batch can be replayed.
         """
-        version = self.version()
-        if label is None or _MARKER + label not in self._markers(version):
+        label = label or uuid.uuid4().hex
+        version, last_label = self._last_commit()
+        if label != last_label:
             self._commit(rows, version, version + 1, label)
 
-    def verify_schema(self) -> None:
-        """Raise `SchemaError` if the stored files have other columns than the declared ones."""
-        if version := self.version():
-            stored = self.spark.read.parquet(self._folder(version)).dtypes
-            if stored != self._scan([]).drop(_BATCH).dtypes:
-                raise SchemaError(f"{self.location} has the columns {stored}, not {self.schema}.")
-
     def compact(self) -> None:
         """Rewrite the table as a single folder, so that reading it needs no shuffle."""
-        version = self.version()
+        version, last_label = self._last_commit()
         numbers = _folders_of(version)
         if len(numbers) > 1:
-            last_label = self._markers(version)[0].removeprefix(_MARKER)
-            self._commit(self._scan([]), version, _span(numbers[-1]) * FAN_IN, last_label)
+            self._commit(self._scan([]), version, numbers[-1] * FAN_IN, last_label)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer needs, for a retention job to expire."""
+        """Folders that only earlier versions need. They may be expired once nobody reads those."""
         version = self.version()
-        stored = files.list_names(self.spark, self.location, f"{_BATCH}=*")
-        numbers = {int(name.partition("=")[2]) for name in stored} - set(_folders_of(version))
-        return [self._folder(number) for number in sorted(numbers) if number < version]
+        unused = set(self._stored_numbers()) - set(_folders_of(version))
+        return [self._folder(number) for number in sorted(unused) if number < version]
 
-    def _commit(self, rows: DataFrame, version: int, number: int, label: str | None) -> None:
+    def fits_stored_files(self) -> bool:
+        """False if the stored files have other columns than the declared ones."""
+        version, declared = self.version(), self._scan([]).drop(_BATCH).dtypes
+        return not version or self.spark.read.parquet(self._folder(version)).dtypes == declared
+
+    def _stored_numbers(self) -> list[int]:
+        names = files.list_names(self.spark, self.location, "[!._]*")
+        if not all(name.startswith(f"{_BATCH}=") for name in names):
+            raise LocationError(f"{self.location} holds something other than a keyed table.")
+        return [int(name.partition("=")[2]) for name in names]
+
+    def _last_commit(self) -> tuple[int, str | None]:
+        for number in sorted(self._stored_numbers(), reverse=True):
+            if markers := files.list_names(self.spark, self._folder(number), f"{_MARKER}*"):
+                return number, markers[0].removeprefix(_MARKER)
+        return 0, None
+
+    def _commit(self, rows: DataFrame, version: int, number: int, label: str) -> None:
         absorbed = [older for older in _folders_of(version) if older > number - _span(number)]
         earlier = self._scan(absorbed)
         rows = rows.withColumn(_BATCH, F.lit(number))
@@ -112,14 +126,11 @@ class KeyedTable:
         merged = self._one_per_key(rows.unionByName(earlier), 1 + len(absorbed))
         folder = self._folder(number)
         merged.sortWithinPartitions(*self.keys).write.parquet(folder, mode="overwrite")
-        files.write_text(self.spark, f"{folder}/{_MARKER}{label or uuid.uuid4().hex}")
+        files.write_text(self.spark, f"{folder}/{_MARKER}{label}")
 
     def _folder(self, number: int) -> str:
         return f"{self.location}/{_BATCH}={number}"
 
-    def _markers(self, number: int) -> list[str]:
-        return files.list_names(self.spark, self._folder(number), f"{_MARKER}*")
-
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, {_BATCH} bigint"
         if not numbers:

@@ -1,10 +1,12 @@
 """The silver and gold tables that are kept current by upserts."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
+from orderlake.errors import LocationError
 from orderlake.operators import changes, gold, landed, monitoring, snapshots
 from orderlake.operators.keys import sum_per_key
 from orderlake.sources.keyed_table import KeyedTable, is_keyed_table
@@ -22,7 +24,9 @@ def silver_of_changes(spark: SparkSession, location: str) -> KeyedTable:
 def silver_of_snapshots(spark: SparkSession, location: str) -> KeyedTable:
     """Each order as the snapshots last showed it, and when they first and last did."""
     schema = f"{schemas.SILVER_ORDERS}, first_seen_at timestamp, last_seen_at timestamp"
-    return KeyedTable(spark, location, schema, ["order_id"], snapshots.merge_sightings)
+    return KeyedTable(
+        spark, location, schema, ["order_id"], snapshots.merge_sightings, snapshots.mark_vanished
+    )
 
 
 def silver_of_exports(spark: SparkSession, location: str) -> KeyedTable:
@@ -53,17 +57,28 @@ def daily_quality(spark: SparkSession, location: str) -> KeyedTable:
     )
 
 
-TABLE_KINDS = {
-    table.__name__: table
-    for table in (
-        silver_of_changes,
-        silver_of_snapshots,
-        silver_of_exports,
-        gold_totals,
-        hourly_demand,
-        daily_quality,
-    )
-}
+_SILVER_KINDS = (silver_of_changes, silver_of_snapshots, silver_of_exports)
+_ALL_KINDS = (*_SILVER_KINDS, gold_totals, hourly_demand, daily_quality)
+
+
+def open_keyed_table(
+    spark: SparkSession, location: str, kinds: Sequence[Callable] = _ALL_KINDS
+) -> KeyedTable:
+    """The existing keyed table at ``location``, as that of the ``kinds`` whose columns it has."""
+    if is_keyed_table(spark, location):
+        for table in (kind(spark, location) for kind in kinds):
+            if table.fits_stored_files():
+                return table
+    names = ", ".join(kind.__name__ for kind in kinds)
+    raise LocationError(f"{location} holds none of these keyed tables: {names}.")
+
+
+def read_orders(spark: SparkSession, location: str, table_format: str = "parquet") -> DataFrame:
+    """The existing orders in any stored order table, whether replaced whole or kept by upserts."""
+    if not is_keyed_table(spark, location):
+        return read_table(spark, location, table_format=table_format)
+    orders = open_keyed_table(spark, location, _SILVER_KINDS).current()
+    return orders.where("NOT is_deleted") if "is_deleted" in orders.columns else orders
 
 
 def read_gold(spark: SparkSession, location: str) -> DataFrame:
@@ -72,5 +87,5 @@ def read_gold(spark: SparkSession, location: str) -> DataFrame:
     A plain table is read with the schema that it really has, so that checks can see it drift.
     """
     if is_keyed_table(spark, location):
-        return gold_totals(spark, location).current()
+        return open_keyed_table(spark, location, [gold_totals]).current()
     return read_table(spark, location)

@@ -27,11 +27,6 @@ def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFram
     return read_table(spark, location, schema).select(*nothing.columns)
 
 
-def read_messages(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored copy of the change topic."""
-    return read_table(spark, location, schemas.TOPIC_MESSAGES)
-
-
 def read_landed_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read the lines of the export files."""
     return read_table(spark, location, schemas.LANDED_LINES)

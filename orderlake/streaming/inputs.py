@@ -3,13 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake import schemas
-from orderlake.errors import LocationError
-from orderlake.sources import files
-
-KAFKA_SCHEME = "kafka://"
+from orderlake.sources import files, topic
 
 
 def stream_files(
@@ -26,32 +21,10 @@ def stream_files(
 
 
 def stream_topic(
-    spark: SparkSession, source: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Follow the change topic from its earliest message.
-
-    ``source`` is ``kafka://host:port,host:port/topic``, or the location of a copy in Parquet.
-    """
-    if not source.startswith(KAFKA_SCHEME):
-        return stream_files(spark, source, schemas.TOPIC_MESSAGES, options)
-    settings = {**kafka_options(source), **(options or {})}
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
-
-
-def kafka_options(source: str) -> dict[str, str]:
-    """The options of Spark's Kafka source for a ``kafka://`` address."""
-    servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not topic:
-        raise LocationError(f"Expected {KAFKA_SCHEME}host:port/topic, not {source}.")
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source under the column names of the stored topic."""
-    return records.select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").alias("msg_partition"),
-        F.col("key").alias("msg_key"),
-        F.col("value").alias("msg_value"),
-        F.col("timestamp").alias("broker_at"),
-    )
+    """Follow the change topic from its earliest message. See `orderlake.sources.topic`."""
+    if address.startswith(topic.KAFKA_SCHEME):
+        reader = spark.readStream.format("kafka").options(**topic.kafka_options(address, options))
+        return topic.from_kafka_records(reader.load())
+    return topic.from_stored_rows(stream_files(spark, address, topic.STORED_SCHEMA, options))

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.models.evaluation import line_error
 from orderlake.models.line import summarize
 from orderlake.operators import changes
-from orderlake.operators.gold import product_totals
-from orderlake.operators.keys import sum_per_key
+from orderlake.plans.gold import sync_gold
 from orderlake.session import cached
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.layers import gold_totals, silver_of_changes
@@ -19,7 +18,9 @@ from orderlake.sources.tables import small_table
 from orderlake.streaming.inputs import stream_topic
 from orderlake.streaming.outputs import for_each_batch
 
-_FIT_SCHEMA = "gold_version bigint, product_count bigint, slope double, intercept double, mse double"
+_FIT_SCHEMA = (
+    "gold_version bigint, product_count bigint, slope double, intercept double, mse double"
+)
 
 
 def maintain_silver(
@@ -32,11 +33,7 @@ def maintain_silver(
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Merge inserts, updates and deletes into silver. An order's highest lsn always wins."""
-    orders = silver_of_changes(spark, silver)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        orders.upsert(changes.last_changes(changes.changes_in(batch)), label)
-
+    apply = partial(_merge_batch, spark, silver)
     return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
 
 
@@ -50,12 +47,12 @@ def maintain_gold(
     every: str | None = None,
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Keep silver and gold current together, writing only the orders and products that changed.
+    """Keep silver and gold current, writing only the orders and products that changed."""
+
+    def apply(batch: DataFrame, label: str) -> None:
+        _merge_batch(spark, silver, batch, label)
+        sync_gold(spark, silver, gold)
 
-    Messages do not say what they replace, so that is looked up in silver. No other job may write
-    to these two tables.
-    """
-    apply = partial(apply_changes, silver_of_changes(spark, silver), gold_totals(spark, gold))
     return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
 
 
@@ -71,32 +68,16 @@ def maintain_demand_line(
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep silver and gold current, and store a fresh fit of the demand line after each batch."""
-    orders, products = silver_of_changes(spark, silver), gold_totals(spark, gold)
 
     def apply(batch: DataFrame, label: str) -> None:
-        apply_changes(orders, products, batch, label)
-        fit = {"gold_version": products.version(), **_fit_line(products.current())}
+        _merge_batch(spark, silver, batch, label)
+        fit = _fit_line(sync_gold(spark, silver, gold))
+        fit["gold_version"] = gold_totals(spark, gold).version()
         demand_fits(spark, fits).upsert(small_table(spark, [fit], _FIT_SCHEMA), label)
 
     return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
 
 
-def apply_changes(orders: KeyedTable, products: KeyedTable, messages: DataFrame, label: str) -> None:
-    """Merge one batch of messages into gold and then into silver.
-
-    Gold goes first because its update needs silver as it was before the batch. After a failure
-    in between, the label tells gold that it has the replayed batch already.
-    """
-    incoming = changes.last_changes(changes.changes_in(messages))
-    with cached(incoming), cached(orders.lookup(incoming)) as before:
-        after = changes.last_changes(incoming.unionByName(before))
-        shift = product_totals(changes.live_orders(after), removed=changes.live_orders(before))
-        with cached(shift):
-            totals = sum_per_key(products.lookup(shift).unionByName(shift), products.keys)
-            products.upsert(totals, label)
-        orders.upsert(incoming, label)
-
-
 def demand_fits(spark: SparkSession, fits: str) -> KeyedTable:
     """The fits that `maintain_demand_line` has stored, one per version of gold."""
     return KeyedTable(spark, fits, _FIT_SCHEMA, ["gold_version"])
@@ -108,6 +89,10 @@ def last_fit(spark: SparkSession, fits: str) -> DataFrame:
     return newest.select("fit.*").drop("gold_version").fillna({"product_count": 0})
 
 
+def _merge_batch(spark: SparkSession, silver: str, batch: DataFrame, label: str) -> None:
+    silver_of_changes(spark, silver).upsert(changes.last_changes(changes.changes_in(batch)), label)
+
+
 def _fit_line(gold: DataFrame) -> dict[str, float]:
     with cached(gold.drop("product_name")) as points:
         summary = summarize(points)

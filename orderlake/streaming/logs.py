@@ -30,7 +30,8 @@ def log_raw_messages(
     """Append the text of every message to the bronze log, unparsed and unfiltered."""
     if holds_snapshots(spark, bronze_log):
         raise LocationError(f"{bronze_log} holds snapshots; the log needs a location of its own.")
-    texts = changes.with_text(stream_topic(spark, source, source_options)).select("json_value")
+    messages = stream_topic(spark, source, source_options)
+    texts = messages.select(changes.message_text().alias("json_value"))
     return append_to_table(texts, bronze_log, checkpoint, every, log_format)
 
 

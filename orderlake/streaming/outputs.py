@@ -1,5 +1,6 @@
 """Streaming sinks that apply every batch exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderlake.session import cached
 from orderlake.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -35,6 +38,7 @@ def for_each_batch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"{stream_id}-{batch_id}")
+        log.info("Applied batch %d of the stream with checkpoint %s.", batch_id, checkpoint)
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, every)
 
@@ -57,12 +61,11 @@ def for_each_unseen(
     seen = KeyedTable(stream.sparkSession, f"{checkpoint}/seen_keys", key_schema, keys)
 
     def handle(batch: DataFrame, label: str) -> None:
-        if seen.is_applied(label):
+        if seen.last_label() == label:
             return
         with cached(batch.dropDuplicates(list(keys))) as unique:
-            with cached(unique.join(seen.lookup(unique), list(keys), "left_anti")) as unseen:
-                apply(unseen, label)
-                seen.upsert(unseen, label)
+            apply(unique.join(seen.lookup(unique), list(keys), "left_anti"), label)
+            seen.upsert(unique, label)
 
     return for_each_batch(stream, handle, checkpoint, every)
 

@@ -150,7 +150,9 @@ def _lines(rng: random.Random, orders: list[tuple]) -> list[tuple]:
     return [
         *export_lines(texts[:250], "big.json", day(3)),
         *export_lines(texts[250:], "b.json", day(9)),
-        *export_lines(texts[240:300], "B resent.json", day(9)),
+        *export_lines(texts[240:300], "B overlap.json", day(9)),
+        *export_lines(texts[240:300], "A resent.json", day(10)),
+        *export_lines(texts[240:300][::-1], "reversed.json", day(2)),
         *export_lines([{"order_id": 1, "quantity": 1, "price": 1}], "clean.json", day(1)),
     ]
 

@@ -4,6 +4,8 @@ import base64
 import itertools
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -12,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -237,6 +240,21 @@ def assert_rows(result: DataFrame, expected: list[tuple], tolerance: float = 1e-
         assert is_same(found, wanted), f"found {found}, expected {wanted}"
 
 
+@contextmanager
+def started_together(request: pytest.FixtureRequest, test: Callable, prepare: Callable):
+    """Run the slow part of all selected cases of a parametrized ``test`` on a few threads.
+
+    Tiny Spark jobs mostly wait, so this is several times faster. ``prepare`` takes a case's
+    parameters and returns its work as a function. Yields each case's future by the test's name.
+    """
+    cases = [item for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {case.name: pool.submit(prepare(**case.callspec.params)) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

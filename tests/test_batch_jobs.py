@@ -109,7 +109,8 @@ def test_snapshots_are_merged_once_and_in_any_order(spark, work):
         (3, 1, START, day(2), day(2), True),
         (4, 1, START, day(1), day(1), True),
     ]
-    assert spark.read.parquet(work / "silver/orders/batch=3").count() == 3
+    assert spark.read.parquet(work / "silver/batch=3").count() == 3
+    assert rows_of(gold.build_gold(spark, work / "silver", work / "gold")) == [("Lamp", 4, 10.0, 2)]
 
     before = files_in(work / "silver")
     assert_rows(silver.merge_snapshots(spark, work.inbox, work / "silver"), rows_of(merged))
@@ -185,7 +186,7 @@ def test_export_loads_may_overlap_and_come_in_any_order(spark, work, awkward):
 
 def test_lines_that_miss_silver_keep_their_text(spark, work):
     # The first line is cut off on purpose.
-    texts = ['{"order_id": 1, "pri', '{"order_id": 2}', '{"order_id": 3, "price": 1, "quantity": 1}']
+    texts = ['{"order_id": 1, "p', '{"order_id": 2}', '{"order_id": 3, "price": 1, "quantity": 1}']
     lines = work.table("landed_orders", export_lines(texts, "f"))
 
     exports.load_exports(spark, lines, work / "all", work / "corrupt")

@@ -13,11 +13,13 @@ from orderlake.sources.database import open_source, read_in_ranges
 from tests.support import START, day, frame, order, rows_of
 
 IDS = [-(2**63), -7, *range(1, 400), *range(5 * 10**9, 5 * 10**9 + 400), 2**63 - 1]
-ORDERS = [order(n, f"Pärt {n % 7}", n % 5, n % 1000 / 8, day(n % 50) if n % 9 else None) for n in IDS]
+ORDERS = [
+    order(n, f"Pärt {n % 7}", n % 5, n % 1000 / 8, day(n % 50) if n % 9 else None) for n in IDS
+]
 
 
 def in_process_database(spark, orders: list[tuple]) -> str:
-    """The URL of an in-memory Derby database inside Spark's JVM. It is no server and has no port."""
+    """The URL of an in-memory Derby database inside Spark's JVM, with no server and no port."""
     url = f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true"
     connection = spark._jvm.java.sql.DriverManager.getConnection(url)
     connection.createStatement().execute(

@@ -44,14 +44,17 @@ def typed(spark, texts: list, *columns: str) -> list:
 
 
 def assert_field(spark, name: str, expected: dict) -> None:
-    found = typed(spark, [f'{{"{name}": {value}}}' for value in expected], name)
-    assert dict(zip(expected, found)) == expected
+    """Each value reads as expected, also when a doubtful name has its line read a second time."""
+    for customer in ('"Ada"', "7"):
+        texts = [f'{{"customer_name": {customer}, "{name}": {value}}}' for value in expected]
+        assert dict(zip(expected, typed(spark, texts, name))) == expected
 
 
 def test_corrupt_lines_are_those_that_a_strict_parser_refuses(spark):
     rng = random.Random(3)
     texts = [SOUND_LINE[:end] for end in range(len(SOUND_LINE) + 1)]
-    texts += [SOUND_LINE + tail for tail in (" \r\n", " x", "}", "]", ",", ",{}", ",1]", SOUND_LINE)]
+    tails = [" \r\n", " x", "}", "]", "]}", ",", ",{}", ',{"_checksum": 1}]}', SOUND_LINE]
+    texts += [SOUND_LINE + tail for tail in tails]
     texts += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', "{} // note"]
     texts += ["null", "1", '"{}"', "[{}]", " {}", '{"a": {"b": 1, "b": 2}}']
     for _ in range(1500):
@@ -64,7 +67,8 @@ def test_corrupt_lines_are_those_that_a_strict_parser_refuses(spark):
 
 def test_integers_are_whole_and_in_range(spark):
     readable = {"3": 3, '"3"': 3, '" -3 "': -3, "2147483647": 2**31 - 1, "-0": 0}
-    unreadable = ["2.5", "2.0", '"2.0"', "1e2", '"two"', '""', '"\\t3"', "2147483648", "true", "[3]"]
+    unreadable = ["2.5", "2.0", '"2.0"', "1e2", '"two"', '""', '"\\t3"', "2147483648"]
+    unreadable += ["true", "[3]"]
     assert_field(spark, "quantity", readable | dict.fromkeys(unreadable))
     ends = {f"{2**63 - 1}": 2**63 - 1, f'"{-(2**63)}"': -(2**63), f"{2**63}": None}
     assert_field(spark, "order_id", ends)
@@ -80,7 +84,9 @@ def test_names_are_strings_kept_whole(spark):
     long_name = "long " * 100_000
     readable = {'" a\\n\\u00e9\\ud83d\\udce6"': " a\né\N{PACKAGE}", '""': "", '"null"': "null"}
     readable[f'"{long_name}"'] = long_name
-    assert_field(spark, "product_name", readable | dict.fromkeys(["7", "null", '["a"]', "{}"]))
+    other_values = ["7", "-1.5E-9", "1e999", "false", "null", '["a"]', "{}"]
+    readable |= {json.dumps(value): value for value in (*other_values, '"Infinity"')}
+    assert_field(spark, "product_name", readable | dict.fromkeys(other_values))
 
 
 def test_keys_are_case_sensitive_and_the_last_repeat_counts(spark):
@@ -132,7 +138,8 @@ def test_an_insert_is_decoded_exactly(spark):
     moment = datetime(2026, 1, 22, 16, 52, 3, 17)
     text = envelope("r", 1, order(2**40, " Mäuse ", -2, -12.34, moment))
     inserts = changes.decoded_inserts(frame(spark, "order_changes", messages([text])))
-    assert rows_of(inserts) == [(0, 0, "r", 2**40, "Ada", " Mäuse ", -2, Decimal("-12.34"), moment)]
+    expected = (0, 0, "r", 2**40, "Ada", " Mäuse ", -2, Decimal("-12.34"), moment)
+    assert rows_of(inserts) == [expected]
 
 
 def test_a_request_is_refused_for_its_first_fault(spark):
@@ -162,4 +169,4 @@ def test_filters_do_not_parse_a_text_again(spark, awkward):
         landed.accepted_orders(landed.judge_lines(landed.type_lines(lines))),
         requests.requested_prices(log),
     ):
-        assert plan_of(result).count("parseJson") == 1
+        assert plan_of(result).count("from_json(") == plan_of(result).count("parseJson") == 1

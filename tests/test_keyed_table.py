@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderlake.errors import LocationError, SchemaError
+from orderlake.errors import LocationError
 from orderlake.operators.keys import sum_per_key
 from orderlake.plans import upkeep
 from orderlake.sources import keyed_table, layers
@@ -37,13 +37,16 @@ def folders_read(table: KeyedTable) -> set[str]:
 
 
 def test_a_new_table_is_empty(table):
-    assert (table.version(), table.read().columns, rows_of(table.read())) == (0, ["key", "value"], [])
+    assert table.version() == 0
+    assert (table.read().columns, rows_of(table.read())) == (["key", "value"], [])
 
 
 def test_many_upserts_equal_a_dictionary_and_fold_into_few_folders(table, sums, monkeypatch):
     monkeypatch.setattr(keyed_table, "FAN_IN", 3)
     rng, newest, totals = random.Random(2), {}, {}
-    for _ in range(13):
+    for version in range(13):
+        if version == 10:
+            at_ten = dict(newest)
         rows = {key: rng.randrange(100) for key in rng.sample(range(12), 4)}
         upsert(table, rows)
         upsert(sums, rows)
@@ -53,6 +56,9 @@ def test_many_upserts_equal_a_dictionary_and_fold_into_few_folders(table, sums,
     assert rows_of(sums.read()) == sorted(totals.items())
     assert folders_read(table) == {"batch=9", "batch=12", "batch=13"}
     assert len(table.superseded_folders()) == 10
+    before, after = (dict(rows_of(rows)) for rows in table.changes_since(10))
+    assert before == {key: value for key, value in at_ten.items() if key in after}
+    assert at_ten | after == newest
 
 
 def test_a_replayed_label_is_not_added_again_even_after_compaction(sums):
@@ -104,13 +110,13 @@ def test_plain_parquet_is_not_mistaken_for_a_keyed_table(spark, table):
         upsert(table, {1: 1})
 
 
-def test_upkeep_compacts_a_table_only_as_the_kind_that_it_is(spark, tmp_path):
+def test_a_table_is_opened_only_as_the_kind_that_it_is(spark, tmp_path):
     gold = layers.gold_totals(spark, str(tmp_path))
     for orders in (1, 4):
         gold.upsert(frame(spark, gold.schema, [("Lamp", 6, 1000, orders)]))
-    with pytest.raises(SchemaError):
-        upkeep.compact_keyed_table(spark, "hourly_demand", gold.location)
-    expired = upkeep.compact_keyed_table(spark, "gold_totals", gold.location)
+    with pytest.raises(LocationError):
+        layers.read_orders(spark, gold.location)
+    expired = upkeep.compact_keyed_table(spark, gold.location)
     assert expired == [f"{gold.location}/batch={number}" for number in (1, 2)]
-    current = upkeep.read_keyed_table(spark, "gold_totals", gold.location)
+    current = upkeep.read_keyed_table(spark, gold.location)
     assert rows_of(current) == [("Lamp", 6, 2.5, 4)]

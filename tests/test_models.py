@@ -17,15 +17,14 @@ from orderlake.models.forecast import weekly_forecast
 from orderlake.models.tiers import price_tiers
 from orderlake.plans import forecasting
 from orderlake.queries import models as queries
-from orderlake.queries.dataset import Dataset
-from orderlake.queries.models import CUTOFF
+from orderlake.queries.dataset import CUTOFF, Dataset
 from tests.support import assert_rows, day, frame, gold_of, order, rows_of, sql_rows
 
 
 def scatter(seed: int, count: int, noise: float = 30) -> list[tuple]:
     rng = random.Random(seed)
     prices = [rng.randrange(500, 90_000) / 100 for _ in range(count)]
-    return [(price, int(abs(120 - price / 10 + noise * rng.paretovariate(1.2)))) for price in prices]
+    return [(price, int(120 - price / 10 + noise * rng.paretovariate(1.2))) for price in prices]
 
 
 # Mean price and total quantity of each product.
@@ -277,7 +276,8 @@ def test_the_forecast_has_four_weeks_for_every_known_product(spark, request, sho
 
 
 def test_steady_demand_is_forecast_as_it_is(spark):
-    orders = frame(spark, "source_orders", [order(n, quantity=6, date=day(7 * n)) for n in range(3)])
+    weekly = [order(week, quantity=6, date=day(7 * week)) for week in range(3)]
+    orders = frame(spark, "source_orders", weekly)
     assert_rows(weekly_forecast(orders, day(21), weeks=1), [("Lamp", day(21).date(), 6.0, 6, 0)])
 
 

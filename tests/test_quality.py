@@ -36,7 +36,8 @@ def test_checks_without_their_column_are_left_out(spark):
         ("Null Check", "FAIL", 1, None),
         ("Schema Check", "FAIL", 2, "product_name,avg_price"),
     ]
-    assert ("Schema Check", "PASS", 0, None) in rows_of(quality.guard_gold(gold.drop("total_orders")))
+    without_optional_column = quality.guard_gold(gold.drop("total_orders"))
+    assert ("Schema Check", "PASS", 0, None) in rows_of(without_optional_column)
 
 
 def test_all_checks_share_one_scan(spark, work):

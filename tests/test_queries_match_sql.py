@@ -1,20 +1,38 @@
 """Every query with an exact result returns what its SQL statement says."""
 
+from functools import partial
+
 import pytest
 
 from orderlake.queries import sql
 from orderlake.queries.catalog import QUERIES
-from tests.support import assert_rows, sql_rows
-
-STATEMENTS = sql.statements()
+from tests.support import assert_rows, sql_rows, started_together
 
 
-@pytest.mark.parametrize("shop", ["sample_shop", "awkward", "empty_shop"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, shop):
-    folder = request.getfixturevalue(shop)
-    columns, expected = sql_rows(folder, STATEMENTS[name])
+def compare(spark, name: str, folder: str, may_be_empty: bool) -> None:
+    columns, expected = sql_rows(folder, sql.statement(name))
     result = QUERIES[name](spark, folder)
     assert result.columns == columns
-    assert expected or shop == "empty_shop"
+    assert expected or may_be_empty
     assert_rows(result, expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    def prepare(name: str, shop: str):
+        return partial(compare, spark, name, request.getfixturevalue(shop), shop == "empty_shop")
+
+    with started_together(request, test_query_matches_its_statement, prepare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", sql.stated_queries())
+@pytest.mark.parametrize("shop", ["sample_shop", "awkward", "empty_shop"])
+def test_query_matches_its_statement(request, comparisons, name, shop):
+    comparisons[request.node.name].result()
+
+
+@pytest.mark.parametrize("wrong", [[(0, 0.5)] * 2, [(1, 0.5)], [(0, 0.50001)], [(0, None)], []])
+def test_the_comparison_notices_a_wrong_result(spark, wrong):
+    with pytest.raises(AssertionError):
+        assert_rows(spark.range(1).selectExpr("id", "0.5d"), wrong)

@@ -29,7 +29,7 @@ def test_the_test_set_has_its_exact_size(spark, size, fraction, expected):
 def test_the_test_set_is_that_of_a_full_sort(spark, monkeypatch, bits_per_pass):
     monkeypatch.setattr(sampling, "_BITS_PER_PASS", bits_per_pass)
     rows = spark.range(-20_000, 30_001)
-    by_draw = rows.orderBy(F.xxhash64(F.lit(42), "id")).limit(10_001)
+    by_draw = rows.orderBy(F.xxhash64(F.lit("split 42"), "id")).limit(10_001)
     assert chosen_ids(rows) == {key for (key,) in rows_of(by_draw)}
 
 
@@ -65,7 +65,8 @@ def test_folds_differ_by_one_row_at_most(spark, size):
 @pytest.mark.parametrize("shop", ["sample_shop", "awkward", "empty_shop"])
 def test_the_sample_holds_the_first_tenth_of_each_product_by_draw(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    orders = Dataset(spark, folder).orders().withColumn("draw", F.xxhash64(F.lit(42), "order_id"))
+    draw = F.xxhash64(F.lit("sample 42"), "order_id")
+    orders = Dataset(spark, folder).orders().withColumn("draw", draw)
     by_product = {}
     for _, *row in rows_of(orders, "draw", "order_id", "product_name", "quantity", "price"):
         by_product.setdefault(row[1], []).append(row)

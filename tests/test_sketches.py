@@ -33,7 +33,8 @@ def assert_quantiles(values: list, ranks: list[float], found: list) -> None:
 
 def test_customers_of_small_products_are_exact(spark, folder):
     statement = """
-        SELECT product_name, count(*), count(DISTINCT customer_name) FROM order_snapshots GROUP BY 1"""
+        SELECT product_name, count(*), count(DISTINCT customer_name)
+        FROM order_snapshots GROUP BY 1"""
     found = estimated(estimates.approx_customers_per_product(spark, folder))
     assert found == exact(folder, statement)
 

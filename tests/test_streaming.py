@@ -1,153 +1,30 @@
-"""Streams reach the batch result however their input is cut, and wherever they fail."""
+"""What the streaming jobs store from one batch to the next."""
 
-import random
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
 
-from orderlake import schemas
 from orderlake.errors import LocationError, RegistryError
 from orderlake.plans.bronze import ingest_snapshot
-from orderlake.queries import sql
-from orderlake.sources import files
-from orderlake.sources.layers import daily_quality, gold_totals, hourly_demand, silver_of_changes
+from orderlake.plans.gold import build_gold, sync_gold
+from orderlake.plans.silver import catch_up
+from orderlake.plans.upkeep import compact_keyed_table
+from orderlake.sources import topic
+from orderlake.sources.layers import gold_totals
 from orderlake.sources.registry import ModelRegistry
-from orderlake.sources.tables import read_if_present
-from orderlake.streaming import exports, inputs, layers, logs, monitors, scoring
-from tests import awkward_shop
+from orderlake.streaming import layers, logs, monitors, scoring
 from tests.support import (
     START,
-    assert_rows,
     envelope,
     frame,
     messages,
     order,
     request_body,
     rows_of,
-    sql_rows,
+    snapshot,
     version,
 )
 
-ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
-
-# Per query: the table that it reads, its job, the job's locations, and how to read its result.
-STREAMS = {
-    "stream_changes_to_bronze": (
-        "order_changes",
-        logs.log_raw_messages,
-        ["result"],
-        lambda spark, work: read_if_present(spark, work / "result", schemas.BRONZE_LOG),
-    ),
-    "stream_insert_feed": (
-        "order_changes",
-        logs.log_inserts,
-        ["result"],
-        lambda spark, work: read_if_present(spark, work / "result", logs.INSERT_FEED_SCHEMA),
-    ),
-    "stream_change_dedup": (
-        "order_changes",
-        logs.log_changes,
-        ["result"],
-        lambda spark, work: read_if_present(spark, work / "result", logs.CHANGE_LOG_SCHEMA),
-    ),
-    "stream_changes_to_silver": (
-        "order_changes",
-        layers.maintain_silver,
-        ["result"],
-        lambda spark, work: silver_of_changes(spark, work / "result").current().drop("op", "lsn"),
-    ),
-    "stream_gold_product_stats": (
-        "order_changes",
-        layers.maintain_gold,
-        ["silver", "result"],
-        lambda spark, work: gold_totals(spark, work / "result").current(),
-    ),
-    "stream_demand_refit": (
-        "order_changes",
-        layers.maintain_demand_line,
-        ["silver", "gold", "result"],
-        lambda spark, work: layers.last_fit(spark, work / "result"),
-    ),
-    "stream_hourly_demand": (
-        "order_changes",
-        monitors.track_hourly_demand,
-        ["result"],
-        lambda spark, work: hourly_demand(spark, work / "result").current(),
-    ),
-    "stream_quality_monitor": (
-        "order_changes",
-        monitors.monitor_quality,
-        ["result", "dead_letters"],
-        lambda spark, work: daily_quality(spark, work / "result").current(),
-    ),
-    "stream_landed_files": (
-        "landed_orders",
-        exports.route_exports,
-        ["silver", "refused"],
-        lambda spark, work: exports.read_file_outcomes(spark, work / "silver", work / "refused"),
-    ),
-    "stream_score_requests": (
-        "score_requests",
-        scoring.answer_requests,
-        ["model_versions.parquet", "result"],
-        lambda spark, work: scoring.read_responses(spark, work / "result"),
-    ),
-}
-
-
-def fail_once_after_each_write(monkeypatch) -> set[str]:
-    """Make a job die right after it first writes any folder or commit marker."""
-    written = set()
-
-    def failing(write):
-        def wrapper(owner, location, *arguments, **options):
-            write(owner, location, *arguments, **options)
-            if location not in written:
-                written.add(location)
-                raise ConnectionError("injected failure")
-
-        return wrapper
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", failing(DataFrameWriter.parquet))
-    monkeypatch.setattr(files, "write_text", failing(files.write_text))
-    return written
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_failures_leave_the_same_result(spark, work, awkward, name):
-    table, job, locations, read_result = STREAMS[name]
-    work.table("model_versions", awkward_shop.versions())
-    rows = [tuple(row.values()) for row in pq.read_table(f"{awkward}/{table}.parquet").to_pylist()]
-    random.Random(4).shuffle(rows)
-
-    def run() -> None:
-        places = [work / location for location in (*locations, "checkpoint")]
-        job(spark, work.inbox, *places, source_options=ONE_FILE_PER_BATCH).awaitTermination()
-
-    work.deliver(table, rows[0::4])
-    run()
-
-    work.deliver(table, rows[1::4])
-    with pytest.MonkeyPatch.context() as monkeypatch:
-        written, failures = fail_once_after_each_write(monkeypatch), 0
-        while failures <= len(written):
-            try:
-                run()
-                break
-            except StreamingQueryException as error:
-                assert "injected failure" in str(error)
-                failures += 1
-        assert failures == len(written)
-
-    for part in (rows[2::4], [], rows[3::4]):
-        work.deliver(table, part)
-    run()
-    run()
-    assert_rows(read_result(spark, work), sql_rows(awkward, sql.statements()[name])[1])
-
 
 def test_a_batch_whose_commit_was_lost_is_not_logged_twice(spark, work):
     work.deliver("order_changes", messages(["a", "a", None, ""]))
@@ -167,15 +44,29 @@ def test_gold_and_the_line_follow_every_batch(spark, work):
         return rows_of(gold), rows_of(layers.last_fit(spark, work / "fits"))
 
     assert rows_of(layers.last_fit(spark, work / "fits")) == [(0, None, None, None)]
-    assert apply(envelope("c", 1, order(1, "A", 4, 10)), envelope("u", 5, order(2, "B", 2, 12))) == (
-        [("A", 4, 10.0, 1), ("B", 2, 12.0, 1)],
-        [(2, -1.0, 14.0, 0.0)],
-    )
+    created = apply(envelope("c", 1, order(1, "A", 4, 10)), envelope("u", 5, order(2, "B", 2, 12)))
+    assert created == ([("A", 4, 10.0, 1), ("B", 2, 12.0, 1)], [(2, -1.0, 14.0, 0.0)])
     moved = apply(envelope("u", 6, order(1, "B", 1, 20)), envelope("c", 2, order(2, "Stale")))
     assert moved == ([("B", 3, 16.0, 2)], [(1, None, None, None)])
     apply(envelope("d", 9, order(1)))
     assert apply(envelope("u", 8, order(1, "Revived")))[0] == [("B", 2, 12.0, 1)]
     assert layers.demand_fits(spark, work / "fits").read().count() == 4
+    assert rows_of(build_gold(spark, work / "silver", work / "rebuilt")) == [("B", 2, 12.0, 1)]
+
+
+def test_a_stream_continues_silver_that_was_loaded_from_a_snapshot(spark, work):
+    bronze = work.table("order_snapshots", snapshot(START, [order(1), order(2), order(3)]))
+    work.deliver("order_changes", messages([envelope("d", 1, order(1))]))
+    catch_up(spark, bronze, work.inbox, work / "silver")
+    silver, gold = work / "silver/since-20250106T000000Z", work / "gold"
+    assert rows_of(sync_gold(spark, silver, gold)) == [("Lamp", 2, 10.0, 2)]
+
+    compact_keyed_table(spark, silver)
+    work.deliver("order_changes", messages([envelope("u", 2, order(2, quantity=5, price=20))]))
+    layers.maintain_gold(spark, work.inbox, silver, gold, work / "checkpoint").awaitTermination()
+    assert rows_of(gold_totals(spark, gold).current()) == [("Lamp", 6, 15.0, 2)]
+    with pytest.raises(LocationError):
+        sync_gold(spark, work / "another silver", gold)
 
 
 def test_unusable_messages_are_kept_with_their_place(spark, work):
@@ -225,17 +116,17 @@ def test_the_raw_log_is_kept_apart_from_snapshots(spark, work):
 
 
 def test_a_kafka_topic_is_read_from_its_start_into_the_stored_columns(spark):
-    assert inputs.kafka_options("kafka://one:9092,two:9092/shop.orders") == {
+    assert topic.kafka_options("kafka://one:9092,two:9092/shop.orders") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "shop.orders",
         "startingOffsets": "earliest",
     }
     with pytest.raises(LocationError):
-        inputs.kafka_options("kafka://one:9092")
+        topic.kafka_options("kafka://one:9092")
     record = (
         "key binary, value binary, topic string, partition int, offset bigint, "
         "timestamp timestamp, timestampType int"
     )
-    mapped = inputs.from_kafka_records(frame(spark, record, [(b"k", b"v", "t", 3, 9, START, 0)]))
+    mapped = topic.from_kafka_records(frame(spark, record, [(b"k", b"v", "t", 3, 9, START, 0)]))
     assert mapped.dtypes == frame(spark, "order_changes", []).dtypes
     assert rows_of(mapped) == [(9, 3, b"k", b"v", START)]

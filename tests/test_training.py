@@ -53,8 +53,8 @@ def test_the_trained_line_and_its_metrics_agree_with_numpy(spark, request, shop)
     assert_fitted_on_train_rows(products, "prediction")
     test = products[products.split == "test"]
     mse = ((test.total_quantity - test.prediction) ** 2).mean()
-    highest = "SELECT max(model_version) FROM model_versions WHERE model_name = 'ProductDemandModel'"
-    ((number,),) = sql_rows(folder, highest)[1]
+    numbers = "SELECT model_version FROM model_versions WHERE model_name = 'ProductDemandModel'"
+    (number,) = max(sql_rows(folder, numbers)[1])
     facts = products[["mse", "r2", "model_version", "stage"]].drop_duplicates().values.tolist()
     r2 = 1 - mse / test.total_quantity.var(ddof=0)
     assert facts == [[approx(mse), approx(r2), number + 1, "Production"]]
@@ -165,7 +165,8 @@ def test_a_run_that_dies_after_every_step_ends_with_one_snapshot_and_version(
     steps = refresh.full_refresh(spark, source, work / "lake", START)
     monkeypatch.undo()
 
-    assert rows_of(steps, "status") == [("done",)] * 7
+    counts = (5, 5, 5, None, None, None, 3)
+    assert [row[2:] for row in rows_of(steps)] == [("done", count) for count in counts]
     assert read_snapshots(spark, lake.snapshots).count() == len(ORDERS)
     assert stages_in(spark, lake.registry) == [(1, "Production")]
     tried = [(50.0, 95.0, 1), (100.0, 90.0, 1), (500.0, 50.0, 1)]
