@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.errors import LocationError
 from orderlake.operators import gold as statistics
 from orderlake.operators import sketches
 from orderlake.operators.changes import live_orders
@@ -18,8 +17,6 @@ from orderlake.sources.files import require_apart
 from orderlake.sources.layers import gold_totals, read_orders, silver_of_changes
 from orderlake.sources.tables import replace_days, replace_table
 
-_FOLLOWS = "silver-version-"
-
 
 def build_gold(
     spark: SparkSession, silver: str, gold: str, *, silver_format: str = "parquet"
@@ -60,19 +57,15 @@ def sync_gold(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Apply to gold what the change topic has done to silver since gold last followed it.
 
     Messages do not say what they replace, so the old values come from silver's earlier version.
-    Gold's label names the version that it has reached, which makes the job safe to repeat.
+    Gold carries the label of the last upsert that it has followed, so the job is safe to repeat.
     """
     orders, products = silver_of_changes(spark, silver), gold_totals(spark, gold)
-    version = orders.version()
-    reached = (products.last_label() or "0").removeprefix(_FOLLOWS)
-    if not reached.isdigit() or int(reached) > version:
-        raise LocationError(f"{gold} was not built from {silver}.")
-
-    if int(reached) < version:
-        before, after = map(live_orders, orders.changes_since(int(reached)))
+    followed, latest = products.last_label(), orders.last_label()
+    if followed != latest:
+        before, after = map(live_orders, orders.changes_between(followed, latest))
         with cached(statistics.product_totals(after, removed=before)) as shift:
             totals = sum_per_key(products.lookup(shift).unionByName(shift), products.keys)
-            products.upsert(totals, f"{_FOLLOWS}{version}")
+            products.upsert(totals, latest)
     return products.current()
 
 

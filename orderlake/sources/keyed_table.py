@@ -7,7 +7,7 @@ it, every 256th the 255 before it, and so on. A table must have one writer at a
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +41,11 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last committed upsert, 0 for a new table."""
-        return self._last_commit()[0]
+        return next(self._commits())[0]
 
     def last_label(self) -> str | None:
         """The label of the last committed upsert."""
-        return self._last_commit()[1]
+        return next(self._commits())[1]
 
     def read(self) -> DataFrame:
         """The stored row of every key. Later upserts do not change the returned DataFrame."""
@@ -56,25 +56,23 @@ class KeyedTable:
         """The table as its users should see it."""
         return self.present(self.read()) if self.present else self.read()
 
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows, now or at an earlier ``version``, of the keys in ``wanted``.
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``wanted``.
 
         That is read twice, first for the span of its keys. Files are sorted by key, so the scan
         skips whatever lies outside the span.
         """
-        numbers = _folders_of(self.version() if version is None else version)
-        rows = self._scan(numbers)
-        if numbers:
-            key = F.col(self.keys[0])
-            rows = rows.where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
-            rows = rows.join(wanted.select(*self.keys), list(self.keys), "left_semi")
-        return self._one_per_key(rows, len(numbers))
+        return self._lookup(wanted, self.version())
+
+    def changes_between(self, start: str | None, end: str | None) -> tuple[DataFrame, DataFrame]:
+        """The keys written between two labelled upserts, with their rows after each of the two.
 
-    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The keys that were written after ``version``: their rows then, and their rows now."""
-        newer = [number for number in _folders_of(self.version()) if number > version]
+        None stands for the empty table before the first upsert.
+        """
+        version = self._version_of(start)
+        newer = [number for number in _folders_of(self._version_of(end)) if number > version]
         written = self._scan(newer)
-        before = self.lookup(written, version)
+        before = self._lookup(written, version)
         both = written.unionByName(before.withColumn(_BATCH, F.lit(version)))
         return before, self._one_per_key(both, len(newer) + (version > 0))
 
@@ -84,13 +82,13 @@ class KeyedTable:
         Nothing happens if the last upsert had the same ``label``, so a batch can be replayed.
         """
         label = label or uuid.uuid4().hex
-        version, last_label = self._last_commit()
+        version, last_label = next(self._commits())
         if label != last_label:
             self._commit(rows, version, version + 1, label)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, so that reading it needs no shuffle."""
-        version, last_label = self._last_commit()
+        version, last_label = next(self._commits())
         numbers = _folders_of(version)
         if len(numbers) > 1:
             self._commit(self._scan([]), version, numbers[-1] * FAN_IN, last_label)
@@ -112,11 +110,27 @@ class KeyedTable:
             raise LocationError(f"{self.location} holds something other than a keyed table.")
         return [int(name.partition("=")[2]) for name in names]
 
-    def _last_commit(self) -> tuple[int, str | None]:
+    def _commits(self) -> Iterator[tuple[int, str | None]]:
+        """Each committed version and its label, from the newest down to the empty table."""
         for number in sorted(self._stored_numbers(), reverse=True):
-            if markers := files.list_names(self.spark, self._folder(number), f"{_MARKER}*"):
-                return number, markers[0].removeprefix(_MARKER)
-        return 0, None
+            for marker in files.list_names(self.spark, self._folder(number), f"{_MARKER}*"):
+                yield number, marker.removeprefix(_MARKER)
+        yield 0, None
+
+    def _version_of(self, label: str | None) -> int:
+        for number, found in self._commits():
+            if found == label:
+                return number
+        raise LocationError(f"{self.location} has no upsert labelled {label}.")
+
+    def _lookup(self, wanted: DataFrame, version: int) -> DataFrame:
+        numbers = _folders_of(version)
+        rows = self._scan(numbers)
+        if numbers:
+            key = F.col(self.keys[0])
+            rows = rows.where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
+            rows = rows.join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        return self._one_per_key(rows, len(numbers))
 
     def _commit(self, rows: DataFrame, version: int, number: int, label: str) -> None:
         absorbed = [older for older in _folders_of(version) if older > number - _span(number)]

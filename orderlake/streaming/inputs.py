@@ -4,8 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import shuffle_partitions
 from orderlake.sources import files, topic
 
+# A backlog is worked off in batches that suit the session, so a failure loses little progress.
+_BYTES_PER_TASK = 128 * 2**20
+_MESSAGES_PER_TASK = 1_000_000
+
 
 def stream_files(
     spark: SparkSession, location: str, schema: str, options: Mapping[str, str] | None = None
@@ -17,6 +22,8 @@ def stream_files(
         location = f"{folder}{slash}{{{name}}}"
     # By default a file is ignored if it is a week older than the newest one.
     settings = {"maxFileAge": "36500d", **(options or {})}
+    if "maxfilespertrigger" not in map(str.lower, settings):
+        settings.setdefault("maxBytesPerTrigger", shuffle_partitions(spark) * _BYTES_PER_TASK)
     return spark.readStream.schema(schema).options(**settings).parquet(location)
 
 
@@ -25,6 +32,7 @@ def stream_topic(
 ) -> DataFrame:
     """Follow the change topic from its earliest message. See `orderlake.sources.topic`."""
     if address.startswith(topic.KAFKA_SCHEME):
-        reader = spark.readStream.format("kafka").options(**topic.kafka_options(address, options))
-        return topic.from_kafka_records(reader.load())
+        settings = topic.kafka_options(address, options)
+        settings.setdefault("maxOffsetsPerTrigger", shuffle_partitions(spark) * _MESSAGES_PER_TASK)
+        return topic.from_kafka_records(spark.readStream.load(format="kafka", **settings))
     return topic.from_stored_rows(stream_files(spark, address, topic.STORED_SCHEMA, options))

@@ -4,12 +4,13 @@ import base64
 import itertools
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -172,6 +173,20 @@ def write_dataset(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def records(folder: str, table: str) -> list[SimpleNamespace]:
+    """The rows of a data folder's table, read without Spark."""
+    rows = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    return [SimpleNamespace(**row) for row in rows]
+
+
+def grouped(pairs: Iterable[tuple]) -> dict[object, list]:
+    """The values of key and value pairs, listed by key."""
+    groups = {}
+    for key, value in pairs:
+        groups.setdefault(key, []).append(value)
+    return groups
+
+
 class Workspace:
     """A test's own folder. ``workspace / name`` is a location in it."""
 

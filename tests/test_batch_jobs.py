@@ -95,6 +95,18 @@ def test_a_job_refuses_to_overwrite_its_input(spark, work):
     assert Path(orders).exists()
 
 
+@pytest.mark.parametrize("job", [gold.build_gold, gold.build_daily_demand])
+def test_a_job_replaces_nothing_but_a_table(spark, work, job):
+    orders, notes = work.table("source_orders", [order(1)]), Path(work / "home/notes.txt")
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    ingest_snapshot(spark, orders, work / "bronze", START)
+    for output in (notes, notes.parent, work / "bronze"):
+        with pytest.raises(LocationError):
+            job(spark, orders, str(output))
+    assert notes.exists() and files_in(work / "bronze")
+
+
 def test_snapshots_are_merged_once_and_in_any_order(spark, work):
     def merge(taken_at, *orders):
         work.deliver("order_snapshots", snapshot(taken_at, orders))

@@ -48,7 +48,7 @@ def test_many_upserts_equal_a_dictionary_and_fold_into_few_folders(table, sums,
         if version == 10:
             at_ten = dict(newest)
         rows = {key: rng.randrange(100) for key in rng.sample(range(12), 4)}
-        upsert(table, rows)
+        upsert(table, rows, f"upsert-{version + 1}")
         upsert(sums, rows)
         newest |= rows
         totals |= {key: totals.get(key, 0) + value for key, value in rows.items()}
@@ -56,7 +56,8 @@ def test_many_upserts_equal_a_dictionary_and_fold_into_few_folders(table, sums,
     assert rows_of(sums.read()) == sorted(totals.items())
     assert folders_read(table) == {"batch=9", "batch=12", "batch=13"}
     assert len(table.superseded_folders()) == 10
-    before, after = (dict(rows_of(rows)) for rows in table.changes_since(10))
+    changes = table.changes_between("upsert-10", "upsert-13")
+    before, after = (dict(rows_of(rows)) for rows in changes)
     assert before == {key: value for key, value in at_ten.items() if key in after}
     assert at_ten | after == newest
 

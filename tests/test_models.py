@@ -8,17 +8,20 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
 from orderlake.errors import TrainingError
 from orderlake.models import anomalies, elasticity, evaluation, polynomial, quantity, robust
 from orderlake.models.forecast import weekly_forecast
+from orderlake.models.line import summarize
 from orderlake.models.tiers import price_tiers
 from orderlake.plans import forecasting
 from orderlake.queries import models as queries
 from orderlake.queries.dataset import CUTOFF, Dataset
-from tests.support import assert_rows, day, frame, gold_of, order, rows_of, sql_rows
+from tests.support import assert_rows, day, frame, gold_of, grouped, order, records, rows_of
 
 
 def scatter(seed: int, count: int, noise: float = 30) -> list[tuple]:
@@ -97,6 +100,18 @@ def test_the_demand_curve_solves_the_likelihood_equations(spark, points):
         assert (weight * fitted.forecast).sum() == approx((weight * fitted.total_quantity).sum())
 
 
+def test_the_line_and_the_curve_agree_with_mllib(spark, sample_shop):
+    gold = Dataset(spark, sample_shop).products().where("avg_price > 0 AND total_quantity >= 0")
+
+    def mllib_fit(family: str, feature) -> tuple:
+        rows = gold.withColumn("features", array_to_vector(F.array(feature)))
+        model = GeneralizedLinearRegression(family=family, labelCol="total_quantity").fit(rows)
+        return approx((model.intercept, model.coefficients[0]))
+
+    assert summarize(gold).line[::-1] == mllib_fit("gaussian", "avg_price")
+    assert elasticity.fit_demand_curve(gold) == mllib_fit("poisson", F.log("avg_price"))
+
+
 def test_a_constant_price_has_no_elasticity(spark):
     curve = elasticity.fit_demand_curve(gold_of(spark, [(5, 0), (5, 8)]))
     assert curve == (approx(math.log(4)), 0)
@@ -208,6 +223,14 @@ def test_a_small_error_beside_a_huge_quantity_keeps_its_digits(spark):
     assert_rows(responses.select("product_name", "mse"), [("A", 1 / 6), ("Lamp", 0.0)], 1e-6)
 
 
+def dated_orders(folder: str) -> list:
+    """The source orders with a date, and with their ``week`` counted from the cutoff."""
+    orders = [row for row in records(folder, "source_orders") if row.order_date]
+    for row in orders:
+        row.week = (row.order_date - CUTOFF.replace(tzinfo=None)) // timedelta(weeks=1)
+    return orders
+
+
 def with_other_future(spark, folder: str, location: str) -> str:
     """A copy of the orders in which those from the cutoff on have other positive quantities."""
     changed = "if(order_date >= timestamp_ntz '2025-06-09' AND quantity > 0, 77, quantity)"
@@ -234,14 +257,11 @@ def test_the_quantity_model_beats_the_mean_without_seeing_the_future(spark, work
 
 
 def test_the_quantity_model_covers_every_later_order(spark, awkward, empty_shop):
-    statement = """
-        WITH sold AS (FROM source_orders WHERE price > 0 AND quantity > 0)
-        SELECT order_id, quantity, true,
-               (SELECT avg(quantity) FROM sold WHERE order_date < '2025-06-09')
-        FROM sold WHERE order_date >= '2025-06-09'"""
+    sold = [row for row in dated_orders(awkward) if row.price > 0 and row.quantity > 0]
+    baseline = np.mean([row.quantity for row in sold if row.week < 0]).item()
+    expected = [(row.order_id, row.quantity, True, baseline) for row in sold if row.week >= 0]
     result = queries.order_quantity_model(spark, awkward)
-    is_sane = F.col("prediction").between(1, 2**31)
-    assert_rows(result.withColumn("prediction", is_sane), sql_rows(awkward, statement)[1])
+    assert_rows(result.withColumn("prediction", F.col("prediction").between(1, 2**31)), expected)
     with pytest.raises(TrainingError):
         queries.order_quantity_model(spark, empty_shop)
 
@@ -261,18 +281,16 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, work, sam
 @pytest.mark.parametrize("shop", ["awkward", "empty_shop"])
 def test_the_forecast_has_four_weeks_for_every_known_product(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    statement = """
-        WITH dated AS (
-            SELECT *, date_trunc('week', order_date)::DATE AS week,
-                   DATE '2025-06-09' + unnest([0, 7, 14, 21]) AS week_start
-            FROM source_orders)
-        SELECT product_name, week_start, true,
-               coalesce(sum(quantity) FILTER (week = '2025-06-02'), 0),
-               coalesce(sum(quantity) FILTER (week = week_start), 0)
-        FROM dated GROUP BY ALL HAVING min(week) < '2025-06-09'"""
+    orders = dated_orders(folder)
+    units = grouped(((row.product_name, row.week), row.quantity) for row in orders)
+    expected = [
+        (product, (CUTOFF + timedelta(weeks=week)).date(), True)
+        + (sum(units.get((product, -1), [])), sum(units.get((product, week), [])))
+        for product in {row.product_name for row in orders if row.week < 0}
+        for week in range(4)
+    ]
     result = queries.weekly_demand_forecast(spark, folder)
-    is_sane = F.col("forecast").between(0, 1e15)
-    assert_rows(result.withColumn("forecast", is_sane), sql_rows(folder, statement)[1])
+    assert_rows(result.withColumn("forecast", F.col("forecast").between(0, 1e15)), expected)
 
 
 def test_steady_demand_is_forecast_as_it_is(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import sampling
 from orderlake.queries import estimates
 from orderlake.queries.dataset import Dataset
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, grouped, plan_of, rows_of
 
 
 def chosen_ids(rows, **options) -> set[int]:
@@ -67,11 +67,9 @@ def test_the_sample_holds_the_first_tenth_of_each_product_by_draw(spark, request
     folder = request.getfixturevalue(shop)
     draw = F.xxhash64(F.lit("sample 42"), "order_id")
     orders = Dataset(spark, folder).orders().withColumn("draw", draw)
-    by_product = {}
-    for _, *row in rows_of(orders, "draw", "order_id", "product_name", "quantity", "price"):
-        by_product.setdefault(row[1], []).append(row)
+    by_draw = rows_of(orders, "draw", "order_id", "product_name", "quantity", "price")
     expected = []
-    for rows in by_product.values():
+    for rows in grouped((row[2], row[1:]) for row in by_draw).values():
         quota = -(-len(rows) // 10)
         expected += [(*row, len(rows) / quota) for row in rows[:quota]]
     assert rows_of(estimates.stratified_order_sample(spark, folder)) == sorted(expected)

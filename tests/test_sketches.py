@@ -1,14 +1,16 @@
 """Estimates stay within their error bounds of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from orderlake.operators import sketches
-from orderlake.queries import estimates, sql
-from tests.support import rows_of, sql_rows
+from orderlake.queries import estimates
+from orderlake.queries.dataset import Dataset
+from tests.support import grouped, records, rows_of
 
 
 @pytest.fixture(params=["sample_shop", "awkward", "empty_shop"])
@@ -16,8 +18,9 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(folder: str, statement: str) -> dict:
-    return {key: values for key, *values in sql_rows(folder, sql.expand(statement))[1]}
+def by_product(folder: str, column: str) -> dict[str, list]:
+    rows = records(folder, "order_snapshots")
+    return grouped((row.product_name, getattr(row, column)) for row in rows)
 
 
 def estimated(result) -> dict:
@@ -32,11 +35,9 @@ def assert_quantiles(values: list, ranks: list[float], found: list) -> None:
 
 
 def test_customers_of_small_products_are_exact(spark, folder):
-    statement = """
-        SELECT product_name, count(*), count(DISTINCT customer_name)
-        FROM order_snapshots GROUP BY 1"""
-    found = estimated(estimates.approx_customers_per_product(spark, folder))
-    assert found == exact(folder, statement)
+    customers = by_product(folder, "customer_name")
+    expected = {product: [len(names), len(set(names))] for product, names in customers.items()}
+    assert estimated(estimates.approx_customers_per_product(spark, folder)) == expected
 
 
 def test_a_large_estimate_is_close_and_ignores_repeats_and_layout(spark):
@@ -51,23 +52,23 @@ def test_a_large_estimate_is_close_and_ignores_repeats_and_layout(spark):
 
 
 def test_price_quantiles(spark, folder):
-    prices = exact(folder, "SELECT product_name, list(price) FROM order_snapshots GROUP BY 1")
+    prices = by_product(folder, "price")
     found = estimated(estimates.approx_price_quantiles(spark, folder))
     assert found.keys() == prices.keys()
     for product, (count, low, *quantiles, high) in found.items():
-        values = sorted(prices[product][0])
+        values = sorted(prices[product])
         assert (count, low, high) == (len(values), values[0], values[-1])
         assert_quantiles(values, [0.5, 0.9, 0.99], quantiles)
 
 
 def test_best_sellers(spark, folder):
-    counts = exact(folder, "SELECT product_name, count(*) FROM order_snapshots GROUP BY 1")
-    total = sum(count for (count,) in counts.values())
+    counts = {name: len(ids) for name, ids in by_product(folder, "order_id").items()}
+    total = sum(counts.values())
     found = estimated(estimates.approx_best_sellers(spark, folder))
-    assert found.keys() >= {name for name, (count,) in counts.items() if count >= 0.005 * total}
+    assert found.keys() >= {name for name, count in counts.items() if count >= 0.005 * total}
     for name, values in found.items():
-        assert counts[name][0] >= 0.004 * total
-        assert values == [approx(counts[name][0], abs=0.001 * total), total]
+        assert counts[name] >= 0.004 * total
+        assert values == [approx(counts[name], abs=0.001 * total), total]
 
 
 def test_best_sellers_stand_out_of_a_tail_far_larger_than_the_sketch(spark):
@@ -81,29 +82,27 @@ def test_best_sellers_stand_out_of_a_tail_far_larger_than_the_sketch(spark):
 
 
 def test_rolling_customers(spark, folder):
-    statement = """
-        SELECT order_date::DATE AS today, count(*), count(DISTINCT customer_name),
-               (SELECT count(DISTINCT customer_name) FROM source_orders AS earlier
-                WHERE today - earlier.order_date::DATE BETWEEN 0 AND 27)
-        FROM source_orders WHERE today IS NOT NULL GROUP BY today"""
-    expected = {
-        today: [orders, *(approx(count, rel=0.03, abs=1) for count in customers)]
-        for today, (orders, *customers) in exact(folder, statement).items()
-    }
+    dated = [row for row in records(folder, "source_orders") if row.order_date]
+    days = grouped((row.order_date.date(), row.customer_name) for row in dated)
+
+    def customers(today, period: int):
+        recent = [names for past, names in days.items() if 0 <= (today - past).days < period]
+        return approx(len(set().union(*recent)), rel=0.03, abs=1)
+
+    expected = {day: [len(days[day]), customers(day, 1), customers(day, 28)] for day in days}
     assert estimated(estimates.approx_rolling_customers(spark, folder)) == expected
 
 
 def test_capture_lag(spark, folder):
-    statement = """
-        WITH lags AS (
-            SELECT committed_at, min(epoch_us(broker_at)) // 1000 - epoch_ms(committed_at) AS lag
-            FROM {{messages}} WHERE kind = 'change' AND op <> 'r'
-            GROUP BY order_id, lsn, committed_at)
-        SELECT committed_at::DATE, list(lag) FROM lags GROUP BY 1"""
-    lags = exact(folder, statement)
+    changes = Dataset(spark, folder).changes("broker_at").where("op <> 'r'")
+    copies = rows_of(changes, "committed_at", "order_id", "lsn", "broker_at")
+    lags = grouped(
+        (committed_at.date(), (min(arrivals) - committed_at) // timedelta(milliseconds=1))
+        for (committed_at, *_), arrivals in grouped((row[:3], row[3]) for row in copies).items()
+    )
     found = estimated(estimates.approx_capture_lag(spark, folder))
     assert found.keys() == lags.keys()
     for commit_day, (count, *quantiles, longest) in found.items():
-        values = sorted(lags[commit_day][0])
+        values = sorted(lags[commit_day])
         assert (count, longest) == (len(values), values[-1])
         assert_quantiles(values, [0.5, 0.95, 0.99], quantiles)

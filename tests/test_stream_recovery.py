@@ -3,7 +3,6 @@
 import random
 from functools import partial
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -15,7 +14,7 @@ from orderlake.sources.layers import daily_quality, gold_totals, hourly_demand,
 from orderlake.sources.tables import read_if_present
 from orderlake.streaming import exports, layers, logs, monitors, scoring
 from tests import awkward_shop
-from tests.support import Workspace, assert_rows, sql_rows, started_together
+from tests.support import Workspace, assert_rows, records, sql_rows, started_together
 
 ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
 
@@ -105,7 +104,7 @@ def run_with_failures(spark, name: str, folder: str, work: Workspace, saboteur:
     """Feed a job its table in five batches, check its result, and return how often it died."""
     table, job, locations, read_result = STREAMS[name]
     work.table("model_versions", awkward_shop.versions())
-    rows = [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+    rows = [tuple(vars(row).values()) for row in records(folder, table)]
     random.Random(4).shuffle(rows)
 
     def run(*deliveries: list[tuple]) -> bool:

@@ -1,5 +1,7 @@
 """What the streaming jobs store from one batch to the next."""
 
+import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from orderlake.plans.gold import build_gold, sync_gold
 from orderlake.plans.silver import catch_up
 from orderlake.plans.upkeep import compact_keyed_table
 from orderlake.sources import topic
+from orderlake.sources.files import require_apart
 from orderlake.sources.layers import gold_totals
 from orderlake.sources.registry import ModelRegistry
 from orderlake.streaming import layers, logs, monitors, scoring
@@ -35,6 +38,15 @@ def test_a_batch_whose_commit_was_lost_is_not_logged_twice(spark, work):
     assert rows_of(spark.read.parquet(work / "log")) == [("",), ("a",), ("a",), (None,)]
 
 
+def test_a_file_with_an_old_date_is_still_picked_up(spark, work):
+    for text in ("new", "old"):
+        work.deliver("order_changes", messages([text]))
+        if text == "old":
+            os.utime(work / "inbox/1.parquet", (10**9, 10**9))
+        logs.log_raw_messages(spark, work.inbox, work / "log", work / "check").awaitTermination()
+    assert rows_of(spark.read.parquet(work / "log")) == [("new",), ("old",)]
+
+
 def test_gold_and_the_line_follow_every_batch(spark, work):
     def apply(*texts: str) -> tuple:
         work.deliver("order_changes", messages(texts))
@@ -61,7 +73,8 @@ def test_a_stream_continues_silver_that_was_loaded_from_a_snapshot(spark, work):
     silver, gold = work / "silver/since-20250106T000000Z", work / "gold"
     assert rows_of(sync_gold(spark, silver, gold)) == [("Lamp", 2, 10.0, 2)]
 
-    compact_keyed_table(spark, silver)
+    for superseded in compact_keyed_table(spark, silver):
+        shutil.rmtree(superseded)
     work.deliver("order_changes", messages([envelope("u", 2, order(2, quantity=5, price=20))]))
     layers.maintain_gold(spark, work.inbox, silver, gold, work / "checkpoint").awaitTermination()
     assert rows_of(gold_totals(spark, gold).current()) == [("Lamp", 6, 15.0, 2)]
@@ -96,10 +109,12 @@ def test_a_running_stream_takes_up_a_promotion_only_if_asked(spark, work, follow
         stream.processAllAvailable()
         registry.promote("ProductDemandModel")
         work.deliver("score_requests", [first, second])
-        while len(responses := rows_of(scoring.read_responses(spark, work / "responses"))) < 2:
-            stream.processAllAvailable()
+        # The first call may be satisfied by a poll that listed the inbox before the file came.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
     finally:
         stream.stop()
+    responses = rows_of(scoring.read_responses(spark, work / "responses"))
     assert responses == [(1, "ok", [90.0], 1), (2, "ok", *later)]
 
 
@@ -123,6 +138,7 @@ def test_a_kafka_topic_is_read_from_its_start_into_the_stored_columns(spark):
     }
     with pytest.raises(LocationError):
         topic.kafka_options("kafka://one:9092")
+    require_apart(spark, "silver", "kafka://one:9092,two:9092/shop.orders")
     record = (
         "key binary, value binary, topic string, partition int, offset bigint, "
         "timestamp timestamp, timestampType int"

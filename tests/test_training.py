@@ -3,6 +3,7 @@
 import json
 import math
 from pathlib import Path
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -24,9 +25,10 @@ from tests.support import (
     export_lines,
     frame,
     gold_of,
+    grouped,
     order,
+    records,
     rows_of,
-    sql_rows,
     version,
     write_dataset,
 )
@@ -53,8 +55,8 @@ def test_the_trained_line_and_its_metrics_agree_with_numpy(spark, request, shop)
     assert_fitted_on_train_rows(products, "prediction")
     test = products[products.split == "test"]
     mse = ((test.total_quantity - test.prediction) ** 2).mean()
-    numbers = "SELECT model_version FROM model_versions WHERE model_name = 'ProductDemandModel'"
-    (number,) = max(sql_rows(folder, numbers)[1])
+    versions = records(folder, "model_versions")
+    number = max(row.model_version for row in versions if row.model_name == "ProductDemandModel")
     facts = products[["mse", "r2", "model_version", "stage"]].drop_duplicates().values.tolist()
     r2 = 1 - mse / test.total_quantity.var(ddof=0)
     assert facts == [[approx(mse), approx(r2), number + 1, "Production"]]
@@ -120,10 +122,12 @@ def test_a_promotion_needs_a_candidate_and_can_be_rolled_back(spark, work):
 
 def test_the_chain_builds_gold_from_old_and_new_snapshots(spark, sample_shop):
     result = queries.full_refresh_run(spark, sample_shop)
-    statement = """
-        SELECT product_name, sum(quantity), avg(price), count(*), true
-        FROM (FROM order_snapshots UNION ALL BY NAME FROM source_orders) GROUP BY product_name"""
-    assert_rows(result.select(result.columns[:5]), sql_rows(sample_shop, statement)[1])
+    bronze = records(sample_shop, "order_snapshots") + records(sample_shop, "source_orders")
+    expected = [
+        (name, sum(r.quantity for r in rows), fmean(r.price for r in rows), len(rows), True)
+        for name, rows in grouped((row.product_name, row) for row in bronze).items()
+    ]
+    assert_rows(result.select(result.columns[:5]), expected)
     assert_fitted_on_train_rows(result.toPandas(), "forecast")
 
 
