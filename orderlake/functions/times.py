@@ -1,6 +1,6 @@
 """Time in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +71,20 @@ def instant_of(rows: DataFrame, name: str) -> Column:
     return parse_instant(column.cast("string"))
 
 
+def is_before(rows: DataFrame, name: str, moment: datetime) -> Column:
+    """Compare a column that `instant_of` can read with a moment, in a form that reaches scans."""
+    if isinstance(rows.schema[name].dataType, TimestampNTZType):
+        wall_time = as_utc(moment).replace(tzinfo=None).isoformat()
+        return F.col(name) < F.lit(wall_time).cast("timestamp_ntz")
+    return instant_of(rows, name) < instant(moment)
+
+
+def is_within_days(rows: DataFrame, name: str, first: date, last: date) -> Column:
+    """Like `is_before`, for the UTC days from ``first`` to ``last``."""
+    start, end = (datetime.combine(day, time()) for day in (first, last + timedelta(days=1)))
+    return ~is_before(rows, name, start) & is_before(rows, name, end)
+
+
 def day_of(rows: DataFrame, name: str) -> Column:
     """The UTC date of a column that `instant_of` can read."""
     if isinstance(rows.schema[name].dataType, TimestampNTZType):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import clip
-from orderlake.functions.times import SECONDS_PER_DAY, as_utc, epoch_micros, instant_of
+from orderlake.functions.times import SECONDS_PER_DAY, as_utc, epoch_micros, instant_of, is_before
 from orderlake.models.quantity import usual_quantity_cap
 
 _MICROS_PER_WEEK = 7 * SECONDS_PER_DAY * 1_000_000
@@ -22,9 +22,10 @@ def weekly_forecast(
     plain sum, so no product's history is ever sorted or gathered. Beside it stand the last week's
     units, as the forecast to beat, and the units that were really ordered.
     """
-    week, quantity = F.col("week"), F.col("quantity")
+    cutoff, week, quantity = as_utc(cutoff), F.col("week"), F.col("quantity")
     since_cutoff = F.unix_micros(instant_of(orders, "order_date")) - epoch_micros(cutoff)
-    dated = orders.withColumn("week", F.floor(since_cutoff / _MICROS_PER_WEEK)).where(week < weeks)
+    dated = orders.where(is_before(orders, "order_date", cutoff + timedelta(weeks=weeks)))
+    dated = dated.withColumn("week", F.floor(since_cutoff / _MICROS_PER_WEEK))
 
     decay = 0.5 ** (1 / half_life_weeks)
     first_week, cap = dated.where(week < 0).agg(F.min(week), usual_quantity_cap()).first()
@@ -36,7 +37,7 @@ def weekly_forecast(
 
     coming = [
         F.struct(
-            F.lit(as_utc(cutoff).date() + timedelta(weeks=number)).alias("week_start"),
+            F.lit(cutoff.date() + timedelta(weeks=number)).alias("week_start"),
             units_in(number).alias("actual_quantity"),
         )
         for number in range(weeks)

@@ -22,7 +22,8 @@ MAX_ITERATIONS = 200
 _TOLERANCE = 1e-5
 # How much curvature the products beyond the threshold lend to a step. At 1 the step is one of
 # reweighted least squares, which always descends; near 0 it is Newton's, which ends the search.
-_DAMPINGS = (1.0, 0.2, 0.03, 1e-3, 1e-6)
+# Every scan tries all of these and keeps the best.
+_DAMPINGS = (*(0.6**power for power in range(8)), 1e-2, 1e-3, 1e-6)
 
 
 @dataclass(frozen=True)

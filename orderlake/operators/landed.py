@@ -19,7 +19,15 @@ QUARANTINE_SCHEMA = (
     "file_name string, line_no bigint, order_id bigint, reasons string, json_line string"
 )
 
-_FIELDS = {name: STRING if name.endswith("_name") else TEXT for name in ORDER_COLUMNS}
+# Numbers may come bare or in quotes, so they are first read as text.
+_FIELDS = {
+    "order_id": TEXT,
+    "customer_name": STRING,
+    "product_name": STRING,
+    "quantity": TEXT,
+    "price": TEXT,
+    "order_date": TEXT,
+}
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -59,27 +67,27 @@ def last_lines(typed: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["order_id"], ["landed_at", *LINE_KEY])
 
 
-def judge_lines(typed: DataFrame) -> DataFrame:
+def screen_lines(typed: DataFrame) -> DataFrame:
     """Add ``reasons``: the order rules that a line breaks, null if it is sound.
 
     The raw text is kept only for the lines that have reasons.
     """
     broken_rules = names_where({name: rule.is_broken for name, rule in order_checks().items()})
     reasons = F.when(F.col("is_corrupt"), "corrupt").otherwise(broken_rules)
-    judged = typed.select(
+    screened = typed.select(
         *LINE_KEY, *ORDER_COLUMNS, evaluated_once(reasons).alias("reasons"), "json_line"
     )
-    return keep_text_where(judged, F.col("reasons").isNotNull())
+    return keep_text_where(screened, F.col("reasons").isNotNull())
 
 
-def accepted_orders(judged: DataFrame) -> DataFrame:
-    """The sound lines of `judge_lines`, in `ACCEPTED_SCHEMA`."""
-    return judged.where(F.col("reasons").isNull()).select(*LINE_KEY, *ORDER_COLUMNS)
+def accepted_orders(screened: DataFrame) -> DataFrame:
+    """The sound lines of `screen_lines`, in `ACCEPTED_SCHEMA`."""
+    return screened.where(F.col("reasons").isNull()).select(*LINE_KEY, *ORDER_COLUMNS)
 
 
-def quarantined_lines(judged: DataFrame) -> DataFrame:
-    """All other lines of `judge_lines`, in `QUARANTINE_SCHEMA`."""
-    refused = judged.where(F.col("reasons").isNotNull())
+def quarantined_lines(screened: DataFrame) -> DataFrame:
+    """All other lines of `screen_lines`, in `QUARANTINE_SCHEMA`."""
+    refused = screened.where(F.col("reasons").isNotNull())
     return refused.select(*LINE_KEY, "order_id", "reasons", "json_line")
 
 

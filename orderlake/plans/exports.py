@@ -61,7 +61,8 @@ def quarantine_exports(spark: SparkSession, lines: str, silver: str, quarantine:
     """Put sound orders into silver and every other line into quarantine, with its reasons."""
     require_apart(spark, silver, lines, quarantine)
     require_apart(spark, quarantine, lines)
-    with cached(landed.judge_lines(landed.type_lines(read_landed_lines(spark, lines)))) as judged:
-        accepted = replace_table(landed.accepted_orders(judged), silver)
-        refused = replace_table(landed.quarantined_lines(judged), quarantine)
+    typed = landed.type_lines(read_landed_lines(spark, lines))
+    with cached(landed.screen_lines(typed)) as screened:
+        accepted = replace_table(landed.accepted_orders(screened), silver)
+        refused = replace_table(landed.quarantined_lines(screened), quarantine)
     return landed.line_outcomes(accepted, refused)

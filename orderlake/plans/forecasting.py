@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import instant, instant_of
+from orderlake.functions.times import is_before
 from orderlake.models import polynomial, quantity
 from orderlake.models.forecast import weekly_forecast
 from orderlake.models.polynomial import Polynomial
@@ -53,7 +53,7 @@ def train_quantity_model(
     """
     require_apart(spark, model, orders)
     sold = read_orders(spark, orders).where((F.col("price") > 0) & (F.col("quantity") > 0))
-    is_past = instant_of(sold, "order_date") < instant(cutoff)
+    is_past = is_before(sold, "order_date", cutoff)
     fitted = quantity.fit_quantity_model(sold.where(is_past))
     coefficients = small_table(spark, [asdict(fitted.coefficients)], quantity.COEFFICIENTS_SCHEMA)
     replace_table(fitted.products, f"{model}/products")

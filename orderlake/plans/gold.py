@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.functions.times import is_within_days
 from orderlake.operators import gold as statistics
 from orderlake.operators import sketches
 from orderlake.operators.changes import live_orders
@@ -82,7 +83,10 @@ def build_daily_demand(
     With ``days`` or ``undated``, only those rows are refreshed and all others are kept.
     """
     require_apart(spark, daily, orders)
-    demand = statistics.daily_demand(read_orders(spark, orders))
+    rows = read_orders(spark, orders)
+    if days and not undated:
+        rows = rows.where(is_within_days(rows, "order_date", min(days), max(days)))
+    demand = statistics.daily_demand(rows)
     refreshed = [*days, None] if undated else days
     return replace_days(demand, daily, "order_day", "product_name", refreshed)
 

@@ -1,2 +1,2 @@
 SELECT file_name, line_no, order_id, reasons IS NULL AS accepted, reasons
-FROM {{judged_lines}}
+FROM {{screened_lines}}

@@ -81,6 +81,8 @@ class KeyedTable:
 
         Nothing happens if the last upsert had the same ``label``, so a batch can be replayed.
         """
+        if not self.fits_stored_files():
+            raise LocationError(f"{self.location} holds a keyed table with other columns.")
         label = label or uuid.uuid4().hex
         version, last_label = next(self._commits())
         if label != last_label:

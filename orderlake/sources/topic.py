@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.errors import LocationError
+from orderlake.session import shuffle_partitions
 from orderlake.sources.tables import read_table
 
 KAFKA_SCHEME = "kafka://"
@@ -23,18 +24,26 @@ def read_topic(
 ) -> DataFrame:
     """All messages that the topic holds now. ``options`` go to Spark's Kafka source."""
     if address.startswith(KAFKA_SCHEME):
-        reader = spark.read.format("kafka").options(**kafka_options(address, options))
-        return from_kafka_records(reader.load())
+        settings = kafka_options(spark, address, options)
+        return from_kafka_records(spark.read.load(format="kafka", **settings))
     return from_stored_rows(read_table(spark, address, STORED_SCHEMA))
 
 
-def kafka_options(address: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+def kafka_options(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """The options of Spark's Kafka source that read a ``kafka://`` address from its start."""
     servers, _, topic = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not topic:
         raise LocationError(f"Expected {KAFKA_SCHEME}host:port/topic, not {address}.")
-    place = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    return {**place, "startingOffsets": "earliest", **(options or {})}
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        # Otherwise each partition of the topic is one task, however many messages it has.
+        "minPartitions": str(shuffle_partitions(spark)),
+        **(options or {}),
+    }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

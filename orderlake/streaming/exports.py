@@ -28,12 +28,12 @@ def route_exports(
     require_apart(spark, silver, quarantine)
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(landed.judge_lines(landed.type_lines(batch))) as judged:
-            append_once(landed.accepted_orders(judged), silver, label)
-            append_once(landed.quarantined_lines(judged), quarantine, label)
+        with cached(batch):
+            append_once(landed.accepted_orders(batch), silver, label)
+            append_once(landed.quarantined_lines(batch), quarantine, label)
 
     lines = stream_files(spark, source, schemas.LANDED_LINES, source_options)
-    return for_each_batch(lines, apply, checkpoint, every)
+    return for_each_batch(landed.screen_lines(landed.type_lines(lines)), apply, checkpoint, every)
 
 
 def read_file_outcomes(spark: SparkSession, silver: str, quarantine: str) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_topic(
 ) -> DataFrame:
     """Follow the change topic from its earliest message. See `orderlake.sources.topic`."""
     if address.startswith(topic.KAFKA_SCHEME):
-        settings = topic.kafka_options(address, options)
+        settings = topic.kafka_options(spark, address, options)
         settings.setdefault("maxOffsetsPerTrigger", shuffle_partitions(spark) * _MESSAGES_PER_TASK)
         return topic.from_kafka_records(spark.readStream.load(format="kafka", **settings))
     return topic.from_stored_rows(stream_files(spark, address, topic.STORED_SCHEMA, options))

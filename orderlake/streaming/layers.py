@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.models.evaluation import line_error
 from orderlake.models.line import summarize
-from orderlake.operators import changes
+from orderlake.operators.changes import changes_in, last_changes
 from orderlake.plans.gold import sync_gold
 from orderlake.session import cached
 from orderlake.sources.keyed_table import KeyedTable
@@ -34,7 +34,7 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Merge inserts, updates and deletes into silver. An order's highest lsn always wins."""
     apply = partial(_merge_batch, spark, silver)
-    return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
+    return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
 
 def maintain_gold(
@@ -53,7 +53,7 @@ def maintain_gold(
         _merge_batch(spark, silver, batch, label)
         sync_gold(spark, silver, gold)
 
-    return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
+    return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
 
 def maintain_demand_line(
@@ -75,7 +75,7 @@ def maintain_demand_line(
         fit["gold_version"] = gold_totals(spark, gold).version()
         demand_fits(spark, fits).upsert(small_table(spark, [fit], _FIT_SCHEMA), label)
 
-    return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
+    return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
 
 def demand_fits(spark: SparkSession, fits: str) -> KeyedTable:
@@ -89,8 +89,12 @@ def last_fit(spark: SparkSession, fits: str) -> DataFrame:
     return newest.select("fit.*").drop("gold_version").fillna({"product_count": 0})
 
 
+def _changes(spark: SparkSession, source: str, options: Mapping[str, str] | None) -> DataFrame:
+    return changes_in(stream_topic(spark, source, options))
+
+
 def _merge_batch(spark: SparkSession, silver: str, batch: DataFrame, label: str) -> None:
-    silver_of_changes(spark, silver).upsert(changes.last_changes(changes.changes_in(batch)), label)
+    silver_of_changes(spark, silver).upsert(last_changes(batch), label)
 
 
 def _fit_line(gold: DataFrame) -> dict[str, float]:

@@ -51,8 +51,9 @@ def monitor_quality(
     table = daily_quality(spark, report)
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(monitoring.inspect_messages(batch)) as inspected:
-            append_once(monitoring.unusable_messages(inspected), dead_letters, label)
-            table.upsert(monitoring.counts_per_day(inspected), label)
+        with cached(batch):
+            append_once(monitoring.unusable_messages(batch), dead_letters, label)
+            table.upsert(monitoring.counts_per_day(batch), label)
 
-    return for_each_batch(stream_topic(spark, source, source_options), apply, checkpoint, every)
+    inspected = monitoring.inspect_messages(stream_topic(spark, source, source_options))
+    return for_each_batch(inspected, apply, checkpoint, every)

@@ -166,7 +166,7 @@ def test_filters_do_not_parse_a_text_again(spark, awkward):
     log = spark.read.parquet(f"{awkward}/score_requests.parquet")
     for result in (
         changes.changes_in(topic).where("quantity > 0 AND op = 'c'"),
-        landed.accepted_orders(landed.judge_lines(landed.type_lines(lines))),
+        landed.accepted_orders(landed.screen_lines(landed.type_lines(lines))),
         requests.requested_prices(log),
     ):
         assert plan_of(result).count("from_json(") == plan_of(result).count("parseJson") == 1

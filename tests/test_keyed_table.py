@@ -117,6 +117,8 @@ def test_a_table_is_opened_only_as_the_kind_that_it_is(spark, tmp_path):
         gold.upsert(frame(spark, gold.schema, [("Lamp", 6, 1000, orders)]))
     with pytest.raises(LocationError):
         layers.read_orders(spark, gold.location)
+    with pytest.raises(LocationError):
+        upsert(KeyedTable(spark, gold.location, SCHEMA, ["key"]), {1: 1})
     expired = upkeep.compact_keyed_table(spark, gold.location)
     assert expired == [f"{gold.location}/batch={number}" for number in (1, 2)]
     current = upkeep.read_keyed_table(spark, gold.location)

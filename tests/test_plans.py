@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from orderlake.functions.times import is_within_days
 from orderlake.operators import changes, gold, snapshots
 from orderlake.operators.silver import conform
 from orderlake.queries.catalog import QUERIES
 from orderlake.queries.dataset import Dataset
-from tests.support import plan_of
+from tests.support import START, plan_of
 
 
 @pytest.fixture
@@ -62,6 +63,12 @@ def test_the_newest_snapshot_is_picked_in_the_scan(data):
     assert "EqualTo(snapshot_at" in plan_of(snapshots.newest_snapshot(data.snapshots()))
 
 
+def test_a_span_of_days_is_picked_in_the_scan(data):
+    orders = data.orders()
+    plan = plan_of(orders.where(is_within_days(orders, "order_date", START.date(), START.date())))
+    assert "GreaterThanOrEqual(order_date,2025-01-06T00:00)" in plan
+
+
 def test_a_month_receives_only_the_leaders_of_each_task(data):
     below_last_shuffle = plan_of(gold.monthly_top_products(data.orders())).partition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* 10, Partial", below_last_shuffle)

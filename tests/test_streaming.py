@@ -131,13 +131,14 @@ def test_the_raw_log_is_kept_apart_from_snapshots(spark, work):
 
 
 def test_a_kafka_topic_is_read_from_its_start_into_the_stored_columns(spark):
-    assert topic.kafka_options("kafka://one:9092,two:9092/shop.orders") == {
+    assert topic.kafka_options(spark, "kafka://one:9092,two:9092/shop.orders") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "shop.orders",
         "startingOffsets": "earliest",
+        "minPartitions": "8",
     }
     with pytest.raises(LocationError):
-        topic.kafka_options("kafka://one:9092")
+        topic.kafka_options(spark, "kafka://one:9092")
     require_apart(spark, "silver", "kafka://one:9092,two:9092/shop.orders")
     record = (
         "key binary, value binary, topic string, partition int, offset bigint, "
