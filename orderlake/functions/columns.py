@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FEW_CUTS = 16
+
 
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
     """A nested Python value as one literal, however many elements it has."""
@@ -22,10 +24,14 @@ def evaluated_once(column: Column) -> Column:
 
 
 def bucket_of(value: Column, cuts: Sequence, data_type: str) -> Column:
-    """How many of the ascending ``cuts`` are at or below ``value``, found by bisection."""
-    if not cuts:
-        return F.lit(0)
+    """How many of the ascending ``cuts`` are at or below the non-null ``value``.
+
+    A few cuts are all compared, which stays in generated code. Many are searched by bisection.
+    """
     bounds = constant(list(cuts), f"array<{data_type}>")
+    if len(cuts) <= _FEW_CUTS:
+        return sum(((bounds[at] <= value).cast("int") for at in range(len(cuts))), F.lit(0))
+
     strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:

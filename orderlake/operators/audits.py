@@ -71,19 +71,14 @@ def id_gaps(orders: DataFrame, archive: DataFrame) -> DataFrame:
     it. That needs no range join, and a hole's ids are never listed, however many there are.
     """
     order_id, exists = F.col("order_id"), F.col("exists")
-    known_ids = (
-        orders.select(order_id, F.lit(True).alias("exists"))
-        .unionByName(archive.select(order_id, F.lit(False).alias("exists")))
-        .groupBy(order_id)
-        .agg(F.bool_or(exists).alias("exists"))
-    )
-    walked = OrderedGroups.of(materialize(known_ids), [], [order_id]).with_running(
+    landmarks = materialize(_ids_around_holes(orders, archive))
+    walked = OrderedGroups.of(landmarks, [], [order_id]).with_running(
         previous=max_before(F.when(exists, order_id))
     )
     start, end = F.col("gap_start"), F.col("gap_end")
     gaps = (
         walked.rows.withColumn("gap_start", F.col("previous") + 1)
-        .where(~exists | (order_id > start))
+        .where(~exists | (F.col("starts_run") & (order_id > start)))
         .groupBy(start)
         .agg(
             (F.max(F.when(exists, order_id)) - 1).alias("gap_end"),
@@ -94,6 +89,37 @@ def id_gaps(orders: DataFrame, archive: DataFrame) -> DataFrame:
     return gaps.select(start, end, (end - start + 1).alias("missing_ids"), "seen_in_bronze")
 
 
+def _ids_around_holes(orders: DataFrame, archive: DataFrame) -> DataFrame:
+    """The ends of each run of existing ids, and the ids that only the archive has.
+
+    Ids are shuffled as bit masks of 64, and a run is cut where its mask ends.
+    """
+    block = F.shiftright("order_id", 6).alias("block")
+    bit = F.expr("shiftleft(1L, int(order_id & 63))")
+    masks = (
+        orders.select(block, bit.alias("present"), F.lit(0).alias("archived"))
+        .unionByName(archive.select(block, F.lit(0).alias("present"), bit.alias("archived")))
+        .groupBy("block")
+        .agg(F.bit_or("present").alias("present"), F.bit_or("archived").alias("archived"))
+    )
+    present, position = F.col("present"), F.col("position")
+    starts = present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1)))
+    ends = present.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(present, 1)))
+
+    def is_set(mask: Column) -> Column:
+        return F.bit_get(mask, position) == 1
+
+    return (
+        masks.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(is_set(starts) | is_set(ends) | (is_set(F.col("archived")) & ~is_set(present)))
+        .select(
+            (F.shiftleft("block", 6) + position).alias("order_id"),
+            is_set(present).alias("exists"),
+            is_set(starts).alias("starts_run"),
+        )
+    )
+
+
 def price_quartiles(orders: DataFrame) -> DataFrame:
     """Per product: the prices at a quarter and at three quarters of its orders, rounded up."""
     price, count = F.col("price"), F.col("count")

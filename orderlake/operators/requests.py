@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import evaluated_once
+from orderlake.functions.columns import bucket_of, evaluated_once
 from orderlake.functions.json_values import NUMBER, TEXT, with_json_object
 from orderlake.functions.times import week_of
 
@@ -69,7 +69,7 @@ def price_drift(
     Every bin starts with one value, so an empty bin does not make the index infinite.
     """
     bins = range(len(cuts) + 1)
-    bin_no = sum(((F.col("avg_price") >= cut).cast("int") for cut in cuts), F.lit(0))
+    bin_no = bucket_of(F.col("avg_price"), sorted(cuts), "double")
     counts = [F.count_if(bin_no == number) for number in bins]
     baseline = gold.agg(*counts).first()
 

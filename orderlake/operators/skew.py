@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import bucket_of
-from orderlake.session import shuffle_partitions
+from orderlake.session import materialize, shuffle_partitions
 
 MIN_SLICES = 64
 MAX_SLICES = 8_192
@@ -70,7 +70,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column]
-    has_large_groups: bool
+    is_in_large_group: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> "OrderedGroups":
@@ -87,8 +87,14 @@ class OrderedGroups:
             for position in sorted(positions)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
         )
         slice_no = bucket_of(F.array(group, *order), cuts, "array<bigint>")
-        sliced = rows.withColumn(_SLICE, F.when(group.isin(list(large)), slice_no))
-        return cls(sliced, keys, order, bool(large))
+        is_large = group.isin(list(large))
+        sliced = rows.withColumn(_SLICE, F.when(is_large, slice_no))
+        return cls(sliced, keys, order, is_large if large else None)
+
+    @property
+    def has_large_groups(self) -> bool:
+        """True if any group was cut into slices."""
+        return self.is_in_large_group is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -104,7 +110,7 @@ class OrderedGroups:
         outer = dict.fromkeys(columns, F.lit(None))
         if self.has_large_groups:
             # One row per slice of a large group: about MAX_SLICES rows at most.
-            summaries = F.broadcast(self._other_slices(columns))
+            summaries = F.broadcast(materialize(self._other_slices(columns)))
             rows = rows.join(summaries, F.struct(*self.keys, _SLICE) == F.col("_place"), "left")
             outer = {name: F.col("_outer")[name] for name in columns}
         combined = {name: r.combine(outer[name], F.col(name)) for name, r in columns.items()}
@@ -112,7 +118,7 @@ class OrderedGroups:
 
     def _other_slices(self, columns: dict[str, Running]) -> DataFrame:
         per_slice = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+            self.sliced.where(self.is_in_large_group)
             .groupBy(*self.keys, _SLICE)
             .agg(*[r.aggregate(r.value).alias(name) for name, r in columns.items()])
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import bucket_of, constant, differing_fields
 from orderlake.functions.money import mean_price
-from orderlake.functions.times import from_epoch_micros, instant, instant_of
+from orderlake.functions.times import epoch_micros, from_epoch_micros, instant, instant_of
 from orderlake.operators.silver import conform
 from orderlake.schemas import ORDER_COLUMNS, ORDER_VALUES
 
@@ -29,10 +29,10 @@ class SnapshotCalendar:
         times = rows.select(F.unix_micros("snapshot_at")).distinct().collect()
         return cls(sorted(time for (time,) in times))
 
-    @property
-    def times(self) -> list[datetime]:
-        """The same moments as UTC datetimes."""
-        return [from_epoch_micros(time) for time in self.micros]
+    def up_to(self, moment: datetime | None = None) -> list[datetime]:
+        """The times of the snapshots that were taken by ``moment``, or of all."""
+        last = epoch_micros(moment or datetime.max)
+        return [from_epoch_micros(time) for time in self.micros if time <= last]
 
     def number_of(self, snapshot_at: Column) -> Column:
         """A snapshot's position in the calendar, from 1."""
@@ -117,11 +117,9 @@ def differences(snapshots: DataFrame) -> DataFrame:
     return events.where(F.col("change").isNotNull()).select("change.*")
 
 
-def compact(snapshots: DataFrame) -> DataFrame:
+def compact(snapshots: DataFrame, calendar: SnapshotCalendar) -> DataFrame:
     """One row per stretch of consecutive snapshots that hold an order unchanged."""
-    calendar = SnapshotCalendar.of(snapshots)
-    values = F.struct(*ORDER_VALUES)
-    by_values = Window.partitionBy("order_id").orderBy(values, "snapshot_at")
+    by_values = Window.partitionBy("order_id").orderBy(*ORDER_VALUES, "snapshot_at")
     # Among an order's equal rows, both terms rise together exactly while no snapshot is skipped.
     stretch = calendar.number_of(F.col("snapshot_at")) - F.row_number().over(by_values)
     stretches = (
@@ -136,14 +134,11 @@ def compact(snapshots: DataFrame) -> DataFrame:
     return stretches.drop("stretch").withColumn("order_date", instant_of(stretches, "order_date"))
 
 
-def restore(stretches: DataFrame, moment: datetime) -> DataFrame:
-    """From the result of `compact`: the last snapshot up to ``moment``, in silver types.
-
-    A snapshot at which no stretch begins or ends equals the one before it, so the ends suffice.
-    """
-    ends = F.col("first_snapshot_at"), F.col("last_snapshot_at")
-    passed = F.greatest(*[F.when(end <= instant(moment), end) for end in ends])
-    return conform(stretches.where(instant(newest_time(stretches, passed)).between(*ends)))
+def restore(stretches: DataFrame, calendar: SnapshotCalendar, moment: datetime) -> DataFrame:
+    """From the result of `compact`: the last snapshot up to ``moment``, in silver types."""
+    taken_at = instant(max(calendar.up_to(moment), default=None))
+    is_held = taken_at.between(F.col("first_snapshot_at"), F.col("last_snapshot_at"))
+    return conform(stretches.where(is_held))
 
 
 def overcount(snapshots: DataFrame) -> DataFrame:

@@ -7,13 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import snapshots
-from orderlake.sources.bronze import read_snapshots, write_snapshot
+from orderlake.operators.snapshots import SnapshotCalendar
+from orderlake.schemas import SNAPSHOT_TIMES
+from orderlake.sources.bronze import read_snapshots, snapshot_times, write_snapshot
 from orderlake.sources.database import DEFAULT_RANGES, read_source
 from orderlake.sources.files import require_apart
 from orderlake.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
+# Readers of the compacted table skip a folder whose name starts with an underscore.
+_CALENDAR = "_covers/snapshots"
+
 
 def ingest_snapshot(
     spark: SparkSession,
@@ -32,11 +37,19 @@ def ingest_snapshot(
 
 
 def compact_snapshots(spark: SparkSession, bronze: str, compacted: str) -> DataFrame:
-    """Store the snapshots as one row per unchanged stretch of an order. Bronze stays as it is."""
+    """Store the snapshots as one row per unchanged stretch of an order. Bronze stays as it is.
+
+    Their times are stored too, since a snapshot that only drops orders begins no stretch.
+    """
     require_apart(spark, compacted, bronze)
-    return replace_table(snapshots.compact(read_snapshots(spark, bronze)), compacted)
+    stored = read_snapshots(spark, bronze)
+    calendar = SnapshotCalendar.of(stored)
+    stretches = replace_table(snapshots.compact(stored, calendar), compacted)
+    replace_table(snapshot_times(spark, calendar.up_to()), f"{compacted}/{_CALENDAR}")
+    return stretches
 
 
 def restore_snapshot(spark: SparkSession, compacted: str, moment: datetime) -> DataFrame:
     """The orders of the last snapshot up to a moment, read from the compacted table alone."""
-    return snapshots.restore(read_table(spark, compacted), moment)
+    times = read_table(spark, f"{compacted}/{_CALENDAR}", SNAPSHOT_TIMES)
+    return snapshots.restore(read_table(spark, compacted), SnapshotCalendar.of(times), moment)

@@ -7,16 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import as_utc, instant, time_label
+from orderlake.functions.times import instant, time_label
 from orderlake.operators import changes, snapshots
 from orderlake.operators.silver import conform
 from orderlake.operators.snapshots import SnapshotCalendar
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import ORDER_COLUMNS, SNAPSHOT_TIMES
 from orderlake.sources import layers
-from orderlake.sources.bronze import read_snapshots
+from orderlake.sources.bronze import read_snapshots, snapshot_times
 from orderlake.sources.files import require_apart
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.tables import replace_table, small_table
+from orderlake.sources.tables import replace_table
 from orderlake.sources.topic import read_topic
 
 log = logging.getLogger(__name__)
@@ -52,19 +52,14 @@ def merge_snapshots(
     last. A run that stops before that merges them again, which changes nothing.
     """
     orders = layers.silver_of_snapshots(spark, silver)
-    ledger = KeyedTable(spark, f"{silver}/_merged", "snapshot_at timestamp", ["snapshot_at"])
+    ledger = KeyedTable(spark, f"{silver}/_merged", SNAPSHOT_TIMES, ["snapshot_at"])
     stored = read_snapshots(spark, bronze)
-    merged = set(SnapshotCalendar.of(ledger.read()).times)
-    pending = [
-        time
-        for time in SnapshotCalendar.of(stored).times
-        if time not in merged and (until is None or time <= as_utc(until))
-    ]
+    merged = set(SnapshotCalendar.of(ledger.read()).up_to())
+    pending = [time for time in SnapshotCalendar.of(stored).up_to(until) if time not in merged]
     if pending:
         is_pending = F.col("snapshot_at").isin(*map(instant, pending))
         orders.upsert(snapshots.sightings(stored.where(is_pending)))
-        entries = [{"snapshot_at": time.isoformat()} for time in pending]
-        ledger.upsert(small_table(spark, entries, ledger.schema))
+        ledger.upsert(snapshot_times(spark, pending))
     log.info("Merged %d new snapshots into %s.", len(pending), silver)
     return orders.current()
 

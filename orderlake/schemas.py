@@ -16,6 +16,8 @@ SNAPSHOTS = (
     "quantity bigint, price double, order_date timestamp_ntz, snapshot_at timestamp"
 )
 
+SNAPSHOT_TIMES = "snapshot_at timestamp"
+
 SILVER_ORDERS = (
     "order_id bigint, customer_name string, product_name string, "
     "quantity int, price double, order_date timestamp"

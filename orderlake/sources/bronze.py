@@ -1,5 +1,6 @@
 """Bronze snapshots: full copies of the order table, one folder per copy."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from urllib.parse import quote
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions.times import as_utc, instant
 from orderlake.sources import files
-from orderlake.sources.tables import read_table, replace_table
+from orderlake.sources.tables import read_table, replace_table, small_table
 
 _PARTITION = "snapshot_at="
 
@@ -40,6 +41,12 @@ def read_snapshots(spark: SparkSession, *locations: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def snapshot_times(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
+    """A list of snapshots as a table, for jobs that record which ones they have covered."""
+    rows = [{"snapshot_at": as_utc(time).isoformat()} for time in times]
+    return small_table(spark, rows, schemas.SNAPSHOT_TIMES)
+
+
 def holds_snapshots(spark: SparkSession, location: str) -> bool:
     """True if `write_snapshot` has stored anything at ``location``."""
     return bool(files.list_names(spark, location, f"{_PARTITION}*"))

@@ -94,7 +94,7 @@ def test_hours_days_and_weeks_are_those_of_utc(spark, data_type):
     ]
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 300])
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 16, 17, 31, 32, 300])
 def test_buckets_agree_with_bisection(spark, count):
     cuts = sorted(random.Random(count).choices(range(-200, 200), k=count))
     values = range(-205, 205)

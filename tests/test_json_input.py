@@ -154,6 +154,8 @@ def test_a_request_is_refused_for_its_first_fault(spark):
         body('"columns": [["avg_price"]], "data": []'): ("bad_columns", None),
         body('"columns": ["avg_price"], "data": [["x"], []]'): ("bad_shape", None),
         request_body(1, "2"): ("bad_value", None),
+        request_body("NaN"): ("bad_value", None),
+        request_body(""): ("bad_value", None),
     }
     log = frame(spark, "score_requests", [(n, START, None, t) for n, t in enumerate(expected)])
     found = rows_of(requests.check_requests(log), "request_id", "status", "prices")

@@ -56,7 +56,8 @@ def test_copies_and_old_changes_are_dropped_before_the_shuffle(data):
 
 
 def test_compaction_shuffles_once(data):
-    assert plan_of(snapshots.compact(data.snapshots())).count("Exchange") == 1
+    calendar = snapshots.SnapshotCalendar.of(data.snapshots())
+    assert plan_of(snapshots.compact(data.snapshots(), calendar)).count("Exchange") == 1
 
 
 def test_the_newest_snapshot_is_picked_in_the_scan(data):
