@@ -1,9 +1,9 @@
-"""Strict JSON, at the speed of ``from_json``.
+"""Strict JSON, at nearly the speed of ``from_json``.
 
 On its own ``from_json`` is too forgiving for raw input: it reads any value as a string, ignores
 text after the first value, and reports a field of the wrong type like a syntax error. Spark's
-variant type tells all these apart, at three times the cost. So every text is read by ``from_json``,
-and only where that leaves a doubt it is read again as a variant.
+variant type tells all these apart, at about twice the cost. So every text is read by ``from_json``,
+and is read again as a variant only where that leaves a doubt.
 
 The wanted fields are given as a *layout*: a dict for an object, a list of one layout for an array,
 and a `Leaf` for a single value. Whatever is missing or has another JSON type reads as null.
@@ -25,6 +25,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 _CHECKSUM = "_checksum"
+# How ``from_json`` spells an array, object, boolean or number that stands in a string field.
 _MAYBE_NO_STRING = r"\A([\[{]|(true|false|-?\d[\d.eE+-]*+|\"-?Infinity\")\z)"
 _INTEGER_TEXT = r"\A *+[+-]?\d++ *+\z"
 _NUMBER_TEXT = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
@@ -89,15 +90,12 @@ def with_json_object(rows: DataFrame, name: str, text: Column, layout: dict) ->
     """
     element = _sql_type({**layout, _CHECKSUM: INTEGER})
     attempt = F.from_json(_sealed(text), f"pair array<{element}>, error string", _STRICT)
-
-    def settle(quick: Column) -> Column:
-        value, seal = (F.get(quick["pair"], position) for position in (0, 1))
-        is_certain = quick["error"].isNull() & (seal[_CHECKSUM] == F.xxhash64(text))
-        careful = _let(_variant(text), lambda whole: _from_variant(whole, layout))
-        is_trusted = is_certain & ~_has_doubtful_string(value, layout)
-        return F.when(is_trusted, value.dropFields(_CHECKSUM)).otherwise(careful)
-
-    return _with_parsed(rows, name, _let(attempt, settle))
+    value, seal = (F.get(F.col(name)["pair"], position) for position in (0, 1))
+    is_whole = F.col(name)["error"].isNull() & (seal[_CHECKSUM] == F.xxhash64(text))
+    is_trusted = is_whole & ~_has_doubtful_string(value, layout)
+    careful = _let(_variant(text), lambda whole: _from_variant(whole, layout))
+    settled = F.when(is_trusted, value.dropFields(_CHECKSUM)).otherwise(careful)
+    return _with_parsed(rows.withColumn(name, attempt), name, settled)
 
 
 def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -119,7 +117,7 @@ def number_in(text: Column) -> Column:
 def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     # Of a repeated key the last value counts. For variants that takes this session setting.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, evaluated_once(parsed))
+    return rows.withColumn(name, parsed).withColumn(name, evaluated_once(F.col(name)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

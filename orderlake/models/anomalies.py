@@ -11,6 +11,7 @@ like a number of standard deviations:
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -22,7 +23,7 @@ from orderlake.operators.skew import join_lookup
 from orderlake.session import materialize
 
 ANOMALY_THRESHOLD = 6.0
-# The least score of a price or quantity that is zero or negative.
+# The score of a price or quantity that is zero or negative.
 IMPOSSIBLE_SCORE = 10.0
 
 # The least spread of each measure, so that a product that never varied does not flag every change.
@@ -36,7 +37,7 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def anomaly_scores(orders: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Per order: its three scores, their length as one vector, and the verdict with its reason."""
+    """Per order: its three scores, their length as one vector, and why it is odd, if it is."""
     price, quantity = F.col("price"), F.col("quantity")
     measured = orders.select(
         "order_id",
@@ -53,19 +54,24 @@ def anomaly_scores(orders: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     shop = _shop_norms(norms)
     dear_or_cheap = F.abs(F.col("log_price") - shop.log_price.median) / shop.log_price.variety
     scores = {
-        "price": F.greatest(_deviation("log_price", shop.log_price, False), dear_or_cheap),
-        "quantity": _deviation("units", shop.units, True),
+        "price": F.greatest(_deviation("log_price", shop.log_price), dear_or_cheap),
+        "quantity": _deviation("units", shop.units, borrow_median=True),
         "time": F.greatest(_sequence_deviation(), _hour_rarity(measured)),
     }
-    scored = join_lookup(measured, norms, "product_name", "order_id", "left").select(
-        "order_id",
-        "product_name",
-        *[F.nvl(score, F.lit(IMPOSSIBLE_SCORE)).alias(f"{n}_score") for n, score in scores.items()],
-    )
+    columns = [
+        F.coalesce(score, F.lit(IMPOSSIBLE_SCORE)).alias(f"{aspect}_score")
+        for aspect, score in scores.items()
+    ]
+    joined = join_lookup(measured, norms, "product_name", "order_id", "left")
+    return _with_overall(joined.select("order_id", "product_name", *columns), scores, threshold)
+
 
-    parts = {name: F.col(f"{name}_score") for name in scores}
+def _with_overall(scored: DataFrame, aspects: Iterable[str], threshold: float) -> DataFrame:
+    parts = {aspect: F.col(f"{aspect}_score") for aspect in aspects}
     overall = reduce(F.hypot, parts.values())
-    ranked = [F.struct(part.alias("score"), F.lit(n).alias("name")) for n, part in parts.items()]
+    ranked = [
+        F.struct(part.alias("score"), F.lit(aspect).alias("name")) for aspect, part in parts.items()
+    ]
     return scored.withColumns(
         {
             "anomaly_score": overall,
@@ -107,11 +113,11 @@ def _shop_norms(norms: DataFrame) -> Row:
     return norms.agg(*map(shop_norm, _MIN_SPREADS)).first()
 
 
-def _deviation(name: str, shop: Row, is_alike_across_products: bool) -> Column:
-    """The distance from the product's median. A product with few orders borrows from the shop."""
+def _deviation(name: str, shop: Row, borrow_median: bool = False) -> Column:
+    """The distance from the product's median. With few orders it leans on the shop's spread."""
     norm = F.col(f"{name}_norm")
     median = norm["median"]
-    if is_alike_across_products:
+    if borrow_median:
         median = F.when(norm["orders"] >= _PRIOR_ORDERS, median).otherwise(shop.median)
     trust = norm["orders"] / (norm["orders"] + _PRIOR_ORDERS)
     spread = shop.spread + F.zeroifnull(trust * (norm["spread"] - shop.spread))

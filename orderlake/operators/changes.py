@@ -38,6 +38,7 @@ ENVELOPE = {
     },
     "source": {"ts_ms": INTEGER, "lsn": INTEGER},
 }
+_FEED_FIELDS = {"op": TEXT, "after": {"order_id": INTEGER, "product_name": STRING, "price": STRING}}
 
 
 def message_text() -> Column:
@@ -45,8 +46,8 @@ def message_text() -> Column:
     return F.make_valid_utf8(F.col("msg_value").cast("string"))
 
 
-def _with_envelope(messages: DataFrame) -> DataFrame:
-    return with_json_object(messages, "envelope", F.col("msg_value").cast("string"), ENVELOPE)
+def _with_envelope(messages: DataFrame, layout: dict) -> DataFrame:
+    return with_json_object(messages, "envelope", F.col("msg_value").cast("string"), layout)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "price": decode_price(after["price"]),
         "order_date": F.timestamp_micros(as_integer(after["order_date"])),
     }
-    decoded = _with_envelope(messages).withColumns(fields)
+    decoded = _with_envelope(messages, ENVELOPE).withColumns(fields)
 
     has = {name: F.col(name).isNotNull() for name in fields}
     has_values = has["customer_name"] & has["product_name"] & has["quantity"] & has["price"]
@@ -100,7 +101,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 def insert_feed(messages: DataFrame) -> DataFrame:
     """Id, product and still-encoded price of every create or initial read that names an order."""
-    feed = _with_envelope(messages).select(
+    feed = _with_envelope(messages, _FEED_FIELDS).select(
         "envelope.op",
         "envelope.after.order_id",
         "envelope.after.product_name",

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from orderlake.functions.columns import bucket_of
 from orderlake.session import materialize, shuffle_partitions
@@ -175,10 +176,16 @@ def _sample_large_groups(
 
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    row_size = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 2)
+    row_size = F.octet_length(F.concat_ws("", *texts)) + _fixed_size(rows.schema)
     return rows.agg(F.sum(row_size)).first()[0] or 0
 
 
+def _fixed_size(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return 16 + sum(_fixed_size(field.dataType) for field in data_type)
+    return 8
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
