@@ -58,16 +58,15 @@ def newest_unstaged(versions: DataFrame) -> DataFrame:
     return unstaged.groupBy("model_name").agg(F.max("model_version").alias(CHOSEN))
 
 
-def stage_changes(versions: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows that change when each model's `CHOSEN` version becomes its only serving one."""
-    is_chosen = F.col("model_version") == F.col(CHOSEN)
+def stage_changes(versions: DataFrame, chosen: Column) -> DataFrame:
+    """The rows that change when a model's ``chosen`` version becomes its only serving one."""
+    is_chosen = F.col("model_version") == chosen
     is_serving = F.col("stage") == PRODUCTION
     moved = {
         "stage": F.when(is_chosen, PRODUCTION).otherwise(ARCHIVED),
         "promoted_at": F.when(is_chosen, F.current_timestamp()).otherwise(F.col("promoted_at")),
     }
-    affected = versions.join(chosen, "model_name").where(is_chosen != is_serving)
-    return affected.withColumns(moved).select(*versions.columns)
+    return versions.where(is_chosen != is_serving).withColumns(moved)
 
 
 def stage_moves(before: DataFrame, after: DataFrame) -> DataFrame:

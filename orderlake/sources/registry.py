@@ -74,17 +74,17 @@ class ModelRegistry:
         """Put one version of a model into Production, by default its newest unstaged one."""
         number = F.col("model_version")
         fits = F.col("stage") == stages.UNSTAGED if version is None else number == version
-        candidates = stages.versions_of(self.versions(), name).where(fits)
-        chosen = candidates.groupBy("model_name").agg(F.max(number).alias(stages.CHOSEN))
-        found = chosen.first()
-        if found is None:
+        versions = stages.versions_of(self.versions(), name)
+        (chosen,) = versions.where(fits).agg(F.max(number)).first()
+        if chosen is None:
             raise RegistryError(f"{name} has no version to promote.")
-        self.promote_all(chosen)
-        return found[stages.CHOSEN]
+        self._table.upsert(stages.stage_changes(versions, F.lit(chosen)))
+        return chosen
 
     def promote_all(self, chosen: DataFrame) -> None:
-        """Store `stages.stage_changes` for the ``chosen`` versions."""
-        self._table.upsert(stages.stage_changes(self.versions(), chosen))
+        """Promote several models at once. ``chosen`` has their names and `stages.CHOSEN`."""
+        versions = self.versions().join(chosen, "model_name")
+        self._table.upsert(stages.stage_changes(versions, F.col(stages.CHOSEN)))
 
     def _version_numbers(self, name: str, run_id: str) -> tuple[int | None, int | None]:
         """The model's version from ``run_id``, and its highest version."""

@@ -44,6 +44,16 @@ def test_jobs_chain_through_storage_and_a_failed_gate_exits_with_one(run, work,
     assert Path(work / "report.html").exists()
 
 
+def test_a_missing_input_exits_with_one(run, work, caplog):
+    assert run("validate-gold", work / "nowhere", work / "report.html") == 1
+    assert "nowhere" in caplog.text
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [job for job in cli.JOBS if f"`{job.__name__.replace('_', '-')}`" not in readme] == []
+
+
 def test_a_stream_runs_until_its_input_is_used_up(spark, run, work):
     topic = work.table("order_changes", messages(["one", "two"]))
     assert run("log-raw-messages", topic, work / "log", work / "checkpoint") == 0

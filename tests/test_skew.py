@@ -46,6 +46,13 @@ def test_running_aggregates_equal_a_plain_scan(spark, hot_keys, keys):
     assert_rows(result.rows, expected)
 
 
+def test_the_greatest_number_of_slices_still_ranks_exactly(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SLICES", skew.MAX_SLICES)
+    groups = OrderedGroups.of(spark.range(200_000), [], [F.col("id")])
+    ranked = groups.with_running(rank=skew.sum_before(F.lit(1))).rows
+    assert ranked.where("rank = id").count() == 200_000
+
+
 def test_no_window_holds_much_of_a_hot_group(spark):
     table = spark.range(90_000).select(F.greatest("id", F.lit(30_000)).alias("key"), "id")
     sliced = OrderedGroups.of(table, ["key"], [F.col("id")]).sliced
