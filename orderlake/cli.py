@@ -79,6 +79,7 @@ JOBS = (
     answer_requests,
     upkeep.import_registry,
     upkeep.read_keyed_table,
+    upkeep.list_superseded,
     upkeep.compact_keyed_table,
 )
 

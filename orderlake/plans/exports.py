@@ -11,11 +11,8 @@ from orderlake.operators.landed import LINE_KEY
 from orderlake.session import cached
 from orderlake.sources import layers
 from orderlake.sources.files import require_apart
-from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.tables import read_landed_lines, replace_table
 
-SET_ASIDE_SCHEMA = "file_name string, line_no bigint, json_line string"
-
 
 def load_exports(spark: SparkSession, lines: str, silver: str, corrupt: str) -> DataFrame:
     """Replace silver with every line that is a JSON object, and set the corrupt lines aside."""
@@ -49,7 +46,7 @@ def upsert_exports(
         due = due.where(F.col("landed_at") <= instant(until))
 
     orders = layers.silver_of_exports(spark, silver)
-    set_aside = KeyedTable(spark, unkeyed, SET_ASIDE_SCHEMA, LINE_KEY)
+    set_aside = layers.lines_set_aside(spark, unkeyed)
     lacks_id = F.col("order_id").isNull()
     with cached(landed.keep_text_where(landed.type_lines(due), lacks_id)) as typed:
         orders.upsert(landed.last_lines(typed.where(~lacks_id)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.layers import open_keyed_table
 from orderlake.sources.registry import ModelRegistry
 
@@ -16,6 +17,14 @@ def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:
     return open_keyed_table(spark, location).current()
 
 
+def list_superseded(spark: SparkSession, location: str) -> list[str]:
+    """The folders of any keyed table that only its earlier versions need. Its job may be running.
+
+    Let them age by a batch or more before they are expired, so that readers can finish.
+    """
+    return KeyedTable(spark, location, schema="", keys=()).superseded_folders()
+
+
 def compact_keyed_table(spark: SparkSession, location: str) -> list[str]:
     """Rewrite an upserted table as one folder, and list the folders that may now be expired.
 

@@ -38,3 +38,5 @@ MODEL_VERSIONS = (
     "slope double, intercept double, mse double, r2 double, "
     "created_at timestamp, promoted_at timestamp"
 )
+
+REGISTRY = f"{MODEL_VERSIONS}, run_id string, signature string"

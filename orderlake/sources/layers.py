@@ -1,4 +1,4 @@
-"""The silver and gold tables that are kept current by upserts."""
+"""The tables that are kept current by upserts, and readers for keyed and plain ones alike."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -57,8 +57,33 @@ def daily_quality(spark: SparkSession, location: str) -> KeyedTable:
     )
 
 
+def lines_set_aside(spark: SparkSession, location: str) -> KeyedTable:
+    """The export lines that name no order, with their raw text."""
+    schema = "file_name string, line_no bigint, json_line string"
+    return KeyedTable(spark, location, schema, landed.LINE_KEY)
+
+
+def demand_fits(spark: SparkSession, location: str) -> KeyedTable:
+    """The demand line as fitted to each version of a keyed gold table."""
+    schema = "gold_version bigint, product_count bigint, slope double, intercept double, mse double"
+    return KeyedTable(spark, location, schema, ["gold_version"])
+
+
+def registered_versions(spark: SparkSession, location: str) -> KeyedTable:
+    """The rows of a model registry."""
+    return KeyedTable(spark, location, schemas.REGISTRY, ["model_name", "model_version"])
+
+
 _SILVER_KINDS = (silver_of_changes, silver_of_snapshots, silver_of_exports)
-_ALL_KINDS = (*_SILVER_KINDS, gold_totals, hourly_demand, daily_quality)
+_ALL_KINDS = (
+    *_SILVER_KINDS,
+    gold_totals,
+    hourly_demand,
+    daily_quality,
+    lines_set_aside,
+    demand_fits,
+    registered_versions,
+)
 
 
 def open_keyed_table(

@@ -10,23 +10,22 @@ from orderlake import schemas
 from orderlake.errors import RegistryError
 from orderlake.models import stages
 from orderlake.models.line import FEATURE, MODEL_TYPE, SIGNATURE, Line
-from orderlake.sources.keyed_table import KeyedTable, is_keyed_table
+from orderlake.sources.keyed_table import is_keyed_table
+from orderlake.sources.layers import registered_versions
 from orderlake.sources.tables import read_table
 
-_SCHEMA = f"{schemas.MODEL_VERSIONS}, run_id string, signature string"
-
 
 class ModelRegistry:
     """A stored registry. Each change is one commit, so a promotion is never seen half done."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._table = KeyedTable(spark, location, _SCHEMA, ["model_name", "model_version"])
+        self._table = registered_versions(spark, location)
 
     def start_from(self, export: str) -> "ModelRegistry":
         """Fill a new registry from a plain table of versions, which stays as it is."""
         if self._table.version() == 0:
-            self._table.upsert(read_table(self._spark, export, _SCHEMA))
+            self._table.upsert(read_table(self._spark, export, schemas.REGISTRY))
         return self
 
     def versions(self) -> DataFrame:

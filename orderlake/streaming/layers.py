@@ -12,16 +12,11 @@ from orderlake.models.line import summarize
 from orderlake.operators.changes import changes_in, last_changes
 from orderlake.plans.gold import sync_gold
 from orderlake.session import cached
-from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.layers import gold_totals, silver_of_changes
+from orderlake.sources.layers import demand_fits, gold_totals, silver_of_changes
 from orderlake.sources.tables import small_table
 from orderlake.streaming.inputs import stream_topic
 from orderlake.streaming.outputs import for_each_batch
 
-_FIT_SCHEMA = (
-    "gold_version bigint, product_count bigint, slope double, intercept double, mse double"
-)
-
 
 def maintain_silver(
     spark: SparkSession,
@@ -68,21 +63,17 @@ def maintain_demand_line(
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep silver and gold current, and store a fresh fit of the demand line after each batch."""
+    table = demand_fits(spark, fits)
 
     def apply(batch: DataFrame, label: str) -> None:
         _merge_batch(spark, silver, batch, label)
         fit = _fit_line(sync_gold(spark, silver, gold))
         fit["gold_version"] = gold_totals(spark, gold).version()
-        demand_fits(spark, fits).upsert(small_table(spark, [fit], _FIT_SCHEMA), label)
+        table.upsert(small_table(spark, [fit], table.schema), label)
 
     return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
 
-def demand_fits(spark: SparkSession, fits: str) -> KeyedTable:
-    """The fits that `maintain_demand_line` has stored, one per version of gold."""
-    return KeyedTable(spark, fits, _FIT_SCHEMA, ["gold_version"])
-
-
 def last_fit(spark: SparkSession, fits: str) -> DataFrame:
     """The newest stored fit as one row. Before the first batch it has no products and no line."""
     newest = demand_fits(spark, fits).read().agg(F.max(F.struct("*")).alias("fit"))

@@ -12,9 +12,9 @@ from orderlake.operators.silver import conform
 from orderlake.operators.snapshots import newest_snapshot
 from orderlake.plans import exports, gold, silver
 from orderlake.plans.bronze import ingest_snapshot
+from orderlake.plans.upkeep import read_keyed_table
 from orderlake.queries.dataset import Dataset
 from orderlake.sources.bronze import read_snapshots
-from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.layers import read_gold
 from tests.support import (
     START,
@@ -187,9 +187,7 @@ def test_export_loads_may_overlap_and_come_in_any_order(spark, work, awkward):
     def load(name: str, *periods: dict) -> tuple:
         for period in periods:
             orders = exports.upsert_exports(spark, lines, work / name, work / f"{name}-x", **period)
-        key = ["file_name", "line_no"]
-        set_aside = KeyedTable(spark, work / f"{name}-x", exports.SET_ASIDE_SCHEMA, key)
-        return rows_of(orders), rows_of(set_aside.read())
+        return rows_of(orders), rows_of(read_keyed_table(spark, work / f"{name}-x"))
 
     at_once = load("once", {})
     assert all(at_once)

@@ -55,7 +55,7 @@ def test_many_upserts_equal_a_dictionary_and_fold_into_few_folders(table, sums,
     assert rows_of(table.read()) == sorted(newest.items())
     assert rows_of(sums.read()) == sorted(totals.items())
     assert folders_read(table) == {"batch=9", "batch=12", "batch=13"}
-    assert len(table.superseded_folders()) == 10
+    assert len(upkeep.list_superseded(table.spark, table.location)) == 10
     changes = table.changes_between("upsert-10", "upsert-13")
     before, after = (dict(rows_of(rows)) for rows in changes)
     assert before == {key: value for key, value in at_ten.items() if key in after}

@@ -10,7 +10,7 @@ from orderlake.errors import LocationError, RegistryError
 from orderlake.plans.bronze import ingest_snapshot
 from orderlake.plans.gold import build_gold, sync_gold
 from orderlake.plans.silver import catch_up
-from orderlake.plans.upkeep import compact_keyed_table
+from orderlake.plans.upkeep import compact_keyed_table, read_keyed_table
 from orderlake.sources import topic
 from orderlake.sources.files import require_apart
 from orderlake.sources.layers import gold_totals
@@ -62,7 +62,7 @@ def test_gold_and_the_line_follow_every_batch(spark, work):
     assert moved == ([("B", 3, 16.0, 2)], [(1, None, None, None)])
     apply(envelope("d", 9, order(1)))
     assert apply(envelope("u", 8, order(1, "Revived")))[0] == [("B", 2, 12.0, 1)]
-    assert layers.demand_fits(spark, work / "fits").read().count() == 4
+    assert read_keyed_table(spark, work / "fits").count() == 4
     assert rows_of(build_gold(spark, work / "silver", work / "rebuilt")) == [("B", 2, 12.0, 1)]
 
 

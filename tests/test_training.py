@@ -13,6 +13,7 @@ from orderlake.errors import QualityGateError, RegistryError, SchemaError, Train
 from orderlake.models import evaluation
 from orderlake.plans import refresh, scoring, training
 from orderlake.plans.refresh import Lake, RefreshError
+from orderlake.plans.upkeep import read_keyed_table
 from orderlake.queries import registry as queries
 from orderlake.sources import files
 from orderlake.sources.bronze import read_snapshots
@@ -98,7 +99,7 @@ def test_each_training_adds_a_version_and_archives_the_one_before(spark, work):
         training.train_and_promote(spark, work / "gold", work / "registry", run_id=run_id)
     assert stages_in(spark, work / "registry") == [(1, "Archived"), (2, "Production")]
 
-    record = ModelRegistry(spark, work / "registry").versions().where("model_version = 2").first()
+    record = read_keyed_table(spark, work / "registry").where("model_version = 2").first()
     assert (record.model_type, record.mse, record.r2) == ("LinearRegression", approx(0), 0)
     assert record.promoted_at >= record.created_at
     assert json.loads(record.signature)["inputs"] == [{"name": "avg_price", "type": "double"}]
