@@ -1,13 +1,19 @@
 """The Spark session, and the places where jobs keep intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import LocationError
+from orderlake.sources import files
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +29,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipped_to = WeakSet()
+_shipping = threading.Lock()
+
 
 def get_session(
     app_name: str = "orderlake", settings: Mapping[str, str] | None = None
@@ -56,6 +65,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that they need no installation of it."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came as an archive with --py-files, which ships it already.
+        if context in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        location = f"{new_folder(spark, 'library')}.zip"
+        files.write_bytes(spark, location, content.getvalue())
+        context.addPyFile(files.qualified(spark, location))
+        _shipped_to.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -38,27 +38,36 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return [found.rpartition("/")[2] for found in listing.split("\n")]
 
 
-def write_text(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create or replace a small UTF-8 file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create or replace a small UTF-8 file."""
+    write_bytes(spark, location, text.encode())
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with the scheme of its file system."""
+    default, _ = _locate(spark, "/")
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
+    return path.makeQualified(default.getUri(), default.getWorkingDirectory()).toString()
+
+
 def require_apart(spark: SparkSession, output: str, *others: str) -> None:
     """Refuse an output location that equals, holds or lies in another location of the job.
 
     Spark clears a Parquet location before it writes there, so such a job would destroy its input.
     """
-    default, _ = _locate(spark, "/")
 
     def prefix(location: str) -> str:
-        path = _java(spark, "org.apache.hadoop.fs.Path")(location)
-        qualified = path.makeQualified(default.getUri(), default.getWorkingDirectory())
-        return qualified.toString().rstrip("/") + "/"
+        return qualified(spark, location).rstrip("/") + "/"
 
     target = prefix(output)
     for other, taken in zip(others, map(prefix, others)):
