@@ -96,8 +96,9 @@ def _rendering(template: Template) -> Column:
     def render_batch(turns: pa.Array, segments: pa.Array) -> pa.Array:
         parts = []
         for first in range(0, len(turns), SEGMENTS_AT_ONCE):
-            columns = (each.slice(first, SEGMENTS_AT_ONCE).to_pylist() for each in (turns, segments))
-            parts.append(pa.array(list(map(render_segment, *columns)), arrow_type))
+            rows = slice(first, first + SEGMENTS_AT_ONCE)
+            rendered = map(render_segment, turns[rows].to_pylist(), segments[rows].to_pylist())
+            parts.append(pa.array(list(rendered), arrow_type))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(render_batch, data_type)("turns", "segment")

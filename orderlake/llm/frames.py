@@ -20,11 +20,17 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def stored_and_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """`stored` rows and their number, which is taken while they are written."""
+def stored_with(rows: DataFrame, name: str, *aggregates: Column) -> tuple:
+    """The `stored` rows, followed by aggregates that are taken while they are written."""
     written = Observation()
-    table = stored(rows.observe(written, F.count("*").alias("rows")), name)
-    return table, written.get["rows"]
+    named = [aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)]
+    table = stored(rows.observe(written, *named), name)
+    return table, *(written.get[f"value_{number}"] for number in range(len(named)))
+
+
+def stored_and_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The `stored` rows and their number."""
+    return stored_with(rows, name, F.count("*"))
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], data_type: str, text: Column) -> Column:

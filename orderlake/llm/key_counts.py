@@ -58,8 +58,10 @@ class KeyCounts:
 
     @classmethod
     def of(cls, docs: DataFrame, keys_of: KeysOf, family_bits: int = -1) -> "KeyCounts":
-        """Count all keys of all texts. ``keys_of`` gives them as 64-bit integers with the offsets
-        of each text, at least one for each. Keys that agree in the ``family_bits`` are one family."""
+        """Count all keys of all texts. Those that agree in the ``family_bits`` are one family.
+
+        ``keys_of`` gives one or more 64-bit keys for each text, with the offsets of the texts.
+        """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, counts in _partial_counts((batch["text"] for batch in batches), keys_of):
