@@ -40,6 +40,7 @@ FURNITURE_NAMES = frozenset(
 )
 COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
 
+_CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 _NAME = re.compile(r"[A-Z]?[a-z]+")
 
 
@@ -71,7 +72,8 @@ def blocks_of(html: str) -> list[Block]:
     """
     reader = _BlockReader()
     reader.feed(html)
-    reader.close()
+    if not _CUT_OFF_TAG.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 

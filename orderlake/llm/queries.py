@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from importlib.resources import files
 from itertools import pairwise
 from pathlib import Path
 
@@ -33,6 +34,11 @@ def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
+def statement(query: str) -> str:
+    """DuckDB SQL that states the result of a query by brute force, where SQL can."""
+    return files(__package__).joinpath(f"{query}.sql").read_text("utf-8")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)

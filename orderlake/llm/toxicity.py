@@ -6,8 +6,10 @@ dictionary makes it. A logistic curve turns the best margins of a text into a pr
 curve is calibrated on texts that the dictionaries behind their margins have not seen.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,11 @@ THRESHOLD = 0.3
 BEST_WINDOWS = 3
 CALIBRATION_FOLDS = 5
 DICTIONARY_WINDOWS = 4_000
-# A toxic dictionary takes windows that occur in this many toxic texts, and this many times as
-# often as in ordinary ones, for as long as a further one explains this share of a text.
-MIN_TEXTS, MIN_RATIO, MIN_GAIN = 3, 4, 0.3
+# The toxic dictionary takes windows that occur this many times as often in toxic texts as in
+# ordinary ones, for as long as a further one explains this share of a text.
+MIN_RATIO, MIN_GAIN = 3, 0.1
+# Of all windows with the same two counts, at most this share may be expected by chance.
+MAX_CHANCE = 0.2
 # The frame of a window that is one match in the dictionary has at most so many bytes.
 ONE_MATCH_BYTES = 12
 
@@ -53,10 +57,11 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Trained dictionaries with the weights of their calibration."""
+    """Trained dictionaries, calibrated on texts of up to ``longest`` words."""
 
     dictionaries: Dictionaries
     weights: tuple[float, ...]
+    longest: int
 
     @classmethod
     def fit(
@@ -77,7 +82,8 @@ class ToxicityModel:
             margins[unseen] = measure(sample.windows.take(sample.window[unseen]))
         features = _features(sample.text, sample.window, margins, sample.lengths)
         weights = _fit_logistic(features, sample.is_toxic)
-        return cls(sample.train(np.ones(len(folds), bool)), tuple(weights))
+        dictionaries = sample.train(np.ones(len(folds), bool))
+        return cls(dictionaries, tuple(weights), int(sample.lengths.max(initial=1)))
 
     def score(self, text: Column) -> Column:
         """The probability that the whole ``text`` is toxic. Without words or text it is 0."""
@@ -88,7 +94,7 @@ class ToxicityModel:
         margins = _remembered_margins(self.dictionaries)(windows).to_numpy()
         telling = margins > 0
         window = windows.filter(telling).dictionary_encode().indices.to_numpy()
-        lengths = np.diff(offsets)
+        lengths = np.minimum(np.diff(offsets), self.longest)
         features = _features(arrays.owners(offsets)[telling], window, margins[telling], lengths)
         return pa.array(_logistic((features * self.weights).sum(axis=1)) * (lengths > 0))
 
@@ -139,7 +145,7 @@ class _Sample:
         in_toxic = np.bincount(self.window[from_toxic], minlength=len(self.windows))
         in_ordinary = np.bincount(self.window[from_ordinary], minlength=len(self.windows))
 
-        eligible = (in_toxic >= MIN_TEXTS) & (in_toxic >= MIN_RATIO * in_ordinary)
+        eligible = _is_telling(in_toxic, in_ordinary)
         toxic = self._cover(from_toxic & eligible[self.window], in_ordinary / MIN_RATIO)
         harmless = np.flatnonzero(in_ordinary > in_toxic)
         commonest = np.argsort(-in_ordinary[harmless], stable=True)[:DICTIONARY_WINDOWS]
@@ -172,6 +178,24 @@ class _Sample:
         return b"".join(_spell(self.windows.take(np.array(windows, int)))) + bytes(16)
 
 
+def _is_telling(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
+    """Which windows lean to toxic texts by more than chance makes some of so many rare words do."""
+    total = in_toxic + in_ordinary
+    share, with_total = (in_toxic.sum() + 1) / (total.sum() + 2), np.bincount(total)
+    leaning = np.flatnonzero((in_toxic > 0) & (in_toxic >= MIN_RATIO * in_ordinary))
+    counts = list(zip(in_toxic[leaning].tolist(), total[leaning].tolist()))
+
+    def log_expected(toxic: int, both: int) -> float:
+        ways = log(int(with_total[both]) * comb(both, toxic))
+        return ways + toxic * log(share) + (both - toxic) * log(1 - share)
+
+    observed = Counter(counts).items()
+    rare = {cell for cell, number in observed if log_expected(*cell) <= log(MAX_CHANCE * number)}
+    is_telling = np.zeros(len(total), bool)
+    is_telling[leaning] = [cell in rare for cell in counts]
+    return is_telling
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     chosen = (
         labels.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
