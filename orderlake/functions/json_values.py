@@ -5,19 +5,30 @@ text after the first value, and reports a field of the wrong type like a syntax
 variant type tells all these apart, at about twice the cost. So every text is read by ``from_json``,
 and is read again as a variant only where that leaves a doubt.
 
+Both take a number of more than 1,000 digits, and other outsized parts, for a syntax error. So a
+text that they refuse, and that is long enough to hold such a part, gets a last reading in Python.
+No other text leaves the JVM.
+
 The wanted fields are given as a *layout*: a dict for an object, a list of one layout for an array,
 and a `Leaf` for a single value. Whatever is missing or has another JSON type reads as null.
 """
 
+import json
+import re
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from orderlake.functions.columns import evaluated_once, is_finite
+from orderlake.functions.json_text import JVM_SAFE_BYTES, Number, parse_object
+from orderlake.session import ship_library
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -65,20 +76,49 @@ def _as_text(value: Column) -> Column:
     return F.when(has_fraction, as_double).otherwise(value.try_cast("string"))
 
 
+def _parsed_integer(value: object) -> int | None:
+    is_whole = isinstance(value, Number) and re.fullmatch(r"-?\d{1,19}", value)
+    return int(value) if is_whole and -(2**63) <= int(value) < 2**63 else None
+
+
+def _parsed_number(value: object) -> float | None:
+    return float(value) if isinstance(value, Number) else None
+
+
+def _parsed_string(value: object) -> str | None:
+    return value.encode(errors="replace").decode() if type(value) is str else None
+
+
+def _parsed_text(value: object) -> str | None:
+    if isinstance(value, str):
+        return _parsed_string(str(value))
+    return None if value is None else _stand_in(value)
+
+
+def _stand_in(value: object) -> str:
+    """JSON for a short value as it is, and for any other as an empty one of its type."""
+    if isinstance(value, Number):
+        return str(value) if len(value) < JVM_SAFE_BYTES else "0e0"
+    is_long = isinstance(value, str) and len(value) >= JVM_SAFE_BYTES
+    return json.dumps(type(value)() if is_long or isinstance(value, list | dict) else value)
+
+
 class Leaf(NamedTuple):
-    """How to read one value: its type for ``from_json``, and the same from a variant."""
+    """How to read one value: with ``from_json``, from a variant, and from Python's parser."""
 
     sql_type: str
     from_variant: Callable[[Column], Column]
+    from_parsed: Callable[[object], object]
 
 
-INTEGER = Leaf("bigint", as_integer)
-NUMBER = Leaf("double", _as_number)
-STRING = Leaf("string", _as_string)
+INTEGER = Leaf("bigint", as_integer, _parsed_integer)
+NUMBER = Leaf("double", _as_number, _parsed_number)
+STRING = Leaf("string", _as_string, _parsed_string)
 # The content of a string, or any other value but null as JSON text.
-TEXT = Leaf("string", _as_text)
-# Any value as a variant, in which JSON null differs from a missing field.
-ANY = Leaf("variant", lambda value: value)
+TEXT = Leaf("string", _as_text, _parsed_text)
+# Any value as a variant, in which JSON null differs from a missing field. In an outsized text,
+# arrays, objects and long values keep only their type.
+ANY = Leaf("variant", lambda value: value, _stand_in)
 
 Layout = Leaf | list | dict
 
@@ -95,12 +135,28 @@ def with_json_object(rows: DataFrame, name: str, text: Column, layout: dict) ->
     is_trusted = is_whole & ~_has_doubtful_string(value, layout)
     careful = _let(_variant(text), lambda whole: _from_variant(whole, layout))
     settled = F.when(is_trusted, value.dropFields(_CHECKSUM)).otherwise(careful)
-    return _with_parsed(rows.withColumn(name, attempt), name, settled)
+    rows = _with_parsed(rows.withColumn(name, attempt), name, settled)
+
+    without_variants = _sql_type(layout).replace(f"` {ANY.sql_type}", "` string")
+    outsized = _outsized(rows, name, text, without_variants, lambda o: _from_parsed(o, layout))
+    return _with_parsed(rows, name, F.coalesce(name, _with_variants(outsized, layout)))
 
 
 def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Like `with_json_object`, but the column maps every top-level key to a variant."""
-    return _with_parsed(rows, name, _variant(text).try_cast("map<string, variant>"))
+
+    def entries(parsed: dict) -> dict[str, str]:
+        return {_parsed_string(key): _stand_in(value) for key, value in parsed.items()}
+
+    rows = _with_parsed(rows, name, _variant(text).try_cast("map<string, variant>"))
+    outsized = _outsized(rows, name, text, "map<string, string>", entries)
+    as_variants = F.transform_values(outsized, lambda _, value: F.parse_json(value))
+    return _with_parsed(rows, name, F.coalesce(name, as_variants))
+
+
+def needs_python(text: Column, parsed: Column) -> Column:
+    """True for a text that the JVM has refused, perhaps only because of its size."""
+    return parsed.isNull() & (F.octet_length(text) > JVM_SAFE_BYTES)
 
 
 def integer_in(text: Column) -> Column:
@@ -120,6 +176,44 @@ def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, parsed).withColumn(name, evaluated_once(F.col(name)))
 
 
+def _outsized(
+    rows: DataFrame, name: str, text: Column, sql_type: str, convert: Callable[[dict], object]
+) -> Column:
+    """What ``convert`` makes of the texts that `needs_python`. For all others it is sent a null."""
+    ship_library(rows.sparkSession)
+    data_type = DataType.fromDDL(sql_type)
+    arrow_type = to_arrow_type(data_type)
+
+    def read_outsized(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        objects = (text and parse_object(text) for text in texts.to_pylist())
+        return pa.array([None if o is None else convert(o) for o in objects], arrow_type)
+
+    refused = F.when(needs_python(text, F.col(name)), F.make_valid_utf8(text))
+    return F.arrow_udf(read_outsized, data_type)(refused)
+
+
+def _from_parsed(value: object, layout: Layout) -> object:
+    if isinstance(layout, Leaf):
+        return layout.from_parsed(value)
+    if not isinstance(value, type(layout)):
+        return None
+    if isinstance(layout, list):
+        return [_from_parsed(element, layout[0]) for element in value]
+    return {key: _from_parsed(value[key], part) for key, part in layout.items() if key in value}
+
+
+def _with_variants(value: Column, layout: Layout) -> Column:
+    """Turn the fields that Python hands over as JSON text into variants."""
+    if layout is ANY:
+        return F.parse_json(value)
+    if not isinstance(layout, dict) or ANY.sql_type not in _sql_type(layout):
+        return value
+    parts = [_with_variants(value[key], part).alias(key) for key, part in layout.items()]
+    return F.when(value.isNotNull(), F.struct(*parts))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]

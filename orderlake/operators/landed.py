@@ -1,5 +1,7 @@
 """Raw JSON exports of orders, one row per line of a landed file."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ QUARANTINE_SCHEMA = (
 )
 
 # Numbers may come bare or in quotes, so they are first read as text.
-_FIELDS = {
+FIELDS = {
     "order_id": TEXT,
     "customer_name": STRING,
     "product_name": STRING,
@@ -37,8 +39,14 @@ def type_lines(lines: DataFrame) -> DataFrame:
     that are not a JSON object, and ``has_order_date`` those that give a date, readable or not.
     """
     fields = F.col("fields")
-    typed = {
-        "is_corrupt": fields.isNull(),
+    parsed = json_values.with_json_object(lines, "fields", F.col("json_line"), FIELDS)
+    typed = {"is_corrupt": fields.isNull(), **typed_fields(fields)}
+    return parsed.withColumns(typed).drop("fields")
+
+
+def typed_fields(fields: Column | Mapping[str, Column]) -> dict[str, Column]:
+    """The order columns and ``has_order_date``, from the `FIELDS` as they were read."""
+    return {
         "order_id": integer_in(fields["order_id"]),
         "customer_name": fields["customer_name"],
         "product_name": fields["product_name"],
@@ -47,8 +55,6 @@ def type_lines(lines: DataFrame) -> DataFrame:
         "order_date": parse_instant(fields["order_date"]),
         "has_order_date": fields["order_date"].isNotNull(),
     }
-    parsed = json_values.with_json_object(lines, "fields", F.col("json_line"), _FIELDS)
-    return parsed.withColumns(typed).drop("fields")
 
 
 def keep_text_where(typed: DataFrame, is_needed: Column) -> DataFrame:
@@ -67,16 +73,19 @@ def last_lines(typed: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["order_id"], ["landed_at", *LINE_KEY])
 
 
+def broken_rules() -> Column:
+    """The order rules that a typed line breaks, or ``corrupt``; null if it is sound."""
+    names = names_where({name: rule.is_broken for name, rule in order_checks().items()})
+    return F.when(F.col("is_corrupt"), "corrupt").otherwise(names)
+
+
 def screen_lines(typed: DataFrame) -> DataFrame:
     """Add ``reasons``: the order rules that a line breaks, null if it is sound.
 
     The raw text is kept only for the lines that have reasons.
     """
-    broken_rules = names_where({name: rule.is_broken for name, rule in order_checks().items()})
-    reasons = F.when(F.col("is_corrupt"), "corrupt").otherwise(broken_rules)
-    screened = typed.select(
-        *LINE_KEY, *ORDER_COLUMNS, evaluated_once(reasons).alias("reasons"), "json_line"
-    )
+    reasons = evaluated_once(broken_rules()).alias("reasons")
+    screened = typed.select(*LINE_KEY, *ORDER_COLUMNS, reasons, "json_line")
     return keep_text_where(screened, F.col("reasons").isNotNull())
 
 

@@ -18,8 +18,8 @@ _BODY = {"dataframe_split": {"columns": [TEXT], "data": [[NUMBER]]}}
 
 
 def without_repeats(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was logged."""
-    return requests.dropDuplicates(["request_id"])
+    """Each request once. Repeats are whole rows, so dropping them needs no sort."""
+    return requests.distinct()
 
 
 def check_requests(requests: DataFrame, feature: str = "avg_price") -> DataFrame:

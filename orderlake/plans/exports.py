@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import instant
 from orderlake.operators import landed
 from orderlake.operators.landed import LINE_KEY
+from orderlake.operators.repairs import repair_lines
 from orderlake.session import cached
-from orderlake.sources import layers
+from orderlake.sources import files, layers
 from orderlake.sources.files import require_apart
-from orderlake.sources.tables import read_landed_lines, replace_table
+from orderlake.sources.tables import read_landed_lines, read_table, replace_table
 
 
 def load_exports(spark: SparkSession, lines: str, silver: str, corrupt: str) -> DataFrame:
@@ -63,3 +64,27 @@ def quarantine_exports(spark: SparkSession, lines: str, silver: str, quarantine:
         accepted = replace_table(landed.accepted_orders(screened), silver)
         refused = replace_table(landed.quarantined_lines(screened), quarantine)
     return landed.line_outcomes(accepted, refused)
+
+
+def reprocess_quarantine(
+    spark: SparkSession, silver: str, quarantine: str, repairs: str
+) -> DataFrame:
+    """Repair the quarantined lines, and move those that are sound afterwards to silver.
+
+    The outcome of every line is first stored in ``repairs``, with its raw text. A run that stops
+    after that is finished from there by the next, so each line ends in exactly one table.
+    """
+    require_apart(spark, repairs, silver, quarantine)
+    require_apart(spark, quarantine, silver)
+    applied = f"{repairs}/_APPLIED"
+    if files.exists(spark, applied) or not files.exists(spark, f"{repairs}/_SUCCESS"):
+        refused = read_table(spark, quarantine).select(*LINE_KEY, "json_line")
+        replace_table(repair_lines(refused), repairs)
+
+    outcomes = read_table(spark, repairs)
+    replace_table(landed.quarantined_lines(outcomes), quarantine)
+    in_silver = read_table(spark, silver, landed.ACCEPTED_SCHEMA)
+    missing = landed.accepted_orders(outcomes).join(in_silver, list(LINE_KEY), "anti")
+    missing.write.parquet(silver, mode="append")
+    files.write_text(spark, applied)
+    return outcomes.drop("reasons", "json_line")

@@ -8,7 +8,13 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from orderlake.functions import json_values
+from orderlake.functions.json_text import parse_object
 from orderlake.operators import changes, landed, requests
+from orderlake.sources.tables import read_if_present
+from orderlake.streaming import logs, scoring
 from tests.support import (
     START,
     envelope,
@@ -16,15 +22,22 @@ from tests.support import (
     frame,
     messages,
     order,
-    plan_of,
     request_body,
     rows_of,
+    version,
 )
 
 SOUND_LINE = (
     '{"order_id": 7, "customer_name": "A\\u00e9\\"", "product_name": "Lamp", "quantity": 2, '
     '"tags": [1, {"a": null}, true], "price": -1.5e1, "order_date": "2025-01-06"}'
 )
+# Sound entries beyond the limits of the JVM's parser.
+OUTSIZED = [f'"x": {"9" * 1_200}', f'"x": {"[" * 1_200}{"]" * 1_200}', f'"{"k" * 60_000}": 1']
+HUGE_NAME = "n" * 21_000_000
+
+
+def with_entry(text: str, entry: str) -> str:
+    return f"{{{entry}, {text[1:]}"
 
 
 def is_strict_object(text: str) -> bool:
@@ -44,8 +57,8 @@ def typed(spark, texts: list, *columns: str) -> list:
 
 
 def assert_field(spark, name: str, expected: dict) -> None:
-    """Each value reads as expected, also when a doubtful name has its line read a second time."""
-    for customer in ('"Ada"', "7"):
+    """Each value reads as expected, also when its line is read a second or a third time."""
+    for customer in ('"Ada"', "7", "7" * 1_200):
         texts = [f'{{"customer_name": {customer}, "{name}": {value}}}' for value in expected]
         assert dict(zip(expected, typed(spark, texts, name))) == expected
 
@@ -61,6 +74,7 @@ def test_corrupt_lines_are_those_that_a_strict_parser_refuses(spark):
         at = rng.randrange(len(SOUND_LINE))
         noise = rng.choice(["", *'{}[]",:\\ 0-.ex'])
         texts.append(SOUND_LINE[:at] + noise + SOUND_LINE[at + rng.randint(0, 2) :])
+    texts += [with_entry(text, OUTSIZED[0]) for text in texts if text.startswith("{")]
     found = typed(spark, texts, "is_corrupt")
     assert [text for text, corrupt in zip(texts, found) if corrupt == is_strict_object(text)] == []
 
@@ -129,6 +143,8 @@ def test_kinds_of_message(spark):
         (create.replace('"op": "c"', '"op": "d"'), "other"),
         (create[:-1] + ', "after": 5}', "other"),
     ]
+    readable = [(text, kind) for text, kind in expected if isinstance(text, str)]
+    expected += [(with_entry(text, entry), kind) for text, kind in readable for entry in OUTSIZED]
     topic = frame(spark, "order_changes", messages([value for value, _ in expected]))
     found = rows_of(changes.classify_messages(topic), "msg_offset", "kind")
     assert found == [(offset, kind) for offset, (_, kind) in enumerate(expected)]
@@ -157,6 +173,7 @@ def test_a_request_is_refused_for_its_first_fault(spark):
         request_body("NaN"): ("bad_value", None),
         request_body(""): ("bad_value", None),
     }
+    expected |= {with_entry(text, entry): expected[text] for text in expected for entry in OUTSIZED}
     log = frame(spark, "score_requests", [(n, START, None, t) for n, t in enumerate(expected)])
     found = rows_of(requests.check_requests(log), "request_id", "status", "prices")
     assert [row[1:] for row in found] == list(expected.values())
@@ -171,4 +188,56 @@ def test_filters_do_not_parse_a_text_again(spark, awkward):
         landed.accepted_orders(landed.screen_lines(landed.type_lines(lines))),
         requests.requested_prices(log),
     ):
-        assert plan_of(result).count("from_json(") == plan_of(result).count("parseJson") == 1
+        readings = ["from_json(", "parseJson(concat(", "read_outsized("]
+        # Unlike the physical plan, this one also spells out what an aggregate computes.
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert list(map(plan.count, readings)) == [1, 1, 1]
+
+
+def test_outsized_lines_keep_their_fields_and_count_in_the_inventory(spark):
+    entries = [*OUTSIZED, f'"x": "{HUGE_NAME}"', f'"x": {"[" * 990}{"]" * 990}']
+    texts = [with_entry('{"quantity": 2, "product_name": "Lamp"}', entry) for entry in entries]
+    texts.append(json.dumps({"quantity": 3, "product_name": HUGE_NAME}))
+    assert typed(spark, texts, "quantity", "product_name") == [(2, "Lamp")] * 5 + [(3, HUGE_NAME)]
+    inventory = landed.field_inventory(frame(spark, "landed_orders", export_lines(texts)))
+    assert rows_of(inventory, "field_name", "json_type", "line_count") == [
+        ("k" * 60_000, "number", 1),
+        ("product_name", "string", 6),
+        ("quantity", "number", 6),
+        ("x", "array", 2),
+        ("x", "number", 1),
+        ("x", "string", 1),
+    ]
+
+
+def test_nesting_beyond_pythons_own_limit_is_still_checked():
+    def nested(core: str, closed: int = 100_000) -> str:
+        return '{"deep": ' + '{"]": [' * 100_000 + core + "]}" * closed + ', "quantity": 2}'
+
+    assert parse_object(nested("1"))["quantity"] == "2"
+    broken = [nested("1,"), nested("[}"), nested('"'), nested("1", 99_999), nested("1", 100_001)]
+    assert not any(map(parse_object, broken))
+
+
+def test_outsized_messages_and_requests_pass_through_streams(spark, work):
+    creates = [with_entry(envelope("c", 1, order(7)), entry) for entry in OUTSIZED]
+    topic = work.table("order_changes", messages(creates))
+    logs.log_inserts(spark, topic, work / "feed", work / "check").awaitTermination()
+    feed = read_if_present(spark, work / "feed", logs.INSERT_FEED_SCHEMA)
+    assert rows_of(feed, "order_id", "product_name") == [(7, "Lamp")] * 3
+
+    bodies = [(n, START, None, with_entry(request_body(10), e)) for n, e in enumerate(OUTSIZED)]
+    log = work.table("score_requests", bodies)
+    registry = work.table("model_versions", [version(1, "Production")])
+    scoring.answer_requests(spark, log, registry, work / "out", work / "seen").awaitTermination()
+    assert rows_of(scoring.read_responses(spark, work / "out"), "forecasts") == [([99.0],)] * 3
+
+
+def test_only_long_texts_that_the_jvm_refuses_reach_python(spark):
+    marking = json_values.STRING._replace(from_parsed=lambda value: "read in Python")
+    entries = ['"x": 1', f'"x": "{"long " * 9_000}"', f'"x": {"9" * 999}', *OUTSIZED]
+    texts = [(n, with_entry('{"a": "read in the JVM"}', entry)) for n, entry in enumerate(entries)]
+    rows = frame(spark, "n int, text string", texts)
+    parsed = json_values.with_json_object(rows, "fields", F.col("text"), {"a": marking})
+    found = [row[1] for row in rows_of(parsed, "n", "fields.a")]
+    assert found == ["read in the JVM"] * 3 + ["read in Python"] * 3
