@@ -14,11 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.errors import OrderLakeError
 from orderlake.plans import (
+    audit,
+    backfill,
     bronze,
     exports,
     forecasting,
     gold,
     refresh,
+    retention,
+    rollback,
     scoring,
     silver,
     training,
@@ -36,10 +40,16 @@ log = logging.getLogger("orderlake")
 JOBS = (
     refresh.full_refresh,
     refresh.refresh_from_exports,
+    backfill.backfill_runs,
+    audit.count_layers,
+    audit.rebuild_and_count,
     bronze.ingest_snapshot,
+    bronze.take_over_bronze,
     bronze.compact_snapshots,
     bronze.restore_snapshot,
+    retention.erase_inactive_customers,
     silver.build_silver,
+    silver.preview_silver,
     silver.merge_snapshots,
     silver.catch_up,
     silver.replay_topic,
@@ -47,7 +57,9 @@ JOBS = (
     exports.load_exports,
     exports.upsert_exports,
     exports.quarantine_exports,
+    exports.reprocess_quarantine,
     gold.build_gold,
+    gold.preview_gold,
     gold.refresh_gold,
     gold.sync_gold,
     gold.build_daily_demand,
@@ -60,6 +72,7 @@ JOBS = (
     training.promote_version,
     training.promote_all_newest,
     training.promote_if_better,
+    rollback.roll_back,
     scoring.score_prices,
     scoring.score_requests,
     scoring.score_gold,
@@ -79,8 +92,6 @@ JOBS = (
     answer_requests,
     upkeep.import_registry,
     upkeep.read_keyed_table,
-    upkeep.list_superseded,
-    upkeep.compact_keyed_table,
 )
 
 
@@ -135,6 +146,8 @@ def _add_command(add_parser: Callable, name: str, function: Callable) -> None:
         reading = _reading_of(parameter.annotation)
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **reading)
+        elif function in JOBS and parameter.kind is not parameter.KEYWORD_ONLY:
+            command.add_argument(parameter.name, nargs="?", default=parameter.default, **reading)
         else:
             flag = "--" + parameter.name.replace("_", "-")
             hint = "default: %(default)s" if parameter.default else None

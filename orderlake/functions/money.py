@@ -26,8 +26,13 @@ def mean_price(price: Column) -> Column:
 
 
 def revenue(quantity: Column, price: Column) -> Column:
-    """Aggregate: the exact sum of quantity times price, as ``decimal(38,2)``."""
-    return F.sum((quantity * price.cast(PRICE)).cast("decimal(28,2)"))
+    """Aggregate: the exact sum of quantity times price, as ``decimal(38,2)``.
+
+    Exports may hold any finite price. A sum that even this type cannot hold is null, not too low.
+    """
+    amount = F.try_multiply(quantity, price.try_cast("decimal(38,2)"))
+    is_complete = F.count(amount) == F.count_if(quantity.isNotNull() & price.isNotNull())
+    return F.when(is_complete, F.try_sum(amount))
 
 
 def decode_price(encoded: Column) -> Column:

@@ -41,10 +41,9 @@ def fit_with_holdout(
     gold: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = DEFAULT_SEED
 ) -> HoldoutFit:
     """Fit the line on most products of a stored gold table, and measure it on the rest."""
-    summarize(gold, at_least=2)
     products = train_test_split(gold, "product_name", test_fraction, seed)
     is_test = F.col("split") == "test"
-    line = summarize(products.where(~is_test), at_least=1).line
+    line = summarize(products, at_least=1, leave_out=is_test).line
     products = products.withColumn("prediction", line.at(F.col(FEATURE)))
     mse, r2 = regression_metrics(products.where(is_test)).first()
     return HoldoutFit(line, mse, r2, products)

@@ -73,30 +73,29 @@ def line_columns() -> list[Column]:
     ]
 
 
-def summarize(gold: DataFrame, at_least: int = 0) -> Summary:
-    """Summarize products in one scan.
+def summarize(gold: DataFrame, at_least: int = 0, leave_out: Column | bool = False) -> Summary:
+    """Summarize products in one scan. Those to ``leave_out`` are only checked.
 
     Raises `TrainingError` if there are fewer than ``at_least``, or one has no finite values.
     """
-    price, quantity = F.col(FEATURE), F.col(LABEL)
-    unusable, *values = (
-        training_points(gold)
-        .agg(
-            F.count_if(~is_finite(price) | ~is_finite(quantity)),
-            F.count("*"),
-            F.min(price),
-            F.max(price),
-            F.avg(price),
-            variance(price),
-            F.avg(quantity),
-            variance(quantity),
-            *line_columns(),
-        )
-        .first()
-    )
+    require_numeric(gold, FEATURE, LABEL)
+    is_used = ~F.lit(leave_out)
+    price, quantity = (F.when(is_used, F.col(name).cast("double")) for name in (FEATURE, LABEL))
+    unusable, *values = gold.agg(
+        F.count_if(~is_finite(F.col(FEATURE)) | ~is_finite(F.col(LABEL))),
+        F.count_if(is_used),
+        F.min(price),
+        F.max(price),
+        F.avg(price),
+        variance(price),
+        F.avg(quantity),
+        variance(quantity),
+        line_slope(price, quantity),
+        line_intercept(price, quantity),
+    ).first()
     summary = Summary(*values)
     if unusable:
         raise TrainingError(f"{unusable} products have no finite {FEATURE} or {LABEL}.")
     if summary.products < at_least:
-        raise TrainingError(f"At least {at_least} products are needed, not {summary.products}.")
+        raise TrainingError(f"{summary.products} products are too few to fit; it takes {at_least}.")
     return summary

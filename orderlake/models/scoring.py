@@ -1,12 +1,14 @@
 """Forecasts from registered versions. A model is two literals, so scoring needs no join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import bucket_of, constant
 from orderlake.models import stages
 from orderlake.models.line import FEATURE, Line, require_numeric
-from orderlake.models.stages import ModelVersion
+from orderlake.models.stages import ModelVersion, Promotion
 from orderlake.operators.requests import OK
 
 
@@ -27,23 +29,21 @@ def respond(checked: DataFrame, model: ModelVersion) -> DataFrame:
     )
 
 
-def score_as_of(prices: DataFrame, versions: DataFrame, name: str) -> DataFrame:
+def score_as_of(prices: DataFrame, timeline: Sequence[Promotion]) -> DataFrame:
     """Score each row with the version that had been promoted last at its ``received_at``.
 
-    Rows from before the first promotion get nulls. The model's promotions are looked up by
-    bisection, which spares the requests a range join.
+    ``period_no`` counts the promotions up to then. Rows from before the first get no version and
+    no forecast. The promotions are looked up by bisection, which spares the requests a range join.
     """
-    promoted = stages.versions_of(versions, name).where(F.col("promoted_at").isNotNull())
-    since = F.unix_micros("promoted_at").alias("since")
-    timeline = sorted(promoted.select(since, "model_version", "slope", "intercept").collect())
-    passed = bucket_of(F.unix_micros("received_at"), [row.since for row in timeline], "bigint")
+    passed = bucket_of(F.unix_micros("received_at"), [each.since for each in timeline], "bigint")
     models = constant(
-        [row.asDict() for row in timeline],
+        [{"model_version": model.version, **model.line._asdict()} for _, model, _ in timeline],
         "array<struct<model_version bigint, slope double, intercept double>>",
     )
     line = Line(F.col("serving.slope"), F.col("serving.intercept"))
-    return prices.withColumn("serving", F.get(models, passed - 1)).select(
-        *prices.columns, "serving.model_version", line.at(F.col(FEATURE)).alias("forecast")
+    numbered = prices.withColumn("period_no", passed)
+    return numbered.withColumn("serving", F.get(models, F.col("period_no") - 1)).select(
+        *numbered.columns, "serving.model_version", line.at(F.col(FEATURE)).alias("forecast")
     )
 
 

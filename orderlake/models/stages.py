@@ -4,11 +4,14 @@ The registry has one row per training run. It does not grow with the orders.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.errors import RegistryError
+from orderlake.functions.times import instant
 from orderlake.models.line import Line
 
 # The name of the served model, and the stages as the registry spells them.
@@ -26,12 +29,25 @@ class ModelVersion:
     feature: str
     line: Line
 
+    @classmethod
+    def of(cls, row: Row) -> "ModelVersion":
+        """The version in a row of the registry."""
+        return cls(row.model_version, row.feature, Line(row.slope, row.intercept))
+
     @property
     def version_column(self) -> Column:
         """The version number as a column named ``model_version``."""
         return F.lit(self.version).cast("bigint").alias("model_version")
 
 
+class Promotion(NamedTuple):
+    """A version that has served ``since`` a time in microseconds, and its stage today."""
+
+    since: int
+    model: ModelVersion
+    stage: str
+
+
 def versions_of(versions: DataFrame, name: str) -> DataFrame:
     """The versions of the model with exactly this name."""
     return versions.where(F.col("model_name") == name)
@@ -41,7 +57,7 @@ def newest_in_stage(versions: DataFrame, name: str, stage: str) -> ModelVersion
     """A model's highest version in ``stage``, if it has one."""
     staged = versions_of(versions, name).where(F.col("stage") == stage)
     row = staged.orderBy(F.desc("model_version")).first()
-    return row and ModelVersion(row.model_version, row.feature, Line(row.slope, row.intercept))
+    return row and ModelVersion.of(row)
 
 
 def production_version(versions: DataFrame, name: str = DEMAND_MODEL) -> ModelVersion:
@@ -58,15 +74,40 @@ def newest_unstaged(versions: DataFrame) -> DataFrame:
     return unstaged.groupBy("model_name").agg(F.max("model_version").alias(CHOSEN))
 
 
+def promotions(versions: DataFrame, name: str) -> list[Promotion]:
+    """Every promotion of a model, oldest first. Of two at one time the higher version is later."""
+    times = F.array("promoted_at")
+    if "earlier_promotions" in versions.columns:
+        times = _all_promotions()
+    dated = versions_of(versions, name).withColumn("since", F.explode(F.array_compact(times)))
+    rows = dated.withColumn("since", F.unix_micros("since")).collect()
+    rows.sort(key=lambda row: (row.since, row.model_version))
+    return [Promotion(row.since, ModelVersion.of(row), row.stage) for row in rows]
+
+
 def stage_changes(versions: DataFrame, chosen: Column) -> DataFrame:
     """The rows that change when a model's ``chosen`` version becomes its only serving one."""
     is_chosen = F.col("model_version") == chosen
-    is_serving = F.col("stage") == PRODUCTION
-    moved = {
-        "stage": F.when(is_chosen, PRODUCTION).otherwise(ARCHIVED),
-        "promoted_at": F.when(is_chosen, F.current_timestamp()).otherwise(F.col("promoted_at")),
-    }
-    return versions.where(is_chosen != is_serving).withColumns(moved)
+    moving = versions.where(is_chosen != (F.col("stage") == PRODUCTION))
+    return _promote_or_archive(moving, is_chosen, F.current_timestamp())
+
+
+def rollback_changes(versions: DataFrame, restored: int, withdrawn: int, at: datetime) -> DataFrame:
+    """The rows of one model that change when a version serves again in the place of another."""
+    number = F.col("model_version")
+    moving = versions.where(number.isin(restored, withdrawn) | (F.col("stage") == PRODUCTION))
+    return _promote_or_archive(moving, number == restored, instant(at))
+
+
+def _promote_or_archive(versions: DataFrame, is_chosen: Column, at: Column) -> DataFrame:
+    promoted = {"promoted_at": at, "earlier_promotions": F.array_compact(_all_promotions())}
+    times = {name: F.when(is_chosen, new).otherwise(F.col(name)) for name, new in promoted.items()}
+    stage = F.when(is_chosen, PRODUCTION).otherwise(ARCHIVED)
+    return versions.withColumns({**times, "stage": stage})
+
+
+def _all_promotions() -> Column:
+    return F.concat(F.coalesce("earlier_promotions", F.array()), F.array("promoted_at"))
 
 
 def stage_moves(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,9 +1,17 @@
 """Reducing rows to one per key. Each task reduces its own rows first, so hot keys stay cheap."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+# More ranges than this would make the scan's generated code too long for the JIT compiler.
+MAX_RANGES = 64
+_MAX_CELLS = 20_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,3 +26,27 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     measures = [(name, data_type) for name, data_type in rows.dtypes if name not in keys]
     sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in measures]
     return rows.groupBy(*keys).agg(*sums)
+
+
+def is_near_keys(wanted: DataFrame, key: str) -> Column:
+    """A condition that scans can use and that holds for every ``key`` in ``wanted``.
+
+    Integers are covered by a few ranges that leave out the widest gaps between them. Other keys
+    are named one by one if they are few.
+    """
+    column = F.col(key)
+    if not isinstance(wanted.schema[key].dataType, IntegralType):
+        values = wanted.select(column).distinct().take(MAX_RANGES + 1)
+        are_many = F.lit(len(values) > MAX_RANGES)
+        return reduce(or_, [column == value for (value,) in values], are_many)
+
+    for shift in range(0, 64, 8):
+        cells = wanted.where(column.isNotNull()).groupBy(F.shiftright(column.cast("bigint"), shift))
+        cells = sorted(cells.agg(F.min(key), F.max(key)).take(_MAX_CELLS + 1))
+        if len(cells) <= _MAX_CELLS:
+            break
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][2] - cells[at][1])
+    firsts = sorted({0, *by_gap[: MAX_RANGES - 1], len(cells)})
+    ranges = [(cells[first][1], cells[end - 1][2]) for first, end in pairwise(firsts)]
+    conditions = [f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in ranges]
+    return F.expr(" OR ".join(conditions) or "false")

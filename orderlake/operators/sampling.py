@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import bucket_of
 from orderlake.operators.skew import OrderedGroups, group_sum, sum_before
+from orderlake.session import materialize
 
 DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
 _BITS_PER_PASS = 12
+_ROOM_ABOVE_SHARE = (Decimal("1.05"), Decimal("1.25"), 2, 4)
+# Bounds are broadcast for the largest strata only. All rows of any others are ranked.
+_TRIMMED_STRATA = 100_000
 
 
 class _Target(NamedTuple):
@@ -47,13 +51,32 @@ def assign_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED
 def stratified_sample(
     rows: DataFrame, stratum: str, key: str, fraction: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw ``fraction`` of every stratum, rounded up. ``weight`` scales it back to full size."""
-    ranked = OrderedGroups.of(rows, [stratum], [_draw("sample", seed, key)]).with_running(
+    """Draw ``fraction`` of every stratum, rounded up. ``weight`` scales it back to full size.
+
+    A first scan counts, per stratum, the draws below a few bounds. Only the rows below the least
+    bound that leaves enough of them are then shuffled and ranked.
+    """
+    share, draw = _exact_share(fraction), _draw("sample", seed, key)
+
+    def quota(size: Column) -> Column:
+        return F.ceil(size * F.lit(share)).cast("bigint")
+
+    bounds = [min(int(share * room * 2**64), 2**64 - 1) - 2**63 for room in _ROOM_ABOVE_SHARE]
+    is_enough = [F.when(F.count_if(draw <= b) >= quota(F.count("*")), b) for b in bounds]
+    trimmed = (
+        rows.groupBy(stratum)
+        .agg(F.count("*").alias("_full_size"), F.coalesce(*is_enough).alias("_bound"))
+        .orderBy(F.desc("_full_size"))
+        .limit(_TRIMMED_STRATA)
+    )
+    bounded = rows.join(F.broadcast(trimmed), stratum, "left")
+    kept = materialize(bounded.where(F.col("_bound").isNull() | (draw <= F.col("_bound"))))
+    ranked = OrderedGroups.of(kept, [stratum], [draw]).with_running(
         _rank=sum_before(F.lit(1)), _size=group_sum(F.lit(1))
     )
-    quota = F.ceil(F.col("_size") * F.lit(_exact_share(fraction))).cast("bigint")
-    drawn = ranked.rows.where(F.col("_rank") < quota)
-    return drawn.select(*rows.columns, (F.col("_size") / quota).alias("weight"))
+    size = F.coalesce("_full_size", "_size")
+    drawn = ranked.rows.where(F.col("_rank") < quota(size))
+    return drawn.select(*rows.columns, (size / quota(size)).alias("weight"))
 
 
 def _exact_share(fraction: float) -> Decimal:

@@ -37,15 +37,16 @@ def recent_orders(silver: DataFrame, size: int = 5) -> DataFrame:
     return preview(silver, size, [F.desc_nulls_last("order_date"), *tie_breakers])
 
 
-def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows and units in each named layer of orders or product statistics."""
+def layer_totals(rows: DataFrame) -> list[Column]:
+    """Aggregates: the rows and units in a layer of orders or of product statistics."""
+    units = "quantity" if "quantity" in rows.columns else "total_quantity"
+    total = F.coalesce(F.sum(units), F.lit(0))
+    return [F.count("*").alias("row_count"), total.alias("total_quantity")]
 
-    def count(name: str, rows: DataFrame) -> DataFrame:
-        units = "quantity" if "quantity" in rows.columns else "total_quantity"
-        return rows.agg(
-            F.lit(name).alias("layer"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(units)).alias("total_quantity"),
-        )
 
-    return reduce(DataFrame.unionByName, [count(*layer) for layer in layers.items()])
+def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """The `layer_totals` of each named layer."""
+    counts = [
+        rows.agg(F.lit(name).alias("layer"), *layer_totals(rows)) for name, rows in layers.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -4,6 +4,7 @@ An order is in a snapshot at most once. So a window over one order id holds at m
 as there are snapshots, however skewed products and customers are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from orderlake.functions.times import epoch_micros, from_epoch_micros, instant,
 from orderlake.operators.silver import conform
 from orderlake.schemas import ORDER_COLUMNS, ORDER_VALUES
 
+_SEEN_AT = ("first_seen_at", "last_seen_at")
+
 
 @dataclass(frozen=True)
 class SnapshotCalendar:
@@ -43,43 +46,44 @@ class SnapshotCalendar:
         return F.timestamp_micros(F.get(constant(self.micros, "array<bigint>"), number - 1))
 
 
-def newest_time(rows: DataFrame, taken_at: str | Column = "snapshot_at") -> datetime | None:
-    """When the newest snapshot was taken; None if there is none."""
-    (micros,) = rows.agg(F.unix_micros(F.max(taken_at))).first()
+def newest_time(rows: DataFrame) -> datetime | None:
+    """The greatest ``snapshot_at`` of a table; None if it has no rows."""
+    (micros,) = rows.agg(F.unix_micros(F.max("snapshot_at"))).first()
     return None if micros is None else from_epoch_micros(micros)
 
 
-def snapshot_of(snapshots: DataFrame, taken_at: datetime | None) -> DataFrame:
-    """One snapshot. The time is a literal, so the scan skips all other folders."""
-    return snapshots.where(F.col("snapshot_at") == instant(taken_at))
-
-
-def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The newest snapshot of the table as a whole. Orders that it lacks are absent."""
-    return snapshot_of(snapshots, newest_time(snapshots))
-
-
-def sightings(snapshots: DataFrame) -> DataFrame:
+def sightings(snapshots: DataFrame, revision: int) -> DataFrame:
     """Per order: its newest values in silver types, and when it was first and last seen."""
-    seen = [F.col("snapshot_at").alias(name) for name in ("first_seen_at", "last_seen_at")]
-    merged = merge_sightings(snapshots.select(*ORDER_COLUMNS, *seen))
-    return conform(merged, "first_seen_at", "last_seen_at")
+    seen = [F.col("snapshot_at").alias(name) for name in _SEEN_AT]
+    rows = snapshots.select(*ORDER_COLUMNS, *seen, F.lit(revision).alias("revision"))
+    return conform(merge_sightings(rows), *_SEEN_AT, "revision")
 
 
 def merge_sightings(rows: DataFrame) -> DataFrame:
-    """Combine several results of `sightings`. Their order and any repeats do not matter."""
+    """Combine several results of `sightings`. Their order and any repeats do not matter.
+
+    Of an order's sightings only those of its highest ``revision`` count.
+    """
+    newest = F.struct(*ORDER_VALUES, "last_seen_at", "revision")
+    earliest = F.struct(-F.col("revision"), F.isnull("first_seen_at"), "first_seen_at")
     merged = rows.groupBy("order_id").agg(
-        F.max_by(F.struct(*ORDER_VALUES), "last_seen_at").alias("newest"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
+        F.max_by(newest, F.struct("revision", "last_seen_at")).alias("newest"),
+        F.min(earliest)["first_seen_at"].alias("first_seen_at"),
     )
-    return merged.select("order_id", "newest.*", "first_seen_at", "last_seen_at")
+    return merged.select("order_id", "first_seen_at", "newest.*").select(*rows.columns)
+
+
+def withdraw_sightings(seen: DataFrame, times: Sequence[datetime], revision: int) -> DataFrame:
+    """A revision of `sightings` that no longer relies on the snapshots of these times."""
+    withdrawn = list(map(instant, times))
+    kept = {name: F.when(~F.col(name).isin(*withdrawn), F.col(name)) for name in _SEEN_AT}
+    return seen.withColumns({**kept, "revision": F.lit(revision)})
 
 
-def mark_vanished(seen: DataFrame) -> DataFrame:
-    """Add ``is_deleted`` to `sightings`: the newest snapshot of all lacks the order."""
-    newest = instant(newest_time(seen, "last_seen_at"))
-    return seen.withColumn("is_deleted", F.col("last_seen_at") < newest)
+def mark_vanished(seen: DataFrame, newest: datetime | None) -> DataFrame:
+    """Add ``is_deleted`` to `sightings`: the ``newest`` snapshot of all lacks the order."""
+    known = seen.where(F.col("last_seen_at").isNotNull()).drop("revision")
+    return known.withColumn("is_deleted", F.col("last_seen_at") < instant(newest or datetime.min))
 
 
 def differences(snapshots: DataFrame) -> DataFrame:

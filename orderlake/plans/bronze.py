@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.functions.times import epoch_micros, instant
 from orderlake.operators import snapshots
 from orderlake.operators.snapshots import SnapshotCalendar
 from orderlake.schemas import SNAPSHOT_TIMES
-from orderlake.sources.bronze import read_snapshots, snapshot_times, write_snapshot
+from orderlake.sources import files
+from orderlake.sources.bronze import Bronze, snapshot_times, write_snapshot
 from orderlake.sources.database import DEFAULT_RANGES, read_source
-from orderlake.sources.files import require_apart
 from orderlake.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -24,27 +26,51 @@ def ingest_snapshot(
     spark: SparkSession,
     source: str,
     bronze: str,
-    run_time: datetime,
+    run_time: datetime | None = None,
     *,
     source_options: Mapping[str, str] | None = None,
     ranges: int = DEFAULT_RANGES,
 ) -> int:
-    """Copy the source table into bronze as the snapshot of the run time, and count its rows."""
-    orders = read_source(spark, source, source_options, ranges)
-    written = write_snapshot(orders, bronze, run_time).count()
+    """Copy the source table into bronze as the snapshot of the run time, and count its rows.
+
+    The run time defaults to now. The snapshot takes the place of any other of the same second.
+    """
+    run_time = run_time or datetime.now(UTC)
+    written = write_snapshot(read_source(spark, source, source_options, ranges), bronze, run_time)
     log.info("Wrote %d orders to %s as the snapshot of %s.", written, bronze, run_time)
     return written
 
 
+def take_over_bronze(
+    spark: SparkSession,
+    source: str,
+    bronze: str,
+    run_time: datetime | None = None,
+    *,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Ingest into a bronze folder that another tool has filled, and return all that it then holds.
+
+    The old files stay as they are. If the time of one cannot be told, nothing is ingested.
+    ``is_latest`` marks the newest snapshot.
+    """
+    if files.exists(spark, bronze):
+        log.info("%s holds %d snapshots.", bronze, len(Bronze(spark, bronze).writes()))
+    ingest_snapshot(spark, source, bronze, run_time, source_options=source_options)
+    stored = Bronze(spark, bronze) if files.exists(spark, bronze) else Bronze(spark)
+    is_latest = F.col("snapshot_at") == instant(stored.newest_time())
+    return stored.read().withColumn("is_latest", is_latest)
+
+
 def compact_snapshots(spark: SparkSession, bronze: str, compacted: str) -> DataFrame:
     """Store the snapshots as one row per unchanged stretch of an order. Bronze stays as it is.
 
     Their times are stored too, since a snapshot that only drops orders begins no stretch.
     """
-    require_apart(spark, compacted, bronze)
-    stored = read_snapshots(spark, bronze)
-    calendar = SnapshotCalendar.of(stored)
-    stretches = replace_table(snapshots.compact(stored, calendar), compacted)
+    files.require_apart(spark, compacted, bronze)
+    stored = Bronze(spark, bronze)
+    calendar = SnapshotCalendar([epoch_micros(time) for time in stored.writes()])
+    stretches = replace_table(snapshots.compact(stored.read(), calendar), compacted)
     replace_table(snapshot_times(spark, calendar.up_to()), f"{compacted}/{_CALENDAR}")
     return stretches
 

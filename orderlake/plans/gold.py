@@ -10,12 +10,12 @@ from orderlake.operators import gold as statistics
 from orderlake.operators import sketches
 from orderlake.operators.changes import live_orders
 from orderlake.operators.keys import sum_per_key
-from orderlake.operators.snapshots import newest_snapshot
 from orderlake.session import cached, materialize
-from orderlake.sources.bronze import read_snapshots
+from orderlake.sources.bronze import Bronze
 from orderlake.sources.database import read_source
 from orderlake.sources.files import require_apart
-from orderlake.sources.layers import gold_totals, read_orders, silver_of_changes
+from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.layers import gold_totals, read_gold, read_orders, silver_of_changes
 from orderlake.sources.tables import replace_days, replace_table
 
 
@@ -28,6 +28,11 @@ def build_gold(
     return replace_table(statistics.product_stats(orders), gold)
 
 
+def preview_gold(spark: SparkSession, gold: str, *, size: int = 20) -> DataFrame:
+    """The products of a stored gold table that have the most units."""
+    return statistics.top_products(read_gold(spark, gold), size)
+
+
 def refresh_gold(
     spark: SparkSession,
     bronze: str,
@@ -42,7 +47,7 @@ def refresh_gold(
     what has happened to each product since the snapshot.
     """
     table = gold_totals(spark, gold)
-    before = newest_snapshot(read_snapshots(spark, bronze))
+    before = Bronze(spark, bronze).read_newest()
     if table.version() == 0:
         table.upsert(statistics.product_totals(before))
 
@@ -60,14 +65,19 @@ def sync_gold(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     Messages do not say what they replace, so the old values come from silver's earlier version.
     Gold carries the label of the last upsert that it has followed, so the job is safe to repeat.
     """
-    orders, products = silver_of_changes(spark, silver), gold_totals(spark, gold)
+    products = gold_totals(spark, gold)
+    follow_silver(silver_of_changes(spark, silver), products)
+    return products.current()
+
+
+def follow_silver(orders: KeyedTable, products: KeyedTable) -> None:
+    """`sync_gold` for tables that are open already."""
     followed, latest = products.last_label(), orders.last_label()
     if followed != latest:
         before, after = map(live_orders, orders.changes_between(followed, latest))
         with cached(statistics.product_totals(after, removed=before)) as shift:
             totals = sum_per_key(products.lookup(shift).unionByName(shift), products.keys)
             products.upsert(totals, latest)
-    return products.current()
 
 
 def build_daily_demand(

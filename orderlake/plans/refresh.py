@@ -1,48 +1,67 @@
 """The whole batch chain as one application, from raw orders to a promoted model.
 
 Steps hand data to each other only through storage, and a failed step stops those after it. A run
-is named by its run time. Starting the latest run again resumes it after its last finished step.
+is named by its chain and its run time. Starting it again resumes it after its last finished step.
+
+All runs share one silver and one gold table, so a run claims them before it writes there. If
+another run has claimed them since, a resumed run builds them anew. And training always follows a
+check of the gate in the same attempt. One run may be active at a time.
 """
 
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake import schemas
 from orderlake.errors import OrderLakeError
 from orderlake.functions.times import time_label
 from orderlake.models.stages import DEMAND_MODEL
-from orderlake.plans.bronze import ingest_snapshot
+from orderlake.operators.gold import product_stats
 from orderlake.plans.exports import load_exports
-from orderlake.plans.gold import build_gold
 from orderlake.plans.scoring import score_prices
-from orderlake.plans.silver import build_silver
-from orderlake.plans.training import promote_version, train_and_register
+from orderlake.plans.silver import silver_rows
+from orderlake.plans.training import train_and_register
 from orderlake.plans.validation import validate_gold
 from orderlake.sources import files
+from orderlake.sources.bronze import Bronze, write_snapshot
+from orderlake.sources.database import read_source
 from orderlake.sources.registry import ModelRegistry
-from orderlake.sources.tables import read_landed_lines, replace_table, small_table
+from orderlake.sources.tables import (
+    read_landed_lines,
+    read_table,
+    replace_and_count,
+    replace_table,
+    small_table,
+)
 
 log = logging.getLogger(__name__)
 
 DONE, FAILED, SKIPPED = "done", "failed", "skipped"
+SNAPSHOT_CHAIN, EXPORT_CHAIN = "snapshots", "exports"
+
+_GATE, _TRAINING = "validate", "train"
+_ON_SHARED_TABLES = ("silver", "gold", _GATE, _TRAINING)
 
 
 class Lake:
     """Where the chain keeps its tables below a root folder, and the records of one run."""
 
-    def __init__(self, root: str, run_time: datetime):
+    def __init__(self, root: str, run_time: datetime | None = None, chain: str = SNAPSHOT_CHAIN):
+        self.run_time = run_time or datetime.now(UTC)
+        self.run_id = f"{time_label(self.run_time)}-{chain}"
         self.snapshots = f"{root}/bronze/snapshots"
-        self.export_lines = f"{root}/bronze/export_lines"
+        self.export_lines = f"{root}/bronze/export_lines/{time_label(self.run_time)}"
         self.silver = f"{root}/silver/orders"
         self.corrupt_lines = f"{root}/silver/corrupt_lines"
         self.gold = f"{root}/gold/product_stats"
         self.registry = f"{root}/registry"
-        self.run_id = time_label(run_time)
+        self.history = f"{root}/run_history"
+        self.claims = f"{root}/claims"
         self.run = f"{root}/runs/{self.run_id}"
         self.finished = f"{self.run}/finished"
         self.quality_report = f"{self.run}/quality.html"
@@ -79,7 +98,7 @@ def full_refresh(
     spark: SparkSession,
     source: str,
     root: str,
-    run_time: datetime,
+    run_time: datetime | None = None,
     *,
     source_options: Mapping[str, str] | None = None,
     earlier_bronze: Sequence[str] = (),
@@ -88,22 +107,41 @@ def full_refresh(
 ) -> DataFrame:
     """Snapshot the source, rebuild silver and gold, gate, train, promote, and try the new model.
 
-    ``earlier_bronze`` names further locations with snapshots, which are read where they lie.
+    The run time defaults to now. Name it to be able to resume the run. ``earlier_bronze`` names
+    further locations with snapshots, which are read where they lie.
     """
-    lake = Lake(root, run_time)
+    outcomes = run_snapshot_chain(
+        spark,
+        lambda: read_source(spark, source, source_options),
+        Lake(root, run_time),
+        earlier_bronze=earlier_bronze,
+        latest_only=latest_only,
+        silver_format=silver_format,
+    )
+    return outcome_table(spark, outcomes)
+
+
+def run_snapshot_chain(
+    spark: SparkSession,
+    read_orders: Callable[[], DataFrame],
+    lake: Lake,
+    *,
+    earlier_bronze: Sequence[str] = (),
+    latest_only: bool = False,
+    silver_format: str = "parquet",
+) -> list[StepOutcome]:
+    """`full_refresh` for orders from any source."""
 
     def ingest() -> int:
-        return ingest_snapshot(
-            spark, source, lake.snapshots, run_time, source_options=source_options
-        )
+        return write_snapshot(read_orders(), lake.snapshots, lake.run_time)
 
     def silver() -> int:
-        bronze = [*earlier_bronze]
-        if not bronze or files.exists(spark, lake.snapshots):
-            bronze.append(lake.snapshots)
-        return build_silver(
-            spark, bronze, lake.silver, latest_only=latest_only, silver_format=silver_format
-        ).count()
+        locations = [*earlier_bronze]
+        if not locations or files.exists(spark, lake.snapshots):
+            locations.append(lake.snapshots)
+        files.require_apart(spark, lake.silver, *locations)
+        orders = silver_rows(Bronze(spark, *locations), latest_only)
+        return replace_and_count(orders, lake.silver, silver_format)
 
     def score() -> int:
         trial = score_prices(spark, lake.registry)
@@ -122,20 +160,20 @@ def full_refresh(
 
 
 def refresh_from_exports(
-    spark: SparkSession, lines: str, root: str, run_time: datetime
+    spark: SparkSession, lines: str, root: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Run the chain on raw JSON exports: bronze, silver, gold, gate, training and promotion."""
-    lake = Lake(root, run_time)
+    lake = Lake(root, run_time, EXPORT_CHAIN)
 
     def bronze() -> int:
         files.require_apart(spark, lake.export_lines, lines)
-        return replace_table(read_landed_lines(spark, lines), lake.export_lines).count()
+        return replace_and_count(read_landed_lines(spark, lines), lake.export_lines)
 
     def silver() -> int:
         return load_exports(spark, lake.export_lines, lake.silver, lake.corrupt_lines).count()
 
     steps = [Step("bronze", bronze), Step("silver", silver), *_steps_after_silver(spark, lake)]
-    return _run_steps(spark, lake, steps)
+    return outcome_table(spark, _run_steps(spark, lake, steps))
 
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[StepOutcome]) -> DataFrame:
@@ -147,43 +185,79 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[StepOutcome]) -> DataF
 def _steps_after_silver(
     spark: SparkSession, lake: Lake, silver_format: str = "parquet"
 ) -> list[Step]:
+    registry, version = ModelRegistry(spark, lake.registry), None
+
     def gold() -> int:
-        return build_gold(spark, lake.silver, lake.gold, silver_format=silver_format).count()
+        schema = schemas.SILVER_ORDERS if silver_format == "parquet" else None
+        orders = read_table(spark, lake.silver, schema, silver_format)
+        _show("silver", orders, 5)
+        count = replace_and_count(product_stats(orders), lake.gold)
+        _show("gold", read_table(spark, lake.gold, schemas.GOLD), 20)
+        return count
 
     def validate() -> None:
         validate_gold(spark, lake.gold, lake.quality_report)
 
     def train() -> None:
-        fit, _ = train_and_register(spark, lake.gold, lake.registry, run_id=lake.run_id)
+        nonlocal version
+        products = read_table(spark, lake.gold, schemas.GOLD)
+        fit, version = train_and_register(products, registry, run_id=lake.run_id)
         replace_table(fit.products, lake.predictions)
 
     def promote() -> None:
-        version = ModelRegistry(spark, lake.registry).version_of_run(DEMAND_MODEL, lake.run_id)
-        promote_version(spark, lake.registry, version=version)
+        registry.serve(DEMAND_MODEL, version or registry.version_of_run(DEMAND_MODEL, lake.run_id))
 
     return [
         Step("gold", gold),
-        Step("validate", validate),
-        Step("train", train),
+        Step(_GATE, validate),
+        Step(_TRAINING, train),
         Step("promote", promote),
     ]
 
 
-def _run_steps(spark: SparkSession, lake: Lake, steps: Sequence[Step]) -> DataFrame:
+def _show(layer: str, rows: DataFrame, count: int) -> None:
+    log.info("The first rows of %s:\n%s", layer, "\n".join(map(str, rows.take(count))))
+
+
+def _run_steps(spark: SparkSession, lake: Lake, steps: Sequence[Step]) -> list[StepOutcome]:
     outcomes = [StepOutcome(number, step.name) for number, step in enumerate(steps, start=1)]
-    # A finished step leaves an empty file named STEP=ROWS, which cannot be half written.
-    finished = dict(name.split("=") for name in files.list_names(spark, lake.finished, "[!.]*=*"))
+    claim, finished = _resume(spark, lake)
     for step, outcome in zip(steps, outcomes):
         if step.name in finished:
-            outcome.row_count = json.loads(finished[step.name])
-            log.info("Step %s was finished by an earlier attempt.", step.name)
+            outcome.row_count = finished[step.name]
+            log.info("Step %s of run %s was finished earlier.", step.name, lake.run_id)
         else:
             try:
                 outcome.row_count = step.run()
             except Exception as error:
                 outcome.status = FAILED
                 raise RefreshError(f"Step {step.name} failed: {error}", outcomes) from error
-            files.write_text(spark, f"{lake.finished}/{step.name}={json.dumps(outcome.row_count)}")
-            log.info("Step %s is done.", step.name)
+            marker = f"{claim}={step.name}={json.dumps(outcome.row_count)}"
+            files.write_text(spark, f"{lake.finished}/{marker}")
+            log.info("Step %s of run %s is done.", step.name, lake.run_id)
         outcome.status = DONE
-    return outcome_table(spark, outcomes)
+    return outcomes
+
+
+def _resume(spark: SparkSession, lake: Lake) -> tuple[str, dict[str, int | None]]:
+    """The run's claim on silver and gold, and the row counts of the steps that it need not repeat.
+
+    Claims are empty files named NUMBER=RUN, and finished steps CLAIM=STEP=ROWS. Neither can be
+    half written.
+    """
+
+    def records(folder: str) -> list[list[str]]:
+        return sorted(name.split("=") for name in files.list_names(spark, folder, "[0-9]*=*"))
+
+    claim, holder = max(records(lake.claims), default=["0", None])
+    markers = records(lake.finished)
+    if not any(step == _TRAINING for _, step, _ in markers):
+        if holder != lake.run_id:
+            claim = f"{int(claim) + 1:09d}"
+            files.write_text(spark, f"{lake.claims}/{claim}={lake.run_id}")
+        markers = [
+            (number, step, rows)
+            for number, step, rows in markers
+            if step not in _ON_SHARED_TABLES or (number == claim and step != _GATE)
+        ]
+    return claim, {step: json.loads(rows) for _, step, rows in markers}

@@ -7,16 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import instant, time_label
+from orderlake.functions.times import as_utc, from_epoch_micros, instant, time_label
 from orderlake.operators import changes, snapshots
-from orderlake.operators.silver import conform
-from orderlake.operators.snapshots import SnapshotCalendar
-from orderlake.schemas import ORDER_COLUMNS, SNAPSHOT_TIMES
+from orderlake.operators.silver import conform, recent_orders
+from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources import layers
-from orderlake.sources.bronze import read_snapshots, snapshot_times
+from orderlake.sources.bronze import Bronze
 from orderlake.sources.files import require_apart
-from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.tables import replace_table
+from orderlake.sources.tables import replace_table, small_table
 from orderlake.sources.topic import read_topic
 
 log = logging.getLogger(__name__)
@@ -37,10 +35,19 @@ def build_silver(
     """
     locations = [bronze] if isinstance(bronze, str) else bronze
     require_apart(spark, silver, *locations)
-    orders = read_snapshots(spark, *locations)
-    if latest_only:
-        orders = snapshots.newest_snapshot(orders)
-    return replace_table(conform(orders), silver, silver_format)
+    return replace_table(silver_rows(Bronze(spark, *locations), latest_only), silver, silver_format)
+
+
+def silver_rows(bronze: Bronze, latest_only: bool = False) -> DataFrame:
+    """All snapshots, or only the newest, in silver types."""
+    return conform(bronze.read_newest() if latest_only else bronze.read())
+
+
+def preview_silver(
+    spark: SparkSession, silver: str, *, size: int = 5, silver_format: str = "parquet"
+) -> DataFrame:
+    """The most recent orders of a stored silver table."""
+    return recent_orders(layers.read_orders(spark, silver, silver_format), size)
 
 
 def merge_snapshots(
@@ -50,16 +57,32 @@ def merge_snapshots(
 
     Snapshots after ``until`` are left for a later run. The list of merged snapshots is written
     last. A run that stops before that merges them again, which changes nothing.
+
+    A snapshot that was written anew after its merge may have lost orders too. Silver then forgets
+    what it had from that snapshot, and merges all of bronze again as a new revision.
     """
-    orders = layers.silver_of_snapshots(spark, silver)
-    ledger = KeyedTable(spark, f"{silver}/_merged", SNAPSHOT_TIMES, ["snapshot_at"])
-    stored = read_snapshots(spark, bronze)
-    merged = set(SnapshotCalendar.of(ledger.read()).up_to())
-    pending = [time for time in SnapshotCalendar.of(stored).up_to(until) if time not in merged]
+    stored, orders = Bronze(spark, bronze), layers.silver_of_snapshots(spark, silver)
+    ledger = layers.merged_snapshots(spark, silver)
+    entries = ledger.read().withColumn("snapshot_at", F.unix_micros("snapshot_at")).collect()
+    merged = {from_epoch_micros(entry.snapshot_at): entry.write for entry in entries}
+    last = as_utc(until or datetime.max)
+    due = {time: write for time, write in stored.writes().items() if time <= last or time in merged}
+    pending = [time for time, write in due.items() if merged.get(time) != write]
+
+    revision = max((entry.revision for entry in entries), default=0)
+    if rewritten := [time for time in pending if time in merged]:
+        revision = orders.version()
+        known = snapshots.withdraw_sightings(orders.read(), rewritten, revision)
+        anew = snapshots.sightings(stored.read(due), revision)
+        orders.upsert(snapshots.merge_sightings(known.unionByName(anew)))
+    elif pending:
+        orders.upsert(snapshots.sightings(stored.read(pending), revision))
     if pending:
-        is_pending = F.col("snapshot_at").isin(*map(instant, pending))
-        orders.upsert(snapshots.sightings(stored.where(is_pending)))
-        ledger.upsert(snapshot_times(spark, pending))
+        rows = [
+            {"snapshot_at": time.isoformat(), "write": due[time], "revision": revision}
+            for time in pending
+        ]
+        ledger.upsert(small_table(spark, rows, ledger.schema))
     log.info("Merged %d new snapshots into %s.", len(pending), silver)
     return orders.current()
 
@@ -77,8 +100,8 @@ def catch_up(
     Each snapshot starts a table of its own below ``silver``, so that a newer snapshot replaces
     all that was known before it. Running again loads nothing and merges the same changes.
     """
-    stored = read_snapshots(spark, bronze)
-    taken_at = snapshots.newest_time(stored)
+    stored = Bronze(spark, bronze)
+    taken_at = stored.newest_time()
     table = layers.silver_of_changes(
         spark, f"{silver}/since-{time_label(taken_at) if taken_at else 'start'}"
     )
@@ -86,7 +109,7 @@ def catch_up(
     if taken_at:
         recent = recent.where(F.col("committed_at") >= instant(taken_at))
         if table.version() == 0:
-            table.upsert(changes.as_initial_reads(snapshots.snapshot_of(stored, taken_at)))
+            table.upsert(changes.as_initial_reads(stored.read([taken_at])))
     table.upsert(changes.last_changes(recent))
     log.info("The current orders are in %s.", table.location)
 

@@ -16,17 +16,16 @@ log = logging.getLogger(__name__)
 
 
 def train_and_register(
-    spark: SparkSession,
-    gold: str,
-    registry: str,
+    gold: DataFrame,
+    registry: ModelRegistry,
     *,
     model_name: str = DEMAND_MODEL,
     run_id: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> tuple[HoldoutFit, int]:
     """Fit and evaluate the demand line, and register it unstaged. Returns it with its version."""
-    fit = evaluation.fit_with_holdout(read_gold(spark, gold), seed=seed)
-    version = ModelRegistry(spark, registry).register(model_name, fit.line, fit.mse, fit.r2, run_id)
+    fit = evaluation.fit_with_holdout(gold, seed=seed)
+    version = registry.register(model_name, fit.line, fit.mse, fit.r2, run_id)
     log.info("Registered %s version %d: mse %.4f, r2 %.4f.", model_name, version, fit.mse, fit.r2)
     return fit, version
 
@@ -44,10 +43,11 @@ def train_and_promote(
 
     Returns every product with its split and prediction, and the facts of the run.
     """
+    store = ModelRegistry(spark, registry)
     fit, version = train_and_register(
-        spark, gold, registry, model_name=model_name, run_id=run_id, seed=seed
+        read_gold(spark, gold), store, model_name=model_name, run_id=run_id, seed=seed
     )
-    promote_version(spark, registry, model_name=model_name, version=version)
+    store.serve(model_name, version)
     facts = {
         **fit.line._asdict(),
         "mse": fit.mse,
@@ -66,9 +66,7 @@ def promote_version(
     version: int | None = None,
 ) -> int:
     """Promote one version of a model, by default its newest unstaged one; fail if there is none."""
-    promoted = ModelRegistry(spark, registry).promote(model_name, version)
-    log.info("%s version %d is in %s.", model_name, promoted, stages.PRODUCTION)
-    return promoted
+    return ModelRegistry(spark, registry).promote(model_name, version)
 
 
 def promote_all_newest(spark: SparkSession, registry: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Jobs that set up and look after the tables that are kept by upserts."""
+"""Jobs that set up and show the tables that are kept by upserts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.layers import open_keyed_table
 from orderlake.sources.registry import ModelRegistry
 
@@ -15,21 +14,3 @@ def import_registry(spark: SparkSession, versions: str, registry: str) -> DataFr
 def read_keyed_table(spark: SparkSession, location: str) -> DataFrame:
     """The current rows of an upserted table, to show or to publish as plain Parquet."""
     return open_keyed_table(spark, location).current()
-
-
-def list_superseded(spark: SparkSession, location: str) -> list[str]:
-    """The folders of any keyed table that only its earlier versions need. Its job may be running.
-
-    Let them age by a batch or more before they are expired, so that readers can finish.
-    """
-    return KeyedTable(spark, location, schema="", keys=()).superseded_folders()
-
-
-def compact_keyed_table(spark: SparkSession, location: str) -> list[str]:
-    """Rewrite an upserted table as one folder, and list the folders that may now be expired.
-
-    The table's own job must not be running.
-    """
-    table = open_keyed_table(spark, location)
-    table.compact()
-    return table.superseded_folders()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
 from orderlake.operators import snapshots
-from orderlake.operators.gold import product_stats
-from orderlake.operators.silver import conform, layer_counts
+from orderlake.operators.silver import layer_counts
+from orderlake.plans.audit import rebuild_and_count
 from orderlake.plans.bronze import compact_snapshots, ingest_snapshot, restore_snapshot
-from orderlake.queries.dataset import AS_OF, RUN_TIME, Dataset
+from orderlake.plans.retention import erase_inactive_customers
+from orderlake.queries.dataset import ACTIVE_SINCE, AS_OF, RUN_TIME, Dataset
 from orderlake.session import new_folder
 from orderlake.sources.database import DEFAULT_RANGES, read_in_ranges
 from orderlake.sources.tables import read_if_present
@@ -50,10 +51,20 @@ def snapshot_restore(spark: SparkSession, folder: str, moment: datetime = AS_OF)
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and units in source, bronze, silver and gold once the source is ingested again."""
+    """Rows and units in the source and in stored bronze, silver and gold after one more ingest."""
+    data, work = Dataset(spark, folder), new_folder(spark, "layers")
+    bronze = [data.snapshots_path]
+    if ingest_snapshot(spark, data.orders_path, f"{work}/bronze", RUN_TIME):
+        bronze.append(f"{work}/bronze")
+    stored = rebuild_and_count(spark, bronze, f"{work}/silver", f"{work}/gold")
+    return layer_counts({"source": data.orders()}).unionByName(stored)
+
+
+def bronze_customer_retention(
+    spark: SparkSession, folder: str, cutoff: datetime = ACTIVE_SINCE
+) -> DataFrame:
+    """Rows and units per raw store and customer, once the names of inactive ones are erased."""
     data = Dataset(spark, folder)
-    source = data.orders()
-    bronze = data.snapshots().unionByName(source, allowMissingColumns=True)
-    silver = conform(bronze)
-    layers = {"source": source, "bronze": bronze, "silver": silver, "gold": product_stats(silver)}
-    return layer_counts(layers)
+    stores = data.snapshots_path, data.topic_path, data.lines_path
+    erased = new_folder(spark, "erased")
+    return erase_inactive_customers(spark, data.orders_path, *stores, erased, cutoff)

@@ -16,6 +16,8 @@ from orderlake.sources.topic import read_topic
 RUN_TIME = datetime(2025, 7, 7, tzinfo=UTC)
 AS_OF = datetime(2025, 5, 1, tzinfo=UTC)
 CUTOFF = datetime(2025, 6, 9, tzinfo=UTC)
+ACTIVE_SINCE = datetime(2025, 4, 7, tzinfo=UTC)
+ROLLBACK_TIME = datetime(2025, 6, 23, tzinfo=UTC)
 
 
 class Dataset:

@@ -11,9 +11,11 @@ from orderlake.models.scoring import score
 from orderlake.models.stages import production_version
 from orderlake.operators.gold import product_stats
 from orderlake.plans import refresh, training
+from orderlake.plans.backfill import backfill_runs
 from orderlake.plans.refresh import Lake, RefreshError
-from orderlake.queries.dataset import RUN_TIME, Dataset
-from orderlake.schemas import GOLD_COLUMNS
+from orderlake.plans.rollback import roll_back
+from orderlake.queries.dataset import ROLLBACK_TIME, RUN_TIME, Dataset
+from orderlake.schemas import GOLD, GOLD_COLUMNS
 from orderlake.session import new_folder
 from orderlake.sources.registry import ModelRegistry
 from orderlake.sources.tables import read_table, replace_table
@@ -58,14 +60,14 @@ def full_refresh_run(spark: SparkSession, folder: str, run_time: datetime = RUN_
     except RefreshError as stop:
         if not isinstance(stop.__cause__, _DATA_FAULTS):
             raise
-        return read_table(spark, lake.gold).select(
+        return read_table(spark, lake.gold, GOLD).select(
             *GOLD_COLUMNS,
             F.lit(not isinstance(stop.__cause__, QualityGateError)).alias("gate_passed"),
             F.lit(None).cast("string").alias("split"),
             F.lit(None).cast("double").alias("forecast"),
             F.lit(None).cast("bigint").alias("model_version"),
         )
-    products = read_table(spark, lake.predictions).select(
+    products = read_table(spark, lake.predictions, f"{GOLD}, split string").select(
         *GOLD_COLUMNS, F.lit(True).alias("gate_passed"), "split"
     )
     return score(products, production_version(registry.versions()))
@@ -76,7 +78,7 @@ def landed_refresh_with_gate(
 ) -> DataFrame:
     """The steps of the chain on the export files, and where their quality stopped it."""
     data, root = Dataset(spark, folder), new_folder(spark, "lake")
-    ModelRegistry(spark, Lake(root, run_time).registry).start_from(data.versions_path)
+    ModelRegistry(spark, Lake(root).registry).start_from(data.versions_path)
     try:
         return refresh.refresh_from_exports(spark, data.lines_path, root, run_time)
     except RefreshError as stop:
@@ -85,6 +87,19 @@ def landed_refresh_with_gate(
         return refresh.outcome_table(spark, stop.outcomes)
 
 
+def refresh_backfill_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What the chain stores, decides and promotes when it is run for each past snapshot."""
+    data, root = Dataset(spark, folder), new_folder(spark, "lake")
+    ModelRegistry(spark, Lake(root).registry).start_from(data.versions_path)
+    return backfill_runs(spark, data.snapshots_path, root)
+
+
+def model_rollback(spark: SparkSession, folder: str, at: datetime = ROLLBACK_TIME) -> DataFrame:
+    """The served model's periods and mean forecasts after its last promotion is taken back."""
+    data, corrections = Dataset(spark, folder), new_folder(spark, "corrections")
+    return roll_back(spark, _own_registry(spark, data), data.requests_path, corrections, at)
+
+
 def _stored_gold(products: DataFrame) -> str:
     location = new_folder(products.sparkSession, "gold")
     replace_table(products, location)

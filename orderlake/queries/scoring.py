@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.models import scoring
-from orderlake.models.stages import DEMAND_MODEL
+from orderlake.models.stages import DEMAND_MODEL, promotions
 from orderlake.operators import requests
 from orderlake.plans.scoring import score_gold, score_requests
 from orderlake.queries.dataset import Dataset
@@ -39,7 +39,8 @@ def score_requests_as_of(
     """The logged requests, each scored by the version that was serving when it arrived."""
     data = Dataset(spark, folder)
     prices = requests.requested_prices(data.requests())
-    return scoring.score_as_of(prices, data.versions(), model_name).drop("received_at", "caller")
+    scored = scoring.score_as_of(prices, promotions(data.versions(), model_name))
+    return scored.drop("received_at", "caller", "period_no")
 
 
 def shadow_score_comparison(

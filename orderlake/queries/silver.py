@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import from_epoch_micros
 from orderlake.operators.silver import conform, recent_orders
-from orderlake.plans.exports import load_exports, quarantine_exports, upsert_exports
+from orderlake.plans.exports import (
+    load_exports,
+    quarantine_exports,
+    reprocess_quarantine,
+    upsert_exports,
+)
 from orderlake.plans.silver import build_silver, merge_snapshots
 from orderlake.queries.dataset import Dataset
 from orderlake.session import new_folder
@@ -58,6 +63,14 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_exports(spark, lines, f"{work}/silver", f"{work}/quarantine")
 
 
+def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quarantined export line after the known repairs, and whether it reached silver."""
+    lines, work = Dataset(spark, folder).lines_path, new_folder(spark, "exports")
+    tables = f"{work}/silver", f"{work}/quarantine"
+    quarantine_exports(spark, lines, *tables)
+    return reprocess_quarantine(spark, *tables, f"{work}/repairs")
+
+
 def _halfway(rows: DataFrame, column: str) -> datetime:
     """The moment in the middle of the period that a table covers."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()

@@ -23,6 +23,8 @@ SILVER_ORDERS = (
     "quantity int, price double, order_date timestamp"
 )
 
+GOLD = "product_name string, total_quantity bigint, avg_price double, total_orders bigint"
+
 TOPIC_MESSAGES = (
     "msg_offset bigint, msg_partition int, msg_key binary, msg_value binary, broker_at timestamp"
 )
@@ -39,4 +41,4 @@ MODEL_VERSIONS = (
     "created_at timestamp, promoted_at timestamp"
 )
 
-REGISTRY = f"{MODEL_VERSIONS}, run_id string, signature string"
+REGISTRY = f"{MODEL_VERSIONS}, run_id string, signature string, earlier_promotions array<timestamp>"

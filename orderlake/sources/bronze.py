@@ -1,44 +1,87 @@
-"""Bronze snapshots: full copies of the order table, one folder per copy."""
+"""Bronze snapshots: full copies of the order table.
 
-from collections.abc import Sequence
+A bronze folder may hold them in three forms, side by side:
+
+- a folder ``snapshot_at=TIME`` per copy, as `write_snapshot` stores them;
+- a file or folder ``orders_YYYYMMDDHHMMSS.parquet`` per copy, with the UTC time only in its name;
+- any other Parquet files, whose rows then need a ``snapshot_at`` column.
+
+Where two forms hold a snapshot of the same time, the one that is listed first here counts.
+"""
+
+import re
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from datetime import datetime
-from functools import reduce
-from urllib.parse import quote
+from functools import cached_property, reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.functions.times import as_utc, instant
+from orderlake.errors import LocationError
+from orderlake.functions.times import as_utc, from_epoch_micros, instant
 from orderlake.sources import files
-from orderlake.sources.tables import read_table, replace_table, small_table
+from orderlake.sources.tables import read_table, replace_and_count, small_table
 
 _PARTITION = "snapshot_at="
+_FLAT_NAME = r"orders_(\d{14})\.parquet"
 
 
-def write_snapshot(orders: DataFrame, bronze: str, taken_at: datetime) -> DataFrame:
-    """Store ``orders`` as the snapshot of that second, and return it as stored.
+def write_snapshot(orders: DataFrame, bronze: str, taken_at: datetime) -> int:
+    """Store ``orders`` as the snapshot of that second, and return their number.
 
     Only that snapshot's folder is written. Nothing is written if there are no orders.
     """
-    taken_at = as_utc(taken_at).replace(microsecond=0)
     widened = {
         "quantity": F.col("quantity").cast("bigint"),
         "price": F.col("price").cast("double"),
     }
     snapshot = orders.select(*schemas.ORDER_COLUMNS).withColumns(widened)
     if snapshot.isEmpty():
-        snapshot = snapshot.limit(0)
-    else:
-        name = quote(f"{taken_at:%Y-%m-%dT%H:%M:%SZ}")
-        snapshot = replace_table(snapshot, f"{bronze}/{_PARTITION}{name}")
-    return snapshot.withColumn("snapshot_at", instant(taken_at))
+        return 0
+    name = quote(f"{as_utc(taken_at):%Y-%m-%dT%H:%M:%SZ}")
+    return replace_and_count(snapshot, f"{bronze}/{_PARTITION}{name}")
+
+
+class Bronze:
+    """The snapshots in one or more locations. Times that stand in names cost no scan."""
+
+    def __init__(self, spark: SparkSession, *locations: str):
+        self._spark = spark
+        self._places = [_Place(spark, location.rstrip("/")) for location in locations]
+
+    def read(self, times: Collection[datetime] | None = None) -> DataFrame:
+        """The snapshots of the given times, or all. An order recurs once per snapshot."""
+        tables = [table for place in self._places for table in place.tables(times)]
+        if not tables:
+            return small_table(self._spark, [], schemas.SNAPSHOTS)
+        return reduce(DataFrame.unionByName, tables)
+
+    def writes(self) -> dict[datetime, str]:
+        """Each snapshot's time, oldest first, with a text that changes if it is written again."""
+        return {time: write for time in self._times() if (write := self._write_of(time))}
+
+    def newest_time(self) -> datetime | None:
+        """When the newest snapshot was taken; None if there is none."""
+        return next(filter(self._write_of, reversed(self._times())), None)
+
+    def read_newest(self) -> DataFrame:
+        """The newest snapshot of the table as a whole. Orders that it lacks are absent."""
+        newest = self.newest_time()
+        return self.read([newest] if newest else [])
+
+    def _times(self) -> list[datetime]:
+        return sorted({time for place in self._places for time in place.times()})
+
+    def _write_of(self, time: datetime) -> str:
+        return "".join(place.write_of(time) for place in self._places)
 
 
 def read_snapshots(spark: SparkSession, *locations: str) -> DataFrame:
-    """Every snapshot in the given locations together. An order recurs once per snapshot."""
-    tables = [read_table(spark, location, schemas.SNAPSHOTS) for location in locations]
-    return reduce(DataFrame.unionByName, tables)
+    """Every snapshot in the given locations together."""
+    return Bronze(spark, *locations).read()
 
 
 def snapshot_times(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
@@ -48,5 +91,98 @@ def snapshot_times(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
 
 
 def holds_snapshots(spark: SparkSession, location: str) -> bool:
-    """True if `write_snapshot` has stored anything at ``location``."""
-    return bool(files.list_names(spark, location, f"{_PARTITION}*"))
+    """True if ``location`` holds a snapshot that is named by its time."""
+    return any(_time_in_name(spark, name) for name in files.list_names(spark, location))
+
+
+class _Place:
+    """The entries of one bronze location, sorted by their form."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+        self._folders, self._flat, self._loose = {}, {}, []
+        paths = [f"{location}/{name}" for name in files.list_names(spark, location, "[!._]*")]
+        entries = {path: _time_in_name(spark, path) for path in paths}
+        if not any(entries.values()):
+            entries = {location: _time_in_name(spark, location)}
+        for path, time in entries.items():
+            if time:
+                (self._flat if path.endswith(".parquet") else self._folders)[time] = path
+            else:
+                self._loose.append(path)
+        for time in self._flat.keys() & self._folders.keys():
+            del (self._flat if self._identity(self._folders[time]) else self._folders)[time]
+
+    def times(self) -> set[datetime]:
+        return {*self._folders, *self._flat, *self._loose_writes}
+
+    def write_of(self, time: datetime) -> str:
+        """Empty if there is no such snapshot, or only the remains of a failed ingest."""
+        path = self._folders.get(time) or self._flat.get(time)
+        return (path and self._identity(path)) or self._loose_writes.get(time, "")
+
+    def tables(self, times: Collection[datetime] | None) -> list[DataFrame]:
+        folders, flat = (
+            [path for time, path in named.items() if times is None or time in times]
+            for named in (self._folders, self._flat)
+        )
+        tables = []
+        if folders:
+            base = folders[0].rpartition("/")[0] or "."
+            tables.append(self._reader().option("basePath", base).parquet(*folders))
+        if flat:
+            digits = F.regexp_extract("_metadata.file_path", rf"/{_FLAT_NAME}(/[^/]*)?$", 1)
+            taken_at = F.to_timestamp(F.concat(digits, F.lit("Z")), "yyyyMMddHHmmssX")
+            tables.append(self._reader().parquet(*flat).withColumn("snapshot_at", taken_at))
+        if self._loose and (times is None or self._loose_writes.keys() & set(times)):
+            tables.append(self._read_loose(times))
+        return tables
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.schema(schemas.SNAPSHOTS)
+
+    def _read_loose(self, times: Collection[datetime] | None) -> DataFrame:
+        rows, taken_at = self._reader().parquet(*self._loose), F.col("snapshot_at")
+        if times is not None:
+            rows = rows.where(taken_at.isin(*map(instant, times)))
+        named = self._flat | self._folders
+        if named and (both := named.keys() & self._loose_writes.keys()):
+            superseded = [instant(time) for time in both if self._identity(named[time])]
+            rows = rows.where(~taken_at.isin(*superseded))
+        return rows
+
+    @cached_property
+    def _loose_writes(self) -> dict[datetime, str]:
+        """The snapshots among the other files. It takes a scan of one column."""
+        if not self._loose:
+            return {}
+        written = F.unix_millis(F.max("_metadata.file_modification_time"))
+        per_time = self._reader().parquet(*self._loose).groupBy(F.unix_micros("snapshot_at"))
+        writes = dict(per_time.agg(F.concat_ws(" ", written, F.count("*"))).collect())
+        if None in writes:
+            raise LocationError(f"{self._location} holds orders whose snapshot time is unknown.")
+        return {from_epoch_micros(micros): write for micros, write in writes.items()}
+
+    def _identity(self, path: str) -> str:
+        if files.is_file(self._spark, path):
+            return str(files.modified_at(self._spark, path))
+        names = files.list_names(self._spark, path, "[!.]*")
+        parts = sorted(name for name in names if not name.startswith("_"))
+        if parts and "_temporary" in names and "_SUCCESS" not in names:
+            raise LocationError(f"{path} is written only in part. Run its ingest again.")
+        return f"{parts[0]} {files.modified_at(self._spark, f'{path}/{parts[0]}')}" if parts else ""
+
+
+def _time_in_name(spark: SparkSession, path: str) -> datetime | None:
+    name = path.rpartition("/")[2]
+    with suppress(ValueError):
+        if flat := re.fullmatch(_FLAT_NAME, name):
+            return as_utc(datetime.strptime(flat[1], "%Y%m%d%H%M%S"))
+        if name.startswith(_PARTITION):
+            time = datetime.fromisoformat(unquote(name.removeprefix(_PARTITION)))
+            if time.tzinfo:
+                return as_utc(time)
+            # Spark's own partition folders have no zone, and are read in that of the session.
+            in_session = spark.sql(f"VALUES (unix_micros(TIMESTAMP_LTZ '{time}'))")
+            return from_epoch_micros(in_session.first()[0])
+    return None

@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in ``folder`` that match a glob pattern; none if the folder is missing."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")

@@ -1,35 +1,41 @@
 """Upserts on plain Parquet, which has no MERGE statement.
 
-Every upsert writes its rows to a new numbered folder and then marks that folder as committed.
+Every upsert writes its rows to the next numbered folder and then marks that folder as committed.
 So it costs in proportion to its own rows, and a failure at any point leaves the table as it was.
-Reading combines the folders by key. To keep them few, every 16th upsert takes in the 15 before
-it, every 256th the 255 before it, and so on. A table must have one writer at a time.
+Reading combines the folders by key. To keep them few, every 16th upsert also stores itself merged
+with the 15 before it, every 256th with the 255 before it, and so on. A table must have one writer
+at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import LocationError
-from orderlake.operators.keys import latest_per_key
+from orderlake.operators.keys import is_near_keys, latest_per_key
 from orderlake.sources import files
-from orderlake.sources.tables import small_table
+from orderlake.sources.tables import read_table, small_table
 
 FAN_IN = 16
+# Parquet records the least and greatest key of each page, so a lookup reads whole such blocks.
+BLOCK_ROWS = 256
+
 _BATCH = "batch"
 _MARKER = "_committed_"
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """A stored table with one row per key.
 
     ``combine`` reduces the rows that several upserts hold for a key to one row. Its result must
     not depend on how the rows are grouped. Without it the newest upsert wins. ``present`` turns
     the stored rows into what users of the table should see, for example by hiding deleted keys.
+    A table that ``is_small`` does not grow with the orders, and is handled without shuffles.
     """
 
     spark: SparkSession
@@ -38,18 +44,31 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     present: Callable[[DataFrame], DataFrame] | None = None
+    is_small: bool = False
+    _known_version: int = field(default=0, init=False)
+    _has_written: bool = field(default=False, init=False)
 
     def version(self) -> int:
-        """The number of the last committed upsert, 0 for a new table."""
-        return next(self._commits())[0]
+        """The number of the last committed upsert, 0 for a new table.
+
+        It is searched for in growing steps from the last one known, so the table is never listed.
+        """
+        step = 1
+        while step:
+            if self._label_of(self._known_version + step):
+                self._known_version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known_version
 
     def last_label(self) -> str | None:
         """The label of the last committed upsert."""
-        return next(self._commits())[1]
+        return self._label_of(self.version())
 
     def read(self) -> DataFrame:
         """The stored row of every key. Later upserts do not change the returned DataFrame."""
-        numbers = _folders_of(self.version())
+        numbers = _parts_of(self.version())
         return self._one_per_key(self._scan(numbers), len(numbers))
 
     def current(self) -> DataFrame:
@@ -57,10 +76,9 @@ class KeyedTable:
         return self.present(self.read()) if self.present else self.read()
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``wanted``.
+        """The stored rows of the keys in ``wanted``, which is read twice.
 
-        That is read twice, first for the span of its keys. Files are sorted by key, so the scan
-        skips whatever lies outside the span.
+        Files are written by ranges of keys, and the scan reads only blocks near the wanted ones.
         """
         return self._lookup(wanted, self.version())
 
@@ -70,8 +88,8 @@ class KeyedTable:
         None stands for the empty table before the first upsert.
         """
         version = self._version_of(start)
-        newer = [number for number in _folders_of(self._version_of(end)) if number > version]
-        written = self._scan(newer)
+        newer = range(version + 1, self._version_of(end) + 1)
+        written = self._scan_upserts(newer)
         before = self._lookup(written, version)
         both = written.unionByName(before.withColumn(_BATCH, F.lit(version)))
         return before, self._one_per_key(both, len(newer) + (version > 0))
@@ -81,73 +99,72 @@ class KeyedTable:
 
         Nothing happens if the last upsert had the same ``label``, so a batch can be replayed.
         """
-        if not self.fits_stored_files():
-            raise LocationError(f"{self.location} holds a keyed table with other columns.")
-        label = label or uuid.uuid4().hex
-        version, last_label = next(self._commits())
-        if label != last_label:
-            self._commit(rows, version, version + 1, label)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single folder, so that reading it needs no shuffle."""
-        version, last_label = next(self._commits())
-        numbers = _folders_of(version)
-        if len(numbers) > 1:
-            self._commit(self._scan([]), version, numbers[-1] * FAN_IN, last_label)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions need. They may be expired once nobody reads those."""
-        version = self.version()
-        unused = set(self._stored_numbers()) - set(_folders_of(version))
-        return [self._folder(number) for number in sorted(unused) if number < version]
+        if not (self._has_written or self.fits_stored_files()):
+            raise LocationError(f"{self.location} holds something other than this keyed table.")
+        if label and label == self.last_label():
+            return
+        number, declared = self.version() + 1, self._declared_columns()
+        rows = rows.select(*[F.col(name).cast(data_type) for name, data_type in declared])
+        self._write(rows, self._folder(number))
+        if absorbed := [older for older in _parts_of(number - 1) if older > number - _span(number)]:
+            parts = self._scan(absorbed).unionByName(self._scan_upserts([number]))
+            self._write(self._one_per_key(parts, 1 + len(absorbed)), self._merged_folder(number))
+        files.write_text(self.spark, f"{self._folder(number)}/{_MARKER}{label or uuid.uuid4().hex}")
+        self._has_written = True
 
     def fits_stored_files(self) -> bool:
-        """False if the stored files have other columns than the declared ones."""
-        version, declared = self.version(), self._scan([]).drop(_BATCH).dtypes
-        return not version or self.spark.read.parquet(self._folder(version)).dtypes == declared
-
-    def _stored_numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.location, "[!._]*")
-        if not all(name.startswith(f"{_BATCH}=") for name in names):
-            raise LocationError(f"{self.location} holds something other than a keyed table.")
-        return [int(name.partition("=")[2]) for name in names]
-
-    def _commits(self) -> Iterator[tuple[int, str | None]]:
-        """Each committed version and its label, from the newest down to the empty table."""
-        for number in sorted(self._stored_numbers(), reverse=True):
-            for marker in files.list_names(self.spark, self._folder(number), f"{_MARKER}*"):
-                yield number, marker.removeprefix(_MARKER)
-        yield 0, None
+        """False if the location holds anything but a keyed table with the declared columns."""
+        if version := self.version():
+            stored = self.spark.read.parquet(self._folder(version))
+            return stored.dtypes == self._declared_columns()
+        return set(files.list_names(self.spark, self.location, "[!._]*")) <= {f"{_BATCH}=1"}
+
+    def _declared_columns(self) -> list[tuple[str, str]]:
+        return small_table(self.spark, [], self.schema).dtypes
+
+    def _label_of(self, number: int) -> str | None:
+        markers = files.list_names(self.spark, self._folder(number), f"{_MARKER}*")
+        return markers[0].removeprefix(_MARKER) if markers else None
 
     def _version_of(self, label: str | None) -> int:
-        for number, found in self._commits():
-            if found == label:
+        if label is None:
+            return 0
+        for number in range(self.version(), 0, -1):
+            if self._label_of(number) == label:
                 return number
         raise LocationError(f"{self.location} has no upsert labelled {label}.")
 
     def _lookup(self, wanted: DataFrame, version: int) -> DataFrame:
-        numbers = _folders_of(version)
+        numbers = _parts_of(version)
         rows = self._scan(numbers)
         if numbers:
-            key = F.col(self.keys[0])
-            rows = rows.where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
+            rows = rows.where(is_near_keys(wanted, self.keys[0]))
             rows = rows.join(wanted.select(*self.keys), list(self.keys), "left_semi")
         return self._one_per_key(rows, len(numbers))
 
-    def _commit(self, rows: DataFrame, version: int, number: int, label: str) -> None:
-        absorbed = [older for older in _folders_of(version) if older > number - _span(number)]
-        earlier = self._scan(absorbed)
-        rows = rows.withColumn(_BATCH, F.lit(number))
-        rows = rows.select(*[F.col(name).cast(data_type) for name, data_type in earlier.dtypes])
-        merged = self._one_per_key(rows.unionByName(earlier), 1 + len(absorbed))
-        folder = self._folder(number)
-        merged.sortWithinPartitions(*self.keys).write.parquet(folder, mode="overwrite")
-        files.write_text(self.spark, f"{folder}/{_MARKER}{label}")
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        ranged = rows.coalesce(1) if self.is_small else rows.repartitionByRange(*self.keys)
+        writer = ranged.sortWithinPartitions(*self.keys).write
+        writer.option("parquet.page.row.count.limit", BLOCK_ROWS).parquet(folder, mode="overwrite")
 
     def _folder(self, number: int) -> str:
         return f"{self.location}/{_BATCH}={number}"
 
-    def _scan(self, numbers: Sequence[int]) -> DataFrame:
+    def _merged_folder(self, number: int) -> str:
+        return f"{self._folder(number)}/_merged/rows"
+
+    def _scan(self, parts: Sequence[int]) -> DataFrame:
+        """The rows of some upserts and of all that they took in, with the upsert's number."""
+        merged = [
+            read_table(self.spark, self._merged_folder(n), self.schema).withColumn(_BATCH, F.lit(n))
+            for n in parts
+            if _span(n) > 1
+        ]
+        single = self._scan_upserts([number for number in parts if _span(number) == 1])
+        return reduce(DataFrame.unionByName, merged, single)
+
+    def _scan_upserts(self, numbers: Sequence[int]) -> DataFrame:
+        """Only the rows that these upserts brought themselves."""
         schema = f"{self.schema}, {_BATCH} bigint"
         if not numbers:
             return small_table(self.spark, [], schema)
@@ -155,6 +172,8 @@ class KeyedTable:
         return reader.parquet(*map(self._folder, numbers))
 
     def _one_per_key(self, rows: DataFrame, parts: int) -> DataFrame:
+        if self.is_small:
+            rows = rows.coalesce(1)
         if parts > 1 and self.combine:
             return self.combine(rows.drop(_BATCH))
         if parts > 1:
@@ -164,19 +183,19 @@ class KeyedTable:
 
 def is_keyed_table(spark: SparkSession, location: str) -> bool:
     """True if ``location`` holds a keyed table and not plain Parquet files."""
-    return bool(files.list_names(spark, location, f"{_BATCH}=*"))
+    return bool(files.list_names(spark, location, f"{_BATCH}=1"))
 
 
 def _span(number: int) -> int:
-    """How many upserts folder ``number`` holds: its own and those that it took in."""
+    """How many upserts part ``number`` stands for: its own and those that it took in."""
     span = 1
     while number % (span * FAN_IN) == 0:
         span *= FAN_IN
     return span
 
 
-def _folders_of(version: int) -> list[int]:
-    """The folders that together hold upserts 1 to ``version``, newest first."""
+def _parts_of(version: int) -> list[int]:
+    """The parts that together hold upserts 1 to ``version``, newest first."""
     numbers = []
     while version:
         numbers.append(version)

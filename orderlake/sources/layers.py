@@ -23,10 +23,20 @@ def silver_of_changes(spark: SparkSession, location: str) -> KeyedTable:
 
 def silver_of_snapshots(spark: SparkSession, location: str) -> KeyedTable:
     """Each order as the snapshots last showed it, and when they first and last did."""
-    schema = f"{schemas.SILVER_ORDERS}, first_seen_at timestamp, last_seen_at timestamp"
-    return KeyedTable(
-        spark, location, schema, ["order_id"], snapshots.merge_sightings, snapshots.mark_vanished
-    )
+    seen = "first_seen_at timestamp, last_seen_at timestamp, revision bigint"
+
+    def present(rows: DataFrame) -> DataFrame:
+        newest = snapshots.newest_time(merged_snapshots(spark, location).read())
+        return snapshots.mark_vanished(rows, newest)
+
+    schema = f"{schemas.SILVER_ORDERS}, {seen}"
+    return KeyedTable(spark, location, schema, ["order_id"], snapshots.merge_sightings, present)
+
+
+def merged_snapshots(spark: SparkSession, silver: str) -> KeyedTable:
+    """Which ``write`` of each snapshot a `silver_of_snapshots` has taken in."""
+    schema = f"{schemas.SNAPSHOT_TIMES}, write string, revision bigint"
+    return KeyedTable(spark, f"{silver}/_merged", schema, ["snapshot_at"], is_small=True)
 
 
 def silver_of_exports(spark: SparkSession, location: str) -> KeyedTable:
@@ -45,16 +55,15 @@ def hourly_demand(spark: SparkSession, location: str) -> KeyedTable:
     """Orders, units and revenue per hour. An upsert adds to the stored figures."""
     keys = ["hour_start"]
     add_up = partial(sum_per_key, keys=keys)
-    return KeyedTable(spark, location, monitoring.HOURLY_SCHEMA, keys, add_up)
+    return KeyedTable(spark, location, monitoring.HOURLY_SCHEMA, keys, add_up, is_small=True)
 
 
 def daily_quality(spark: SparkSession, location: str) -> KeyedTable:
     """Counts of messages and their faults per day. An upsert adds to the stored figures."""
     keys = ["arrival_day"]
     add_up = partial(sum_per_key, keys=keys)
-    return KeyedTable(
-        spark, location, monitoring.DAILY_SCHEMA, keys, add_up, monitoring.with_day_status
-    )
+    schema, present = monitoring.DAILY_SCHEMA, monitoring.with_day_status
+    return KeyedTable(spark, location, schema, keys, add_up, present, is_small=True)
 
 
 def lines_set_aside(spark: SparkSession, location: str) -> KeyedTable:
@@ -64,14 +73,27 @@ def lines_set_aside(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def demand_fits(spark: SparkSession, location: str) -> KeyedTable:
-    """The demand line as fitted to each version of a keyed gold table."""
-    schema = "gold_version bigint, product_count bigint, slope double, intercept double, mse double"
-    return KeyedTable(spark, location, schema, ["gold_version"])
+    """The demand line as fitted to each version of a keyed gold table, with its exact sums."""
+    schema = (
+        "gold_version bigint, product_count bigint, slope double, intercept double, mse double, "
+        "sums string"
+    )
+    return KeyedTable(spark, location, schema, ["gold_version"], is_small=True)
 
 
 def registered_versions(spark: SparkSession, location: str) -> KeyedTable:
     """The rows of a model registry."""
-    return KeyedTable(spark, location, schemas.REGISTRY, ["model_name", "model_version"])
+    keys = ["model_name", "model_version"]
+    return KeyedTable(spark, location, schemas.REGISTRY, keys, is_small=True)
+
+
+def run_history(spark: SparkSession, location: str) -> KeyedTable:
+    """What each run of a backfill has stored, decided and promoted."""
+    schema = (
+        "run_at timestamp, ingested_rows bigint, silver_rows bigint, gold_rows bigint, "
+        "invalid_prices bigint, outcome string, production_version bigint"
+    )
+    return KeyedTable(spark, location, schema, ["run_at"], is_small=True)
 
 
 _SILVER_KINDS = (silver_of_changes, silver_of_snapshots, silver_of_exports)
@@ -83,6 +105,7 @@ _ALL_KINDS = (
     lines_set_aside,
     demand_fits,
     registered_versions,
+    run_history,
 )
 
 

@@ -1,19 +1,24 @@
 """The model registry: every trained demand line with its metrics, signature and stage."""
 
 import json
+import logging
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.errors import RegistryError
+from orderlake.functions.times import epoch_micros
 from orderlake.models import stages
 from orderlake.models.line import FEATURE, MODEL_TYPE, SIGNATURE, Line
 from orderlake.sources.keyed_table import is_keyed_table
 from orderlake.sources.layers import registered_versions
 from orderlake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 class ModelRegistry:
     """A stored registry. Each change is one commit, so a promotion is never seen half done."""
@@ -64,6 +69,7 @@ class ModelRegistry:
             "promoted_at": None,
             "run_id": run_id,
             "signature": json.dumps(SIGNATURE),
+            "earlier_promotions": None,
         }
         columns = [F.lit(value).alias(column) for column, value in record.items()]
         self._table.upsert(self._spark.range(1, numPartitions=1).select(*columns))
@@ -77,14 +83,27 @@ class ModelRegistry:
         (chosen,) = versions.where(fits).agg(F.max(number)).first()
         if chosen is None:
             raise RegistryError(f"{name} has no version to promote.")
-        self._table.upsert(stages.stage_changes(versions, F.lit(chosen)))
+        self.serve(name, chosen)
         return chosen
 
+    def serve(self, name: str, version: int) -> None:
+        """`promote` a version that is known to be registered, without looking it up first."""
+        versions = stages.versions_of(self.versions(), name)
+        self._table.upsert(stages.stage_changes(versions, F.lit(version)))
+        log.info("%s version %d is in %s.", name, version, stages.PRODUCTION)
+
     def promote_all(self, chosen: DataFrame) -> None:
         """Promote several models at once. ``chosen`` has their names and `stages.CHOSEN`."""
         versions = self.versions().join(chosen, "model_name")
         self._table.upsert(stages.stage_changes(versions, F.col(stages.CHOSEN)))
 
+    def restore(self, name: str, restored: int, withdrawn: int, at: datetime) -> None:
+        """Let a version serve again from a given time, unless it was promoted then already."""
+        versions = stages.versions_of(self.versions(), name)
+        made = {(each.since, each.model.version) for each in stages.promotions(versions, name)}
+        if (epoch_micros(at), restored) not in made:
+            self._table.upsert(stages.rollback_changes(versions, restored, withdrawn, at))
+
     def _version_numbers(self, name: str, run_id: str) -> tuple[int | None, int | None]:
         """The model's version from ``run_id``, and its highest version."""
         number = F.col("model_version")

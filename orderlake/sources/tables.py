@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -54,6 +54,13 @@ def replace_table(rows: DataFrame, location: str, table_format: str = "parquet")
     return read_table(rows.sparkSession, location, schema, table_format)
 
 
+def replace_and_count(rows: DataFrame, location: str, table_format: str = "parquet") -> int:
+    """Like `replace_table`, but return the number of rows, taken while they are written."""
+    written = Observation()
+    replace_table(rows.observe(written, F.count("*").alias("rows")), location, table_format)
+    return written.get["rows"]
+
+
 def append_once(rows: DataFrame, location: str, label: str) -> None:
     """Add rows to a Parquet table, unless rows with that label have been added in full before."""
     folder = f"{location}/delivery={label}"

@@ -1,17 +1,16 @@
 """Jobs that keep silver, gold and the demand line current from the change topic."""
 
+import json
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.models.evaluation import line_error
-from orderlake.models.line import summarize
+from orderlake.models.running_line import LineSums
 from orderlake.operators.changes import changes_in, last_changes
-from orderlake.plans.gold import sync_gold
-from orderlake.session import cached
+from orderlake.plans.gold import follow_silver
+from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.layers import demand_fits, gold_totals, silver_of_changes
 from orderlake.sources.tables import small_table
 from orderlake.streaming.inputs import stream_topic
@@ -28,7 +27,11 @@ def maintain_silver(
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Merge inserts, updates and deletes into silver. An order's highest lsn always wins."""
-    apply = partial(_merge_batch, spark, silver)
+    orders = silver_of_changes(spark, silver)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        orders.upsert(last_changes(batch), label)
+
     return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
 
@@ -43,10 +46,11 @@ def maintain_gold(
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep silver and gold current, writing only the orders and products that changed."""
+    orders, products = silver_of_changes(spark, silver), gold_totals(spark, gold)
 
     def apply(batch: DataFrame, label: str) -> None:
-        _merge_batch(spark, silver, batch, label)
-        sync_gold(spark, silver, gold)
+        orders.upsert(last_changes(batch), label)
+        follow_silver(orders, products)
 
     return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
@@ -62,14 +66,17 @@ def maintain_demand_line(
     every: str | None = None,
     source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Keep silver and gold current, and store a fresh fit of the demand line after each batch."""
-    table = demand_fits(spark, fits)
+    """Keep silver and gold current, and store a fresh fit of the demand line after each batch.
+
+    The fit starts from the sums of the one before, and reads only the products that changed.
+    """
+    orders, products = silver_of_changes(spark, silver), gold_totals(spark, gold)
+    lines = demand_fits(spark, fits)
 
     def apply(batch: DataFrame, label: str) -> None:
-        _merge_batch(spark, silver, batch, label)
-        fit = _fit_line(sync_gold(spark, silver, gold))
-        fit["gold_version"] = gold_totals(spark, gold).version()
-        table.upsert(small_table(spark, [fit], table.schema), label)
+        orders.upsert(last_changes(batch), label)
+        follow_silver(orders, products)
+        _follow_gold(products, lines)
 
     return for_each_batch(_changes(spark, source, source_options), apply, checkpoint, every)
 
@@ -77,21 +84,19 @@ def maintain_demand_line(
 def last_fit(spark: SparkSession, fits: str) -> DataFrame:
     """The newest stored fit as one row. Before the first batch it has no products and no line."""
     newest = demand_fits(spark, fits).read().agg(F.max(F.struct("*")).alias("fit"))
-    return newest.select("fit.*").drop("gold_version").fillna({"product_count": 0})
+    return newest.select("fit.*").drop("gold_version", "sums").fillna({"product_count": 0})
 
 
 def _changes(spark: SparkSession, source: str, options: Mapping[str, str] | None) -> DataFrame:
     return changes_in(stream_topic(spark, source, options))
 
 
-def _merge_batch(spark: SparkSession, silver: str, batch: DataFrame, label: str) -> None:
-    silver_of_changes(spark, silver).upsert(last_changes(batch), label)
-
-
-def _fit_line(gold: DataFrame) -> dict[str, float]:
-    with cached(gold.drop("product_name")) as points:
-        summary = summarize(points)
-        fit = {"product_count": summary.products}
-        if summary.products >= 2:
-            fit |= {**summary.line._asdict(), "mse": line_error(points, summary.line)}
-    return fit
+def _follow_gold(products: KeyedTable, lines: KeyedTable) -> None:
+    followed, latest = lines.last_label(), products.last_label()
+    if followed == latest:
+        return
+    previous = lines.read().orderBy(F.desc("gold_version")).first()
+    sums = LineSums(*json.loads(previous.sums)) if previous else LineSums()
+    sums = sums.moved(*products.changes_between(followed, latest))
+    fit = {"gold_version": products.version(), **sums.fit(), "sums": json.dumps(sums)}
+    lines.upsert(small_table(lines.spark, [fit], lines.schema), latest)

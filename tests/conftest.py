@@ -44,6 +44,8 @@ def work(tmp_path) -> Workspace:
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """A few thousand realistic orders with their snapshots, changes, exports and requests."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample data folders.", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -4,6 +4,7 @@ import base64
 import itertools
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -212,8 +213,8 @@ class Workspace:
 def sql_rows(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -284,3 +285,32 @@ def setting(spark: SparkSession, key: str, value: str):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query, and count the rows that its file scans have read."""
+    result.collect()
+    pending, total = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.longMetric("numOutputRows").value()
+        pending += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession):
+    """Yields a list that holds the ids of the block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

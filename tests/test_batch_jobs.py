@@ -1,6 +1,7 @@
 """What the bronze, silver and gold jobs store, and what happens when they run again."""
 
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.errors import AnalysisException
 from orderlake.errors import LocationError
 from orderlake.operators.gold import product_stats
 from orderlake.operators.silver import conform
-from orderlake.operators.snapshots import newest_snapshot
-from orderlake.plans import exports, gold, silver
+from orderlake.plans import audit, exports, gold, silver
 from orderlake.plans.bronze import ingest_snapshot
 from orderlake.plans.upkeep import read_keyed_table
 from orderlake.queries.dataset import Dataset
-from orderlake.sources.bronze import read_snapshots
+from orderlake.sources import files
+from orderlake.sources.bronze import Bronze, read_snapshots
 from orderlake.sources.layers import read_gold
+from orderlake.sources.tables import replace_table
 from tests.support import (
     START,
     assert_rows,
@@ -49,7 +51,8 @@ def test_each_run_time_is_one_snapshot(spark, work):
     stored = read_snapshots(spark, work / "bronze")
     assert first < files_in(work / "bronze")
     assert rows_of(stored.groupBy("snapshot_at").count()) == [(day(1), 20), (day(2), 40)]
-    assert "PartitionFilters: [isnotnull(snapshot_at" in plan_of(newest_snapshot(stored))
+    newest = Bronze(spark, work / "bronze").read_newest().inputFiles()
+    assert len(newest) == len(files_in(work / "bronze") - first)
     for latest_only, count in ((False, 60), (True, 40)):
         built = silver.build_silver(spark, [work / "bronze"], work / "s", latest_only=latest_only)
         assert built.count() == count
@@ -208,3 +211,81 @@ def test_lines_that_miss_silver_keep_their_text(spark, work):
         ("f", 1, None, "corrupt", texts[0]),
         ("f", 2, 2, "price,quantity", texts[1]),
     ]
+
+
+def test_any_accepted_price_reaches_the_revenue_tables(spark, work):
+    prices = [("Ada", 1e8), ("Ada", 0.01), ("Bo", 1e30), ("Cy", 1e300), ("Cy", 1)]
+    texts = [
+        {"order_id": 1, "customer_name": name, "product_name": name, "quantity": 3, "price": price}
+        for name, price in prices
+    ]
+    lines = work.table("landed_orders", export_lines(texts))
+    exports.quarantine_exports(spark, lines, work / "silver", work / "quarantine")
+    expected = [("Ada", Decimal("300000000.03")), ("Bo", 3 * 10**30), ("Cy", None)]
+    customers = gold.build_customer_stats(spark, work / "silver", work / "customers")
+    assert rows_of(customers, "customer_name", "revenue") == expected
+    daily = gold.build_daily_demand(spark, work / "silver", work / "daily")
+    assert rows_of(daily, "product_name", "revenue") == expected
+
+
+def test_stored_layers_are_previewed_and_a_lost_row_shows_in_their_counts(spark, work, monkeypatch):
+    orders = [order(1, "A", 2, date=day(2)), order(2, "B", 5), order(3, "B", 1)]
+    bronze = work.table("order_snapshots", snapshot(day(3), orders))
+    places = [bronze], work / "silver", work / "gold"
+    sound = [("bronze", 3, 8), ("gold", 2, 8), ("silver", 3, 8)]
+    assert rows_of(audit.rebuild_and_count(spark, *places)) == sound
+    assert rows_of(silver.preview_silver(spark, work / "silver", size=1), "order_id") == [(1,)]
+    assert rows_of(gold.preview_gold(spark, work / "gold", size=1)) == [(1, "B", 6, 10.0, 2)]
+
+    def lose_an_order(rows, location):
+        kept = rows.where("quantity <> 5") if location == work / "silver" else rows
+        return replace_table(kept, location)
+
+    monkeypatch.setattr(audit, "replace_table", lose_an_order)
+    lossy = [("bronze", 3, 8), ("gold", 2, 3), ("silver", 2, 3)]
+    assert rows_of(audit.rebuild_and_count(spark, *places)) == lossy
+    assert rows_of(audit.count_layers(spark, *places)) == lossy
+
+
+def test_repairs_move_each_mended_line_once_wherever_the_job_dies(spark, work, monkeypatch):
+    # The lines are spoiled on purpose.
+    faults = [
+        {"price": 5},
+        {"unit_price": "1,5", "order_date": "07.01.2025 12:00"},
+        {"price": None, "unit_price": 3},
+        {"price": "1,234"},
+        {"price": "2,50", "order_date": "30.02.2025 10:00"},
+        {"unit_price": None},
+    ]
+    texts = [*({"order_id": 7, "quantity": 1} | fault for fault in faults), "{"]
+    rows = export_lines(texts)
+    tables = work / "silver", work / "quarantine"
+    exports.quarantine_exports(spark, work.table("landed_orders", rows), *tables)
+
+    def die(*arguments):
+        raise KeyboardInterrupt
+
+    def die_with_an_empty_quarantine(outcomes, location):
+        stored = replace_table(outcomes.limit(0) if location == tables[1] else outcomes, location)
+        return die() if location == tables[1] else stored
+
+    for module, name, fault in (
+        (exports, "replace_table", die_with_an_empty_quarantine),
+        (files, "write_text", die),
+    ):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(module, name, fault)
+            exports.reprocess_quarantine(spark, *tables, work / "repairs")
+    outcomes = exports.reprocess_quarantine(spark, *tables, work / "repairs")
+    assert rows_of(outcomes, "line_no", "price", "order_date", "repairs", "recovered") == [
+        (2, 1.5, day(1.5), "renamed,comma,day_first", True),
+        (3, None, None, None, False),
+        (4, None, None, None, False),
+        (5, 2.5, None, "comma", False),
+        (6, None, None, "renamed", False),
+        (7, None, None, None, False),
+    ]
+    assert exports.reprocess_quarantine(spark, *tables, work / "repairs").count() == 5
+    assert rows_of(spark.read.parquet(tables[0]), "line_no", "price") == [(1, 5.0), (2, 1.5)]
+    remaining = rows_of(spark.read.parquet(tables[1]), "line_no", "json_line")
+    assert remaining == [(row[1], row[3]) for row in rows[2:]]

@@ -29,6 +29,7 @@ def test_arguments_take_the_types_of_the_parameters(tmp_path):
     assert parsed.run_time == datetime(2025, 7, 7, tzinfo=UTC)
     assert parsed.latest_only is True
     assert parsed.source_options == {"user": "shop", "password": "a=b"}
+    assert parse(["ingest-snapshot", "orders", "bronze"]).run_time is None
     parsed = parse(["build-daily-demand", "orders", "daily", "--days", "2025-01-06"])
     assert parsed.days == [date(2025, 1, 6)]
     assert parse(["query", "train_test_split", "data", "--fraction", "0.5"]).fraction == 0.5

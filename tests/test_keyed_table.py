@@ -1,6 +1,8 @@
 """Upserts are atomic, repeatable, and leave few folders to read."""
 
 import random
+import re
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -8,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.errors import LocationError
+from orderlake.operators import keys
 from orderlake.operators.keys import sum_per_key
 from orderlake.plans import upkeep
-from orderlake.sources import keyed_table, layers
+from orderlake.sources import files, keyed_table, layers
 from orderlake.sources.keyed_table import KeyedTable
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, rows_scanned
 
 SCHEMA = "key bigint, value bigint"
 
@@ -33,7 +36,7 @@ def upsert(table: KeyedTable, rows: dict, label: str | None = None) -> None:
 
 
 def folders_read(table: KeyedTable) -> set[str]:
-    return {path.split("/")[-2] for path in table.read().inputFiles()}
+    return {re.search(r"batch=\d+", path)[0] for path in table.read().inputFiles()}
 
 
 def test_a_new_table_is_empty(table):
@@ -55,20 +58,17 @@ def test_many_upserts_equal_a_dictionary_and_fold_into_few_folders(table, sums,
     assert rows_of(table.read()) == sorted(newest.items())
     assert rows_of(sums.read()) == sorted(totals.items())
     assert folders_read(table) == {"batch=9", "batch=12", "batch=13"}
-    assert len(upkeep.list_superseded(table.spark, table.location)) == 10
     changes = table.changes_between("upsert-10", "upsert-13")
     before, after = (dict(rows_of(rows)) for rows in changes)
     assert before == {key: value for key, value in at_ten.items() if key in after}
     assert at_ten | after == newest
 
 
-def test_a_replayed_label_is_not_added_again_even_after_compaction(sums):
+def test_a_replayed_label_is_not_added_again(sums):
     upsert(sums, {1: 1}, "first")
     upsert(sums, {1: 10}, "second")
     upsert(sums, {1: 10}, "second")
-    sums.compact()
-    assert "Exchange" not in plan_of(sums.read())
-    upsert(sums, {1: 10}, "second")
+    upsert(replace(sums), {1: 10}, "second")
     upsert(sums, {1: 100}, "third")
     assert rows_of(sums.read()) == [(1, 111)]
 
@@ -105,6 +105,37 @@ def test_a_lookup_pushes_the_span_of_its_keys_into_the_scan(spark, table):
     assert rows_of(table.lookup(frame(spark, "key bigint", []))) == []
 
 
+def test_a_batch_costs_what_it_touches_however_many_came_before(spark, table, monkeypatch):
+    size, scanned = 2_000, []
+    for batch in range(1, 19):
+        new = spark.range(batch * size, (batch + 1) * size, numPartitions=1)
+        rows = new.union(spark.range(7, 8, numPartitions=1)).toDF("key")
+        table.upsert(rows.withColumn("value", F.lit(batch)), f"batch-{batch}")
+        if batch >= 15:
+            before, after = table.changes_between(f"batch-{batch - 1}", f"batch-{batch}")
+            assert (rows_of(before), after.count()) == ([(7, batch - 1)], size + 1)
+            scanned.append(rows_scanned(before.select("*")) - (size + 1))
+    # The old key lies in one block of each part: 14, 15, the merged one, and that and one more.
+    assert scanned == [parts * keyed_table.BLOCK_ROWS for parts in (14, 15, 1, 2)]
+    far_apart = frame(spark, "key bigint", [(3 * size,), (17 * size + 900,)])
+    assert rows_scanned(table.lookup(far_apart)) <= 4 * keyed_table.BLOCK_ROWS
+
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    assert table.version() == 18 and len(listed) == 1
+    assert replace(table).version() == 18 and len(listed) < 18
+
+
+@pytest.mark.parametrize("count", [3, 300])
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_no_wanted_key_is_pruned(spark, monkeypatch, key_type, count):
+    monkeypatch.setattr(keys, "_MAX_CELLS", 100)
+    numbers = [-(2**63), 2**63 - 1, *random.Random(1).sample(range(10**6), count)]
+    wanted = frame(spark, "key bigint", [(number,) for number in numbers])
+    wanted = wanted.select(F.col("key").cast(key_type))
+    assert wanted.where(keys.is_near_keys(wanted, "key")).count() == len(numbers)
+
+
 def test_plain_parquet_is_not_mistaken_for_a_keyed_table(spark, table):
     spark.range(3).write.parquet(table.location)
     with pytest.raises(LocationError):
@@ -119,7 +150,5 @@ def test_a_table_is_opened_only_as_the_kind_that_it_is(spark, tmp_path):
         layers.read_orders(spark, gold.location)
     with pytest.raises(LocationError):
         upsert(KeyedTable(spark, gold.location, SCHEMA, ["key"]), {1: 1})
-    expired = upkeep.compact_keyed_table(spark, gold.location)
-    assert expired == [f"{gold.location}/batch={number}" for number in (1, 2)]
     current = upkeep.read_keyed_table(spark, gold.location)
     assert rows_of(current) == [("Lamp", 6, 2.5, 4)]

@@ -1,17 +1,29 @@
-"""Every query with an exact result returns what its SQL statement says."""
+"""Every query returns its promised columns and, if it is exact, what its SQL statement says."""
 
+from configparser import ConfigParser
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from orderlake.queries import sql
 from orderlake.queries.catalog import QUERIES
 from tests.support import assert_rows, sql_rows, started_together
 
+PROMISED = ConfigParser()
+PROMISED.read(Path(__file__).with_name("result_columns.ini"), "utf-8")
+
+
+def run_and_check_columns(spark, name: str, folder: str) -> DataFrame:
+    result = QUERIES[name](spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == PROMISED["columns"][name].replace("\n", " ")
+    return result
+
 
 def compare(spark, name: str, folder: str, may_be_empty: bool) -> None:
     columns, expected = sql_rows(folder, sql.statement(name))
-    result = QUERIES[name](spark, folder)
+    result = run_and_check_columns(spark, name, folder)
     assert result.columns == columns
     assert expected or may_be_empty
     assert_rows(result, expected)
@@ -32,6 +44,20 @@ def test_query_matches_its_statement(request, comparisons, name, shop):
     comparisons[request.node.name].result()
 
 
+@pytest.fixture(scope="module")
+def inexact_runs(request, spark, awkward):
+    def prepare(name: str):
+        return partial(run_and_check_columns, spark, name, awkward)
+
+    with started_together(request, test_any_other_query_has_its_columns, prepare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.stated_queries()))
+def test_any_other_query_has_its_columns(request, inexact_runs, name):
+    inexact_runs[request.node.name].result()
+
+
 @pytest.mark.parametrize("wrong", [[(0, 0.5)] * 2, [(1, 0.5)], [(0, 0.50001)], [(0, None)], []])
 def test_the_comparison_notices_a_wrong_result(spark, wrong):
     with pytest.raises(AssertionError):

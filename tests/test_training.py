@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import datetime
 from pathlib import Path
 from statistics import fmean
 
@@ -11,7 +12,9 @@ from pytest import approx
 
 from orderlake.errors import QualityGateError, RegistryError, SchemaError, TrainingError
 from orderlake.models import evaluation
-from orderlake.plans import refresh, scoring, training
+from orderlake.models.scoring import score_as_of
+from orderlake.models.stages import DEMAND_MODEL, promotions
+from orderlake.plans import backfill, refresh, rollback, scoring, training
 from orderlake.plans.refresh import Lake, RefreshError
 from orderlake.plans.upkeep import read_keyed_table
 from orderlake.queries import registry as queries
@@ -22,6 +25,7 @@ from tests.support import (
     GOLD,
     START,
     assert_rows,
+    counting_jobs,
     day,
     export_lines,
     frame,
@@ -29,13 +33,16 @@ from tests.support import (
     grouped,
     order,
     records,
+    request_body,
     rows_of,
+    snapshot,
     version,
     write_dataset,
 )
 
 ON_A_LINE = [(50, 95), (100, 90), (500, 50), (800, 20), (900, 10)]
 ORDERS = [order(price, f"At {price}", quantity, price) for price, quantity in ON_A_LINE]
+FLAT_VERSION = version(2, "Production", 0.0, 7.0, day(3))
 
 
 def stages_in(spark, registry: str) -> list[tuple]:
@@ -188,3 +195,105 @@ def test_sound_exports_reach_production(spark, work):
     steps = refresh.refresh_from_exports(spark, lines, work / "lake", START)
     assert [row[2:] for row in rows_of(steps)] == [("done", n) for n in (6, 5, 5, None, None, None)]
     assert stages_in(spark, Lake(work / "lake", START).registry) == [(1, "Production")]
+
+
+def die(*arguments, **options):
+    raise KeyboardInterrupt
+
+
+def test_a_resumed_run_never_trains_on_gold_that_another_run_left(spark, work, monkeypatch):
+    def run(orders: list[tuple], run_time, **options):
+        source = work.table("source_orders", orders)
+        return refresh.full_refresh(spark, source, work / "lake", run_time, **options)
+
+    def run_until(step: str) -> None:
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(refresh, step, die)
+            run(ORDERS, START)
+
+    run_until("train_and_register")
+    with pytest.raises(RefreshError):
+        run([*ORDERS, order(1, "Refund", price=-500)], day(1))
+    run_until("product_stats")
+    with pytest.raises(RefreshError) as stop:
+        run([], START)
+    assert isinstance(stop.value.__cause__, QualityGateError)
+    assert [outcome.row_count for outcome in stop.value.outcomes[:3]] == [5, 11, 6]
+    assert not Path(Lake(work / "lake").registry).exists()
+
+
+def test_the_chain_needs_few_jobs_and_shares_no_steps_with_the_other(spark, work, caplog):
+    with counting_jobs(spark) as jobs, caplog.at_level("INFO", "orderlake"):
+        refresh.full_refresh(spark, work.table("source_orders", ORDERS), work / "lake", START)
+    assert len(jobs) <= 30
+    assert caplog.text.count("Row(order_id=") == caplog.text.count("Row(product_name=") == 5
+
+    texts = [{"product_name": str(p), "price": p, "quantity": q} for p, q in ON_A_LINE[:3]]
+    lines = work.table("landed_orders", export_lines(texts))
+    steps = refresh.refresh_from_exports(spark, lines, work / "lake", START)
+    assert [row[3] for row in rows_of(steps)][:3] == [3, 3, 3]
+    assert stages_in(spark, Lake(work / "lake").registry) == [(1, "Archived"), (2, "Production")]
+
+
+def test_a_backfill_records_failed_runs_and_resumes_and_repeats(spark, work, monkeypatch):
+    copies = [ORDERS[:1], ORDERS[:2], [order(9, price=-30)], [order(9, price=50)]]
+    rows = [row for number, orders in enumerate(copies) for row in snapshot(day(number), orders)]
+    places = work.table("order_snapshots", rows), work / "lake"
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh, "score_prices", die)
+        backfill.backfill_runs(spark, *places)
+    for _ in range(2):
+        assert rows_of(backfill.backfill_runs(spark, *places)) == [
+            (day(0), 1, 1, 1, 0, "training_failed", None),
+            (day(1), 2, 3, 2, 0, "promoted", 1),
+            (day(2), 1, 4, 3, 1, "gate_failed", 1),
+            (day(3), 1, 5, 3, 0, "promoted", 2),
+        ]
+    failed = Lake(work / "lake", day(2))
+    assert "Found 1 invalid prices!" in Path(failed.quality_report).read_text()
+    assert stages_in(spark, failed.registry) == [(1, "Archived"), (2, "Production")]
+
+
+def test_only_a_better_version_is_stored_as_promoted(spark, work):
+    gold_of(spark, ON_A_LINE).write.parquet(work / "gold")
+    better = [version(1, "Production", 0.0), version(2, "Production", 0.0), version(3, "None")]
+    worse = [version(11, "Production", name="Kept"), version(12, "None", 0.0, name="Kept")]
+    export = work.table("model_versions", [*better, *worse, version(21, "None", name="First")])
+    ModelRegistry(spark, work / "registry").start_from(export)
+    training.promote_if_better(spark, work / "gold", work / "registry")
+    stages = ["Archived", "Archived", "Production", "Production", "None", "Production"]
+    assert stages_in(spark, work / "registry") == list(zip((1, 2, 3, 11, 12, 21), stages))
+
+
+def test_promoting_an_old_version_again_keeps_the_answers_that_it_gave(spark, work):
+    served = [version(1, "Archived", promoted_at=day(1)), FLAT_VERSION]
+    registry = ModelRegistry(spark, work / "registry")
+    registry.start_from(work.table("model_versions", served)).promote(DEMAND_MODEL, 1)
+    times = [day(0), day(2), day(4), datetime(2999, 1, 1)]
+    prices = frame(spark, "received_at timestamp, avg_price double", [(t, 10.0) for t in times])
+    scored = score_as_of(prices, promotions(registry.versions(), DEMAND_MODEL))
+    assert [row[-2:] for row in rows_of(scored)] == [(None, None), (1, 99.0), (2, 7.0), (1, 99.0)]
+
+
+def test_a_rollback_corrects_forecasts_and_can_be_repeated(spark, work):
+    served = [version(4, "Archived", promoted_at=day(1)), FLAT_VERSION]
+    registry = ModelRegistry(spark, work / "registry")
+    registry.start_from(work.table("model_versions", [*served, version(5, "Production")]))
+    log = [(n, day(n), None, request_body(10 * n, 0)) for n in (0, 3, 3, 5)]
+    places = work / "registry", work.table("score_requests", log), work / "corrections"
+    with pytest.raises(RegistryError):
+        rollback.roll_back(spark, *places, day(3))
+
+    states = []
+    for _ in range(2):
+        assert rows_of(rollback.roll_back(spark, *places, day(5))) == [
+            (1, 4, day(1), day(3), "Production", 0, None, None),
+            (2, 2, day(3), day(5), "Archived", 2, 7.0, 98.5),
+            (3, 4, day(5), None, "Production", 2, 97.5, None),
+        ]
+        states.append(rows_of(registry.versions()))
+    assert states[0] == states[1]
+    assert stages_in(spark, places[0]) == [(2, "Archived"), (4, "Production"), (5, "Archived")]
+    corrections = spark.read.parquet(work / "corrections")
+    found = rows_of(corrections, "request_id", "row_no", "forecast", "corrected_forecast")
+    assert found == [(3, 1, 7.0, 97.0), (3, 2, 7.0, 100.0)]
