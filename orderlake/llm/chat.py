@@ -77,6 +77,7 @@ def _segments(turns: DataFrame, size: int) -> DataFrame:
 def _cut_into_segments(turns: DataFrame, size: int) -> DataFrame:
     """Give each turn its segment. The last turns of one segment also lead into the next."""
     groups = OrderedGroups.of(turns, ["conv_id"], [F.col("turn")])
+    # Slices are cut between turn numbers, so ties can be settled within each slice.
     groups = replace(groups, order=[F.col("turn"), F.col("role"), F.col("text")])
     placed = groups.with_running(place=sum_before(F.lit(1)), total=group_sum(F.lit(1))).rows
     last = F.floor((F.col("total") - 1) / size)

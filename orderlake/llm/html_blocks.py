@@ -31,7 +31,7 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
 }
 # Tags, roles and words of class names by which sites mark the parts of a page.
-ARTICLE_NAMES = frozenset("article articlebody entry main post story".split())
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs complementary consent "
     "contentinfo cookie cookies copyright dialog footer form masthead menu modal nav navbar "
@@ -41,6 +41,8 @@ FURNITURE_NAMES = frozenset(
 COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
 
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
+# Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+")
 
 
@@ -137,19 +139,21 @@ class _BlockReader(HTMLParser):
 
 def _setting_within(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Setting:
     marks = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    # Names on these elements describe the page or its topic, as in "has-sidebar" or "tag-social".
-    is_landmark = tag in ("html", "body", "main", "article") or attributes.get("role") == "main"
-    names = {tag, *map(str.lower, _NAME.findall(marks))} if tag not in ("html", "body") else set()
+    marks = "" if tag in ("html", "body") else _DESCRIPTION.sub("", marks)
+    names = {tag, *map(str.lower, _NAME.findall(marks))}
+    is_main = tag == "main" or attributes.get("role") == "main"
+    is_landmark = is_main or tag == "article"
     style = (attributes.get("style") or "").replace(" ", "").lower()
     is_hidden = "hidden" in attributes or "display:none" in style
     is_furniture = bool(names & FURNITURE_NAMES) or ("header" in names and not outer.in_article)
     is_inline_furniture = is_furniture and tag not in BLOCK_TAGS
-    is_article = bool(names & ARTICLE_NAMES) and (is_landmark or not is_furniture)
+    block_names = names if tag in BLOCK_TAGS else set()
+    is_article = is_landmark or (bool(block_names & ARTICLE_NAMES) and not is_furniture)
     return Setting(
         is_unread=outer.is_unread or tag in UNREAD_TAGS or is_hidden or is_inline_furniture,
         is_link=outer.is_link or (tag == "a" and "href" in attributes),
         is_heading=tag in HEADING_TAGS if tag in BLOCK_TAGS else outer.is_heading,
         in_article=outer.in_article or is_article,
-        in_furniture=(outer.in_furniture and tag != "main") or (is_furniture and not is_landmark),
-        in_comments=outer.in_comments or (bool(names & COMMENT_NAMES) and tag in BLOCK_TAGS),
+        in_furniture=(outer.in_furniture and not is_main) or (is_furniture and not is_landmark),
+        in_comments=outer.in_comments or bool(block_names & COMMENT_NAMES),
     )

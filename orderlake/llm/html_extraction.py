@@ -65,7 +65,14 @@ class MainTextExtractor:
             blocks, lines = blocks_of(html), set(main_text.split("\n"))
             features.append(block_features(blocks))
             labels += [block.text in lines for block in blocks]
-        return cls(grow_tree(np.concatenate(features), np.array(labels, bool), MAX_DEPTH, MIN_LEAF))
+        features, labels = np.concatenate(features), np.array(labels, bool)
+
+        # The first question is fixed. With so few examples, a tree that is left to itself would
+        # carry the rules for short blocks on unmarked pages over into marked articles.
+        first = FEATURES.index("in_article")
+        sides = (features[:, first] == value for value in (0, 1))
+        branches = (grow_tree(features[side], labels[side], MAX_DEPTH, MIN_LEAF) for side in sides)
+        return cls(Split(first, 0.5, *branches))
 
     def main_text(self, html: Column) -> Column:
         """The kept blocks of the whole page, one per line. Empty if there are none, or for null."""
@@ -83,13 +90,17 @@ class MainTextExtractor:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """The `FEATURES` of each block of a page. A missing neighbour counts as empty."""
+    """The `FEATURES` of each block of a page. A missing neighbour counts as empty.
+
+    For a block outside any marked article, ``beside_article`` is the share of the words inside.
+    """
+    shapes = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     settings = np.array([block.setting for block in blocks], bool)
     place = Setting(*settings.reshape(-1, len(Setting._fields)).T)
     in_furniture = place.in_furniture | place.in_comments
-    beside_article = (place.in_article & ~in_furniture).any() & ~place.in_article
+    words = shapes[1:-1, 0] * ~in_furniture
+    beside_article = ~place.in_article * words[place.in_article].sum() / max(words.sum(), 1)
     markup = [in_furniture, place.in_article, beside_article, place.is_heading]
-    shapes = np.array([(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)])
     return np.column_stack([*markup, shapes[1:-1], shapes[:-2], shapes[2:]])
 
 

@@ -48,6 +48,10 @@ CASES = {
         "One\nThree\nFour",
     ),
     "a form around the page": (f"<form><div>Menu</div><main><p>{LONG}</main></form>", LONG),
+    "names that describe the page": (
+        '<div class="page with-sidebar"><div id="content" class="has-comments"><p>Yes.<p>No.</div>',
+        "Yes.\nNo.",
+    ),
     "only links": (f"<ul>{MENU}</ul>", ""),
 }
 
