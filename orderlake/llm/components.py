@@ -27,16 +27,18 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     names = links.select(F.col("left").alias("node"), F.col("right").alias("name")).limit(0)
     remaining, rounds = links.count(), 0
     while remaining:
-        dealt = links.repartition(ceil(remaining / links_per_task))
+        tasks = ceil(remaining / links_per_task)
+        dealt = links.repartition(tasks)
         offers = map_batches(dealt, partial(_contract, rounds), "node long, name long, order long")
         renamed = offers.groupBy("node").agg(F.min_by("name", "order").alias("name"))
         renamed = stored(renamed, "contraction")
         names = stored(_rename(names, "name", renamed), "node-names") if rounds else renamed
-
+        rounds += 1
+        if tasks == 1:
+            break
         links = _rename(_rename(links, "left", renamed), "right", renamed)
         links = links.where(F.col("left") != F.col("right")).distinct()
         links, remaining = stored_and_counted(links, "open-links")
-        rounds += 1
     if rounds > 1:
         least = stored(names.groupBy("name").agg(F.min("node")).toDF("node", "name"), "least-nodes")
         names = stored(_rename(names, "name", least), "components")

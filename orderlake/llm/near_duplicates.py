@@ -6,27 +6,30 @@ of its size, so the work is cut down in steps that lose no group:
 1. Equal sets become one node.
 2. Each node is compared with the first node of its buckets. That joins most near copies, and
    pairs within one component need no comparison any more.
-3. A node drops out if too few of its shingles occur in any other component. That removes the
-   documents that merely share a passage.
+3. A node leaves a crowded bucket if too few of its shingles occur in any other component. That
+   removes the documents that merely share a passage.
 4. What is left of each bucket is compared in tiles of bounded size, the best partners first.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
 from orderlake.llm.components import connected_components
-from orderlake.llm.frames import KeyFilter, map_batches, stored, stored_and_counted
+from orderlake.llm.frames import KeyFilter, map_batches, stored, stored_and_counted, stored_with
 from orderlake.llm.minhash import BAND_BYTES, MinHash
 
 BLOCK_NODES = 512
 FIRST_PARTNERS = 16
+PAIRS_AT_ONCE = 1 << 17
 
 _BUCKET = ["band", "bucket"]
+_PAIRS = "band int, bucket long, left long, right long, has_more boolean"
 _SKETCH_TYPES = {
     "shingles": "array<long>",
     "n_shingles": "long",
@@ -49,16 +52,12 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     sketches = sketches.withColumn(
         "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("fingerprint"))
     )
-    linkable = sketches.where(F.col("fingerprint").isNotNull())
-    first_copy = F.min("doc_id").alias("node")
-
-    members = _shared_buckets(linkable.groupBy("fingerprint", "signature").agg(first_copy), minhash)
+    nodes = stored(_distinct_sets(sketches, minhash), "nodes")
+    members = _shared_buckets(nodes)
     candidates = KeyFilter.of(members, "node").possible(texts, F.col("doc_id"))
     sets = stored(_sketch(candidates, minhash, "n_shingles", "signature", "shingles"), "sets")
     components = _link(members, sets.withColumnRenamed("doc_id", "node"), minhash)
-
-    groups = _with_component(linkable.groupBy("fingerprint").agg(first_copy), components)
-    return sketches.join(stored(groups, "groups"), "fingerprint", "left").select(
+    return sketches.join(_with_component(nodes, components), "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
@@ -94,13 +93,21 @@ def _sketch(texts: DataFrame, minhash: MinHash, *columns: str) -> DataFrame:
     return map_batches(texts, sketch, f"doc_id long, {schema}")
 
 
-def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes of each bucket that has more than one, with the ``first`` of them."""
+def _distinct_sets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``fingerprint`` with the ``keys`` of its bands, and its least doc_id as the ``node``."""
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * BAND_BYTES + 1, BAND_BYTES))
         for band in range(minhash.bands)
     ]
-    nodes = stored(nodes.select("node", F.array(*keys).alias("keys")), "band-keys")
+    return (
+        sketches.where(F.col("fingerprint").isNotNull())
+        .groupBy("fingerprint", F.array(*keys).alias("keys"))
+        .agg(F.min("doc_id").alias("node"))
+    )
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The nodes of each bucket that has more than one, with the ``first`` of them."""
     members = nodes.select("node", F.posexplode("keys").alias(*_BUCKET))
     shared = stored(
         members.groupBy(*_BUCKET)
@@ -120,25 +127,24 @@ def _link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     links = stored(_confirmed(_plausible(stars, sets, minhash), sets, minhash), "links")
     components = connected_components(links)
 
-    members, remaining = _unsettled(members, components)
-    if not remaining:
-        return components
-    reaching = stored(_reaching_other_components(members, sets, minhash), "reaching-nodes")
-    members = members.join(reaching.select("node"), "node", "semi")
+    unsettled = _unsettled(members.withColumn("reach", F.lit(None).cast("long")), components)
+    if unsettled.has_crowds:
+        unsettled = _unsettled(_thin_crowds(unsettled.members, sets, minhash), components)
 
-    partners, is_complete = FIRST_PARTNERS, False
-    while not is_complete:
-        members, remaining = _unsettled(members, components)
-        if not remaining:
+    # The best few partners settle dense buckets. Then all that remain are taken.
+    for partners in (FIRST_PARTNERS, None):
+        if not unsettled.tile_rows:
             break
-        signed = members.join(reaching, "node")
-        pairs = stored(_compare_in_tiles(signed, minhash, partners), "pairs")
+        pairs = _compare_in_tiles(unsettled, sets, minhash, partners)
+        pairs, has_more = stored_with(pairs, "pairs", F.max("has_more"))
         found, n_found = stored_and_counted(_confirmed(pairs, sets, minhash), "links")
         if n_found:
             links = links.union(found)
             components = connected_components(links)
-        is_complete = pairs.where("has_more").isEmpty()
-        partners *= FIRST_PARTNERS
+        if not has_more:
+            break
+        unfinished = pairs.where("has_more").select(*_BUCKET).distinct()
+        unsettled = _unsettled(unsettled.members.join(unfinished, _BUCKET), components)
     return components
 
 
@@ -174,12 +180,21 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with several components, with the sizes of the ``largest`` one
-    (``inside``) and of the rest (``outside``)."""
-    members = _with_component(members.select(*_BUCKET, "node"), components)
+class _Unsettled(NamedTuple):
+    """The members of buckets with several components, and how many rows their tiles will have.
+
+    Each has its bucket's ``largest`` component, and the sizes ``inside`` and ``outside`` of that.
+    """
+
+    members: DataFrame
+    tile_rows: int | None
+    has_crowds: bool | None
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> _Unsettled:
+    members = _with_component(members.select(*_BUCKET, "node", "reach"), components)
     members = stored(members, "labelled-members")
-    buckets = stored(
+    buckets, *totals = stored_with(
         members.groupBy(*_BUCKET, "component")
         .count()
         .groupBy(*_BUCKET)
@@ -190,81 +205,114 @@ def _unsettled(members: DataFrame, components: DataFrame) -> tuple[DataFrame, in
         )
         .where(F.col("outside") > 0),
         "open-buckets",
+        F.sum((F.col("inside") + F.col("outside")) * _blocks("outside")),
+        F.max(_is_crowded()),
     )
-    return stored_and_counted(members.join(buckets, _BUCKET), "open-members")
+    return _Unsettled(members.join(buckets, _BUCKET), *totals)
+
+
+def _is_crowded() -> Column:
+    return F.col("inside") + F.col("outside") > BLOCK_NODES
+
+
+def _blocks(size: str) -> Column:
+    return F.ceil(F.col(size) / BLOCK_NODES)
 
 
-def _reaching_other_components(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes that may still gain a link. Their ``reach`` is the number of their shingles that
-    another component holds too, which no intersection with such a component can exceed."""
-    nodes = stored(members.select("node", "component").distinct(), "open-nodes")
-    sets = KeyFilter.of(nodes, "node").possible(sets, F.col("node"))
+def _thin_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Drop the members of crowded buckets that cannot gain a link there.
+
+    A member's ``reach`` is the number of its shingles that another component in a crowd holds too.
+    No intersection with a node of such a component can be larger.
+    """
+    nodes = stored(members.where(_is_crowded()).select("node", "component").distinct(), "crowds")
+    sets = KeyFilter.of(nodes, "node").possible(sets, F.col("node")).join(nodes, "node")
+    shingles = sets.withColumn("shingle", F.explode("shingles"))
     shared = stored(
-        sets.join(nodes, "node")
-        .select("component", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
+        shingles.groupBy("shingle")
         .agg((F.min("component") < F.max("component")).alias("is_shared"))
         .where("is_shared"),
         "shared-shingles",
     )
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    reach = (
-        KeyFilter.of(shared, "shingle")
-        .possible(shingles, F.col("shingle"))
-        .join(shared, "shingle", "semi")
+    reaching = (
+        shingles.join(shared, "shingle", "semi")
         .groupBy("node")
-        .agg(F.count("*").alias("reach"))
-    )
-    return (
-        sets.drop("shingles")
-        .join(reach, "node")
-        .where(minhash.is_similar(F.col("reach"), F.col("n_shingles"), F.col("reach")))
+        .agg(F.count("*").alias("reach"), F.min("n_shingles").alias("size"))
+        .where(minhash.is_similar(F.col("reach"), F.col("size"), F.col("reach")))
     )
+    judged = members.drop("reach").join(reaching, "node", "left")
+    kept = judged.where(~_is_crowded() | F.col("reach").isNotNull())
+    return kept.withColumn("reach", F.when(_is_crowded(), F.col("reach")))
 
 
-def _compare_in_tiles(members: DataFrame, minhash: MinHash, partners: int) -> DataFrame:
-    """Cut each bucket into blocks, and test the signatures of two blocks at a time.
+def _compare_in_tiles(
+    unsettled: _Unsettled, sets: DataFrame, minhash: MinHash, partners: int | None
+) -> DataFrame:
+    """Cut each crowded bucket into blocks, and test the signatures of two blocks at a time.
 
-    The largest component has blocks of its own, which never meet each other.
+    The largest component has blocks of its own, which never meet each other. Any other bucket is
+    one block.
     """
-    outer, inner = (F.ceil(F.col(size) / BLOCK_NODES) for size in ("outside", "inside"))
-    is_inner, spread = F.col("component") == F.col("largest"), F.xxhash64("node")
+    outer, inner, spread = _blocks("outside"), _blocks("inside"), F.xxhash64("node")
+    is_inner = _is_crowded() & (F.col("component") == F.col("largest"))
     block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    met = F.when(_is_crowded() & ~is_inner, outer + inner).otherwise(outer)
     tiled = (
-        members.withColumns({"block": block, "other": F.explode(others)})
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("largest", "inside", "outside", "other")
+        unsettled.members.join(sets, "node")
+        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), met - 1))})
+        .select(
+            F.xxhash64(*_BUCKET, F.sort_array(F.array("block", "other"))).alias("tile"),
+            F.least("reach", "n_shingles").alias("reach"),
+            *_BUCKET,
+            *("block", "other", "node", "component", "n_shingles", "signature"),
+        )
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, minhash, partners)
+    def compare(tiles: pa.Table) -> pa.Table:
+        return _compare_tiles(tiles, minhash, partners)
 
-    schema = "left long, right long, has_more boolean"
-    return tiled.groupBy(*_BUCKET, "low", "high").applyInArrow(compare, schema)
+    # Most tiles are tiny, so several go into one call.
+    calls = unsettled.tile_rows // (4 * BLOCK_NODES) + 1
+    gathered = tiled.withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call")
+    return gathered.applyInArrow(compare, _PAIRS)
 
 
-def _compare_tile(tile: pa.Table, minhash: MinHash, partners: int) -> pa.Table:
-    """For each node of the lower block, its best ``partners`` that outlast the Bayesian test."""
-    node, component, block, size, reach = (
-        tile[name].to_numpy() for name in ("node", "component", "block", "n_shingles", "reach")
+def _compare_tiles(tiles: pa.Table, minhash: MinHash, partners: int | None) -> pa.Table:
+    """For each node, its best ``partners`` in each tile that outlast the Bayesian test, or all."""
+    tiles = tiles.sort_by([("tile", "ascending"), ("block", "ascending")])
+    component, size, reach, band = (
+        tiles[name].to_numpy() for name in ("component", "n_shingles", "reach", "band")
     )
-    band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
-    left, right = np.ix_(block == low, block == high)
-    is_open = (component[left] != component[right]) & ((low < high) | (left < right))
-    is_open &= minhash.is_similar(np.minimum(reach[left], reach[right]), size[left], size[right])
-    left, right = (np.broadcast_to(rows, is_open.shape)[is_open] for rows in (left, right))
-
-    signatures = minhash.as_matrix(tile["signature"].combine_chunks())
-    alive, matches = minhash.surviving(signatures, left, right)
-    alive = alive[np.lexsort([-matches, left[alive]])]
-    left, right = left[alive], right[alive]
-    # A pair that shares several bands is left to the first of them.
-    for keys in signatures.view("<u8").T[:band]:
-        differ = keys[left] != keys[right]
-        left, right = left[differ], right[differ]
-
-    is_best = arrays.places_in_runs(left) < partners
-    has_more = np.full(is_best.sum(), not is_best.all())
-    left, right = node[left[is_best]], node[right[is_best]]
-    return pa.table({"left": left, "right": right, "has_more": has_more})
+    signatures = minhash.as_matrix(tiles["signature"].combine_chunks())
+    band_keys, found = signatures.view("<u8")[:, : minhash.bands], []
+    for left, right in _pairs_in_tiles(tiles):
+        is_open = minhash.is_similar(np.minimum(reach[left], reach[right]), size[left], size[right])
+        is_open &= component[left] != component[right]
+        left, right = left[is_open], right[is_open]
+        alive, matches = minhash.surviving(signatures, left, right)
+        alive = alive[np.lexsort([-matches, left[alive]])]
+        left, right = left[alive], right[alive]
+
+        # A pair that shares several bands is left to the first of them.
+        is_first = (band_keys[left] == band_keys[right]).argmax(axis=1) == band[left]
+        left, right = left[is_first], right[is_first]
+        is_best = arrays.places_in_runs(left) < (partners or len(tiles))
+        found.append((left[is_best], right[is_best], np.isin(left[is_best], left[~is_best])))
+
+    left, right, has_more = map(np.concatenate, zip(*found))
+    ends = {"left": tiles["node"].take(left), "right": tiles["node"].take(right)}
+    buckets = {name: tiles[name].take(left) for name in _BUCKET}
+    return pa.table({**buckets, **ends, "has_more": has_more})
+
+
+def _pairs_in_tiles(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs within a tile of one block, and across one of two blocks."""
+    tile, block, other = (tiles[name].to_numpy() for name in ("tile", "block", "other"))
+    rows = np.arange(len(tile))
+    tile_end = np.searchsorted(tile, tile, "right")
+    halves = 2 * tile_end + (block > other)
+    first_partner = np.where(block == other, rows + 1, np.searchsorted(halves, halves, "right"))
+    n_partners = tile_end - first_partner
+    for some in arrays.runs(arrays.offsets_of(n_partners)[:-1] // PAIRS_AT_ONCE):
+        left = np.repeat(rows[some], n_partners[some])
+        yield left, first_partner[left] + arrays.places_in_runs(left)
