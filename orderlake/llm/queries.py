@@ -1,17 +1,13 @@
 """The text operators applied to the tables of a data folder, with their usual parameters."""
 
 import os
-import zlib
 from importlib.resources import files
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import evaluated_once
-from orderlake.llm.arrays import from_lists
 from orderlake.llm.decontamination import benchmark_passages, contamination
 from orderlake.llm.html_extraction import MainTextExtractor
 from orderlake.llm.key_counts import TextBlocks
@@ -148,19 +144,12 @@ def token_file_checksums(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None, end_id: int = 2
 ) -> DataFrame:
     """Write the documents as token files, and report each one as the files hold it."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        ids = ids.astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)])
-
     folder = new_folder(spark, "token-files")
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     write_token_files(read(spark, sf_dir, "documents"), folder, tokenizer, end_id)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        checksum("token_ids").alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )

@@ -12,8 +12,6 @@ writes under a name of its own, and the manifest names only attempts that succee
 duplicated task spoils nothing, and a folder without a manifest is unfinished.
 """
 
-import json
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -28,20 +26,18 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from orderlake.errors import LocationError
 from orderlake.llm import arrays
 from orderlake.llm.frames import map_batches
-from orderlake.llm.words import WordMemo, encode_by_word
+from orderlake.llm.text_encoder import TextEncoder
 from orderlake.session import shuffle_partitions
 from orderlake.sources import files
 
 READ_TOKENS = 1 << 20
 
 _PART = "part int, name string, token_bytes int, n_docs long, n_without_id long, n_tokens long"
-# The first bytes of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_encoder = lru_cache(maxsize=1)(TextEncoder)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -67,11 +63,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document: ``doc_id``, its ``start`` among all tokens, and its ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each stored document: ``doc_id``, its ``start`` among all tokens, and its ``token_ids``.
+
+    With ``packed`` the ids are not an array but bytes: little-endian unsigned 32-bit integers.
+    """
     parts = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark))
-    read = partial(_read_parts, files.qualified(spark, folder))
-    return map_batches(parts, read, "doc_id long, start long, token_ids array<int>")
+    read = partial(_read_parts, files.qualified(spark, folder), packed)
+    ids_type = "binary" if packed else "array<int>"
+    return map_batches(parts, read, f"doc_id long, start long, token_ids {ids_type}")
 
 
 def map_array(location: str, dtype: str) -> np.ndarray:
@@ -82,53 +82,6 @@ def map_array(location: str, dtype: str) -> np.ndarray:
         return np.frombuffer(file.read_buffer(), dtype)
 
 
-class TextEncoder:
-    """A tokenizer that is asked only once for each distinct word, where its rules allow that.
-
-    The byte-level pre-tokenizer always cuts before a space that a word follows. Texts for any
-    other kind of tokenizer are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each)
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-
-        rules = json.loads(definition)
-        splitter, added = rules.get("pre_tokenizer") or {}, rules.get("added_tokens", [])
-        cuts_at_words = (
-            not rules.get("normalizer")
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not any(token["rstrip"] or " " in token["content"] for token in added)
-        )
-        self._begins_word = (np.arange(256) > ord(" ")) & cuts_at_words
-        self._begins_word[[*_WIDE_SPACE_LEADS, *(t["content"].encode()[0] for t in added)]] = False
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, exactly as the tokenizer gives them for the whole of it."""
-        return encode_by_word(texts, self._word_starts, self._memo)
-
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        return (data == ord(" ")) & self._begins_word[np.roll(data, -1)]
-
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in arrays.text_slices(words, limit=1 << 14):
-            strings = words[rows].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-
-
-_encoder = lru_cache(maxsize=1)(TextEncoder)
-
-
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location.removeprefix("file:")))
 
@@ -171,7 +124,9 @@ def _write_part(
     yield pa.RecordBatch.from_pylist([summary])
 
 
-def _read_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_parts(
+    folder: str, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{folder}/{part['name']}"
         tokens = map_array(f"{stem}.tokens", f"<u{part['token_bytes']}")
@@ -180,11 +135,10 @@ def _read_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         doc_ids = pa.array(map_array(f"{stem}.doc_ids", "<i8"), mask=has_no_id)
         for rows in arrays.runs(offsets[:-1] // READ_TOKENS):
             bounds = offsets[rows.start : rows.stop + 1]
-            ids = tokens[bounds[0] : bounds[-1]].astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[rows],
-                    "start": part["token_base"] + bounds[:-1],
-                    "token_ids": arrays.as_lists(ids, bounds - bounds[0]),
-                }
-            )
+            ids, ends = tokens[bounds[0] : bounds[-1]].astype("<i4"), bounds - bounds[0]
+            if packed:
+                token_ids = arrays.from_bytes(ids, 4 * ends).cast(pa.binary())
+            else:
+                token_ids = arrays.as_lists(ids, ends)
+            start = part["token_base"] + bounds[:-1]
+            yield pa.record_batch({"doc_id": doc_ids[rows], "start": start, "token_ids": token_ids})

@@ -1,6 +1,6 @@
 """Cutting Arrow batches of text into words inside a task, with no Python loop over the words."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,10 @@ _BYTES = np.arange(256)
 NOT_WHITE_SPACE = ~np.isin(_BYTES, list(b" \t\n\v\f\r"))
 LETTER_OR_DIGIT = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
+# Counted for each part of a memo on top of its content, which keeps the parts few.
+_PART_BYTES = 1 << 16
+_worker_memos: dict[Hashable, "WordMemo"] = {}
+
 
 def split_words(
     texts: pa.Array, is_word_byte: np.ndarray = NOT_WHITE_SPACE
@@ -47,22 +51,39 @@ class WordMemo:
     def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = MEMO_BYTES):
         self._compute = compute
         self._limit = limit
-        self._words = pa.array([], pa.large_binary())
-        self._results = compute(self._words)
+        self._words: list[pa.Array] = []
+        self._results: list[pa.Array] = []
 
     def __call__(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
-        places = np.full(len(coded.dictionary), -1)
-        met = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        results = pa.concat_arrays([self._results, self._compute(new)])
-        known = pa.concat_arrays([self._words, new])
-        keep = len(known) if known.nbytes + results.nbytes <= self._limit else len(known) // 2
-        self._words, self._results = known[:keep], results[:keep]
-        return results.take(places[coded.indices.to_numpy()])
+        met = pc.index_in(pa.chunked_array(self._words, words.type), coded.dictionary)
+        old = met.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), old)
+        new_words = coded.dictionary.take(new)
+        computed = self._compute(new_words)
+        recalled = pa.chunked_array(self._results, computed.type).filter(met.is_valid())
+        self._remember(new_words, computed)
+
+        places = np.empty(len(coded.dictionary), np.int32)
+        places[np.append(old, new)] = np.arange(len(places))
+        return pa.concat_arrays([*recalled.chunks, computed]).take(places[coded.indices.to_numpy()])
+
+    def _remember(self, words: pa.Array, results: pa.Array) -> None:
+        self._words.append(words)
+        self._results.append(results)
+        size = sum(part.nbytes + _PART_BYTES for part in (*self._words, *self._results))
+        if size > self._limit:
+            del self._words[len(self._words) // 2 :], self._results[len(self._results) // 2 :]
+        # Around parts that live this long, the allocator would keep much freed memory too.
+        pa.default_memory_pool().release_unused()
+
+
+def worker_memo(owner: Hashable, compute: Callable[[pa.Array], pa.Array]) -> WordMemo:
+    """The memo of ``owner``, which lasts from task to task. A process holds one memo at a time."""
+    if owner not in _worker_memos:
+        _worker_memos.clear()
+        _worker_memos[owner] = WordMemo(compute)
+    return _worker_memos[owner]
 
 
 def encode_by_word(
@@ -74,6 +95,8 @@ def encode_by_word(
     """
     data, offsets = as_bytes(texts)
     is_cut = np.append(may_cut_before(data), True)
+    # A text's last byte may have been judged by the first of the next text.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     ids = encode(from_bytes(data, cuts))

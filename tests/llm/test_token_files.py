@@ -46,7 +46,7 @@ def test_encoding_by_word_changes_no_id(encoders, texts):
 
 
 def test_a_full_memo_forgets_words_and_stays_right():
-    memo = WordMemo(pc.binary_length, limit=200)
+    memo = WordMemo(pc.binary_length, limit=500_000)
     for start in range(0, 60, 7):
         words = pa.array([b"w" * size for size in range(start, start + 20)] * 2, pa.large_binary())
         assert memo(words) == pc.binary_length(words)
