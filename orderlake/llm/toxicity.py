@@ -8,7 +8,6 @@ curve is calibrated on texts that the dictionaries behind their margins have not
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from math import comb, log
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
 from orderlake.llm.frames import text_function
-from orderlake.llm.words import LETTER_OR_DIGIT, WordMemo, split_words
+from orderlake.llm.words import LETTER_OR_DIGIT, WordMemo, split_words, worker_memo
 
 THRESHOLD = 0.3
 BEST_WINDOWS = 3
@@ -91,7 +90,7 @@ class ToxicityModel:
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         windows, offsets = _windows(texts)
-        margins = _remembered_margins(self.dictionaries)(windows).to_numpy()
+        margins = worker_memo(self.dictionaries, self.dictionaries.margins)(windows).to_numpy()
         telling = margins > 0
         window = windows.filter(telling).dictionary_encode().indices.to_numpy()
         lengths = np.minimum(np.diff(offsets), self.longest)
@@ -124,14 +123,15 @@ class _Sample:
         lengths = np.zeros(len(texts), int)
         for rows in arrays.text_slices(texts):
             found, offsets = _windows(texts[rows])
-            pairs = pa.table({"text": arrays.owners(offsets) + rows.start, "window": found})
-            pairs = pairs.group_by(["text", "window"], use_threads=False).aggregate([])
-            windows += pairs["window"].chunks
-            text.append(pairs["text"].to_numpy().astype(np.int32))
+            coded = found.dictionary_encode()
+            pairs = np.sort(arrays.owners(offsets) << 32 | coded.indices.to_numpy())
+            owner, number = np.array(np.divmod(pairs[arrays.run_starts(pairs)], 1 << 32), np.int32)
+            windows.append(pa.DictionaryArray.from_arrays(number, coded.dictionary))
+            text.append(owner + rows.start)
             lengths[rows] = np.diff(offsets)
-        windows = pa.chunked_array(windows, pa.large_binary())
-        in_order = windows.unique().sort()
-        window = pc.index_in(windows, in_order).to_numpy()
+        coded = pa.concat_arrays(windows or [pa.array([], pa.large_binary()).dictionary_encode()])
+        order = pc.sort_indices(coded.dictionary)
+        in_order, window = coded.dictionary.take(order), np.argsort(order)[coded.indices.to_numpy()]
         return cls(in_order, np.concatenate(text), window, lengths, labelled["toxic"].to_numpy())
 
     def train(self, is_used: np.ndarray) -> Dictionaries:
@@ -145,8 +145,12 @@ class _Sample:
         in_toxic = np.bincount(self.window[from_toxic], minlength=len(self.windows))
         in_ordinary = np.bincount(self.window[from_ordinary], minlength=len(self.windows))
 
-        eligible = _is_telling(in_toxic, in_ordinary)
-        toxic = self._cover(from_toxic & eligible[self.window], in_ordinary / MIN_RATIO)
+        weights = 1 / self._copies(from_toxic, in_toxic)
+        shares = weights[self.text[from_toxic]]
+        weighted = np.bincount(self.window[from_toxic], shares, minlength=len(self.windows))
+        is_telling = _is_telling(weighted.round().astype(int), in_ordinary)
+        toxic = self._cover(from_toxic & is_telling[self.window], weights, in_ordinary / MIN_RATIO)
+
         harmless = np.flatnonzero(in_ordinary > in_toxic)
         commonest = np.argsort(-in_ordinary[harmless], stable=True)[:DICTIONARY_WINDOWS]
         ordinary = set(harmless[commonest])
@@ -154,15 +158,24 @@ class _Sample:
             ordinary.update(harmless[max(place - 1, 0) : place + 1])
         return Dictionaries(self._content(toxic), self._content(sorted(ordinary)))
 
-    def _cover(self, is_eligible: np.ndarray, cost: np.ndarray) -> list[int]:
+    def _copies(self, is_counted: np.ndarray, texts_with: np.ndarray) -> np.ndarray:
+        """About how many near copies each text has: even its rarer windows occur that often."""
+        text, counts = self.text[is_counted], texts_with[self.window[is_counted]]
+        order = np.lexsort([counts, text])
+        starts = arrays.run_starts(text[order])
+        lower_quartile = order[starts + np.diff(starts, append=len(order)) // 4]
+        copies = np.ones(len(self.is_toxic))
+        copies[text[lower_quartile]] = counts[lower_quartile]
+        return copies
+
+    def _cover(self, is_eligible: np.ndarray, weights: np.ndarray, cost: np.ndarray) -> list[int]:
         """Greedily pick windows that explain the toxic texts.
 
-        A text counts half as much after each pick that it holds. That keeps out the innocent
-        words of a toxic text with many near copies.
+        A text weighs half as much after each pick that it holds, which keeps out its other words.
         """
         text = self.text[is_eligible]
         windows, window = np.unique(self.window[is_eligible], return_inverse=True)
-        cost, unexplained, picks = cost[windows], np.ones(len(self.is_toxic)), []
+        cost, unexplained, picks = cost[windows], weights.copy(), []
         for _ in range(min(len(windows), DICTIONARY_WINDOWS)):
             gains = np.bincount(window, unexplained[text]) - cost
             best = gains.argmax()
@@ -203,16 +216,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
         .orderBy(F.xxhash64("doc_id"), "toxic")
         .limit(max_rows)
     )
-    order = [F.xxhash64("text"), F.col("text")]
+    # This window has a row for each text of the chosen labels.
+    so_far = Window.orderBy(F.xxhash64("text"), "text")
+    rows, size = F.count("*").over(so_far), F.sum(F.octet_length("text")).over(so_far)
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.bool_or("toxic").alias("toxic"))
-        .orderBy(*order)
-        .limit(max_rows)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.orderBy(*order)))
-        .where(F.col("bytes") <= max_bytes)
+        .withColumn("fits", (rows <= max_rows) & (size <= max_bytes))
+        .where("fits")
         .toArrow()
     )
 
@@ -254,11 +267,6 @@ def _compressed_lengths(content: bytes, spelled: np.ndarray) -> np.ndarray:
     return np.fromiter(map(len, map(compress, spelled)), int, len(spelled))
 
 
-@lru_cache(maxsize=1)
-def _remembered_margins(dictionaries: Dictionaries) -> WordMemo:
-    return WordMemo(dictionaries.margins)
-
-
 def _features(
     text: np.ndarray, window: np.ndarray, margins: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
