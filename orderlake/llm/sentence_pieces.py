@@ -1,7 +1,8 @@
 """Encoding and decoding text columns with a SentencePiece model, through its transducer."""
 
 import codecs
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from orderlake.llm import arrays
-from orderlake.llm.frames import text_function
+from orderlake.llm.frames import map_batches, text_function
 from orderlake.llm.piece_model import WORD_MARK, PieceModel
 from orderlake.llm.piece_transducer import Transducer
-from orderlake.llm.words import WordMemo, encode_by_word
+from orderlake.llm.words import encode_by_word, worker_memo
 from orderlake.session import ship_library
 
 DECODED_IDS = 1 << 20
@@ -30,11 +31,11 @@ class SentencePieces:
     """A tokenizer. It is compiled once, and its size depends on the vocabulary alone."""
 
     digest: bytes
-    transducer: Transducer = field(compare=False)
-    surfaces: pa.Array = field(compare=False)
-    adds_prefix: bool = field(compare=False)
-    squeezes_spaces: bool = field(compare=False)
-    has_pieces_across_words: bool = field(compare=False)
+    transducer: Transducer
+    surfaces: pa.Array
+    adds_prefix: bool
+    squeezes_spaces: bool
+    has_pieces_across_words: bool
 
     @classmethod
     def load(cls, path: str) -> "SentencePieces":
@@ -67,7 +68,8 @@ class SentencePieces:
             texts = pc.utf8_rtrim(texts, " " + WORD_MARK)
         if self.adds_prefix:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
-        return encode_by_word(texts, self._word_starts, _remembered_words(self))
+        memo = worker_memo(self.digest, self.transducer.transduce)
+        return encode_by_word(texts, self._word_starts, memo)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         is_space = data == ord(" ")
@@ -81,14 +83,25 @@ def encode_documents(docs: DataFrame, tokenizer: SentencePieces) -> DataFrame:
     A null text counts as empty. ``round_trip`` tells whether the ids decode to the text again.
     They do unless the normaliser changed it: a word mark (U+2581) comes back as a space.
     """
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text"), tokenizer.encode(text).alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode(F.col("token_ids")) == F.col("text")).alias("round_trip"),
-    )
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.text_slices(batch["text"]):
+                texts = batch["text"][rows].fill_null("")
+                ids = tokenizer.encode_batch(texts)
+                decoded = _decode(tokenizer.surfaces, tokenizer.adds_prefix, ids)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][rows],
+                        "token_ids": ids,
+                        "n_tokens": ids.value_lengths().cast(pa.int64()),
+                        "round_trip": pc.equal(decoded, texts),
+                    }
+                )
+
+    doc_id = docs.select("doc_id").schema.toNullable().toDDL()
+    schema = f"{doc_id}, token_ids array<int>, n_tokens long, round_trip boolean"
+    return map_batches(docs.select("doc_id", "text"), encode, schema)
 
 
 @lru_cache(maxsize=1)
@@ -105,11 +118,6 @@ def _compile(content: bytes) -> SentencePieces:
     )
 
 
-@lru_cache(maxsize=1)
-def _remembered_words(tokenizer: SentencePieces) -> WordMemo:
-    return WordMemo(tokenizer.transducer.transduce)
-
-
 def _decode(surfaces: pa.Array, has_prefix: bool, lists: pa.Array) -> pa.Array:
     ids, foreign = lists.flatten(), len(surfaces) - 1
     ids = pc.if_else(pc.or_(pc.less(ids, 0), pc.greater(ids, foreign)), foreign, ids)
