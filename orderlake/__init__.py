@@ -1,3 +1,3 @@
 """A shop's orders on Apache Spark: bronze, silver and gold tables, checks and demand models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
