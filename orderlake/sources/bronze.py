@@ -23,7 +23,7 @@ from orderlake import schemas
 from orderlake.errors import LocationError
 from orderlake.functions.times import as_utc, from_epoch_micros, instant
 from orderlake.sources import files
-from orderlake.sources.tables import read_table, replace_and_count, small_table
+from orderlake.sources.tables import replace_and_count, small_table
 
 _PARTITION = "snapshot_at="
 _FLAT_NAME = r"orders_(\d{14})\.parquet"
@@ -128,6 +128,8 @@ class _Place:
         )
         tables = []
         if folders:
+            for folder in folders:
+                self._require_whole(folder)
             base = folders[0].rpartition("/")[0] or "."
             tables.append(self._reader().option("basePath", base).parquet(*folders))
         if flat:
@@ -166,11 +168,14 @@ class _Place:
     def _identity(self, path: str) -> str:
         if files.is_file(self._spark, path):
             return str(files.modified_at(self._spark, path))
-        names = files.list_names(self._spark, path, "[!.]*")
-        parts = sorted(name for name in names if not name.startswith("_"))
-        if parts and "_temporary" in names and "_SUCCESS" not in names:
-            raise LocationError(f"{path} is written only in part. Run its ingest again.")
-        return f"{parts[0]} {files.modified_at(self._spark, f'{path}/{parts[0]}')}" if parts else ""
+        first = min(files.list_names(self._spark, path, "[!._]*"), default="")
+        return first and f"{first} {files.modified_at(self._spark, f'{path}/{first}')}"
+
+    def _require_whole(self, folder: str) -> None:
+        """Spark removes its work folder last. Data files beside it are half of a commit."""
+        is_unfinished = files.exists(self._spark, f"{folder}/_temporary")
+        if is_unfinished and self._identity(folder):
+            raise LocationError(f"{folder} is written only in part. Run its ingest again.")
 
 
 def _time_in_name(spark: SparkSession, path: str) -> datetime | None:

@@ -27,7 +27,6 @@ from tests.support import (
     frame,
     messages,
     order,
-    plan_of,
     rows_of,
     snapshot,
 )
