@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 holds the labels and the benchmark. All but the last return those documents' own columns.
+
+From the command line: ``python corpus_pipeline.py DATA_FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.decontamination import without_contaminated
@@ -12,6 +16,7 @@ from orderlake.llm.near_duplicates import without_near_duplicates
 from orderlake.llm.queries import PIECE_MODEL, read, tokenizer_file, toxicity_model
 from orderlake.llm.sentence_pieces import SentencePieces, encode_documents
 from orderlake.llm.toxicity import without_toxic
+from orderlake.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,3 +53,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and store the encoded documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
