@@ -17,7 +17,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm import arrays
 from orderlake.llm.context_tree import MAX_DEPTH, Level, code_lengths, grams_of, top_bytes
 from orderlake.llm.key_counts import KeyCounts, TextBlocks
 from orderlake.llm.words import hash_words, split_words
