@@ -91,19 +91,17 @@ class MinHash:
         """Stored signatures as one row each."""
         return arrays.as_bytes(signatures)[0].view("<u2").reshape(-1, self.hashes)
 
-    def surviving(
-        self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def surviving(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Compare pairs of rows batch by batch, and give a pair up once it is hopeless.
 
-        Returns the numbers of the pairs that last, and how many of their values agree.
+        Returns the numbers of the pairs that last.
         """
         alive, matches = np.arange(len(left)), np.zeros(len(left), int)
         batches = np.split(signatures, len(self.least_matches), axis=1)
         for batch, least in zip(batches, self.least_matches):
             matches += (batch[left[alive]] == batch[right[alive]]).sum(axis=1)
             alive, matches = alive[matches >= least], matches[matches >= least]
-        return alive, matches
+        return alive
 
     def is_similar(self, common, size, other_size):
         """Whether two sets with so many common shingles are linked. Takes arrays or columns."""

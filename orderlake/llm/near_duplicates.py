@@ -8,7 +8,11 @@ of its size, so the work is cut down in steps that lose no group:
    pairs within one component need no comparison any more.
 3. A node leaves a crowded bucket if too few of its shingles occur in any other component. That
    removes the documents that merely share a passage.
-4. What is left of each bucket is compared in tiles of bounded size, the best partners first.
+4. What is left of each bucket is compared in tiles of bounded size. Pairs never leave a tile,
+   only the few links that it takes to join its components.
+
+A hot bucket, shingle or set is summed up in each task before it is shuffled. It is joined only with
+tables of one row per key, in joins whose large partitions Spark splits.
 """
 
 from collections.abc import Iterator
@@ -16,20 +20,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderlake.llm import arrays
+from orderlake.llm import arrays, tiles
 from orderlake.llm.components import connected_components
 from orderlake.llm.frames import KeyFilter, map_batches, stored, stored_and_counted, stored_with
 from orderlake.llm.minhash import BAND_BYTES, MinHash
 
 BLOCK_NODES = 512
-FIRST_PARTNERS = 16
-PAIRS_AT_ONCE = 1 << 17
+# A longer document counts as several nodes of a block, which bounds the memory of a tile.
+NODE_SHINGLES = 2_048
 
 _BUCKET = ["band", "bucket"]
-_PAIRS = "band int, bucket long, left long, right long, has_more boolean"
 _SKETCH_TYPES = {
     "shingles": "array<long>",
     "n_shingles": "long",
@@ -55,9 +58,10 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     nodes = stored(_distinct_sets(sketches, minhash), "nodes")
     members = _shared_buckets(nodes)
     candidates = KeyFilter.of(members, "node").possible(texts, F.col("doc_id"))
-    sets = stored(_sketch(candidates, minhash, "n_shingles", "signature", "shingles"), "sets")
+    sets = stored(_sketch(candidates, minhash, "signature", "shingles"), "sets")
     components = _link(members, sets.withColumnRenamed("doc_id", "node"), minhash)
-    return sketches.join(_with_component(nodes, components), "fingerprint", "left").select(
+    groups = _with_component(nodes.select("fingerprint", "node"), components)
+    return sketches.join(groups, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
@@ -101,14 +105,14 @@ def _distinct_sets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     ]
     return (
         sketches.where(F.col("fingerprint").isNotNull())
-        .groupBy("fingerprint", F.array(*keys).alias("keys"))
+        .groupBy("fingerprint", "n_shingles", F.array(*keys).alias("keys"))
         .agg(F.min("doc_id").alias("node"))
     )
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket that has more than one, with the ``first`` of them."""
-    members = nodes.select("node", F.posexplode("keys").alias(*_BUCKET))
+    members = nodes.select("node", "n_shingles", F.posexplode("keys").alias(*_BUCKET))
     shared = stored(
         members.groupBy(*_BUCKET)
         .agg(F.min("node").alias("first"), F.count("*").alias("size"))
@@ -127,25 +131,13 @@ def _link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     links = stored(_confirmed(_plausible(stars, sets, minhash), sets, minhash), "links")
     components = connected_components(links)
 
-    unsettled = _unsettled(members.withColumn("reach", F.lit(None).cast("long")), components)
+    unsettled = _unsettled(members.withColumn("reach", F.col("n_shingles")), components)
     if unsettled.has_crowds:
         unsettled = _unsettled(_thin_crowds(unsettled.members, sets, minhash), components)
-
-    # The best few partners settle dense buckets. Then all that remain are taken.
-    for partners in (FIRST_PARTNERS, None):
-        if not unsettled.tile_rows:
-            break
-        pairs = _compare_in_tiles(unsettled, sets, minhash, partners)
-        pairs, has_more = stored_with(pairs, "pairs", F.max("has_more"))
-        found, n_found = stored_and_counted(_confirmed(pairs, sets, minhash), "links")
-        if n_found:
-            links = links.union(found)
-            components = connected_components(links)
-        if not has_more:
-            break
-        unfinished = pairs.where("has_more").select(*_BUCKET).distinct()
-        unsettled = _unsettled(unsettled.members.join(unfinished, _BUCKET), components)
-    return components
+    if not unsettled.tile_weight:
+        return components
+    further, count = stored_and_counted(_links_in_tiles(unsettled, sets, minhash), "links")
+    return connected_components(links.union(further)) if count else components
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -161,7 +153,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
     def survives(left: pa.Array, right: pa.Array) -> pa.Array:
         rows = np.arange(len(left))
         signatures = minhash.as_matrix(pa.concat_arrays([left, right]))
-        return pa.array(np.isin(rows, minhash.surviving(signatures, rows, rows + len(rows))[0]))
+        return pa.array(np.isin(rows, minhash.surviving(signatures, rows, rows + len(rows))))
 
     signed = _with_both(pairs, sets, "signature")
     return signed.where(survives("left_signature", "right_signature")).select("left", "right")
@@ -181,22 +173,22 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 class _Unsettled(NamedTuple):
-    """The members of buckets with several components, and how many rows their tiles will have.
+    """The members of buckets with several components, and the weight of all their tiles.
 
     Each has its bucket's ``largest`` component, and the sizes ``inside`` and ``outside`` of that.
     """
 
     members: DataFrame
-    tile_rows: int | None
+    tile_weight: int | None
     has_crowds: bool | None
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> _Unsettled:
-    members = _with_component(members.select(*_BUCKET, "node", "reach"), components)
+    members = _with_component(members.select(*_BUCKET, "node", "n_shingles", "reach"), components)
     members = stored(members, "labelled-members")
     buckets, *totals = stored_with(
         members.groupBy(*_BUCKET, "component")
-        .count()
+        .agg(F.sum(_weight()).alias("count"))
         .groupBy(*_BUCKET)
         .agg(
             F.max_by("component", "count").alias("largest"),
@@ -211,6 +203,10 @@ def _unsettled(members: DataFrame, components: DataFrame) -> _Unsettled:
     return _Unsettled(members.join(buckets, _BUCKET), *totals)
 
 
+def _weight() -> Column:
+    return F.ceil(F.col("n_shingles") / NODE_SHINGLES)
+
+
 def _is_crowded() -> Column:
     return F.col("inside") + F.col("outside") > BLOCK_NODES
 
@@ -234,21 +230,14 @@ def _thin_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataF
         .where("is_shared"),
         "shared-shingles",
     )
-    reaching = (
-        shingles.join(shared, "shingle", "semi")
-        .groupBy("node")
-        .agg(F.count("*").alias("reach"), F.min("n_shingles").alias("size"))
-        .where(minhash.is_similar(F.col("reach"), F.col("size"), F.col("reach")))
-    )
-    judged = members.drop("reach").join(reaching, "node", "left")
-    kept = judged.where(~_is_crowded() | F.col("reach").isNotNull())
-    return kept.withColumn("reach", F.when(_is_crowded(), F.col("reach")))
+    counted = shingles.join(shared, "shingle", "semi").groupBy("node").count()
+    reach = F.when(_is_crowded(), F.least(F.zeroifnull("count"), "n_shingles"))
+    judged = members.join(counted, "node", "left").withColumn("reach", F.coalesce(reach, "reach"))
+    return judged.where(minhash.is_similar(F.col("reach"), F.col("n_shingles"), F.col("reach")))
 
 
-def _compare_in_tiles(
-    unsettled: _Unsettled, sets: DataFrame, minhash: MinHash, partners: int | None
-) -> DataFrame:
-    """Cut each crowded bucket into blocks, and test the signatures of two blocks at a time.
+def _tiled(members: DataFrame) -> DataFrame:
+    """Cut each crowded bucket into blocks, and put a member into a tile for each block it meets.
 
     The largest component has blocks of its own, which never meet each other. Any other bucket is
     one block.
@@ -257,62 +246,29 @@ def _compare_in_tiles(
     is_inner = _is_crowded() & (F.col("component") == F.col("largest"))
     block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     met = F.when(_is_crowded() & ~is_inner, outer + inner).otherwise(outer)
-    tiled = (
-        unsettled.members.join(sets, "node")
-        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), met - 1))})
-        .select(
-            F.xxhash64(*_BUCKET, F.sort_array(F.array("block", "other"))).alias("tile"),
-            F.least("reach", "n_shingles").alias("reach"),
-            *_BUCKET,
-            *("block", "other", "node", "component", "n_shingles", "signature"),
-        )
+    return (
+        members.withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), met - 1))})
+        .withColumn("tile", F.xxhash64(*_BUCKET, F.sort_array(F.array("block", "other"))))
+        .select(*tiles.COLUMNS)
     )
 
-    def compare(tiles: pa.Table) -> pa.Table:
-        return _compare_tiles(tiles, minhash, partners)
 
-    # Most tiles are tiny, so several go into one call.
-    calls = unsettled.tile_rows // (4 * BLOCK_NODES) + 1
-    gathered = tiled.withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call")
-    return gathered.applyInArrow(compare, _PAIRS)
+def _links_in_tiles(unsettled: _Unsettled, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Test signatures first, and fetch the full sets only of nodes that keep a partner."""
 
+    def in_calls(rows: DataFrame, weight: int | None) -> GroupedData:
+        # Most tiles are tiny, so several go into one call.
+        calls = (weight or 0) // (2 * BLOCK_NODES) + 1
+        return rows.withColumn("call", F.pmod("tile", F.lit(calls))).groupBy("call")
 
-def _compare_tiles(tiles: pa.Table, minhash: MinHash, partners: int | None) -> pa.Table:
-    """For each node, its best ``partners`` in each tile that outlast the Bayesian test, or all."""
-    tiles = tiles.sort_by([("tile", "ascending"), ("block", "ascending")])
-    component, size, reach, band = (
-        tiles[name].to_numpy() for name in ("component", "n_shingles", "reach", "band")
-    )
-    signatures = minhash.as_matrix(tiles["signature"].combine_chunks())
-    band_keys, found = signatures.view("<u8")[:, : minhash.bands], []
-    for left, right in _pairs_in_tiles(tiles):
-        is_open = minhash.is_similar(np.minimum(reach[left], reach[right]), size[left], size[right])
-        is_open &= component[left] != component[right]
-        left, right = left[is_open], right[is_open]
-        alive, matches = minhash.surviving(signatures, left, right)
-        alive = alive[np.lexsort([-matches, left[alive]])]
-        left, right = left[alive], right[alive]
-
-        # A pair that shares several bands is left to the first of them.
-        is_first = (band_keys[left] == band_keys[right]).argmax(axis=1) == band[left]
-        left, right = left[is_first], right[is_first]
-        is_best = arrays.places_in_runs(left) < (partners or len(tiles))
-        found.append((left[is_best], right[is_best], np.isin(left[is_best], left[~is_best])))
-
-    left, right, has_more = map(np.concatenate, zip(*found))
-    ends = {"left": tiles["node"].take(left), "right": tiles["node"].take(right)}
-    buckets = {name: tiles[name].take(left) for name in _BUCKET}
-    return pa.table({**buckets, **ends, "has_more": has_more})
-
-
-def _pairs_in_tiles(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs within a tile of one block, and across one of two blocks."""
-    tile, block, other = (tiles[name].to_numpy() for name in ("tile", "block", "other"))
-    rows = np.arange(len(tile))
-    tile_end = np.searchsorted(tile, tile, "right")
-    halves = 2 * tile_end + (block > other)
-    first_partner = np.where(block == other, rows + 1, np.searchsorted(halves, halves, "right"))
-    n_partners = tile_end - first_partner
-    for some in arrays.runs(arrays.offsets_of(n_partners)[:-1] // PAIRS_AT_ONCE):
-        left = np.repeat(rows[some], n_partners[some])
-        yield left, first_partner[left] + arrays.places_in_runs(left)
+    def with_partner(rows: pa.Table) -> pa.Table:
+        return tiles.rows_with_partner(rows, minhash)
+
+    def links(rows: pa.Table) -> pa.Table:
+        return tiles.joining_links(rows, minhash)
+
+    tiled = _tiled(unsettled.members.join(sets, "node"))
+    hopeful = in_calls(tiled, unsettled.tile_weight).applyInArrow(with_partner, tiled.schema)
+    hopeful, weight = stored_with(hopeful, "hopeful-members", F.sum(_weight()))
+    with_sets = hopeful.join(sets, ["node", "signature"])
+    return in_calls(with_sets, weight).applyInArrow(links, "left long, right long")

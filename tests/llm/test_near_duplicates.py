@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlake.llm import near_duplicates
+from orderlake.llm import near_duplicates, tiles
 from orderlake.llm.components import connected_components
 from orderlake.llm.minhash import MinHash
 from orderlake.llm.near_duplicates import duplicate_groups, without_near_duplicates
@@ -45,7 +45,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
 
 def test_crowded_buckets_chains_and_odd_rows_give_the_groups_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
-    monkeypatch.setattr(near_duplicates, "FIRST_PARTNERS", 1)
+    monkeypatch.setattr(tiles, "PAIRS_AT_ONCE", 20)
     rng = random.Random(1)
     original, passage, story, long = (prose(rng, size) for size in (150, 60, 700, 60_000))
     texts = [edited(rng, original, rng.randint(0, 5)) for _ in range(120)]
@@ -88,7 +88,7 @@ def test_the_bayesian_test_keeps_pairs_at_the_threshold_and_prunes_distant_ones(
     agreement = (signatures[left] == signatures[left + 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(shared / 80, abs=0.01)
     assert agreement.std() == pytest.approx((0.75 * 0.25 / minhash.hashes) ** 0.5, rel=0.2)
-    assert len(minhash.surviving(signatures, left, left + 1)[0]) == survivors
+    assert len(minhash.surviving(signatures, left, left + 1)) == survivors
 
 
 def test_the_bounds_follow_the_posterior_and_the_miss_probability():
