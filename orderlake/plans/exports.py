@@ -12,7 +12,12 @@ from orderlake.operators.repairs import repair_lines
 from orderlake.session import cached
 from orderlake.sources import files, layers
 from orderlake.sources.files import require_apart
-from orderlake.sources.tables import read_landed_lines, read_table, replace_table
+from orderlake.sources.tables import (
+    read_landed_lines,
+    read_table,
+    replace_table,
+    require_nothing_else,
+)
 
 
 def load_exports(spark: SparkSession, lines: str, silver: str, corrupt: str) -> DataFrame:
@@ -71,20 +76,23 @@ def reprocess_quarantine(
 ) -> DataFrame:
     """Repair the quarantined lines, and move those that are sound afterwards to silver.
 
-    The outcome of every line is first stored in ``repairs``, with its raw text. A run that stops
-    after that is finished from there by the next, so each line ends in exactly one table.
+    The outcome of every line is first stored in ``repairs``, with its raw text. If a run stops
+    while it replaces the quarantine, the next one finishes from there. So each line ends in
+    exactly one table.
     """
     require_apart(spark, repairs, silver, quarantine)
     require_apart(spark, quarantine, silver)
-    applied = f"{repairs}/_APPLIED"
-    if files.exists(spark, applied) or not files.exists(spark, f"{repairs}/_SUCCESS"):
+    for location in (silver, quarantine):
+        require_nothing_else(spark, location)
+    is_whole = {name: files.exists(spark, f"{name}/_SUCCESS") for name in (quarantine, repairs)}
+    if is_whole[quarantine] or not is_whole[repairs]:
         refused = read_table(spark, quarantine).select(*LINE_KEY, "json_line")
-        replace_table(repair_lines(refused), repairs)
+        outcomes = replace_table(repair_lines(refused), repairs)
+    else:
+        outcomes = read_table(spark, repairs)
 
-    outcomes = read_table(spark, repairs)
-    replace_table(landed.quarantined_lines(outcomes), quarantine)
     in_silver = read_table(spark, silver, landed.ACCEPTED_SCHEMA)
     missing = landed.accepted_orders(outcomes).join(in_silver, list(LINE_KEY), "anti")
     missing.write.parquet(silver, mode="append")
-    files.write_text(spark, applied)
+    replace_table(landed.quarantined_lines(outcomes), quarantine)
     return outcomes.drop("reasons", "json_line")

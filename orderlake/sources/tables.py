@@ -47,7 +47,7 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
 def replace_table(rows: DataFrame, location: str, table_format: str = "parquet") -> DataFrame:
     """Replace a table's rows and schema, and return the table as stored."""
     if table_format != "delta":
-        _require_nothing_else(rows.sparkSession, location, "part-")
+        require_nothing_else(rows.sparkSession, location)
     rows.write.save(location, format=table_format, mode="overwrite", overwriteSchema="true")
     # Table formats bring their own schema. For Parquet, naming it saves opening a file.
     schema = rows.schema.toDDL() if table_format == "parquet" else None
@@ -77,7 +77,7 @@ def replace_days(
     named day that ``rows`` lacks is left empty. Without ``days`` the whole table is replaced.
     """
     spark = rows.sparkSession
-    _require_nothing_else(spark, location, f"{day}=")
+    require_nothing_else(spark, location, f"{day}=")
 
     def write(part: DataFrame, overwrite_mode: str) -> None:
         # Ranges give few files per day, yet a day with many rows is spread over many tasks.
@@ -99,7 +99,7 @@ def replace_days(
     return read_table(spark, location, rows.schema.toDDL()).select(*rows.columns)
 
 
-def _require_nothing_else(spark: SparkSession, location: str, prefix: str) -> None:
+def require_nothing_else(spark: SparkSession, location: str, prefix: str = "part-") -> None:
     """Spark clears a location that it overwrites, so it may hold only such a table's own files."""
     names = files.list_names(spark, location, "[!._]*")
     if files.is_file(spark, location) or not all(name.startswith(prefix) for name in names):

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from orderlake.errors import LocationError
 from orderlake.operators.gold import product_stats
@@ -14,7 +15,6 @@ from orderlake.plans import audit, exports, gold, silver
 from orderlake.plans.bronze import ingest_snapshot
 from orderlake.plans.upkeep import read_keyed_table
 from orderlake.queries.dataset import Dataset
-from orderlake.sources import files
 from orderlake.sources.bronze import Bronze, read_snapshots
 from orderlake.sources.layers import read_gold
 from orderlake.sources.tables import replace_table
@@ -261,20 +261,21 @@ def test_repairs_move_each_mended_line_once_wherever_the_job_dies(spark, work, m
     tables = work / "silver", work / "quarantine"
     exports.quarantine_exports(spark, work.table("landed_orders", rows), *tables)
 
-    def die(*arguments):
-        raise KeyboardInterrupt
+    def die_before_replacing(lines, location):
+        if location == tables[1]:
+            raise KeyboardInterrupt
+        return replace_table(lines, location)
 
-    def die_with_an_empty_quarantine(outcomes, location):
-        stored = replace_table(outcomes.limit(0) if location == tables[1] else outcomes, location)
-        return die() if location == tables[1] else stored
+    def die_while_replacing(lines, location):
+        is_lost = F.when(F.lit(location == tables[1]), F.raise_error("injected failure"))
+        return replace_table(lines.where(is_lost.isNull()), location)
 
-    for module, name, fault in (
-        (exports, "replace_table", die_with_an_empty_quarantine),
-        (files, "write_text", die),
-    ):
-        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(module, name, fault)
+    faults = {die_before_replacing: KeyboardInterrupt, die_while_replacing: PySparkException}
+    for fault, error in faults.items():
+        with monkeypatch.context() as patch, pytest.raises(error):
+            patch.setattr(exports, "replace_table", fault)
             exports.reprocess_quarantine(spark, *tables, work / "repairs")
+    assert not files_in(tables[1])
     outcomes = exports.reprocess_quarantine(spark, *tables, work / "repairs")
     assert rows_of(outcomes, "line_no", "price", "order_date", "repairs", "recovered") == [
         (2, 1.5, day(1.5), "renamed,comma,day_first", True),
