@@ -21,25 +21,25 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The links are dealt out evenly, so a node with very many of them burdens no task. Each task
     joins what its links connect, and each node takes the first of the names that the tasks give it.
-    What still links two names goes into the next round. Rounds after the first put the names in
+    What still links two names goes into the next level. Levels after the first put the names in
     a random order, so that their number is logarithmic also for long chains.
     """
     names = links.select(F.col("left").alias("node"), F.col("right").alias("name")).limit(0)
-    remaining, rounds = links.count(), 0
+    remaining, levels = links.count(), 0
     while remaining:
         tasks = ceil(remaining / links_per_task)
         dealt = links.repartition(tasks)
-        offers = map_batches(dealt, partial(_contract, rounds), "node long, name long, order long")
+        offers = map_batches(dealt, partial(_contract, levels), "node long, name long, order long")
         renamed = offers.groupBy("node").agg(F.min_by("name", "order").alias("name"))
         renamed = stored(renamed, "contraction")
-        names = stored(_rename(names, "name", renamed), "node-names") if rounds else renamed
-        rounds += 1
+        names = stored(_rename(names, "name", renamed), "node-names") if levels else renamed
+        levels += 1
         if tasks == 1:
             break
         links = _rename(_rename(links, "left", renamed), "right", renamed)
         links = links.where(F.col("left") != F.col("right")).distinct()
         links, remaining = stored_and_counted(links, "open-links")
-    if rounds > 1:
+    if levels > 1:
         least = stored(names.groupBy("name").agg(F.min("node")).toDF("node", "name"), "least-nodes")
         names = stored(_rename(names, "name", least), "components")
     return names.select("node", F.col("name").alias("component"))
@@ -50,12 +50,12 @@ def _rename(rows: DataFrame, column: str, renamed: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
 
 
-def _contract(round_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["left"], batch["right"]]) for batch in batches]
     if not ends:
         return
     ends = np.concatenate(ends).astype(np.int64).ravel()
-    order = scramble(ends.view(np.uint64) + round_no).view(np.int64) if round_no else ends
+    order = scramble(ends.view(np.uint64) + level).view(np.int64) if level else ends
     order, first, numbered = np.unique(order, return_index=True, return_inverse=True)
 
     parent = np.arange(len(order))
