@@ -19,6 +19,8 @@ from orderlake.llm.arrays import runs
 from orderlake.llm.frames import stored
 from orderlake.session import ship_library, shuffle_partitions
 
+TARGETS_PER_TASK = 4
+
 # Spark numbers rows with the partition in the upper bits and the place in it in these lower ones.
 _PLACE_BITS = 33
 
@@ -26,14 +28,14 @@ _PLACE_BITS = 33
 def draw_hypergeometric(random: np.random.Generator, urn: np.ndarray, draws: int) -> np.ndarray:
     """How many balls of each colour ``draws`` draws without replacement take from an ``urn``.
 
-    NumPy's own method ends at a billion balls. Here each ball is taken independently, and the
-    surplus or lack is mended in the same way. All balls are treated alike, so this is exact.
+    NumPy's own method ends at a billion balls. Here each ball is taken independently, and then
+    the small surplus or lack is drawn one by one. All balls are treated alike, so this is exact.
     """
-    taken = np.zeros_like(urn)
-    while lack := draws - int(taken.sum()):
-        pool = urn - taken if lack > 0 else taken
-        taken = taken + np.sign(lack) * random.binomial(pool, abs(lack) / pool.sum())
-    return taken
+    taken = random.binomial(urn, draws / max(urn.sum(), 1))
+    lack = draws - taken.sum()
+    ends = np.cumsum(urn - taken if lack > 0 else taken)
+    colours = np.searchsorted(ends, random.choice(ends[-1], abs(lack), replace=False), "right")
+    return taken + np.sign(lack) * np.bincount(colours, minlength=len(urn))
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     )
     sizes = dict(permuted.groupBy(F.shiftright("number", _PLACE_BITS)).count().collect())
     sources = tuple(sizes.get(source, 0) for source in range(max(sizes, default=0) + 1))
-    targets = shards * ceil(max(len(sizes), 4 * shuffle_partitions(spark)) / shards)
+    targets = shards * ceil(TARGETS_PER_TASK * shuffle_partitions(spark) / shards)
     ship_library(spark)
     dealt = permuted.withColumn("target", _target(CommunicationMatrix(sources, targets, seed)))
 
