@@ -6,13 +6,12 @@ word is spread over all segments.
 """
 
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import KeyFilter, stored
+from orderlake.llm.frames import KeyFilter, stored, stored_with
 
 # After lower-casing: digits, the letters a to z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -74,17 +73,15 @@ class PositionalIndex:
         The lists of each phrase's rarest terms are shifted by the term's offset in the phrase and
         intersected. The long lists of its other terms are read only at the places that remain.
         """
-        terms = phrases.select(
-            "phrase_id",
-            F.size("terms").alias("length"),
-            F.posexplode("terms").alias("offset", "term"),
-        )
-        size = terms.agg(F.sum(F.octet_length("term") + _ROW_BYTES)).first()[0] or 0
+        total_bytes = F.sum(F.octet_length("term") + _ROW_BYTES)
+        terms, size = stored_with(self._rank_by_rarity(phrases), "phrase-terms", total_bytes)
+        is_leading = F.col("rarity") <= LEADING_TERMS
+        short_lists = self._postings_near(terms.where(is_leading), "term")
         # Beyond the limit both sides are shuffled, and Spark splits the lists of frequent terms.
-        ship = F.broadcast if size <= BROADCAST_BYTES else lambda rows: rows
-        terms = ship(stored(self._rank_by_rarity(terms, ship), "phrase-terms"))
+        if (size or 0) <= BROADCAST_BYTES:
+            terms = F.broadcast(terms)
 
-        leading = self.postings.join(terms.where(F.col("rarity") <= LEADING_TERMS), "term")
+        leading = short_lists.join(terms.where(is_leading), "term")
         candidates = stored(
             leading.withColumn("drift", _drifts(slop))
             .withColumn("start", F.col("position") - F.col("offset") - F.col("drift"))
@@ -99,15 +96,24 @@ class PositionalIndex:
             .withColumn("drift", _drifts(slop))
             .withColumn("position", F.col("start") + F.col("offset") + F.col("drift"))
         )
-        nearby = KeyFilter.of(candidates, "doc_no").possible(self.postings, F.col("doc_no"))
+        nearby = self._postings_near(candidates, "doc_no")
         return _in_order(wanted.join(nearby, ["doc_no", "position", "term"]))
 
-    def _rank_by_rarity(self, terms: DataFrame, ship: Callable) -> DataFrame:
+    def _postings_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The postings that may join with ``rows``. All others stay out of any shuffle."""
+        return KeyFilter.of(rows, key).possible(self.postings, F.col(key))
+
+    def _rank_by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Number each phrase's terms from the rarest, and leave out phrases with an unknown one."""
-        asked = self.postings.join(ship(terms.select("term")), "term", "semi")
+        terms = phrases.select(
+            "phrase_id",
+            F.size("terms").alias("length"),
+            F.posexplode("terms").alias("offset", "term"),
+        )
+        counts = stored(self._postings_near(terms, "term").groupBy("term").count(), "term-counts")
         phrase = Window.partitionBy("phrase_id")
         return (
-            terms.join(asked.groupBy("term").count(), "term")
+            terms.join(counts, "term")
             .withColumn("rarity", F.row_number().over(phrase.orderBy("count", "offset")))
             .withColumn("known", F.count("*").over(phrase))
             .where(F.col("known") == F.col("length"))
