@@ -1,5 +1,7 @@
 """Texts and lists inside a task, held as one flat array and the offsets of its parts."""
 
+import ctypes
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +10,15 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
+_C_LIBRARY = ctypes.CDLL(None) if sys.platform == "linux" else None
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(0)
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal values begins."""

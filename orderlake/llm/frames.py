@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import text_slices
+from orderlake.llm.arrays import release_memory, text_slices
 from orderlake.session import new_folder, ship_library
 
 FILTER_WORDS = 1 << 20
@@ -38,7 +39,9 @@ def text_function(compute: Callable[[pa.Array], pa.Array], data_type: str, text:
     ship_library(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(in_slices, data_type)(text)
 
@@ -50,7 +53,13 @@ def map_batches(
 ) -> DataFrame:
     """`DataFrame.mapInArrow` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    @wraps(compute)
+    def compute_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        release_memory()
+
+    return rows.mapInArrow(compute_and_release, schema)
 
 
 @dataclass(frozen=True)

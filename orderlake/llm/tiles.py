@@ -24,6 +24,7 @@ def rows_with_partner(rows: pa.Table, minhash: MinHash) -> pa.Table:
     rows, has_partner = rows.sort_by(_ORDER), np.zeros(len(rows), bool)
     for left, right in _surviving_pairs(rows, minhash):
         has_partner[left] = has_partner[right] = True
+    arrays.release_memory()
     return rows.select(COLUMNS).filter(has_partner)
 
 
@@ -49,6 +50,7 @@ def joining_links(rows: pa.Table, minhash: MinHash) -> pa.Table:
                 if component[other] != component[row]:
                     component[component == component[other]] = component[row]
                     links.append((row, other))
+    arrays.release_memory()
     left, right = node[np.array(links, int).reshape(-1, 2)].T
     return pa.table({"left": left, "right": right})
 

@@ -42,8 +42,11 @@ class Dictionaries:
     ordinary: bytes
 
     def margins(self, windows: pa.Array) -> pa.Array:
-        """1 if only the toxic dictionary holds a window, down to 0 if it helps no more than the
-        ordinary one does."""
+        """From 1 for a window that only the toxic dictionary holds to 0 where it has no edge."""
+        parts = [self._margins(windows[rows]) for rows in arrays.text_slices(windows, 1 << 18)]
+        return pa.chunked_array(parts, pa.float32()).combine_chunks()
+
+    def _margins(self, windows: pa.Array) -> pa.Array:
         spelled = _spell(windows)
         toxic = _compressed_lengths(self.toxic, spelled)
         shrunk = toxic < np.fromiter(map(len, spelled), int, len(spelled))
@@ -72,11 +75,17 @@ class ToxicityModel:
         bytes. Null labels are ignored. Equal texts count once, as toxic if any label says so.
         With no toxic example, every text scores below the threshold.
         """
-        sample = _Sample.of(_labelled_sample(docs, labels, max_rows, max_bytes))
+        model = cls._of_sample(_Sample.of(_labelled_sample(docs, labels, max_rows, max_bytes)))
+        arrays.release_memory()
+        return model
+
+    @classmethod
+    def _of_sample(cls, sample: "_Sample") -> "ToxicityModel":
         folds = np.arange(len(sample.is_toxic)) % CALIBRATION_FOLDS
-        margins = np.zeros(len(sample.text))
+        margins = np.zeros(len(sample.text), np.float32)
         for fold in range(CALIBRATION_FOLDS):
-            unseen = folds[sample.text] == fold
+            arrays.release_memory()
+            unseen = (folds == fold)[sample.text]
             measure = WordMemo(sample.train(folds != fold).margins)
             margins[unseen] = measure(sample.windows.take(sample.window[unseen]))
         features = _features(sample.text, sample.window, margins, sample.lengths)
