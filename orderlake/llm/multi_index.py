@@ -135,8 +135,9 @@ class MultiIndex:
         The entries are cut into equal shards in the order of their cells, so a crowded cell spans
         several. One task holds one shard, and a block of the queries that visit it.
         """
-        quantiser, sizes, shard_size = self.quantiser, self.cell_sizes, ENTRIES_PER_SHARD
-        starts = arrays.offsets_of(sizes)
+        quantiser, sizes = self.quantiser, self.cell_sizes
+        starts, total = arrays.offsets_of(sizes), max(sizes.sum(), 1)
+        shard_size = ceil(total / ceil(total / ENTRIES_PER_SHARD))
         queries, count = stored_and_counted(usable(queries), "queries")
         blocks = max(ceil(count / QUERIES_PER_BLOCK), 1)
 
