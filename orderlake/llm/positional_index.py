benchmark_contamination: write postings without sorting them

Symptom: Building the positional index spilled to disk, 753 MB for 0.51 GB of documents.
Evidence: All spill was in the stage that writes the index, where a task held up to 369 MB to sort its postings by a hash of the term. Searches find terms by joins and do not depend on that order.
Fix: Each task streams its postings straight to Parquet. The index holds the same rows and is searched as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 776 -> 622 s, shuffle 0.25 -> 0.25 GB, spill 1.09 -> 0.00 GB, read 1.80 -> 2.94 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 738 -> 104 MB; at 6 GB of input CPU 4723 -> 3802 s, shuffle 2.70 -> 2.71 GB, spill 13.11 -> 0.00 GB, read 18.08 -> 29.52 GB, longest task 94 -> 67 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 0.6 GB of input CPU 405 -> 324 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.76 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 570 -> 84 MB.

@@ -1,8 +1,9 @@
 """A positional inverted index with phrase and proximity search, in DataFrame operations only.
 
-The index is partitioned by document. Each task sorts the postings of its own documents by term
-and writes them as one segment. So building shuffles nothing, and the list of even the commonest
-word is spread over all segments.
+The index is partitioned by document. Each task writes the postings of its own documents as one
+segment. So building shuffles nothing, and the list of even the commonest word is spread over all
+segments. A search gathers a term's list by a join, which needs no order, so postings are written as
+they come and a task never has to hold them all for a sort.
 """
 
 import string
@@ -49,8 +50,7 @@ class PositionalIndex:
             .select("doc_id", "doc_no", F.posexplode(terms).alias("position", "term"))
             .withColumn("doc_id", F.when(F.col("term").isNull(), F.col("doc_id")))
         )
-        # A single integer key gets a radix sort, which also keeps each list in order.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(location, compression="zstd")
+        postings.write.parquet(location, compression="zstd")
         return cls.open(docs.sparkSession, location)
 
     @classmethod

@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake.llm import positional_index
 from orderlake.llm.decontamination import benchmark_passages, contamination, without_contaminated
 from orderlake.llm.positional_index import PositionalIndex
 from tests.llm.corpus import ODD_TEXTS, docs_of, numbered, prose
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import assert_rows, frame, grouped, plan_of, rows_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -49,6 +51,28 @@ def test_hits_equal_a_scan(spark, work, monkeypatch, broadcast_bytes):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(report))
 
 
+def test_every_posting_is_written_without_being_gathered_first(spark, work, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_plan_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    rows = [*numbered(ODD_TEXTS), (None, None), (None, "no id"), (3, "one"), (3, "one two one")]
+    index = PositionalIndex.build(docs_of(spark, rows), work / "index")
+    assert plans and not re.search("Sort|Exchange|Aggregate|Window", "".join(plans))
+
+    postings = rows_of(index.postings.where("term IS NOT NULL"), "doc_no", "position", "term")
+    words = grouped((doc_no, (position, term.encode())) for doc_no, position, term in postings)
+    indexed = [
+        (doc_id, n_words, *words.get(doc_no, []))
+        for doc_no, doc_id, n_words in rows_of(index.documents())
+    ]
+    expected = [(doc_id, len(words_in(text)), *enumerate(words_in(text))) for doc_id, text in rows]
+    assert Counter(indexed) == Counter(expected)
+
+
 def test_proximity_matches_are_in_order_and_within_the_slop(spark, work):
     rng, slop = random.Random(2), 2
     texts = [rng.choices("abcd", k=40) for _ in range(5)]
