refresh_backfill_runs: add only the new snapshot to silver

Symptom: A backfill of 9 snapshots with 1.77 M rows read 19.2 M rows.
Evidence: Every run read, typed and wrote all of bronze again. Those writes took 6.16 M rows and more than half of the tasks' CPU time, and grow with the square of the number of snapshots.
Fix: The first run of a backfill replaces silver and later runs append the snapshots that it lacks, so silver still holds all of bronze after each run. It is replaced again if it or one of its snapshots was written in between. Gold is still rebuilt from all of stored silver.
Effect: at 1 GB of input CPU 660 -> 458 s, shuffle 0.19 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.47 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1938 -> 1274 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 26.15 -> 15.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 592 -> 403 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.34 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,6 +11,7 @@ from orderlake.functions.times import epoch_micros
 from orderlake.models.stages import DEMAND_MODEL, PRODUCTION, newest_in_stage
 from orderlake.operators.quality import GOLD_PRICE_RANGE, check_range
 from orderlake.plans.refresh import Lake, RefreshError, run_snapshot_chain
+from orderlake.plans.silver import GrowingSilver
 from orderlake.sources.bronze import Bronze
 from orderlake.sources.files import require_apart
 from orderlake.sources.layers import read_gold, run_history
@@ -27,22 +28,29 @@ def backfill_runs(spark: SparkSession, snapshots: str, root: str) -> DataFrame:
 
     A run whose data fails the gate or cannot train a model is recorded, and the next one follows.
     Any other failure stops the backfill. Started again, it resumes with that run.
+
+    Silver holds all of bronze after every run, but only the first run has to write all of it.
     """
     require_apart(spark, root, snapshots)
     sources, history = Bronze(spark, snapshots), run_history(spark, Lake(root).history)
     recorded = {micros for (micros,) in history.read().select(F.unix_micros("run_at")).collect()}
+    silver = GrowingSilver(spark, Lake(root).silver)
     for run_at in sources.writes():
         if epoch_micros(run_at) not in recorded:
-            record = _run(spark, sources, root, run_at)
+            record = _run(spark, sources, silver, root, run_at)
             history.upsert(small_table(spark, [record], history.schema))
             log.info("The run of %s ended as %s.", run_at, record["outcome"])
     return history.read()
 
 
-def _run(spark: SparkSession, sources: Bronze, root: str, run_at: datetime) -> dict:
+def _run(
+    spark: SparkSession, sources: Bronze, silver: GrowingSilver, root: str, run_at: datetime
+) -> dict:
     lake, outcome, invalid_prices = Lake(root, run_at), "promoted", 0
     try:
-        steps = run_snapshot_chain(spark, lambda: sources.read([run_at]), lake)
+        steps = run_snapshot_chain(
+            spark, lambda: sources.read([run_at]), lake, store_silver=silver.update
+        )
     except RefreshError as stop:
         if type(stop.__cause__) not in _DATA_FAULTS:
             raise

@@ -129,8 +129,12 @@ def run_snapshot_chain(
     earlier_bronze: Sequence[str] = (),
     latest_only: bool = False,
     silver_format: str = "parquet",
+    store_silver: Callable[[Bronze], int] | None = None,
 ) -> list[StepOutcome]:
-    """`full_refresh` for orders from any source."""
+    """`full_refresh` for orders from any source.
+
+    Silver is replaced whole, unless ``store_silver`` is given to write it and count its rows.
+    """
 
     def ingest() -> int:
         return write_snapshot(read_orders(), lake.snapshots, lake.run_time)
@@ -140,8 +144,10 @@ def run_snapshot_chain(
         if not locations or files.exists(spark, lake.snapshots):
             locations.append(lake.snapshots)
         files.require_apart(spark, lake.silver, *locations)
-        orders = silver_rows(Bronze(spark, *locations), latest_only)
-        return replace_and_count(orders, lake.silver, silver_format)
+        bronze = Bronze(spark, *locations)
+        if store_silver:
+            return store_silver(bronze)
+        return replace_and_count(silver_rows(bronze, latest_only), lake.silver, silver_format)
 
     def score() -> int:
         trial = score_prices(spark, lake.registry)

@@ -1,7 +1,7 @@
 """Jobs that build silver from bronze snapshots and from the change topic."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from orderlake.operators.silver import conform, recent_orders
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.sources import layers
 from orderlake.sources.bronze import Bronze
-from orderlake.sources.files import require_apart
-from orderlake.sources.tables import replace_table, small_table
+from orderlake.sources.files import list_names, require_apart
+from orderlake.sources.tables import append_and_count, replace_and_count, replace_table, small_table
 from orderlake.sources.topic import read_topic
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,39 @@ def build_silver(
     return replace_table(silver_rows(Bronze(spark, *locations), latest_only), silver, silver_format)
 
 
-def silver_rows(bronze: Bronze, latest_only: bool = False) -> DataFrame:
-    """All snapshots, or only the newest, in silver types."""
-    return conform(bronze.read_newest() if latest_only else bronze.read())
+def silver_rows(
+    bronze: Bronze, latest_only: bool = False, times: Collection[datetime] | None = None
+) -> DataFrame:
+    """All snapshots, only the newest, or those of the given ``times``, in silver types."""
+    return conform(bronze.read_newest() if latest_only else bronze.read(times))
+
+
+class GrowingSilver:
+    """A Parquet silver table of all snapshots, for a job that updates it several times in a row.
+
+    The first update replaces the table, and later ones add only the new snapshots. If silver or one
+    of the snapshots in it has been written since, the table is replaced again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+        self._files: set[str] | None = None
+        self._writes: dict[datetime, str] = {}
+        self._row_count = 0
+
+    def update(self, bronze: Bronze) -> int:
+        """Make silver hold every row of ``bronze``, and return how many those are."""
+        writes = bronze.writes()
+        is_intact = self._files == self._stored_files() and self._writes.items() <= writes.items()
+        if not is_intact:
+            self._row_count = replace_and_count(silver_rows(bronze), self._location)
+        elif new := writes.keys() - self._writes.keys():
+            self._row_count += append_and_count(silver_rows(bronze, times=new), self._location)
+        self._files, self._writes = self._stored_files(), writes
+        return self._row_count
+
+    def _stored_files(self) -> set[str]:
+        return set(list_names(self._spark, self._location))
 
 
 def preview_silver(

@@ -61,6 +61,13 @@ def replace_and_count(rows: DataFrame, location: str, table_format: str = "parqu
     return written.get["rows"]
 
 
+def append_and_count(rows: DataFrame, location: str) -> int:
+    """Add rows to a Parquet table, and return their number, taken while they are written."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(location, mode="append")
+    return written.get["rows"]
+
+
 def append_once(rows: DataFrame, location: str, label: str) -> None:
     """Add rows to a Parquet table, unless rows with that label have been added in full before."""
     folder = f"{location}/delivery={label}"

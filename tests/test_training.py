@@ -14,12 +14,13 @@ from orderlake.errors import QualityGateError, RegistryError, SchemaError, Train
 from orderlake.models import evaluation
 from orderlake.models.scoring import score_as_of
 from orderlake.models.stages import DEMAND_MODEL, promotions
-from orderlake.plans import backfill, refresh, rollback, scoring, training
+from orderlake.operators.silver import conform
+from orderlake.plans import backfill, refresh, rollback, scoring, silver, training
 from orderlake.plans.refresh import Lake, RefreshError
 from orderlake.plans.upkeep import read_keyed_table
 from orderlake.queries import registry as queries
 from orderlake.sources import files
-from orderlake.sources.bronze import read_snapshots
+from orderlake.sources.bronze import Bronze, read_snapshots, write_snapshot
 from orderlake.sources.registry import ModelRegistry
 from tests.support import (
     GOLD,
@@ -254,6 +255,46 @@ def test_a_backfill_records_failed_runs_and_resumes_and_repeats(spark, work, mon
     assert stages_in(spark, failed.registry) == [(1, "Archived"), (2, "Production")]
 
 
+def test_a_backfill_types_each_snapshot_once_and_keeps_odd_rows(spark, work, monkeypatch):
+    typed = []
+
+    def count_and_conform(orders):
+        typed.append(orders.count())
+        return conform(orders)
+
+    monkeypatch.setattr(silver, "conform", count_and_conform)
+    rows = [
+        *snapshot(day(0), [order(1), order(1)]),
+        *snapshot(day(1), [order(1), order(2, "", quantity=2**40, date=None)]),
+        (None, None, None, None, None, None, day(1)),
+        *snapshot(day(2), [order(1)]),
+    ]
+    snapshots, lake = work.table("order_snapshots", rows), Lake(work / "lake")
+    history = backfill.backfill_runs(spark, snapshots, work / "lake")
+    counts = rows_of(history, "run_at", "ingested_rows", "silver_rows", "gold_rows")
+    assert counts == [(day(0), 2, 2, 1), (day(1), 3, 5, 3), (day(2), 1, 6, 3)]
+    assert_rows(spark.read.parquet(lake.silver), rows_of(conform(read_snapshots(spark, snapshots))))
+    assert typed == [2, 3, 1]
+
+
+def test_growing_silver_starts_over_if_silver_or_a_snapshot_was_written_since(spark, work):
+    growing = silver.GrowingSilver(spark, work / "silver")
+
+    def ids_after_ingest(taken_at: datetime, *ids: int) -> list[int]:
+        write_snapshot(frame(spark, "source_orders", [*map(order, ids)]), work / "bronze", taken_at)
+        count = growing.update(Bronze(spark, work / "bronze"))
+        stored = rows_of(spark.read.parquet(work / "silver"), "order_id")
+        assert count == len(stored)
+        return [order_id for (order_id,) in stored]
+
+    assert ids_after_ingest(day(1), 1) == [1]
+    assert ids_after_ingest(day(0), 1, 2) == [1, 1, 2]
+    assert ids_after_ingest(day(2)) == [1, 1, 2]
+    assert ids_after_ingest(day(0), 3) == [1, 3]
+    silver.build_silver(spark, work / "bronze", work / "silver", latest_only=True)
+    assert ids_after_ingest(day(3), 4) == [1, 3, 4]
+
+
 def test_only_a_better_version_is_stored_as_promoted(spark, work):
     gold_of(spark, ON_A_LINE).write.parquet(work / "gold")
     better = [version(1, "Production", 0.0), version(2, "Production", 0.0), version(3, "None")]
