page_main_texts: do less work for each tag

Symptom: Extracting the main text of pages took 476 CPU seconds per GB, 434 of them in Python.
Evidence: In a profile, two thirds of the time went to start and end tags. Each passed through several patterns meant for broken markup, and each element ran all rules about class names even if it had none.
Fix: A plainly written tag is read with one match and only the rules that can apply to it are run. Line numbers are no longer counted. All other markup still goes through the standard parser, and the blocks are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 164 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 913 -> 656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 130 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,7 @@
 """A web page as a flat list of text blocks."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -40,6 +39,17 @@ FURNITURE_NAMES = frozenset(
 )
 COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
 
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_PART_NAMES = ARTICLE_NAMES | FURNITURE_NAMES | COMMENT_NAMES | {"header"}
+# Elements whose content `HTMLParser` takes as raw text, in one version of Python or another.
+_RAW_TEXT_TAGS = frozenset(
+    "iframe noembed noframes noscript plaintext script style textarea title xmp".split()
+)
+
+# Tags that need no repair or decoding: lower-case names, and quoted values without references.
+_PLAIN_START_TAG = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z][-a-z0-9]*="[^"&]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([^=]+)="([^"]*)"')
+_PLAIN_END_TAG = re.compile(r"</([a-z][a-z0-9]*)>")
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 # Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -57,8 +67,7 @@ class Setting(NamedTuple):
     in_comments: bool = False
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """Text between two block boundaries, and the share of its characters that lie in links."""
 
     text: str
@@ -86,16 +95,38 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         # Each open element's tag, setting, and the tag of the nearest block element.
         self._open = [("", Setting(), "")]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._parts: list[str] = []
         self._linked = 0
         self._setting: Setting | None = None
         self._after_break = False
 
+    def parse_starttag(self, at: int) -> int:
+        """Read a plain tag with one match. The base class, which takes several, reads the rest."""
+        plain = _PLAIN_START_TAG.match(self.rawdata, at)
+        if not plain or plain[1] in _RAW_TEXT_TAGS:
+            return super().parse_starttag(at)
+        tag, attributes = plain.groups()
+        self.handle_starttag(tag, _PLAIN_ATTRIBUTE.findall(attributes) if attributes else [])
+        return plain.end()
+
+    def parse_endtag(self, at: int) -> int:
+        plain = _PLAIN_END_TAG.match(self.rawdata, at)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(at)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Move on without counting lines and columns, which no block needs."""
+        return end
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        for unclosed in (self._open[-1][2], "a"):
-            if tag in ENDED_BY.get(unclosed, ()):
-                self.handle_endtag(unclosed)
+        unclosed = self._open[-1][2]
+        if tag in ENDED_BY.get(unclosed, ()):
+            self.handle_endtag(unclosed)
+        if tag in ENDED_BY["a"]:
+            self.handle_endtag("a")
         if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
             self.end_block()
         if tag == "br":
@@ -130,6 +161,8 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(at)
 
     def end_block(self) -> None:
+        if not self._parts:
+            return
         if words := "".join(self._parts).split():
             text = " ".join(words)
             density = self._linked / (len(text) - len(words) + 1)
@@ -138,22 +171,28 @@ class _BlockReader(HTMLParser):
 
 
 def _setting_within(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Setting:
-    marks = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    marks = "" if tag in ("html", "body") else _DESCRIPTION.sub("", marks)
-    names = {tag, *map(str.lower, _NAME.findall(marks))}
+    """Each rule runs only where it can apply, since most elements change little or nothing."""
+    is_unread, is_link, is_heading, in_article, in_furniture, in_comments = outer
+    is_block, names = tag in BLOCK_TAGS, {tag}
+    is_unread = is_unread or tag in UNREAD_TAGS
+    if is_block:
+        is_heading = tag in HEADING_TAGS
+    if attributes:
+        style = (attributes.get("style") or "").replace(" ", "").lower()
+        is_unread = is_unread or "hidden" in attributes or "display:none" in style
+        is_link = is_link or (tag == "a" and "href" in attributes)
+        if not attributes.keys().isdisjoint(_NAMING_ATTRIBUTES) and tag not in ("html", "body"):
+            marks = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
+            names.update(map(str.lower, _NAME.findall(_DESCRIPTION.sub("", marks))))
     is_main = tag == "main" or attributes.get("role") == "main"
-    is_landmark = is_main or tag == "article"
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    is_hidden = "hidden" in attributes or "display:none" in style
-    is_furniture = bool(names & FURNITURE_NAMES) or ("header" in names and not outer.in_article)
-    is_inline_furniture = is_furniture and tag not in BLOCK_TAGS
-    block_names = names if tag in BLOCK_TAGS else set()
-    is_article = is_landmark or (bool(block_names & ARTICLE_NAMES) and not is_furniture)
-    return Setting(
-        is_unread=outer.is_unread or tag in UNREAD_TAGS or is_hidden or is_inline_furniture,
-        is_link=outer.is_link or (tag == "a" and "href" in attributes),
-        is_heading=tag in HEADING_TAGS if tag in BLOCK_TAGS else outer.is_heading,
-        in_article=outer.in_article or is_article,
-        in_furniture=(outer.in_furniture and not is_main) or (is_furniture and not is_landmark),
-        in_comments=outer.in_comments or bool(block_names & COMMENT_NAMES),
-    )
+    if is_main or not names.isdisjoint(_PART_NAMES):
+        is_landmark = is_main or tag == "article"
+        is_furniture = bool(names & FURNITURE_NAMES) or ("header" in names and not in_article)
+        block_names = names if is_block else set()
+        is_article = is_landmark or (bool(block_names & ARTICLE_NAMES) and not is_furniture)
+        is_unread = is_unread or (is_furniture and not is_block)
+        in_article = in_article or is_article
+        in_furniture = (in_furniture and not is_main) or (is_furniture and not is_landmark)
+        in_comments = in_comments or bool(block_names & COMMENT_NAMES)
+    inner = is_unread, is_link, is_heading, in_article, in_furniture, in_comments
+    return outer if inner == outer else Setting(*inner)

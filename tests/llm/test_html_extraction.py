@@ -1,14 +1,17 @@
 """Main text from pages that the tree has not seen. The pages here are made up."""
 
 import html
+import random
 import re
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import queries
+from orderlake.llm import html_blocks, queries
 from orderlake.llm.decision_tree import grow_tree
+from orderlake.llm.html_blocks import Block, Setting, blocks_of
 from orderlake.llm.html_extraction import MainTextExtractor
 from tests.llm.corpus import docs_of, numbered
 from tests.support import frame, records, rows_of
@@ -52,6 +55,7 @@ CASES = {
         '<div class="page with-sidebar"><div id="content" class="has-comments"><p>Yes.<p>No.</div>',
         "Yes.\nNo.",
     ),
+    "a role on the body": ('<body role="main" class="sidebar"><p>Yes.<p>No.', "Yes.\nNo."),
     "only links": (f"<ul>{MENU}</ul>", ""),
 }
 
@@ -62,6 +66,53 @@ def test_the_main_text_of_a_page(name):
     assert MainTextExtractor.default().extract(page) == expected
 
 
+def test_plain_tags_bypass_the_general_parser(monkeypatch):
+    def refuse(parser, at):
+        pytest.fail(f"The general parser was given {parser.rawdata[at:]}")
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", refuse)
+    monkeypatch.setattr(HTMLParser, "parse_endtag", refuse)
+    page = '<div class="post" data-x="a > b"><h1>Title</h1><p>Read <a href="">this</a></p></div>'
+    assert blocks_of(page) == [
+        Block("Title", 1, 0, Setting(is_heading=True, in_article=True)),
+        Block("Read this", 2, 0.5, Setting(in_article=True)),
+    ]
+
+
+def test_jumbled_markup_gives_the_blocks_of_the_general_parser(monkeypatch):
+    rng = random.Random(1)
+    tags = "a A p br div h1 li nav main body x-y script style title textarea iframe xmp".split()
+    attributes = [
+        *(' href="x"', ' href=""', ' class="ad"', ' class="post"', ' CLASS="ad"', ' id="&#97;d"'),
+        *(" id=ad", " id='ad'", ' title="<p id=ad>"', ' title="', " hidden", ' hidden=""', *"/ "),
+    ]
+    texts = ["word", " two words ", "\n", "&amp;", "&", "<", ">", '"', "<!--", "-->", "</", "\x00"]
+
+    def piece() -> str:
+        tag, rest = rng.choice(tags), "".join(rng.choices(attributes, k=rng.randint(0, 2)))
+        return rng.choice([f"<{tag}{rest}>", f"</{tag}>", f"</{tag}{rest}>", *rng.sample(texts, 2)])
+
+    pages = ["".join(piece() for _ in range(25)) for _ in range(2000)]
+    found = [blocks_of(page) for page in pages]
+    for shortcut in ("parse_starttag", "parse_endtag", "updatepos"):
+        monkeypatch.setattr(html_blocks._BlockReader, shortcut, getattr(HTMLParser, shortcut))
+    assert found == [blocks_of(page) for page in pages]
+
+
+def test_pages_with_null_or_repeated_ids_keep_their_rows(spark, work):
+    page = "<main><p>Text"
+    rows = [(1, "a", page), (1, "a", page), (2, "b", None), (3, "c", ""), (None, None, page)]
+    pages = frame(spark, "page_id bigint, url string, html string", rows)
+    pages.write.parquet(work / "pages.parquet")
+    assert rows_of(queries.page_main_texts(spark, work / "")) == [
+        (1, "a", "Text", 4),
+        (1, "a", "Text", 4),
+        (2, "b", "", 0),
+        (3, "c", "", 0),
+        (None, None, "Text", 4),
+    ]
+
+
 def test_null_empty_deep_and_long_pages(spark):
     deep, long = "<main>" + "<div>" * 20_000 + "deep", "<main>" + f"<p>{LONG}" * 20_000
     pages = docs_of(spark, numbered([None, "", deep, long]))
